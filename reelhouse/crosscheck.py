@@ -1,8 +1,8 @@
 """Plain SQL that states what each job computes, for checking the Spark jobs against DuckDB.
 
 A statement lies in the ``sql`` folder of its job's package, under the job's name. Definitions that several
-statements share lie in ``sql/parts``, and ``@part(argument, ...)`` stands for such a file's text with its
-``$1``, ``$2`` and so on filled in.
+statements share lie in ``sql/parts``, and ``@part(argument, ...)`` stands for the text of the file of that
+name, with its ``$1``, ``$2`` and so on filled in.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _USE = re.compile(r"@(\w+)(?:\(([^()]*)\))?")
 def statements(*more_folders: Path) -> dict[str, str]:
     """Every complete statement of the library, and of ``more_folders``, by name."""
     roots = (_PACKAGE, *more_folders)
-    parts = {path.stem: path.read_text() for root in roots for path in root.glob("*/sql/parts/*.sql")}
+    parts = {path.stem: path.read_text() for root in roots for path in root.glob("*/sql/**/*.sql")}
 
     def fill_in(use: re.Match) -> str:
         arguments = (use[2] or "").split(", ")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -20,6 +20,15 @@ def constant(value: Any, sql_type: str = "array<string>") -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), sql_type)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
+
+    A projection that contains this is also compiled as many small methods and not fused into one. For
+    wide projections that is several times faster, because the JVM never optimises a very long method.
+    """
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def labels_where(conditions: Mapping[Any, Column]) -> Column:
     """An array of the labels whose condition holds, in the order given."""
     return F.array_compact(F.array(*[F.when(holds, F.lit(label)) for label, holds in conditions.items()]))

@@ -1,8 +1,8 @@
 """Strict reading of one CSV record.
 
 Spark's CSV reader repairs broken quoting and pads short records without saying so. Deliveries must
-have such records set aside instead, so their fields are cut with one regular expression. All
-quantifiers are possessive, which keeps matching linear and off the stack for very long fields.
+have such records set aside instead, so their fields are cut with one regular expression. It never
+backtracks, which keeps matching linear and off the stack for very long fields.
 """
 
 from __future__ import annotations
@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.functions.columns import constant
-
 # What may stand between the quotes of a field: anything, with quotes doubled.
-QUOTED_CONTENT = r'[^"]*+(?:""[^"]*+)*+'
+QUOTED_CONTENT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 
-_NEXT_FIELD = rf'\G("{QUOTED_CONTENT}"|(?!")[^,\r\n]*+),'
+_NEXT_FIELD = rf'\G("{QUOTED_CONTENT}"|(?!")(?>[^,\r\n]*)),'
 
 
 def split_fields(record: Column) -> Column:
@@ -36,7 +34,7 @@ def unquote(field: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of one field; null if it is empty, quoted or not."""
-    return F.when(~F.array_contains(constant(["", '""']), field), unquote(field))
+    return F.when((field != "") & (field != '""'), unquote(field))
 
 
 def without_byte_order_mark(text: Column) -> Column:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions.columns import constant
+from reelhouse.functions.columns import constant, once
 
 # Unicode white space and the four information separators U+001C to U+001F.
 WHITE_SPACE = (
@@ -34,11 +32,6 @@ def _stripped_names(texts: Column) -> Column:
     return F.filter(F.transform(texts, strip), lambda name: name != "")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def comma_names(text: Column) -> Column:
     """The stripped, non-blank parts between commas, in order and with repeats."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(_STRIPPED_PART), 0), _no_names())
@@ -57,7 +50,7 @@ def _whole_json(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return _once(
+    return once(
         sealed,
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant")
@@ -79,14 +72,14 @@ def _names_in_json(value: Column) -> Column:
     own_name = _json_string(_json_name(value))
     return F.coalesce(
         F.when(F.isnotnull(own_name), _stripped_names(F.array(own_name))),
-        _once(listed, lambda names: F.when(F.size(names) > 0, names)),
+        once(listed, lambda names: F.when(F.size(names) > 0, names)),
     )
 
 
 def json_names(text: Column) -> Column:
     """The names in JSON or single-quoted text; null if it is not a list of names or a named object."""
     as_json = F.replace(strip(text), F.lit("'"), F.lit('"'))
-    return F.when(looks_structured(text), _once(_whole_json(as_json), _names_in_json))
+    return F.when(looks_structured(text), once(_whole_json(as_json), _names_in_json))
 
 
 def list_names(text: Column) -> Column:

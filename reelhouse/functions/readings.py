@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions.columns import constant
+from reelhouse.functions.columns import constant, once
 
 # Texts that spreadsheets and data frame libraries write for an absent value.
 MISSING_TOKENS = (
@@ -50,8 +50,8 @@ def as_number(text: Column) -> Column:
 
 def _as_decimal(text: Column, sql_type: str) -> Column:
     # Extreme exponents are settled on the double: rescaling 1e-999999999 exactly would never end.
-    size = F.abs(text.try_cast("double"))
-    return F.when(text.rlike(_NUMBER), F.when(size < 1e-3, "0").when(size < 1e19, text)).try_cast(sql_type)
+    tame = once(F.abs(text.try_cast("double")), lambda size: F.when(size < 1e-3, "0").when(size < 1e19, text))
+    return F.when(text.rlike(_NUMBER), tame.try_cast(sql_type))
 
 
 def _significant_digits(text: Column) -> Column:
@@ -60,9 +60,12 @@ def _significant_digits(text: Column) -> Column:
 
 def as_whole(text: Column) -> Column:
     """A number whose exact value is a 64-bit integer: ``12``, ``012``, ``12.0`` or ``1e3``."""
-    nearest = _as_decimal(text, "decimal(20,0)")
-    nothing_lost = _significant_digits(text) == _significant_digits(nearest.cast("string"))
-    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("long")).when(nothing_lost, nearest.try_cast("long"))
+
+    def if_nothing_lost(nearest: Column) -> Column:
+        return F.when(_significant_digits(text) == _significant_digits(nearest.cast("string")), nearest)
+
+    any_notation = once(_as_decimal(text, "decimal(20,0)"), if_nothing_lost)
+    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("long")).otherwise(any_notation.try_cast("long"))
 
 
 def as_amount(text: Column) -> Column:

@@ -21,7 +21,7 @@ WHOLE_FILE_SETTING = "spark.reelhouse.csv.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 64 << 20
 
 _CLOSE = r'"(?:(?=,)|\r?(?=\n|\z))'
-_FIELD = rf'(?>"{QUOTED_CONTENT}{_CLOSE}|[^,\n]*+)'
+_FIELD = rf'(?>"{QUOTED_CONTENT}{_CLOSE}|[^,\n]*)'
 _RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
 _OPEN_TO_END = rf'"{QUOTED_CONTENT}\z'
