@@ -37,10 +37,23 @@ def field_value(field: Column) -> Column:
     return F.when((field != "") & (field != '""'), unquote(field))
 
 
+def as_field(text: Column) -> Column:
+    """The text as a field, in quotes only if it needs them."""
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
+
+
 def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some programs put at the start of a UTF-8 file."""
     return F.when(F.startswith(text, F.lit("\ufeff")), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def header_places(header: Column) -> Column:
+    """A map from each name in an array to its index. Of a repeated name, the first counts."""
+    names = F.array_distinct(header)
+    return F.map_from_arrays(names, F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1))
+
+
 def header_names(header: Column) -> Column:
     """The column names in a header record; none if it breaks the CSV form."""
     fields = split_fields(header)

@@ -46,7 +46,9 @@ def merge_company_variants(warehouse: Warehouse) -> DataFrame:
         "*", "IF(match_text <> '', NULL, member_id) AS alone"
     )
     groups = companies.groupBy("match_text", "alone").agg(
-        F.min("member_id").alias("kept_id"), F.min_by("member_name", "member_id").alias("kept_name"), F.count("*").alias("group_size")
+        F.min("member_id").alias("kept_id"),
+        F.min_by("member_name", "member_id").alias("kept_name"),
+        F.count("*").alias("group_size"),
     )
     grouped = lookup(companies, groups, ["match_text", "alone"])
     moves = stage(grouped.select("member_id", "kept_id", "kept_name", "group_size"), "company-moves")
@@ -80,7 +82,8 @@ def without_list_debris(name: Column) -> Column:
     """
     value = F.regexp_replace(name, r"""\A[\[{ ]*["']name["'] *:|\A[\[{ ]*["']\w+["'] *:.*|["']}?\].*\z""", "")
     bare = F.btrim(value, F.lit("[]{}\"' "))
-    return F.coalesce(F.when(bare.contains("\\u"), F.get_json_object(F.concat(F.lit('["'), bare, F.lit('"]')), "$[0]")), bare)
+    unescaped = F.get_json_object(F.concat(F.lit('["'), bare, F.lit('"]')), "$[0]")
+    return F.coalesce(F.when(bare.contains("\\u"), unescaped), bare)
 
 
 def firm_key(name: Column) -> Column:
@@ -103,17 +106,15 @@ def _typo_edges(keys: DataFrame) -> DataFrame:
     slips = keys.where(F.length("key") >= MIN_TYPO_LENGTH).selectExpr(
         "*", r"regexp_replace(key, '\\D', '') AS digits", "explode(sequence(1, length(key))) AS at"
     ).selectExpr("*", "left(key, at - 1) AS head", "substr(key, at, 1) AS letter", "substr(key, at + 1) AS tail")
+    dropped = "xxhash64(digits, concat(head, tail))"
+    swapped = "xxhash64(digits, concat(head, left(tail, 1), letter, substr(tail, 2)))"
     blanked = "xxhash64(digits, concat(head, '?', tail))"
-    offered = slips.selectExpr(
-        "node",
-        "movies",
-        f"""explode(array(xxhash64(digits, concat(head, tail)),
-                          IF(left(tail, 1) IN ('', letter), NULL, xxhash64(digits, concat(head, left(tail, 1), letter, substr(tail, 2)))),
-                          {blanked})) AS form""",
-    )
-    claims = offered.where("form IS NOT NULL").groupBy("form").agg(F.max(F.struct("movies", "node")).alias("best"))
+    forms = f"array({dropped}, IF(left(tail, 1) IN ('', letter), NULL, {swapped}), {blanked})"
+    offered = slips.selectExpr("node", "movies", f"explode({forms}) AS form").where("form IS NOT NULL")
+    claims = offered.groupBy("form").agg(F.max(F.struct("movies", "node")).alias("best"))
+    as_written = "IF(at = 1, xxhash64(digits, key), NULL)"
     sought = slips.selectExpr(
-        "node", "movies", f"stack(2, IF(at = 1, xxhash64(digits, key), NULL), 0, {blanked}, {SUBSTITUTION_ODDS}) AS (form, odds)"
+        "node", "movies", f"stack(2, {as_written}, 0, {blanked}, {SUBSTITUTION_ODDS}) AS (form, odds)"
     )
     matches = sought.join(claims, "form").where("best.node <> node AND best.movies >= odds * greatest(movies, 1)")
     return matches.groupBy(F.col("node").alias("src")).agg(F.max("best")["node"].alias("dst"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.graph import connected_components, spanning_edges
-from reelhouse.sources.lake import latest_per_movie, open_silver
+from reelhouse.sources.lake import open_silver
+from reelhouse.sources.silver import latest_per_movie
 from reelhouse.storage import checkpoint
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-import math
 
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,51 +13,38 @@ from reelhouse.functions.columns import constant
 from reelhouse.functions.lists import list_names
 from reelhouse.mining.revenue_model import split_name
 from reelhouse.model import GENRE
-from reelhouse.operators.joins import lookup
-from reelhouse.sources.lake import latest_per_movie, open_silver
+from reelhouse.sources.lake import open_silver
+from reelhouse.sources.silver import latest_per_movie
 from reelhouse.sources.warehouse import open_warehouse
-from reelhouse.storage import replace_table, scratch_folder, stage
+from reelhouse.storage import output_folder, replace_table, stage
 
 log = logging.getLogger(__name__)
 
-SMOOTHING = 1.0
+# Words are hashed into this many features, so the model's size does not grow with the vocabulary.
+WORD_FEATURES = 1 << 15
+SMOOTHING = 0.1
 
-# Log-probabilities are summed as whole millionths, so that equal texts score alike in any row order.
-_SCALE = 1_000_000
 
-# Every text gets this empty word once. Its counts are the labels' priors.
-_ANY_TEXT = ""
+def classify_texts(training: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the likeliest ``label`` to each of ``texts``, by naive Bayes over the words of its whole ``text``.
 
-
-def _words(texts: DataFrame, *keep: str) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
-    return texts.select(*keep, F.explode(F.array_append(words, _ANY_TEXT)).alias("word"))
-
-
-def naive_bayes(training: DataFrame, texts: DataFrame, key: str, labels: list[str]) -> DataFrame:
-    """The likeliest ``label`` for each of ``texts``, from ``training`` rows with ``text`` and ``labels``.
-
-    The model is a table with one row per word, joined to the texts' words, so the vocabulary can be of any
-    size. ``labels`` lists the few classes. Those that no training row has are never chosen.
+    A ``training`` row counts for each of its ``labels``. Without such rows, every label is null.
     """
-    marks = training.withColumn("marks", F.transform(constant(labels), lambda label: F.array_contains("labels", label)))
-    names = [f"label_{place}" for place in range(len(labels))]
-    counts = stage(
-        _words(marks, "marks").groupBy("word").agg(F.count("*").alias("texts"), *[F.expr(f"count_if(marks[{place}]) AS {name}") for place, name in enumerate(names)]),
-        "word-counts",
-    )
-    vocabulary, *totals = counts.agg(F.count("*"), *map(F.sum, names)).first()
-    seen = {name: (label, total) for name, label, total in zip(names, labels, totals) if total}
-    if not seen:
-        return texts.select(key, F.lit(None).cast("string").alias("label"))
+    examples = training.select("text", F.explode("labels").alias("name"))
+    labels = sorted(name for (name,) in examples.select("name").distinct().collect())
+    if not labels:
+        return texts.withColumn("label", F.lit(None).cast("string"))
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
+        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
+        return hashing.transform(rows.withColumn("words", words))
 
-    weights = counts.selectExpr("word", *[
-        f"bigint({_SCALE} * (ln({name} + {SMOOTHING}) - IF(word = '{_ANY_TEXT}', 0, {math.log(total + SMOOTHING * vocabulary)}D))) AS {name}"
-        for name, (_, total) in seen.items()
-    ])
-    scores = lookup(_words(texts, key), weights, ["word"]).groupBy(key).agg(F.array(*map(F.sum, seen)).alias("scores"))
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return scores.select(key, F.element_at(constant([label for label, _ in seen.values()]), best).alias("label"))
+    numbers = constant({name: number for number, name in enumerate(labels)}, "map<string, double>")
+    learner = NaiveBayes(labelCol="number", smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="")
+    model = learner.fit(with_features(examples).withColumn("number", numbers[F.col("name")]))
+    label = F.get(constant(labels), F.col("prediction").cast("int"))
+    return model.transform(with_features(texts)).select(*texts.columns, label.alias("label"))
 
 
 def genre_suggestion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -64,19 +52,18 @@ def genre_suggestion(spark: SparkSession, folder: str, output: str | None = None
 
     The suggestions, and the hit rate on the held-out movies, are written under ``output``; the rate is logged.
     """
-    output = output or scratch_folder(spark, "model")
+    output = output_folder(spark, output)
     stored = open_warehouse(spark, folder).table(GENRE.table).select(GENRE.name).where(F.col(GENRE.name) != "[]")
-    genres = sorted(name for (name,) in stored.distinct().collect())
+    genres = constant([name for (name,) in stored.distinct().collect()])
     latest = latest_per_movie(open_silver(spark, folder).read(), ["overview", "genres"]).where("overview IS NOT NULL")
-    labelled = latest.select(
-        "movie_id", latest.overview.alias("text"), F.array_intersect(list_names(latest.genres), constant(genres)).alias("labels")
-    )
+    labels = F.array_intersect(list_names(latest.genres), genres)
+    labelled = latest.select("movie_id", latest.overview.alias("text"), labels.alias("labels"))
     movies = stage(labelled.withColumn("split_name", split_name(F.size("labels") > 0)), "overviews")
 
-    guesses = naive_bayes(movies.where("split_name = 'train'"), movies, "movie_id", genres)
-    suggestions = replace_table(movies.drop("text").join(guesses, "movie_id"), f"{output}/genre_suggestions")
+    guesses = classify_texts(movies.where("split_name = 'train'"), movies)
+    suggestions = replace_table(guesses.drop("text"), output, "genre_suggestions")
     hit_rate = suggestions.where("split_name = 'test'").selectExpr(
         "count(*) AS test_movies", "avg(int(array_contains(labels, label))) AS hit_rate"
     )
-    log.info("Genre suggestion: %s", replace_table(hit_rate, f"{output}/genre_hit_rate").first())
+    log.info("Genre suggestion: %s", replace_table(hit_rate, output, "genre_hit_rate").first())
     return suggestions.selectExpr("movie_id", "split_name", "label AS suggested_genre")

@@ -1,4 +1,4 @@
-"""The co-production network: companies are partners if they share a movie. Each job takes a warehouse folder."""
+"""The co-production network: companies are partners if they share a movie. Each job takes a data folder."""
 
 from __future__ import annotations
 
@@ -28,7 +28,10 @@ def company_networks(spark: SparkSession, folder: str) -> DataFrame:
     one_per_movie = memberships.groupBy("group").agg(F.min("member").alias("node")).groupBy("node").count()
     movies = one_per_movie.join(networks, "node").groupBy("component").agg(F.sum("count").alias("movies"))
     return lookup(networks, movies, ["component"], "left").selectExpr(
-        "node AS company_id", "component AS network_id", "component_size AS network_companies", "coalesce(movies, 0) AS network_movies"
+        "node AS company_id",
+        "component AS network_id",
+        "component_size AS network_companies",
+        "coalesce(movies, 0) AS network_movies",
     )
 
 

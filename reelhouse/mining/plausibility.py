@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import comma_joined
-from reelhouse.mining.revenue_model import least_squares
-from reelhouse.operators.profiling import cells
+from reelhouse.operators.profiling import QUARTILES, cells
 from reelhouse.operators.ranking import exact_quantiles
+from reelhouse.operators.regression import least_squares
 from reelhouse.parallel import concurrently
-from reelhouse.sources.lake import latest_per_movie, open_silver
+from reelhouse.sources.lake import open_silver
+from reelhouse.sources.silver import latest_per_movie
 from reelhouse.storage import checkpoint
 
 # A score counts robust standard deviations. About one sound movie in 16,000 passes this on any one relation.
@@ -53,22 +56,25 @@ def implausible_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
     fields = ["title", "revenue", "budget", "vote_count", "vote_average", "popularity", "runtime", "status"]
     movies = checkpoint(latest_per_movie(open_silver(spark, folder).read(), fields))
 
-    def residual(measures: tuple[str, ...]):
+    def residual(measures: tuple[str, ...]) -> Column:
         target, *predictors = logs = [F.expr(_LOG_MEASURES[name]) for name in measures]
-        return lambda: target - least_squares(movies.where(F.isnotnull(sum(logs))), predictors, target)
+        return target - least_squares(movies.where(F.isnotnull(sum(logs))), predictors, target)
 
-    residuals = movies.withColumns(dict(zip(RELATIONS, concurrently(spark, map(residual, RELATIONS.values())))))
-    shares = {"low": 0.25, "middle": 0.5, "high": 0.75}
-    spreads = exact_quantiles(cells(residuals, list(RELATIONS), "double", []), "value", ["column_name"], shares).collect()
+    fitted = concurrently(spark, [partial(residual, measures) for measures in RELATIONS.values()])
+    residuals = movies.withColumns(dict(zip(RELATIONS, fitted)))
+    spreads = exact_quantiles(cells(residuals, list(RELATIONS), "double", []), "value", ["column_name"], QUARTILES)
     misfits = {
         name: F.abs(F.col(name) - middle) * (_QUARTILE_RANGE_IN_DEVIATIONS / (high - low))
-        for name, low, middle, high in spreads
+        for name, low, middle, high in spreads.collect()
         if high - low > 1e-9
     }
     misfits |= {name: F.when(F.expr(condition), SUSPECT_FROM) for name, condition in CONTRADICTIONS.items()}
 
-    findings = F.array(*[F.struct(F.round(score, 6).alias("score"), F.lit(name).alias("reason")) for name, score in misfits.items()])
-    scored = residuals.withColumn("findings", F.sort_array(F.filter(findings, lambda each: each.score.isNotNull()), asc=False))
+    findings = F.array(*[
+        F.struct(F.round(score, 6).alias("score"), F.lit(name).alias("reason")) for name, score in misfits.items()
+    ])
+    worst_first = F.sort_array(F.filter(findings, lambda each: each.score.isNotNull()), asc=False)
+    scored = residuals.withColumn("findings", worst_first)
     worst = F.get("findings", 0)
     score = F.coalesce(worst.score, F.lit(0.0))
     return scored.select(

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.model import FACT
+from reelhouse.operators.regression import least_squares
 from reelhouse.sources.warehouse import open_warehouse
-from reelhouse.storage import replace_table, scratch_folder
+from reelhouse.storage import output_folder, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -20,24 +19,8 @@ HELD_OUT_EVERY = 5
 
 def split_name(is_labelled: Column) -> Column:
     """``train``, ``test`` for one labelled movie in five, or ``unknown``. A movie never changes sides."""
-    return F.when(is_labelled, F.when(F.col("movie_id") % HELD_OUT_EVERY == 0, "test").otherwise("train")).otherwise("unknown")
-
-
-def least_squares(rows: DataFrame, predictors: Sequence[Column], target: Column) -> Column:
-    """The linear fit of ``target`` over ``rows`` as an expression; null if there are no rows.
-
-    One aggregation gives the means and covariances, and only that small matrix is solved outside Spark.
-    Constant and collinear predictors are harmless.
-    """
-    columns = [*predictors, target]
-    means, covariances = rows.agg(
-        F.array(*map(F.avg, columns)), F.array(*[F.covar_pop(one, other) for one in predictors for other in columns])
-    ).first()
-    if means[-1] is None:
-        return F.lit(None).cast("double")
-    matrix = np.reshape(covariances, (len(predictors), len(columns)))
-    slopes = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-10)[0].tolist()
-    return sum((slope * (predictor - mean) for slope, predictor, mean in zip(slopes, predictors, means)), F.lit(means[-1]))
+    is_held_out = F.col("movie_id") % HELD_OUT_EVERY == 0
+    return F.when(is_labelled & is_held_out, "test").when(is_labelled, "train").otherwise("unknown")
 
 
 def revenue_estimate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -45,7 +28,8 @@ def revenue_estimate(spark: SparkSession, folder: str, output: str | None = None
 
     The error on the held-out movies is logged and written to ``<output>/revenue_error``.
     """
-    movies = open_warehouse(spark, folder).table(FACT).where("budget > 0 AND vote_count >= 0 AND popularity >= 0").withColumns(
+    fact = open_warehouse(spark, folder).table(FACT)
+    movies = fact.where("budget > 0 AND vote_count >= 0 AND popularity >= 0").withColumns(
         {"split_name": split_name(F.col("revenue") > 0), "log_revenue": F.ln("revenue")}
     )
     predictors = [F.ln("budget"), F.log1p("vote_count"), F.log1p("popularity")]
@@ -55,5 +39,5 @@ def revenue_estimate(spark: SparkSession, folder: str, output: str | None = None
     error = estimates.where("split_name = 'test'").selectExpr(
         "count(*) AS test_movies", "sqrt(avg(pow(predicted_log_revenue - log_revenue, 2))) AS rmse"
     )
-    log.info("Revenue estimate: %s", replace_table(error, f"{output or scratch_folder(spark, 'model')}/revenue_error").first())
+    log.info("Revenue estimate: %s", replace_table(error, output_folder(spark, output), "revenue_error").first())
     return estimates

@@ -115,7 +115,19 @@ REPORTING_TABLES = (FACT, *(dimension.table for dimension in DIMENSIONS), *(brid
 
 TYPED_COLUMNS = {name: kind.sql_type for name, kind in SOURCE_FIELDS.items()}
 
-# The layers above the warehouse, where each is kept as a single table.
+# Spark has no row order, so rows carry it: the run, the file within equal times, the row within the file.
+ARRIVAL_ORDER = ("run_ts", "file_id", "row_id")
+
+SILVER_COLUMNS = {
+    **TYPED_COLUMNS,
+    "extra_fields": "map<string, string>",
+    "run_ts": "timestamp_ntz",
+    "file_id": "bigint",
+    "row_id": "bigint",
+    "snapshot_date": "date",
+}
+
+# The layers above the warehouse as extracts, where each is a single table.
 LAYER_TABLES = {
     "csv_records": {"file_id": "bigint", "line_no": "bigint", "delivered_at": "timestamp_ntz", "record_text": "string"},
     "raw_movies": {"row_id": "bigint", "run_ts": "timestamp_ntz", **dict.fromkeys(SOURCE_FIELDS, "string")},

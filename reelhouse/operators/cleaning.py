@@ -22,14 +22,17 @@ def coerce(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
     return rows.withColumns({name: kind.read(F.col(quoted(name))) for name, kind in kinds.items() if name in present})
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the first in ``order_by``. All null keys form one group.
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key: the first in ``order_by``, whole or only its ``columns``. All null keys form one group.
 
     This is an aggregation, so each task reduces its share of a flooding key to one row before the shuffle.
     """
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order_by)).alias("_first"))
-    return first.selectExpr(*[quoted(name) if name in keys else f"_first.{quoted(name)}" for name in rows.columns])
+    columns = columns or rows.columns
+    others = F.expr(f"struct({', '.join(quoted(name) for name in columns if name not in keys)})")
+    first = rows.groupBy(*keys).agg(F.min_by(others, F.struct(*order_by)).alias("_first"))
+    return first.selectExpr(*[quoted(name) if name in keys else f"_first.{quoted(name)}" for name in columns])
 
 
 def duplicate_groups(

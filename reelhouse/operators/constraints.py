@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, union_all
 from reelhouse.operators.profiling import as_array
 
 TableReader = Callable[[str], DataFrame]
@@ -17,6 +16,8 @@ TableReader = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class UniqueKey:
+    """Columns that identify a row of ``table``. ``kind`` tells a table's keys apart, such as ``primary``."""
+
     table: str
     kind: str
     columns: tuple[str, ...]
@@ -24,19 +25,17 @@ class UniqueKey:
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """A column whose values must exist in a column of another table."""
+
     table: str
     column: str
     parent_table: str
     parent_column: str
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def key_violations(table: TableReader, keys: Sequence[UniqueKey]) -> DataFrame:
     """The ``key_value`` and ``row_count`` of every key that repeats or has a null. All keys share one shuffle."""
-    values = _union([
+    values = union_all([
         table(key.table).select(
             F.lit(key.table).alias("table_name"),
             F.lit(key.kind).alias("key_kind"),
@@ -50,7 +49,7 @@ def key_violations(table: TableReader, keys: Sequence[UniqueKey]) -> DataFrame:
 
 def key_verdicts(table: TableReader, keys: Sequence[UniqueKey], violations: DataFrame) -> DataFrame:
     """One row per key, clean ones included, that sums up :func:`key_violations`."""
-    sizes = _union([
+    sizes = union_all([
         table(name).agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("table_name"),
             F.explode(F.lit([key.kind for key in keys if key.table == name])).alias("key_kind"),
@@ -80,12 +79,12 @@ def orphans(table: TableReader, keys: Sequence[ForeignKey]) -> DataFrame:
             F.to_json(F.struct("*")).alias("row"),
         )
 
-    return _union([orphans_of(key) for key in keys])
+    return union_all([orphans_of(key) for key in keys])
 
 
 def foreign_key_verdicts(table: TableReader, keys: Sequence[ForeignKey], orphan_rows: DataFrame) -> DataFrame:
     """One row per foreign key, clean ones included, that sums up :func:`orphans`."""
-    sizes = _union([
+    sizes = union_all([
         table(key.table).agg(
             F.lit(key.table).alias("table_name"),
             F.lit(key.column).alias("column_name"),

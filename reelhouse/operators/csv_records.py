@@ -1,20 +1,27 @@
 """Line CSV records up with their file's header, whatever columns that file has.
 
-The operators take *records*: one row per record with ``line_no``, ``record_text``, ``is_header`` and
-``header`` (the file's column names, none if its header is broken). Files with different headers are
-handled in the same scan.
+The operators take *records*: one row per record with ``line_no``, ``record_text``, ``is_header``,
+``header`` (the file's column names, none if its header is broken) and ``places`` (the index of each name).
+Files with different headers are handled in the same scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import constant
-from reelhouse.functions.csv_text import covers_record, field_value, header_names, split_fields, without_byte_order_mark
-from reelhouse.functions.readings import DATE, FLAG, NUMBER, TEXT, WHOLE, as_text
+from reelhouse.functions.csv_text import (
+    covers_record,
+    field_value,
+    header_names,
+    header_places,
+    split_fields,
+    without_byte_order_mark,
+)
+from reelhouse.functions.readings import DATE, FLAG, NUMBER, TEXT, WHOLE, Kind, as_text
 from reelhouse.storage import stage
 
 # The kinds a column can be inferred as, narrowest first.
@@ -34,6 +41,7 @@ def with_headers(lines: DataFrame, file: str, from_header: Sequence[str] = ()) -
         header_names(without_byte_order_mark(F.col("first.record_text"))).alias("header"),
         *[f"first.{name}" for name in from_header],
     )
+    headers = headers.withColumn("places", header_places(F.col("header")))
     records = lines.drop(*from_header).join(stage(headers, "headers"), file)
     return records.withColumn("is_header", F.expr("line_no = _header_line")).drop("_header_line")
 
@@ -55,6 +63,7 @@ def parse(records: DataFrame) -> DataFrame:
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
+    """The records that fit their header, without the headers themselves."""
     return parsed.where("NOT is_header AND defect IS NULL")
 
 
@@ -70,16 +79,25 @@ def malformed(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def field_named(name: Column | str) -> Column:
-    """The still quoted field under a header name. Of a name that the header repeats, the first counts."""
-    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+def values_named(names: Column) -> Column:
+    """The texts under an array of header names; null if absent or empty."""
+    fields = F.transform(names, lambda name: F.get("fields", F.col("places")[name]))
+    return F.transform(fields, field_value)
 
 
-def align(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the text of ``columns``, found by exact name; null if absent or empty."""
-    fields = [f"_field_{place}" for place in range(len(columns))]
-    picked = parsed.select(*keep, *map(field_named, columns)).toDF(*keep, *fields)
-    return picked.select(*keep, *[field_value(F.col(field)) for field in fields]).toDF(*keep, *columns)
+def align(
+    parsed: DataFrame, columns: Sequence[str], keep: Sequence[str], read: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """The ``keep`` columns and the text of ``columns``, found by exact name and passed through ``read``.
+
+    The columns are handled as one array. An expression each would be fused into a method too long for the
+    JVM to optimise, which runs several times slower.
+    """
+    values = values_named(constant(list(columns)))
+    if read:
+        values = F.transform(values, lambda text: read(text))
+    picked = [f"_values[{place}]" for place in range(len(columns))]
+    return parsed.withColumn("_values", values).selectExpr(*keep, *picked).toDF(*keep, *columns)
 
 
 def _cells(parsed: DataFrame, file: str) -> DataFrame:
@@ -87,11 +105,12 @@ def _cells(parsed: DataFrame, file: str) -> DataFrame:
     fields = parsed.where("is_header OR defect IS NULL").selectExpr(
         file, "is_header", "posexplode(IF(is_header, header, fields)) AS (place, field)"
     )
+    name = F.when(fields.is_header, fields.field)
     value = F.when(~fields.is_header, as_text(field_value(fields.field)))
-    return fields.select(file, "place", F.when(fields.is_header, fields.field).alias("column_name"), value.alias("value"))
+    return fields.select(file, "place", name.alias("column_name"), value.alias("value"))
 
 
-def _column_counts(parsed: DataFrame, file: str, kinds: Sequence = ()) -> DataFrame:
+def _column_counts(parsed: DataFrame, file: str, kinds: Sequence[Kind] = ()) -> DataFrame:
     """Per file and header name: its ``place`` from 1, its ``value_count`` and a count for each of ``kinds``."""
     value = F.col("value")
     counted = {"value_count": value, **{f"{kind.name}_count": kind.read(value) for kind in kinds}}

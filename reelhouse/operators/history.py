@@ -16,13 +16,14 @@ from reelhouse.functions.columns import comma_joined, constant, labels_where
 
 def differing_fields(before: str, after: str, fields: Sequence[str]) -> Column:
     """The names of the ``fields`` in which two struct columns differ. Null equals only null."""
-    return labels_where({name: ~F.equal_null(f"{before}.{name}", f"{after}.{name}") for name in fields})
+    return labels_where({name: F.expr(f"NOT {before}.{name} <=> {after}.{name}") for name in fields})
 
 
 def change_feed(rows: DataFrame, key: str, day: str, fields: Sequence[str], days: Sequence[dt.date]) -> DataFrame:
     """Which keys were ``added``, ``removed`` or ``changed`` on each of ``days`` since the one before."""
     calendar = constant(list(days), "array<date>")
-    states = rows.select(key, F.array_position(calendar, F.col(day)).cast("int").alias("_day"), F.struct(*fields).alias("_now"))
+    day_number = F.array_position(calendar, F.col(day)).cast("int")
+    states = rows.select(key, day_number.alias("_day"), F.struct(*fields).alias("_now"))
     by_day = Window.partitionBy(key).orderBy("_day")
     seen = states.withColumns({
         "_before": F.lag("_now").over(by_day),
@@ -62,6 +63,9 @@ def transitions(rows: DataFrame, key: str, day: str, field: str) -> DataFrame:
     """One row per change of ``field``: ``from_value``, ``to_value`` and the ``stay_days`` before it."""
     following = F.lead(field).over(Window.partitionBy(key).orderBy("valid_from"))
     moves = versions(rows, key, day, [field]).select(
-        key, F.col(field).alias("from_value"), following.alias("to_value"), F.datediff("valid_to", "valid_from").alias("stay_days")
+        key,
+        F.col(field).alias("from_value"),
+        following.alias("to_value"),
+        F.datediff("valid_to", "valid_from").alias("stay_days"),
     )
     return moves.where("stay_days IS NOT NULL")

@@ -1,12 +1,21 @@
-"""A join for the common case of many rows per key on one side and few on the other."""
+"""Ways to combine tables that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most this many integer keys are ever broadcast by hand: about 30 MB in an executor's memory.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name. A column that one of them lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to ``table``. A null key matches a null key.
@@ -17,5 +26,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     the null-safe comparison here always gets shuffles of its own.
     """
     aliases = {key: f"_lookup_{place}" for place, key in enumerate(keys)}
-    matches = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that thins a large table to the rows whose integer ``key`` occurs in the stored ``batch``.
+
+    The keys of a small batch are broadcast, so the table is filtered as it is scanned and what remains is
+    cheap to shuffle. For a larger batch the step lets all rows through, and the join after it does the work.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(batch.select(key)), key, "left_semi")

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.ranking import number_rows
+from reelhouse.functions.columns import constant
+from reelhouse.storage import stage
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not stored. Appending them is an idempotent insert."""
-    return batch.join(stored.select(*keys), list(keys), "left_anti")
+    return batch.join(stored.selectExpr(*keys), list(keys), "left_anti")
+
+
+def first_of_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str], seen: str) -> DataFrame:
+    """One row per key that ``batch`` has and ``stored`` lacks, with its lowest value of ``seen``.
+
+    Either side may repeat a key any number of times. Both go through one aggregation, which takes a
+    single shuffle and reduces a flooding key within each task, as an anti join would not.
+    """
+    both = batch.selectExpr(*keys, seen, "0 AS _stored").union(stored.selectExpr(*keys, "NULL", "1"))
+    firsts = both.groupBy(*keys).agg(F.expr(f"min({seen}) AS {seen}"), F.expr("max(_stored) AS _stored"))
+    return firsts.where("_stored = 0").drop("_stored")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with each row of ``batch`` replacing the whole row of its key, nulls included."""
-    return absent_from(stored, batch, keys).unionByName(batch.select(*stored.columns))
+    return absent_from(stored, batch, keys).unionByName(batch.selectExpr(*stored.columns))
 
 
 def newer_than_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -25,15 +37,35 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str],
 
     Late rows and replays drop out, so upserting the rest is safe in any arrival order.
     """
-    known = batch.join(stored.select(*keys, F.col(version).alias("_stored")), list(keys), "left")
-    return known.where(F.isnull("_stored") | (F.col(version) > F.col("_stored"))).drop("_stored")
+    known = batch.join(stored.selectExpr(*keys, f"{version} AS _stored"), list(keys), "left")
+    return known.where(f"_stored IS NULL OR {version} > _stored").drop("_stored")
 
 
-def assign_keys(members: DataFrame, used: DataFrame, key: str, by: str, order_by: Sequence[str]) -> DataFrame:
-    """Give ``members`` consecutive keys in ``order_by`` order, above every key in ``used``.
+def assign_keys(
+    members: DataFrame, key: str, sequence: str, order_by: Sequence[str], highest: Mapping[str, int]
+) -> dict[str, DataFrame]:
+    """Number ``members`` consecutively in ``order_by`` order, which must be unique, without a single-task sort.
 
-    Each value of ``by`` has its own sequence, so one pass serves several dimensions.
+    The column ``sequence`` names one of a few independent sequences, each of which continues after its
+    entry in ``highest``, or else starts at 1. Returns the members of every sequence that has any.
+
+    The rows are sorted into ranges and stored, so that no retry can renumber them. Only each range's size
+    leaves the cluster, and a key is its range's offset plus the row's position.
     """
-    highest = used.groupBy(by).agg(F.max(key).alias("_highest"))
-    numbered = number_rows(members, [by], order_by, "_number").join(highest, by, "left")
-    return numbered.withColumn(key, F.greatest("_highest", F.lit(0)) + F.col("_number")).drop("_highest", "_number")
+    placed = members.orderBy(sequence, *order_by).selectExpr(
+        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"
+    )
+    placed = stage(placed, "keys")
+    ranges = placed.groupBy(sequence, "_range").agg(F.min("_position"), F.count("*")).collect()
+
+    last_keys, offsets = dict(highest), {}
+    for name, number, first_position, size in sorted(ranges):
+        offsets.setdefault(name, {})[number] = last_keys.setdefault(name, 0) + 1 - first_position
+        last_keys[name] += size
+
+    def numbered(name: str) -> DataFrame:
+        by_range = constant([offsets[name].get(number) for number in range(max(offsets[name]) + 1)], "array<bigint>")
+        keyed = placed.where(F.col(sequence) == name).withColumn(key, F.get(by_range, "_range") + F.col("_position"))
+        return keyed.drop(sequence, "_range", "_position")
+
+    return {name: numbered(name) for name in offsets}

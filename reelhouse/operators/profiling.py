@@ -101,8 +101,9 @@ def outliers(values: DataFrame, by: Sequence[str], reach: float = 3.0) -> DataFr
     """The rows whose ``value`` lies more than ``reach`` interquartile ranges outside their group's quartiles."""
     quartiles = exact_quantiles(values, "value", by, {"q1": 0.25, "q3": 0.75})
     margin = (quartiles.q3 - quartiles.q1) * reach
-    fences = quartiles.select(*by, (quartiles.q1 - margin).alias("low_fence"), (quartiles.q3 + margin).alias("high_fence"))
-    return lookup(values.where("value IS NOT NULL"), stage(fences, "fences"), by).where("value < low_fence OR value > high_fence")
+    fences = quartiles.withColumns({"low_fence": quartiles.q1 - margin, "high_fence": quartiles.q3 + margin})
+    fenced = lookup(values.where("value IS NOT NULL"), stage(fences.drop("q1", "q3"), "fences"), by)
+    return fenced.where("value < low_fence OR value > high_fence")
 
 
 def _correlation(a: Column, b: Column) -> Column:
@@ -134,7 +135,8 @@ def correlations(rows: DataFrame, columns: Sequence[str], row_key: Sequence[str]
     )
 
     column_pairs = [
-        {"i": i, "j": j, "column_a": columns[i], "column_b": columns[j]} for i, j in combinations(range(len(columns)), 2)
+        {"i": i, "j": j, "column_a": first, "column_b": second}
+        for (i, first), (j, second) in combinations(enumerate(columns), 2)
     ]
     pair_type = "array<struct<i: int, j: int, column_a: string, column_b: string>>"
     both = "cell[i].value IS NOT NULL AND cell[j].value IS NOT NULL"
@@ -163,7 +165,8 @@ def drift(rows: DataFrame, columns: Sequence[str], day: str, day_sizes: Mapping[
     roles: dict[str, list[dict]] = {str(each): [] for each in days}
     for earlier, later in zip(days, days[1:]):
         for each in (earlier, later):
-            roles[str(each)].append({"later": later, "earlier": earlier, "is_later": each == later, "size": day_sizes[each]})
+            role = {"later": later, "earlier": earlier, "is_later": each == later, "size": day_sizes[each]}
+            roles[str(each)].append(role)
     role_type = "map<string, array<struct<later: date, earlier: date, is_later: boolean, size: bigint>>>"
     compared = value_counts(rows, columns, [day]).select(
         "column_name", "value", "row_count", F.inline(constant(roles, role_type)[F.col(day).cast("string")])

@@ -59,12 +59,6 @@ def running_totals(rows: DataFrame, by: Sequence[str], order_by: Sequence[str],
     return _accumulate(_slices(rows, by, order_by, weights), by, order_by, weights)
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps. ``order_by`` must be unique within a group."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), by, order_by, ["_one"])
-    return counted.withColumnRenamed("_one_through", name).drop("_one", "_one_total")
-
-
 def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value``: one column per entry of ``shares``.
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass, replace
-from functools import reduce
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.columns import constant, labels_where, quoted
 from reelhouse.functions.readings import NUMBER, TEXT, Kind, is_missing
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, union_all
 
 
 @dataclass(frozen=True)
@@ -130,7 +129,6 @@ class Satisfies(Rule):
 
 
 _RULE_FACTS = "array<struct<rule_id: int, rule: string, column_name: string, mostly: decimal(10,9), required: boolean>>"
-_COUNTS = ("row_count", "evaluated", "unexpected")
 
 
 @dataclass(frozen=True)
@@ -171,9 +169,8 @@ class Suite:
             places = constant(list(range(len(self.rules))), "array<int>")
             parts.append(layouts.select(*by, F.explode(places).alias("_place"), "header"))
             header = F.max("header")
-        counts = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
-        return self._verdicts(counts.groupBy(*by, "_place").agg(*totals, header.alias("header")), by)
+        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", "evaluated", "unexpected")]
+        return self._verdicts(union_all(parts).groupBy(*by, "_place").agg(*totals, header.alias("header")), by)
 
     def tally(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """One row of counters per group, for the part of each rule that a row decides alone.
@@ -207,8 +204,8 @@ class Suite:
         """
         carried = [*by, *keep]
         texts = {name: self._column(rows, name)[0].cast("string") for name in self.columns}
-        place = F.array_position(constant([rule.rule_id for rule in self.rules], "array<int>"), F.col("rule_id"))
-        place = place.cast("int")
+        places = {str(rule.rule_id): place for place, rule in enumerate(self.rules, start=1)}
+        place = constant(places, "map<string, int>")[F.col("rule_id").cast("string")]
         found = self._readings(rows).withColumn("rule_id", F.explode(self._failed(rows))).select(
             *carried, "rule_id", F.elt(place, *[texts[rule.column] for rule in self.rules]).alias("raw_value")
         )
@@ -279,18 +276,26 @@ class Suite:
 
     def _verdicts(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
         facts = [
-            {"rule_id": rule.rule_id, "rule": rule.name, "column_name": rule.column, "mostly": rule.mostly,
-             "required": rule.required}
+            {
+                "rule_id": rule.rule_id,
+                "rule": rule.name,
+                "column_name": rule.column,
+                "mostly": rule.mostly,
+                "required": rule.required,
+            }
             for rule in self.rules
         ]
         described = counts.withColumn("_rule", F.get(constant(facts, _RULE_FACTS), "_place")).select("*", "_rule.*")
-        return described.where("required OR array_contains(header, column_name)").selectExpr(
+        described = described.withColumn("_found", F.array_contains("header", F.col("column_name")))
+        return described.where("required OR _found").selectExpr(
             *map(quoted, by),
             "rule_id",
             "rule",
             "column_name",
             "CAST(mostly AS DOUBLE) AS mostly",
-            *_COUNTS,
-            "try_divide(100 * unexpected, evaluated) AS unexpected_pct",
-            "array_contains(header, column_name) AND evaluated - unexpected >= mostly * evaluated AS success",
+            "row_count",
+            "IF(_found, evaluated, 0) AS evaluated",
+            "IF(_found, unexpected, 0) AS unexpected",
+            "IF(_found, try_divide(100 * unexpected, evaluated), NULL) AS unexpected_pct",
+            "_found AND evaluated - unexpected >= mostly * evaluated AS success",
         )

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 MAX_CONCURRENT_JOBS = 12
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
     """Run ``jobs`` and return their results in order.
 
     All of them end before the first failure is raised, so nothing is still writing when the caller
-    handles it. They stay in the caller's job group and scheduler pool.
+    handles it. They stay in the caller's job group, scheduler pool and staging folder.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -7,12 +7,11 @@ storage system before relying on it. They work on warehouses of their own.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.model import BRIDGES, DIM_MOVIES, FACT
+from reelhouse.operators.joins import union_all
 from reelhouse.plans.daily_run import catch_up
 from reelhouse.plans.load import load
 from reelhouse.sources.lake import Lake, open_silver
@@ -63,9 +62,7 @@ def gold_publish_rollback(spark: SparkSession, folder: str, output: str | None =
     seen["after_failure"] = warehouse.state()
     load(warehouse, silver)
     seen["after_retry"] = warehouse.state()
-    return reduce(DataFrame.unionByName, [
-        table_sizes(state).select(F.lit(moment).alias("moment"), "*") for moment, state in seen.items()
-    ])
+    return union_all(table_sizes(state).selectExpr(f"'{moment}' AS moment", "*") for moment, state in seen.items())
 
 
 def restart_drill(spark: SparkSession, lake_folder: str, warehouse_folder: str) -> DataFrame:

@@ -7,42 +7,38 @@ upserted. Any number of days goes through the same few shuffles, with the result
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse import model
 from reelhouse.functions.lists import list_names
-from reelhouse.model import (
-    BRIDGES,
-    DIM_MOVIES,
-    DIMENSIONS,
-    FACT,
-    FACT_DIMENSIONS,
-    LIST_FIELDS,
-    MOVIE_COLUMNS,
-    WAREHOUSE_TABLES,
-    Bridge,
-    Dimension,
-)
-from reelhouse.operators.joins import lookup
-from reelhouse.operators.merge import absent_from, assign_keys, newer_than_stored, upsert
+from reelhouse.model import DIM_MOVIES, FACT, Bridge, Dimension
+from reelhouse.operators.joins import lookup, narrowing_to, union_all
+from reelhouse.operators.merge import assign_keys, first_of_new_keys, newer_than_stored, upsert
 from reelhouse.parallel import concurrently
-from reelhouse.sources.lake import ARRIVAL_ORDER, SilverLayer, latest_per_movie
+from reelhouse.sources.silver import SilverLayer, arrival_order, latest_per_movie
 from reelhouse.sources.table_set import Draft, State
 from reelhouse.sources.warehouse import Warehouse, members
-from reelhouse.storage import stage
+from reelhouse.storage import stage, temporary_staging
 
 # What dim_movies shows in place of a null. The fact keeps its nulls.
 MOVIE_DEFAULTS = {
-    "title": "Unknown Title", "revenue": 0, "budget": 0, "profit": 0, "vote_average": 0, "vote_count": 0, "popularity": 0,
+    "title": "Unknown Title",
+    "revenue": 0,
+    "budget": 0,
+    "profit": 0,
+    "vote_average": 0,
+    "vote_count": 0,
+    "popularity": 0,
 }
 
 # The silver fields that the movie tables take over, in the order in which changes are reported.
 LOADED_FIELDS = (
-    *(name for name in MOVIE_COLUMNS if name not in ("movie_id", "profit")),
-    *(dimension.source_field for dimension in FACT_DIMENSIONS),
+    *(name for name in model.MOVIE_COLUMNS if name not in ("movie_id", "profit")),
+    *(dimension.source_field for dimension in model.FACT_DIMENSIONS),
 )
 
 
@@ -54,35 +50,31 @@ def load_latest(spark: SparkSession, silver_folder: str, warehouse_folder: str)
 def load(
     warehouse: Warehouse,
     silver: DataFrame,
-    tables: Collection[str] = tuple(WAREHOUSE_TABLES),
-    only_newer: bool = False,
+    tables: Collection[str] = tuple(model.WAREHOUSE_TABLES),
+    trickle: bool = False,
     **notes: Any,
 ) -> State:
     """Merge ``silver`` rows into ``tables`` and the dimensions they point at, then publish once.
 
-    Rows without an id are skipped, and loading the same rows again changes nothing. A movie's row is
-    replaced whole; with ``only_newer``, only by a later day's. Links are never removed. ``notes`` are
-    published with the tables.
+    Rows without an id are skipped, links are never removed, and loading the same rows again changes
+    nothing. ``notes`` are published with the tables.
+
+    A daily snapshot touches most movies, so their tables are rewritten. ``trickle`` is for the small,
+    unordered batches of a stream: only the changed movies are written, and only a later day changes one.
     """
-    draft = warehouse.draft()
-    bridges = [bridge for bridge in BRIDGES if bridge.table in tables]
-    needed = {bridge.dimension for bridge in bridges}.union(FACT_DIMENSIONS if FACT in tables else ())
-    dimensions = [dimension for dimension in DIMENSIONS if dimension.table in tables or dimension in needed]
+    bridges = [bridge for bridge in model.BRIDGES if bridge.table in tables]
+    needed = {bridge.dimension for bridge in bridges}.union(model.FACT_DIMENSIONS if FACT in tables else ())
+    dimensions = [dimension for dimension in model.DIMENSIONS if dimension.table in tables or dimension in needed]
     movie_tables = [name for name in (FACT, DIM_MOVIES) if name in tables]
 
-    def stage_names() -> tuple[DataFrame, DataFrame]:
-        named = stage(_named_members(silver, dimensions), "load-names")
-        return named, stage(_new_members(draft.base, named, dimensions), "load-members")
-
-    (named, new), movies = concurrently(warehouse.spark, [
-        stage_names if dimensions else lambda: (None, None),
-        lambda: stage(staging_movies(silver), "load-movies") if movie_tables else None,
-    ])
-    concurrently(warehouse.spark, [
-        *(partial(_upsert_movies, draft, name, movies, new, only_newer) for name in movie_tables),
-        *(partial(_add_links, draft, bridge, named, new) for bridge in bridges),
-        *(partial(_add_members, draft, dimension, new) for dimension in dimensions),
-    ])
+    draft = warehouse.draft()
+    with temporary_staging(warehouse.spark):
+        merge = _Merge(draft, silver, dimensions, bool(movie_tables), trickle)
+        concurrently(warehouse.spark, [
+            *(partial(merge.upsert_movies, name) for name in movie_tables),
+            *(partial(merge.add_links, bridge) for bridge in bridges),
+            *(partial(merge.add_members, dimension) for dimension in dimensions),
+        ])
     return draft.publish(**notes)
 
 
@@ -92,84 +84,99 @@ def staging_movies(silver: DataFrame) -> DataFrame:
     return latest.withColumn("profit", F.col("revenue") - F.col("budget"))
 
 
-def _names_in(dimension: Dimension) -> Column:
-    field = F.col(dimension.source_field)
-    return list_names(field) if dimension.source_field in LIST_FIELDS else F.when(field.isNotNull(), F.array(field))
-
+class _Merge:
+    """One load's input, staged once with its new members keyed, and the write that each table gets from it."""
+
+    def __init__(self, draft: Draft, silver: DataFrame, dimensions: Sequence[Dimension], movies: bool, trickle: bool):
+        self._draft, self._base, self._trickle = draft, draft.base, trickle
+        self._movies, self._names, highest = concurrently(silver.sparkSession, [
+            lambda: stage(staging_movies(silver), "movies") if movies else None,
+            lambda: stage(_names_per_row(silver, dimensions), "names") if dimensions else None,
+            lambda: _highest_keys(draft.base, dimensions),
+        ])
+        self._new = _new_members(draft.base, self._names, dimensions, highest) if dimensions else {}
+        batch = self._movies if movies else self._names
+        self._concerned = narrowing_to(batch, "movie_id") if trickle else lambda stored: stored
+
+    def add_members(self, dimension: Dimension) -> None:
+        if dimension.table in self._new:
+            self._draft.append(dimension.table, self._new[dimension.table].selectExpr(
+                f"member_id AS {dimension.key}", f"member_name AS {dimension.name}", "loaded_on"
+            ))
+
+    def add_links(self, bridge: Bridge) -> None:
+        """Link each movie to every member that bears one of its names, unless the pair is stored."""
+        mentions = self._names.selectExpr("movie_id", "loaded_on", f"explode({bridge.dimension.table}) AS member_name")
+        keys = self._members(bridge.dimension).withColumnRenamed("member_id", bridge.member_key)
+        pairs, stored = lookup(mentions, keys, ["member_name"]), self._concerned(self._base.table(bridge.table))
+        self._draft.append(bridge.table, first_of_new_keys(pairs, stored, ["movie_id", bridge.member_key], "loaded_on"))
+
+    def upsert_movies(self, name: str) -> None:
+        rows = self._fact_rows() if name == FACT else self._movies.fillna(MOVIE_DEFAULTS)
+        stored = self._base.table(name, lineage=True)
+        if self._trickle:
+            self._draft.update(name, newer_than_stored(rows, self._concerned(stored), ["movie_id"], "loaded_on"))
+        else:
+            self._draft.replace(name, upsert(stored, rows, ["movie_id"]))
+
+    def _fact_rows(self) -> DataFrame:
+        """The movies with their keys. Should a dimension hold a name twice, the lower key is taken."""
+        rows = self._movies.selectExpr("*", "CAST(loaded_on AS TIMESTAMP_NTZ) AS updated_at")
+        for dimension in model.FACT_DIMENSIONS:
+            keys = self._members(dimension).dropna().groupBy("member_name").min("member_id")
+            rows = lookup(rows, keys.toDF(dimension.source_field, dimension.used_as), [dimension.source_field], "left")
+        return rows
 
-def _named_members(silver: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The names that each row gives, in one array per dimension, so that every list is parsed once."""
-    return silver.where("id IS NOT NULL").select(
-        F.col("id").alias("movie_id"),
-        F.col("snapshot_date").alias("loaded_on"),
-        F.struct(*[name for name in ARRIVAL_ORDER if name in silver.columns]).alias("arrival"),
-        *[_names_in(dimension).alias(dimension.table) for dimension in dimensions],
-    )
+    def _members(self, dimension: Dimension) -> DataFrame:
+        stored, new = members(self._base, dimension), self._new.get(dimension.table)
+        return stored if new is None else stored.union(new.selectExpr("member_id", "member_name"))
 
 
-def _tagged(base: State, sources: Sequence[tuple[Dimension, str, str]], name: str) -> DataFrame:
-    """Columns of several tables, given as (dimension, table, column), stacked beside their dimension's name."""
-    return reduce(DataFrame.unionByName, [
-        base.table(table).selectExpr(f"'{dimension.table}' AS table_name", f"{column} AS {name}")
-        for dimension, table, column in sources
-    ])
-
+def _names_per_row(silver: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The names that each row gives, in one array per dimension, so that every list is parsed once."""
+    lists = [dimension.source_field for dimension in dimensions if dimension.source_field in model.LIST_FIELDS]
 
-def _new_members(base: State, named: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The names that their dimension lacks, with new keys. All dimensions share one pass.
+    def names_in(field: str) -> str:
+        return f"parsed[{lists.index(field)}]" if field in lists else f"IF({field} IS NULL, NULL, array({field}))"
 
-    New keys also exceed every key that a stored row points at, so that no orphan link comes to life.
-    """
-    lists = ", ".join(
-        f"'{dimension.table}', {dimension.table}, IF({dimension.first_seen}, arrival, NULL)" for dimension in dimensions
+    parsed = F.transform(F.array(*lists), list_names) if lists else F.lit(None)
+    return silver.where("id IS NOT NULL").withColumn("parsed", parsed).selectExpr(
+        "id AS movie_id",
+        "snapshot_date AS loaded_on",
+        f"struct({', '.join(arrival_order(silver))}) AS arrival",
+        *[f"{names_in(dimension.source_field)} AS {dimension.table}" for dimension in dimensions],
     )
-    mentions = named.selectExpr("loaded_on", f"stack({len(dimensions)}, {lists}) AS (table_name, names, arrival)").select(
-        "table_name", F.explode("names").alias("member_name"), F.struct("loaded_on", "arrival").alias("seen")
-    )
-    member = ["table_name", "member_name"]
-    first_seen = mentions.groupBy(*member).agg(F.min("seen").alias("seen")).select(*member, "seen.*")
-    stored = _tagged(base, [(dimension, dimension.table, dimension.name) for dimension in dimensions], "member_name")
 
-    key_columns = dict.fromkeys([
+
+def _highest_keys(base: State, dimensions: Sequence[Dimension]) -> dict[str, int]:
+    """The highest key in use per dimension. Orphan references count, so that no new member inherits one."""
+    columns = dict.fromkeys([
         *((dimension, dimension.table, dimension.key) for dimension in dimensions),
         *((dimension, dimension.used_by, dimension.used_as) for dimension in dimensions),
-        *((bridge.dimension, bridge.table, bridge.member_key) for bridge in BRIDGES if bridge.dimension in dimensions),
+        *((bridge.dimension, bridge.table, bridge.member_key) for bridge in model.BRIDGES),
     ])
-    used = _tagged(base, list(key_columns), "member_id")
-    order = ["loaded_on", "arrival", "member_name"]
-    return assign_keys(absent_from(first_seen, stored, member), used, "member_id", "table_name", order).drop("arrival")
-
-
-def _new_in(new: DataFrame, dimension: Dimension) -> DataFrame:
-    return new.where(F.col("table_name") == dimension.table).select("member_id", "member_name", "loaded_on")
-
-
-def _all_members(draft: Draft, dimension: Dimension, new: DataFrame) -> DataFrame:
-    return members(draft.base, dimension).unionByName(_new_in(new, dimension).drop("loaded_on"))
+    keys = [
+        base.table(table).selectExpr(f"'{dimension.table}' AS table_name", f"greatest({column}, 0) AS member_id")
+        for dimension, table, column in columns
+        if dimension in dimensions and base.folders.get(table)
+    ]
+    return dict(union_all(keys).groupBy("table_name").max("member_id").collect()) if keys else {}
 
 
-def _add_members(draft: Draft, dimension: Dimension, new: DataFrame) -> None:
-    draft.append(dimension.table, _new_in(new, dimension).toDF(dimension.key, dimension.name, "loaded_on"))
+def _new_members(
+    base: State, names: DataFrame, dimensions: Sequence[Dimension], highest: dict[str, int]
+) -> dict[str, DataFrame]:
+    """Per dimension table, the names that it lacks, with new keys. All dimensions share one pass.
 
-
-def _add_links(draft: Draft, bridge: Bridge, named: DataFrame, new: DataFrame) -> None:
-    """Link each movie to every member that bears one of its names, unless the pair is stored."""
-    mentions = named.select("movie_id", "loaded_on", F.explode(bridge.dimension.table).alias("member_name"))
-    keys = _all_members(draft, bridge.dimension, new).withColumnRenamed("member_id", bridge.member_key)
-    pair = ["movie_id", bridge.member_key]
-    pairs = lookup(mentions, keys, ["member_name"]).groupBy(*pair).agg(F.min("loaded_on").alias("loaded_on"))
-    draft.append(bridge.table, absent_from(pairs, draft.base.table(bridge.table), pair))
-
-
-def _upsert_movies(draft: Draft, name: str, movies: DataFrame, new: DataFrame | None, only_newer: bool) -> None:
-    stored = draft.base.table(name, lineage=True)
-    if only_newer:
-        movies = newer_than_stored(movies, stored, ["movie_id"], "loaded_on")
-    if name == DIM_MOVIES:
-        rows = movies.withColumns({column: F.coalesce(column, F.lit(value)) for column, value in MOVIE_DEFAULTS.items()})
-    else:
-        rows = movies.withColumn("updated_at", F.col("loaded_on").cast("timestamp_ntz"))
-        for dimension in FACT_DIMENSIONS:
-            keys = _all_members(draft, dimension, new).dropna().groupBy("member_name").agg(F.min("member_id"))
-            rows = lookup(rows, keys.toDF(dimension.source_field, dimension.used_as), [dimension.source_field], "left")
-    draft.replace(name, upsert(stored, rows, ["movie_id"]))
+    Keys rise by a name's first day, then by the arrival of its first row or by the name itself.
+    """
+    lists = ", ".join(f"'{each.table}', {each.table}, IF({each.first_seen}, arrival, NULL)" for each in dimensions)
+    mentions = names.selectExpr("loaded_on", f"stack({len(dimensions)}, {lists}) AS (table_name, names, arrival)")
+    mentions = mentions.selectExpr("table_name", "explode(names) AS member_name", "struct(loaded_on, arrival) AS seen")
+    stored = union_all(
+        base.table(each.table).selectExpr(f"'{each.table}' AS table_name", f"{each.name} AS member_name")
+        for each in dimensions
+    )
+    new = first_of_new_keys(mentions, stored, ["table_name", "member_name"], "seen")
+    order = ["loaded_on", "arrival", "member_name"]
+    return assign_keys(new.selectExpr("table_name", "member_name", "seen.*"), "member_id", "table_name", order, highest)

@@ -1,14 +1,14 @@
-"""Loads of a folder's silver table into its stored warehouse tables, each with a report of what it did.
+"""Loads of a data folder's silver days into its warehouse tables, each with a report of what it did.
 
-The stored tables are never changed. The merged warehouse is published at ``output``, or in shared
-scratch space if none is given, and later calls with the same ``output`` continue from there.
+The merged tables are published in the lake at ``output``, or in shared scratch space if none is given, so
+a load can be tried without touching the stored ones. Later calls with the same ``output`` continue from
+there, and a lake that is its own ``output`` is loaded in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,13 +17,14 @@ from reelhouse import model
 from reelhouse.functions.columns import comma_joined, constant, labels_where
 from reelhouse.model import DIM_MOVIES, FACT, Bridge, Dimension
 from reelhouse.operators.history import differing_fields
-from reelhouse.operators.joins import lookup
-from reelhouse.operators.merge import absent_from
-from reelhouse.operators.ranking import number_rows
-from reelhouse.plans.load import LOADED_FIELDS, load, load_latest
-from reelhouse.sources.lake import SilverLayer, latest_per_movie, open_silver
+from reelhouse.operators.joins import lookup, union_all
+from reelhouse.operators.merge import first_of_new_keys
+from reelhouse.operators.ranking import running_totals
+from reelhouse.plans.load import LOADED_FIELDS, load, load_latest, staging_movies
+from reelhouse.sources.lake import open_silver
+from reelhouse.sources.silver import SilverLayer
 from reelhouse.sources.table_set import State
-from reelhouse.sources.warehouse import Warehouse, branch_warehouse, links, open_warehouse, star
+from reelhouse.sources.warehouse import Warehouse, branch_warehouse, links, open_warehouse, star, table_sizes
 
 _LINK_COUNTS = {
     "genres": model.GENRE_BRIDGE,
@@ -35,13 +36,24 @@ _LINK_COUNTS = {
 
 def loaded_movies(state: State, counted: Sequence[str] = tuple(_LINK_COUNTS)) -> DataFrame:
     """The fact with its language and status, and how many distinct members each movie has in each bridge."""
-    tagged = [links(state, _LINK_COUNTS[name]).withColumn("bridge", F.lit(name)) for name in counted]
-    counts = reduce(DataFrame.unionByName, tagged).distinct().groupBy("movie_id").agg(
-        *[F.count_if(F.col("bridge") == name).alias(name) for name in counted]
+    bridges = list(enumerate(counted))
+    tagged = union_all(links(state, _LINK_COUNTS[name]).withColumn("bridge", F.lit(place)) for place, name in bridges)
+    counts = tagged.distinct().groupBy("movie_id").agg(
+        *[F.expr(f"count_if(bridge = {place}) AS {name}") for place, name in bridges]
     )
     return star(state).join(counts, "movie_id", "left").fillna(0, list(counted))
 
 
+def warehouse_create(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the stored tables as a warehouse, creating the absent ones empty, and count each table's rows."""
+    return table_sizes(branch_warehouse(spark, folder, output).state())
+
+
+def load_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the movie rows that a load of the latest silver day works from, with profit but without defaults."""
+    return staging_movies(open_silver(spark, folder).latest())
+
+
 def gold_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the latest silver day into all eleven tables, and show each movie as readers now see it."""
     state = load_latest(spark, open_silver(spark, folder).folder, branch_warehouse(spark, folder, output).folder)
@@ -64,24 +76,23 @@ def backfill(warehouse: Warehouse, silver: SilverLayer) -> DataFrame:
 
 
 def _growth(before: State, after: State, silver: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    first_days = silver.where("id IS NOT NULL").groupBy(F.col("id").alias("movie_id")).agg(
-        F.min("snapshot_date").alias("loaded_on")
-    )
+    movies = silver.where("id IS NOT NULL").selectExpr("id AS movie_id", "snapshot_date AS loaded_on")
 
     def rows_by_day(name: str) -> DataFrame:
         """One row per table row, with the day that inserted it, or null if it was there before."""
         stored = before.table(name)
-        is_upserted = name in (FACT, DIM_MOVIES)
-        added = absent_from(first_days, stored, ["movie_id"]) if is_upserted else after.appended_since(before, name)
-        return added.selectExpr(f"'{name}' AS table_name", "loaded_on AS snapshot_date", "1 AS n").union(
-            stored.selectExpr(f"'{name}'", "NULL", "1")
-        )
+        if name in (FACT, DIM_MOVIES):
+            added = first_of_new_keys(movies, stored, ["movie_id"], "loaded_on")
+        else:
+            added = after.appended_since(before, name)
+        dated = added.select("loaded_on").union(stored.selectExpr("NULL"))
+        return dated.selectExpr(f"'{name}' AS table_name", "loaded_on AS snapshot_date", "1 AS n")
 
     every_cell = [{"table_name": name, "snapshot_date": day, "n": 0} for name in after.schemas for day in days]
-    zeros = silver.sparkSession.range(1).select(
+    zeros = silver.sparkSession.range(0, 1, numPartitions=1).select(
         F.inline(constant(every_cell, "array<struct<table_name: string, snapshot_date: date, n: int>>"))
     )
-    added = reduce(DataFrame.union, map(rows_by_day, after.schemas), zeros).groupBy("snapshot_date", "table_name").agg(
+    added = union_all([zeros, *map(rows_by_day, after.schemas)]).groupBy("snapshot_date", "table_name").agg(
         F.sum("n").alias("rows_added")
     )
     so_far = Window.partitionBy("table_name").orderBy(F.asc_nulls_first("snapshot_date"))
@@ -99,11 +110,11 @@ def _load_all_days(spark: SparkSession, folder: str, output: str | None, tables:
 
 def _added_members(state: State, dimensions: Sequence[Dimension]) -> DataFrame:
     """The members that loads have added, with their ``key_order`` among those of the same table."""
-    added = reduce(DataFrame.unionByName, [
-        state.table(dimension.table, lineage=True).toDF("member_id", "member_name", "added_on")
-        .withColumn("table_name", F.lit(dimension.table))
+    added = union_all(
+        state.table(dimension.table, lineage=True).withColumn("table_name", F.lit(dimension.table))
+        .toDF("member_id", "member_name", "added_on", "table_name")
         for dimension in dimensions
-    ]).where("added_on IS NOT NULL")
+    ).where("added_on IS NOT NULL")
     # Loads hand out consecutive keys, so the order follows from the first one without sorting.
     firsts = added.groupBy("table_name").agg(F.min("member_id").alias("first_id"))
     return lookup(added, firsts, ["table_name"]).selectExpr(
@@ -115,13 +126,15 @@ def dim_language_merge(spark: SparkSession, folder: str, output: str | None = No
     """Add unseen language codes in the order they first appear, and return the whole dimension."""
     table = model.LANGUAGE.table
     languages = _load_all_days(spark, folder, output, [table]).table(table, lineage=True)
-    return number_rows(languages, [], ["id"], "key_order").selectExpr("language_code", "id", "key_order", "loaded_on AS added_on")
+    counted = running_totals(languages.withColumn("members", F.lit(1)), [], ["id"], ["members"])
+    return counted.selectExpr("language_code", "id", "members_through AS key_order", "loaded_on AS added_on")
 
 
 def dim_company_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add unseen production companies, keyed by first day and then name, and return the new ones."""
     state = _load_all_days(spark, folder, output, [model.COMPANY.table])
-    return _added_members(state, [model.COMPANY]).drop("table_name").toDF("company_name", "company_id", "key_order", "added_on")
+    added = _added_members(state, [model.COMPANY]).drop("table_name")
+    return added.toDF("company_name", "company_id", "key_order", "added_on")
 
 
 def small_dimensions_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -178,7 +191,7 @@ def bridge_language_merge(spark: SparkSession, folder: str, output: str | None =
 def load_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Show what loading the latest silver day would insert, change or erase in the fact. Writes nothing."""
     values = F.struct(*LOADED_FIELDS)
-    incoming = latest_per_movie(open_silver(spark, folder).latest(), LOADED_FIELDS).select("movie_id", values.alias("new"))
+    incoming = load_staging(spark, folder).select("movie_id", values.alias("new"))
     stored = star(open_warehouse(spark, folder)).withColumnRenamed("language_code", "original_language")
     erased = labels_where({name: F.expr(f"old.{name} IS NOT NULL AND new.{name} IS NULL") for name in LOADED_FIELDS})
     compared = incoming.join(stored.select("movie_id", values.alias("old")), "movie_id", "left").withColumn(

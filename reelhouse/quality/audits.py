@@ -1,21 +1,22 @@
-"""Audits of a warehouse folder: the constraints that a database would enforce, and what loads leave behind."""
+"""Audits of the warehouse: the constraints that a database would enforce, and what loads leave behind."""
 
 from __future__ import annotations
 
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import list_names
-from reelhouse.model import DIMENSIONS, FACT, LIST_BRIDGES, LIST_FIELDS, Bridge, Dimension
+from reelhouse.model import DIMENSIONS, FACT, FACT_DIMENSIONS, LIST_BRIDGES, LIST_FIELDS, Bridge, Dimension
 from reelhouse.operators import constraints
 from reelhouse.operators.constraints import ForeignKey, UniqueKey
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, union_all
 from reelhouse.quality.suites import FACT_SUITE
-from reelhouse.sources.lake import latest_per_movie, open_silver
+from reelhouse.sources.lake import open_silver
+from reelhouse.sources.silver import latest_per_movie
 from reelhouse.sources.warehouse import members, named_links, open_warehouse
-from reelhouse.storage import replace_table, scratch_folder, stage
+from reelhouse.storage import output_folder, replace_table, stage
 
 UNIQUE_KEYS = (
     UniqueKey(FACT, "primary", ("movie_id",)),
@@ -32,16 +33,15 @@ FOREIGN_KEYS = (
 def audit_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Check that primary and natural keys are present and unique, and write the values that are not."""
     table = cache(open_warehouse(spark, folder).table)
-    path = f"{output or scratch_folder(spark, 'audit')}/key_violations"
-    violations = replace_table(constraints.key_violations(table, UNIQUE_KEYS), path)
+    found = constraints.key_violations(table, UNIQUE_KEYS)
+    violations = replace_table(found, output_folder(spark, output), "key_violations")
     return constraints.key_verdicts(table, UNIQUE_KEYS, violations)
 
 
 def audit_foreign_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Check that every foreign key has a parent, and write the rows whose key has none."""
     table = cache(open_warehouse(spark, folder).table)
-    path = f"{output or scratch_folder(spark, 'audit')}/orphans"
-    orphans = replace_table(constraints.orphans(table, FOREIGN_KEYS), path)
+    orphans = replace_table(constraints.orphans(table, FOREIGN_KEYS), output_folder(spark, output), "orphans")
     return constraints.foreign_key_verdicts(table, FOREIGN_KEYS, orphans)
 
 
@@ -59,14 +59,12 @@ def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     fact = state.table(FACT)
 
     def keys_in(rows: DataFrame, dimension: Dimension) -> DataFrame:
-        return rows.select(F.lit(dimension.table).alias("table_name"), "movie_id", F.col(dimension.used_as).alias("member_id"))
-
-    linked = reduce(DataFrame.unionByName, [keys_in(state.table(bridge.table), bridge.dimension) for bridge in LIST_BRIDGES])
-    direct = [keys_in(fact, dimension) for dimension in DIMENSIONS if dimension.used_by == FACT]
-    used = reduce(DataFrame.unionByName, direct, lookup(linked, fact.select("movie_id"), ["movie_id"]))
-    everyone = reduce(DataFrame.unionByName, [
-        members(state, dimension).select(F.lit(dimension.table).alias("table_name"), "*") for dimension in DIMENSIONS
-    ])
+        return rows.selectExpr(f"'{dimension.table}' AS table_name", "movie_id", f"{dimension.used_as} AS member_id")
+
+    linked = union_all(keys_in(state.table(bridge.table), bridge.dimension) for bridge in LIST_BRIDGES)
+    direct = [keys_in(fact, dimension) for dimension in FACT_DIMENSIONS]
+    used = union_all([*direct, lookup(linked, fact.select("movie_id"), ["movie_id"])])
+    everyone = union_all(members(state, each).selectExpr(f"'{each.table}' AS table_name", "*") for each in DIMENSIONS)
     uses = used.groupBy("table_name", "member_id").count()
     return everyone.join(uses, ["table_name", "member_id"], "left").where("count IS NULL").drop("count")
 
@@ -78,10 +76,11 @@ def stale_bridge_links(spark: SparkSession, folder: str) -> DataFrame:
     named = stage(latest.withColumns({field: list_names(F.col(field)) for field in LIST_FIELDS}), "current-names")
 
     def stale_in(bridge: Bridge) -> DataFrame:
-        current = named.selectExpr("movie_id", "snapshot_date AS checked_on", f"{bridge.dimension.source_field} AS names")
+        field = bridge.dimension.source_field
+        current = named.selectExpr("movie_id", "snapshot_date AS checked_on", f"{field} AS names")
         checked = lookup(named_links(state, bridge), current, ["movie_id"])
         return checked.where("NOT array_contains(names, member_name)").select(
             F.lit(bridge.table).alias("table_name"), "movie_id", "member_id", "member_name", "checked_on"
         )
 
-    return reduce(DataFrame.unionByName, map(stale_in, LIST_BRIDGES)).distinct()
+    return union_all(map(stale_in, LIST_BRIDGES)).distinct()

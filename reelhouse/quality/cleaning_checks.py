@@ -1,4 +1,4 @@
-"""Accounts of what cleaning does to the ``raw_movies`` table of a folder, so that no loss goes unexplained."""
+"""Accounts of what cleaning does to the raw rows of a data folder, so that no loss goes unexplained."""
 
 from __future__ import annotations
 
@@ -9,22 +9,28 @@ from reelhouse.functions.measures import total
 from reelhouse.functions.readings import AMOUNT
 from reelhouse.model import ATTRIBUTES, FACT, SOURCE_FIELDS
 from reelhouse.operators.cleaning import coerce, coercion_losses, duplicate_groups
-from reelhouse.plans.refine import MOVIE_OF_DAY, with_movie_of_day
-from reelhouse.sources.tables import read_table
+from reelhouse.plans.refine import with_movie_of_day
+from reelhouse.sources.lake import open_raw
+from reelhouse.sources.silver import MOVIE_OF_DAY, arrival_order
 from reelhouse.sources.warehouse import open_warehouse
 
 
 def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """Show which row survives for each movie and day, and how many dropped copies disagreed with it."""
-    rows = with_movie_of_day(read_table(spark, folder, "raw_movies"))
-    return duplicate_groups(rows, MOVIE_OF_DAY, ["run_ts", "row_id"], ATTRIBUTES, source="run_ts").selectExpr(
-        "snapshot_date AS ingest_date", "id", "kept.row_id AS kept_row_id", "copies", "sources AS runs", "conflicting_copies"
+    rows = with_movie_of_day(open_raw(spark, folder))
+    return duplicate_groups(rows, MOVIE_OF_DAY, arrival_order(rows), ATTRIBUTES, source="run_ts").selectExpr(
+        "snapshot_date AS ingest_date",
+        "id",
+        "kept.row_id AS kept_row_id",
+        "copies",
+        "sources AS runs",
+        "conflicting_copies",
     )
 
 
 def coercion_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the values that typing turns into null, by run, column and cause."""
-    return coercion_losses(read_table(spark, folder, "raw_movies"), SOURCE_FIELDS, ["run_ts"])
+    return coercion_losses(open_raw(spark, folder), SOURCE_FIELDS, ["run_ts"])
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +39,13 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     Copies of a movie within a run are summed before the shuffle. What remains after taking out the
     day's first row is the repeats' share.
     """
-    rows = coerce(with_movie_of_day(read_table(spark, folder, "raw_movies")), {"revenue": AMOUNT})
+    rows = coerce(with_movie_of_day(open_raw(spark, folder)), {"revenue": AMOUNT})
+    _, *in_run = arrival_order(rows)
     per_run = rows.groupBy(*MOVIE_OF_DAY, "run_ts").agg(
         F.count("*").alias("rows"),
         F.count("revenue").alias("amounts"),
         F.sum("revenue").alias("revenue"),
-        F.min_by("revenue", "row_id").alias("first_revenue"),
+        F.min_by("revenue", in_run[0] if len(in_run) == 1 else F.struct(*in_run)).alias("first_revenue"),
     )
     is_first_run = F.col("run_ts") == F.min("run_ts").over(Window.partitionBy(*MOVIE_OF_DAY))
     stored = open_warehouse(spark, folder).table(FACT).selectExpr("movie_id AS id", "true AS is_stored")

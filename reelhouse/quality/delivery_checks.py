@@ -1,4 +1,4 @@
-"""What is wrong with delivered files, read from the ``csv_records`` table of a folder."""
+"""What is wrong with deliveries. Each job takes a folder of CSV files, or one with a ``csv_records`` extract."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from reelhouse.model import SOURCE_FIELDS
 from reelhouse.operators import csv_records
 from reelhouse.parallel import concurrently
 from reelhouse.quality.suites import RAW_SUITE
-from reelhouse.sources.tables import read_record_table
-from reelhouse.storage import replace_table, scratch_folder
+from reelhouse.sources.lake import open_deliveries
+from reelhouse.storage import output_folder, replace_table, stage
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_records.parse(read_record_table(spark, folder))
+    return csv_records.parse(open_deliveries(spark, folder))
 
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,20 +30,21 @@ def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Set aside the records that do not fit their header, with the reason, and write the rest beside them."""
-    output = output or scratch_folder(spark, "records")
+    output = output_folder(spark, output)
     parsed = _parsed(spark, folder)
-    sound = csv_records.well_formed(parsed).select("file_id", "line_no", "delivered_at", "header", "record_text")
+    sound = csv_records.well_formed(parsed).select("file_id", "line_no", "run_ts", "header", "record_text")
     set_aside, _ = concurrently(spark, [
-        lambda: replace_table(csv_records.malformed(parsed, ["file_id"]), f"{output}/quarantine"),
-        lambda: replace_table(sound, f"{output}/well_formed"),
+        lambda: replace_table(csv_records.malformed(parsed, ["file_id"]), output, "quarantined_records"),
+        lambda: replace_table(sound, output, "well_formed_records"),
     ])
     return set_aside
 
 
 def validate_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run the raw suite on each file. Rules on a column it lacks fail if required and are skipped if not."""
-    records = read_record_table(spark, folder)
+    records = open_deliveries(spark, folder)
     rows = csv_records.align(csv_records.well_formed(csv_records.parse(records)), RAW_SUITE.columns, ["file_id"])
-    return RAW_SUITE.evaluate(rows, ["file_id"], layouts=records.where("is_header")).select(
+    # The suite reads its input twice, and the few aligned columns are cheaper to store than to parse again.
+    return RAW_SUITE.evaluate(stage(rows, "aligned"), ["file_id"], layouts=records.where("is_header")).select(
         "file_id", "rule_id", "column_name", "evaluated", "unexpected", "unexpected_pct", "success"
     )

@@ -1,4 +1,4 @@
-"""Jobs that hold the ``raw_movies`` table of a folder to the raw suite.
+"""Jobs that hold the raw rows of a data folder to the raw suite.
 
 Each writes under ``output``, or under a new folder in shared scratch space if none is given.
 """
@@ -9,48 +9,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import comma_joined
+from reelhouse.operators.ranking import top_k
 from reelhouse.quality.suites import RAW_SUITE
 from reelhouse.quality.validator import Validator
-from reelhouse.sources.tables import read_table
-from reelhouse.storage import scratch_folder
+from reelhouse.sources.lake import Lake, open_raw
+from reelhouse.sources.raw import run_columns
+from reelhouse.storage import output_folder, replace_table
 
+COMMONEST_OFFENDERS = 20
 
-def _validated(spark: SparkSession, folder: str, output: str | None, list_offenders: bool = False) -> Validator:
-    validator = Validator(spark, RAW_SUITE, output or scratch_folder(spark, "validation"))
-    validator.validate(read_table(spark, folder, "raw_movies"), list_offenders=list_offenders)
+
+def _validated(raw: DataFrame, output: str | None, list_offenders: bool = False) -> Validator:
+    spark = raw.sparkSession
+    validator = Validator(spark, RAW_SUITE, Lake(spark, output_folder(spark, output)).validation)
+    validator.validate(raw, list_offenders=list_offenders)
     return validator
 
 
 def validate_suite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Check every raw run against the raw suite and store how each rule fared."""
-    results = _validated(spark, folder, output).results()
-    return results.select("run_ts", "rule_id", "column_name", "evaluated", "unexpected", "success")
+    raw = open_raw(spark, folder)
+    results = _validated(raw, output).results()
+    return results.select(*run_columns(raw), "rule_id", "column_name", "evaluated", "unexpected", "success")
 
 
 def unexpected_values(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """List every value that offends a rule, with its row, so that a supplier can be shown what to fix."""
-    offenders = _validated(spark, folder, output, list_offenders=True).offenders()
-    return offenders.select("row_id", "rule_id", "run_ts", "column_name", "raw_value")
+    raw = open_raw(spark, folder)
+    offenders = _validated(raw, output, list_offenders=True).offenders()
+    return offenders.select("row_id", "rule_id", *run_columns(raw), "column_name", "raw_value")
+
+
+def commonest_unexpected_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each rule's twenty commonest offending values over all runs, to find the few causes behind many rows."""
+    raw = open_raw(spark, folder)
+    counts = RAW_SUITE.offenders(raw, run_columns(raw), []).groupBy("rule_id", "column_name", "raw_value").agg(
+        F.count("*").alias("row_count"), F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run")
+    )
+    return top_k(counts, COMMONEST_OFFENDERS, [F.desc("row_count"), F.asc_nulls_first("raw_value")], by=["rule_id"])
 
 
 def validation_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the runs to the stored history and show each run's verdict and regressions."""
-    return _validated(spark, folder, output).history().drop("run", "file_id")
+    raw = open_raw(spark, folder)
+    verdict = ["row_count", "rules_passed", "rules_failed", "success", "failed_rules", "newly_failed", "is_latest"]
+    return _validated(raw, output).history().select(*run_columns(raw), *verdict)
 
 
-def quarantine_rows(raw: DataFrame, output: str) -> DataFrame:
-    """Write sound rows to ``<output>/accepted=true`` and the rest to ``accepted=false``, by day, in one pass.
+def validation_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Split raw rows into accepted and quarantined ones. Repeated ids are left to deduplication.
 
-    Rows are unchanged apart from ``failed_rules``. Returns both tables as one.
+    One pass writes both tables, by day: ``screened/accepted=true`` and ``screened/accepted=false``. The rows
+    are unchanged apart from the added ``failed_rules``.
     """
-    judged = RAW_SUITE.with_failed_rules(raw).withColumns(
-        {"accepted": F.size("failed_rules") == 0, "ingest_date": F.col("run_ts").cast("date")}
+    raw = open_raw(spark, folder)
+    judged = RAW_SUITE.with_failed_rules(raw).selectExpr(
+        "*", "size(failed_rules) = 0 AS accepted", "date(run_ts) AS ingest_date"
     )
-    judged.write.mode("overwrite").partitionBy("accepted", "ingest_date").parquet(output)
-    return raw.sparkSession.read.schema(judged.schema).parquet(output)
-
-
-def validation_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Split raw rows into accepted and quarantined ones. Repeated ids are left to deduplication."""
-    written = quarantine_rows(read_table(spark, folder, "raw_movies"), f"{output or scratch_folder(spark, 'lake')}/screened")
-    return written.select("row_id", "run_ts", "accepted", comma_joined(written.failed_rules).alias("failed_rules"))
+    written = replace_table(judged, output_folder(spark, output), "screened", "accepted", "ingest_date")
+    failed_rules = comma_joined(written.failed_rules).alias("failed_rules")
+    return written.select("row_id", *run_columns(raw), "accepted", failed_rules)

@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from reelhouse.operators.profiling import cells
 from reelhouse.operators.sketches import frequent_values
 from reelhouse.operators.validation import Between, NotMissing, OfKind, OneOf, Rule, Suite
 from reelhouse.parallel import concurrently
-from reelhouse.sources.tables import read_table
+from reelhouse.sources.lake import open_raw
 
 # A trait becomes a rule if this share of past values has it.
 USUAL_SHARE = 0.9
@@ -29,6 +30,10 @@ TAIL_SHARE = 0.005
 MIN_VALUE_SHARE = 0.01
 MIN_COVERAGE = 0.95
 
+_DESCRIPTION = """array<struct<
+    rule_id: int, column_name: string, rule: string, kind: string, low: string, high: string, allowed: string
+>>"""
+
 
 def _column_traits(values: DataFrame) -> list[Row]:
     """One row per column: its ``rows``, how many read as each kind, and the tails of its numbers and dates."""
@@ -70,7 +75,9 @@ def _rules_for(traits: Row, common: dict[str, int], is_key: bool) -> Iterator[Ru
         yield OneOf(0, column, tuple(sorted(common)))
 
 
-def suggest_rules(rows: DataFrame, columns: Sequence[str], keys: Iterable[str] = (), free_text: Iterable[str] = ()) -> list[Rule]:
+def suggest_rules(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), free_text: Sequence[str] = ()
+) -> list[Rule]:
     """Rules that nearly all values of the text ``columns`` obey: presence, kind, range and value set.
 
     ``keys`` keep growing and get no range; ``free_text`` gets no value set. Only a few figures per column
@@ -80,7 +87,7 @@ def suggest_rules(rows: DataFrame, columns: Sequence[str], keys: Iterable[str] =
     def values(names: Sequence[str]) -> DataFrame:
         return cells(rows, names, "string", []).withColumn("value", as_text(F.col("value")))
 
-    coded = values([name for name in columns if name not in set(free_text)])
+    coded = values([name for name in columns if name not in free_text])
     traits, frequent = concurrently(rows.sparkSession, [
         lambda: _column_traits(values(columns)),
         frequent_values(coded, ["column_name"], MIN_VALUE_SHARE, MIN_VALUE_SHARE / 10).collect,
@@ -89,7 +96,7 @@ def suggest_rules(rows: DataFrame, columns: Sequence[str], keys: Iterable[str] =
     for value in frequent:
         common[value.column_name][value.item] = value.estimated_rows
     in_order = sorted(traits, key=lambda each: list(columns).index(each.column_name))
-    rules = [rule for each in in_order for rule in _rules_for(each, common[each.column_name], each.column_name in keys)]
+    rules = chain(*[_rules_for(each, common[each.column_name], each.column_name in keys) for each in in_order])
     return [replace(rule, rule_id=number) for number, rule in enumerate(rules, start=1)]
 
 
@@ -113,9 +120,6 @@ def backtest(rules: Sequence[Rule], rows: DataFrame, held_out: dt.datetime | Non
     )
 
 
-_DESCRIPTION = "array<struct<rule_id: int, column_name: string, rule: string, kind: string, low: string, high: string, allowed: string>>"
-
-
 def _describe(rule: Rule) -> dict:
     described = {"rule_id": rule.rule_id, "column_name": rule.column, "rule": rule.name, "kind": rule.kind.name}
     if isinstance(rule, Between):
@@ -130,7 +134,7 @@ def validation_rule_suggestion(spark: SparkSession, folder: str) -> DataFrame:
 
     :func:`accepted_suite` turns the rows that a person keeps into a suite that can be run.
     """
-    raw = read_table(spark, folder, "raw_movies")
+    raw = open_raw(spark, folder)
     first, last = raw.agg(F.min("run_ts"), F.max("run_ts")).first()
     held_out = last if last != first else None
     past = raw.where(f"run_ts < TIMESTAMP_NTZ '{held_out}'") if held_out else raw

@@ -1,4 +1,4 @@
-"""Analyses through the bridges: genres, companies and countries. Each takes a warehouse folder.
+"""Analyses through the bridges: genres, companies and countries. Each takes a data folder.
 
 Bridges hold repeated links and links to nothing, so every report counts a link once and only if both of
 its ends exist.
@@ -13,9 +13,9 @@ from reelhouse.functions.measures import known, total
 from reelhouse.model import COMPANY, COMPANY_BRIDGE, COUNTRY_BRIDGE, FACT, GENRE, GENRE_BRIDGE, LANGUAGE, Bridge
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import top_k
-from reelhouse.reports.dashboard import TOP_MOVIES, movies_with
+from reelhouse.reports.dashboard import TOP_MOVIES
 from reelhouse.sources.table_set import State
-from reelhouse.sources.warehouse import linked_movies, members, named_links, open_warehouse
+from reelhouse.sources.warehouse import linked_movies, members, named_links, open_warehouse, star
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -32,15 +32,17 @@ def genre_year_performance(spark: SparkSession, folder: str) -> DataFrame:
         _ratio(*[total(F.when(both_known, F.col(name))) for name in ("revenue", "budget")]).alias("return_ratio"),
         F.avg(known("vote_average")).alias("avg_rating"),
     )
-    return cells.join(members(state, GENRE), "member_id").selectExpr(
-        "member_id AS genre_id", "release_year", "member_name AS genre_name", "movies", "revenue", "return_ratio", "avg_rating"
+    return cells.withColumnRenamed("member_id", GENRE.key).join(state.table(GENRE.table), GENRE.key).select(
+        GENRE.key, "release_year", GENRE.name, "movies", "revenue", "return_ratio", "avg_rating"
     )
 
 
 def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's movies, with their revenue both in full and split evenly among co-producers."""
     state = open_warehouse(spark, folder)
-    producers = named_links(state, COMPANY_BRIDGE).groupBy("movie_id").agg(F.count_distinct("member_id").alias("producers"))
+    producers = named_links(state, COMPANY_BRIDGE).groupBy("movie_id").agg(
+        F.count_distinct("member_id").alias("producers")
+    )
     movies = state.table(FACT).join(producers, "movie_id")
     revenue = F.coalesce(known("revenue"), F.lit(0))
     most_profitable_first = F.when(F.isnotnull("profit"), F.struct(-F.col("profit"), "movie_id"))
@@ -73,8 +75,8 @@ def _name_sets(state: State, **bridges: Bridge) -> DataFrame:
     """
     movies = state.table(FACT)
     for name, bridge in bridges.items():
-        sets = named_links(state, bridge).groupBy("movie_id").agg(F.sort_array(F.collect_set("member_name")).alias(name))
-        movies = movies.join(sets, "movie_id")
+        names = F.sort_array(F.collect_set("member_name")).alias(name)
+        movies = movies.join(named_links(state, bridge).groupBy("movie_id").agg(names), "movie_id")
     return movies.groupBy(*bridges).agg(F.count("*").alias("movies"), total(known("revenue")).alias("revenue"))
 
 
@@ -91,7 +93,8 @@ def country_coproductions(spark: SparkSession, folder: str) -> DataFrame:
     )
     own_movies = F.max(F.expr("IF(country_a = country_b, movies, NULL)"))
     either = sum(own_movies.over(Window.partitionBy(side)) for side in ("country_a", "country_b")) - F.col("movies")
-    return _summed(pairs, "country_a", "country_b").withColumn("overlap", F.col("movies") / either).where("country_a < country_b")
+    shared = _summed(pairs, "country_a", "country_b").withColumn("overlap", F.col("movies") / either)
+    return shared.where("country_a < country_b")
 
 
 def genre_country_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +113,10 @@ def genre_country_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's known revenue by release year: growth on the year before, running total and share."""
-    movies = movies_with(open_warehouse(spark, folder), LANGUAGE).where("revenue > 0 AND release_date IS NOT NULL")
-    years = movies.groupBy("language_code", F.year("release_date").alias("release_year")).agg(total("revenue").alias("revenue"))
+    movies = star(open_warehouse(spark, folder), [LANGUAGE], "inner").where("revenue > 0 AND release_date IS NOT NULL")
+    years = movies.groupBy("language_code", F.year("release_date").alias("release_year")).agg(
+        total("revenue").alias("revenue")
+    )
     by_year = Window.partitionBy("language_code").orderBy("release_year")
     return years.withColumns({
         "growth": _ratio(years.revenue, F.max("revenue").over(by_year.rangeBetween(-1, -1))) - 1,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.model import ATTRIBUTES
 from reelhouse.operators import history
-from reelhouse.sources.lake import daily_per_movie, open_silver
-from reelhouse.storage import replace_table, scratch_folder
+from reelhouse.sources.lake import open_silver
+from reelhouse.sources.silver import daily_per_movie
+from reelhouse.storage import output_folder, replace_table
 
 VERSIONED_FIELDS = ("title", "status", "original_language", "release_date", "revenue", "budget")
 
@@ -17,8 +18,8 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The movies that each snapshot adds, removes or changes, with the fields that differ."""
     layer = open_silver(spark, folder)
     # Overviews are most of a row's size and only their equality matters, so their digests are shuffled.
-    silver = layer.read().withColumn("overview", F.unhex(F.sha2("overview", 256)))
-    feed = history.change_feed(daily_per_movie(silver, ATTRIBUTES), "movie_id", "snapshot_date", ATTRIBUTES, layer.days())
+    daily = daily_per_movie(layer.read().withColumn("overview", F.unhex(F.sha2("overview", 256))), ATTRIBUTES)
+    feed = history.change_feed(daily, "movie_id", "snapshot_date", ATTRIBUTES, layer.days())
     return feed.withColumnRenamed("movie_id", "id")
 
 
@@ -26,7 +27,7 @@ def movie_versions(spark: SparkSession, folder: str, output: str | None = None)
     """Write the periods of validity of each movie's main attributes, as a slowly changing dimension."""
     daily = daily_per_movie(open_silver(spark, folder).read(), VERSIONED_FIELDS)
     versions = history.versions(daily, "movie_id", "snapshot_date", VERSIONED_FIELDS)
-    return replace_table(versions, f"{output or scratch_folder(spark, 'export')}/movie_versions")
+    return replace_table(versions, output_folder(spark, output), "movie_versions")
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,5 +35,7 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     daily = daily_per_movie(open_silver(spark, folder).read().where("status IS NOT NULL"), ["status"])
     moves = history.transitions(daily, "movie_id", "snapshot_date", "status")
     return moves.groupBy(moves.from_value.alias("from_status"), moves.to_value.alias("to_status")).agg(
-        F.count("*").alias("transitions"), F.count_distinct("movie_id").alias("movies"), F.avg("stay_days").alias("mean_stay_days")
+        F.count("*").alias("transitions"),
+        F.count_distinct("movie_id").alias("movies"),
+        F.avg("stay_days").alias("mean_stay_days"),
     )

@@ -1,21 +1,19 @@
 """The dashboard's panels and the everyday questions about the star.
 
-Each takes a warehouse folder: a published warehouse, or plain ``<table>.parquet`` files. Ties go to the
-lower movie id or name, so every ranking is repeatable.
+Each takes a data folder. Ties go to the lower movie id or name, so every ranking is repeatable.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.measures import TOTAL_TYPE, known, rounded_mean, total
 from reelhouse.model import FACT, LANGUAGE, STATUS, Dimension
+from reelhouse.operators.joins import union_all
 from reelhouse.operators.ranking import top_k
 from reelhouse.sources.table_set import State
-from reelhouse.sources.warehouse import open_warehouse
+from reelhouse.sources.warehouse import open_warehouse, star
 
 TOP_MOVIES = 10
 TOP_LANGUAGES = 15
@@ -26,10 +24,12 @@ YELLOW_FROM = 6
 GREEN_FROM = 7.5
 
 
-def movies_with(state: State, dimension: Dimension) -> DataFrame:
-    """The fact rows that have a member of ``dimension``, with its name."""
-    names = state.table(dimension.table).withColumnRenamed(dimension.key, dimension.used_as)
-    return state.table(FACT).join(names, dimension.used_as)
+def _movies_with(state: State, dimension: Dimension) -> DataFrame:
+    return star(state, [dimension], "inner")
+
+
+def _revenue_per_language(movies: DataFrame) -> DataFrame:
+    return movies.groupBy("language_code").agg(total("revenue").alias("revenue"))
 
 
 def _placed(members: DataFrame, *order: Column | str) -> DataFrame:
@@ -40,7 +40,7 @@ def _placed(members: DataFrame, *order: Column | str) -> DataFrame:
 def _headlines(state: State) -> DataFrame:
     movies = state.table(FACT).selectExpr("true AS is_movie", "revenue", "vote_average")
     languages = state.table(LANGUAGE.table).selectExpr("false AS is_movie")
-    return movies.unionByName(languages, allowMissingColumns=True).agg(
+    return union_all([movies, languages]).agg(
         F.count_if("is_movie").alias("movies"),
         total(known("revenue")).alias("revenue"),
         rounded_mean(known("vote_average"), 2).alias("avg_rating"),
@@ -58,12 +58,13 @@ def _top_profit(state: State) -> DataFrame:
 
 
 def _revenue_by_language(state: State) -> DataFrame:
-    totals = movies_with(state, LANGUAGE).where("revenue > 0").groupBy("language_code").agg(total("revenue").alias("revenue"))
-    return top_k(totals, TOP_LANGUAGES, [F.desc("revenue"), "language_code"]).select("place", "language_code", "revenue")
+    totals = _revenue_per_language(_movies_with(state, LANGUAGE).where("revenue > 0"))
+    ranked = top_k(totals, TOP_LANGUAGES, [F.desc("revenue"), "language_code"])
+    return ranked.select("place", "language_code", "revenue")
 
 
 def _rating_by_language(state: State) -> DataFrame:
-    means = movies_with(state, LANGUAGE).where("vote_average > 0").groupBy("language_code").agg(
+    means = _movies_with(state, LANGUAGE).where("vote_average > 0").groupBy("language_code").agg(
         F.count("*").alias("rated_movies"), rounded_mean(F.col("vote_average"), 2).alias("avg_rating")
     )
     return _placed(means.where(means.rated_movies >= MIN_RATED_MOVIES), F.desc("avg_rating"), "language_code")
@@ -105,7 +106,7 @@ def revenue_by_language(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_language_all(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue of every language in use, negative amounts included. Languages without any come first."""
-    totals = movies_with(open_warehouse(spark, folder), LANGUAGE).groupBy("language_code").agg(total("revenue").alias("revenue"))
+    totals = _revenue_per_language(_movies_with(open_warehouse(spark, folder), LANGUAGE))
     return _placed(totals, F.desc_nulls_first("revenue"), "language_code")
 
 
@@ -121,7 +122,7 @@ def top_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Movies per production status, commonest first."""
-    counts = movies_with(open_warehouse(spark, folder), STATUS).groupBy("status").agg(F.count("*").alias("movies"))
+    counts = _movies_with(open_warehouse(spark, folder), STATUS).groupBy("status").agg(F.count("*").alias("movies"))
     return _placed(counts, F.desc("movies"), "status")
 
 
@@ -156,5 +157,8 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         ("rating_by_language", _rating_by_language(state), "language_code", "avg_rating"),
         ("top_popularity", _top_popularity(state), "title", "popularity"),
     ]
-    lines = [rows.selectExpr(f"'{panel}'", "place", label, f"try_cast({figure} AS {TOTAL_TYPE})") for panel, rows, label, figure in rankings]
-    return reduce(DataFrame.union, lines, single_figures)
+    lines = [
+        rows.select(F.lit(panel), "place", label, F.col(figure).try_cast(TOTAL_TYPE)).toDF(*single_figures.columns)
+        for panel, rows, label, figure in rankings
+    ]
+    return union_all([single_figures, *lines])

@@ -11,12 +11,15 @@ from reelhouse.functions.readings import as_text
 from reelhouse.model import NUMERIC_FIELDS, SOURCE_FIELDS
 from reelhouse.operators import sketches
 from reelhouse.operators.profiling import QUARTILES, cells
-from reelhouse.sources.lake import open_silver
-from reelhouse.sources.tables import read_table
-from reelhouse.storage import replace_partitions, scratch_folder
+from reelhouse.sources.lake import open_raw, open_silver
+from reelhouse.sources.tables import read_if_present
+from reelhouse.storage import output_folder, replace_partitions
 
 FLOODABLE_FIELDS = ("id", "title", "imdb_id", "production_companies")
 
+_SUMMARIES = "distinct_summaries"
+_SUMMARY_COLUMNS = {"column_name": "string", "value_count": "bigint", "summary": "binary", "ingest_date": "date"}
+
 
 def _raw_values(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     dated = raw.withColumn("ingest_date", F.col("run_ts").cast("date"))
@@ -29,13 +32,14 @@ def approx_numeric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approximate_quantiles(values, ["snapshot_date", "column_name"], QUARTILES)
 
 
-def track_distinct_values(raw: DataFrame, path: str) -> DataFrame:
-    """Store a summary of each day and field of ``raw``, and estimate from all summaries at ``path``.
+def track_distinct_values(raw: DataFrame, lake_folder: str) -> DataFrame:
+    """Store a summary of each day and field of ``raw``, and estimate from all summaries in the lake.
 
     Pass only the new days: earlier ones are covered by what is stored.
     """
     summaries = sketches.distinct_summaries(_raw_values(raw, list(SOURCE_FIELDS)), ["ingest_date", "column_name"])
-    stored = replace_partitions(summaries, path, "ingest_date")
+    replace_partitions(summaries, lake_folder, _SUMMARIES, "ingest_date")
+    stored = read_if_present(raw.sparkSession, f"{lake_folder}/{_SUMMARIES}", _SUMMARY_COLUMNS)
     return sketches.distinct_to_date(stored, ["column_name"], "ingest_date").select(
         "ingest_date", "column_name", "value_count", "day_distinct", "total_distinct"
     )
@@ -43,11 +47,10 @@ def track_distinct_values(raw: DataFrame, path: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The distinct texts of every raw field, per day and to date."""
-    path = f"{output or scratch_folder(spark, 'lake')}/distinct_summaries"
-    return track_distinct_values(read_table(spark, folder, "raw_movies"), path)
+    return track_distinct_values(open_raw(spark, folder), output_folder(spark, output))
 
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
     """The texts that fill at least 0.5% of a field that should be diverse, such as an id sent over and over."""
-    values = _raw_values(read_table(spark, folder, "raw_movies"), FLOODABLE_FIELDS)
+    values = _raw_values(open_raw(spark, folder), FLOODABLE_FIELDS)
     return sketches.frequent_values(values, ["column_name"], share=0.005, error=0.001)

@@ -13,7 +13,8 @@ from reelhouse.sources.tables import read_table
 
 
 def _list_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return open_silver(spark, folder).read().unpivot("row_id", LIST_FIELDS, "field", "list_text").where("list_text IS NOT NULL")
+    texts = open_silver(spark, folder).read().unpivot("row_id", LIST_FIELDS, "field", "list_text")
+    return texts.where("list_text IS NOT NULL")
 
 
 def _one_row_per_name(fields: DataFrame, names: Column | str) -> DataFrame:
@@ -27,7 +28,7 @@ def parse_list_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_list_nested(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per name in the fields that arrive as real lists and records."""
+    """One row per name in the fields of a silver extract that arrive as real lists and records."""
     silver = read_table(spark, folder, "silver_movies")
     names = silver.withColumns({field: names_of(silver[field], silver.schema[field].dataType) for field in NESTED_FIELDS})
     return _one_row_per_name(names.unpivot("row_id", NESTED_FIELDS, "field", "names"), "names")

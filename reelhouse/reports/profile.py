@@ -1,17 +1,19 @@
-"""The statistical profile of silver snapshots. Each report takes a lake, or a folder with a silver table."""
+"""The statistical profile of silver snapshots. Each report takes a data folder."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.model import FREE_TEXT_FIELDS, NUMERIC_FIELDS, SOURCE_FIELDS, TEXT_FIELDS
+from reelhouse.model import ARRIVAL_ORDER, FREE_TEXT_FIELDS, NUMERIC_FIELDS, SOURCE_FIELDS, TEXT_FIELDS
 from reelhouse.operators import profiling
+from reelhouse.operators.joins import union_all
 from reelhouse.operators.ranking import top_k
-from reelhouse.sources.lake import ARRIVAL_ORDER, open_silver
-from reelhouse.storage import replace_table, scratch_folder
+from reelhouse.sources.lake import open_silver
+from reelhouse.sources.silver import arrival_order
+from reelhouse.storage import output_folder, replace_table
 
 TOP_ENTRIES = 10
 CATEGORY_CANDIDATES = tuple(name for name in TEXT_FIELDS if name not in FREE_TEXT_FIELDS)
@@ -23,19 +25,24 @@ _DAY = ["snapshot_date"]
 
 
 def _highest(silver: DataFrame, measure: str) -> DataFrame:
-    order = [F.desc(measure), *(name for name in ARRIVAL_ORDER if name in silver.columns)]
-    return top_k(silver.where(F.isnotnull(measure)), TOP_ENTRIES, order, _DAY)
+    return top_k(silver.where(F.isnotnull(measure)), TOP_ENTRIES, [F.desc(measure), *arrival_order(silver)], _DAY)
 
 
 def _languages(silver: DataFrame) -> DataFrame:
-    counts = silver.where("original_language IS NOT NULL").groupBy(*_DAY, F.col("original_language").alias("language_code"))
-    ranked = top_k(counts.agg(F.count("*").alias("movies")), TOP_ENTRIES, [F.desc("movies"), "language_code"], _DAY)
+    coded = silver.where("original_language IS NOT NULL").withColumnRenamed("original_language", "language_code")
+    counts = coded.groupBy(*_DAY, "language_code").agg(F.count("*").alias("movies"))
+    ranked = top_k(counts, TOP_ENTRIES, [F.desc("movies"), "language_code"], _DAY)
     return ranked.select(*_DAY, "place", "language_code", "movies")
 
 
 def _ranked_section(section: str, rows: DataFrame, column_name: str, item: str, figure: str) -> DataFrame:
     return rows.selectExpr(
-        *_DAY, f"'{section}' AS section", f"{column_name} AS column_name", f"{item} AS item", "place", f"double({figure}) AS figure"
+        *_DAY,
+        f"'{section}' AS section",
+        f"{column_name} AS column_name",
+        f"{item} AS item",
+        "place",
+        f"double({figure}) AS figure",
     )
 
 
@@ -49,7 +56,7 @@ def build_profile(silver: DataFrame) -> DataFrame:
     """The whole profile as one long table. Whatever needs a column that ``silver`` lacks is left out."""
     present = set(silver.columns)
 
-    def among(names) -> list[str]:
+    def among(names: Iterable[str]) -> list[str]:
         return [name for name in names if name in present]
 
     categories = profiling.top_categories(silver, among(CATEGORY_CANDIDATES), _DAY)
@@ -63,18 +70,19 @@ def build_profile(silver: DataFrame) -> DataFrame:
         if measure in present:
             sections.append(_ranked_section(section, _highest(silver, measure), f"'{measure}'", title, measure))
     if "original_language" in present:
-        sections.append(_ranked_section("languages", _languages(silver), "'original_language'", "language_code", "movies"))
-    return reduce(DataFrame.unionByName, sections)
+        languages = _languages(silver)
+        sections.append(_ranked_section("languages", languages, "'original_language'", "language_code", "movies"))
+    return union_all(sections)
 
 
-def write_profile(silver: DataFrame, path: str) -> DataFrame:
-    """Replace the report at ``path`` by the profile of ``silver``, stamped with its creation time."""
-    return replace_table(build_profile(silver).withColumn("created_at", F.current_timestamp()), path)
+def write_profile(silver: DataFrame, lake_folder: str) -> DataFrame:
+    """Replace the lake's ``profile`` table by the profile of ``silver``, stamped with its creation time."""
+    return replace_table(build_profile(silver).withColumn("created_at", F.current_timestamp()), lake_folder, "profile")
 
 
 def profile_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the full profile of the latest snapshot under ``output``, or in shared scratch space."""
-    report = write_profile(open_silver(spark, folder).latest(), f"{output or scratch_folder(spark, 'lake')}/profile")
+    report = write_profile(open_silver(spark, folder).latest(), output_folder(spark, output))
     return report.select("section", "column_name", "item", "place", "figure")
 
 
@@ -90,7 +98,8 @@ def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_categorical_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which text fields of each snapshot are categories. Free text never is, however few values it has."""
-    measured = profiling.cardinalities(profiling.value_counts(open_silver(spark, folder).read(), TEXT_FIELDS, _DAY), _DAY)
+    counts = profiling.value_counts(open_silver(spark, folder).read(), TEXT_FIELDS, _DAY)
+    measured = profiling.cardinalities(counts, _DAY)
     return measured.withColumn("categorical", measured.categorical & measured.column_name.isin(*CATEGORY_CANDIDATES))
 
 

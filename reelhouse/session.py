@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs leave one checkpoint per pass; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never optimises a longer method, so beyond this size unfused operators are the faster choice.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load compiles more stages than the default cache of 100 holds, and repeats them every day.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression triples the time to build wide plans.
@@ -25,8 +27,10 @@ DEFAULT_SETTINGS = {
 
 def build_session(name: str = "reelhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, with ``settings`` over the submitted ones over the defaults."""
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # The submitted settings can be read only once the JVM runs, and its memory must be known before.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(name).setAll(chosen)
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -3,174 +3,209 @@
 A line break belongs to a field only if the field's quote closes properly, before a comma or the end of
 a line. A stray quote therefore spoils its own record and not the rest of the file.
 
-Small files are read whole, which needs no shuffle. Large files are read in splits by many tasks, which
-Spark's multi-line CSV reader cannot do. Both ways give the same records.
+Text is handled in *chunks* of whole records. A small file is one chunk. A large file is read by many
+tasks, which Spark's multi-line CSV reader cannot do, and its pieces are then recut at record borders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.csv_text import QUOTED_CONTENT, header_names, without_byte_order_mark
+from reelhouse.functions.csv_text import QUOTED_CONTENT, header_names, header_places, without_byte_order_mark
 from reelhouse.storage import Location, stage
 
-WHOLE_FILE_SETTING = "spark.reelhouse.csv.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 64 << 20
+CHUNK_SETTING = "spark.reelhouse.csv.chunkBytes"
+DEFAULT_CHUNK_BYTES = 32 << 20
 
-_CLOSE = r'"(?:(?=,)|\r?(?=\n|\z))'
-_FIELD = rf'(?>"{QUOTED_CONTENT}{_CLOSE}|[^,\n]*)'
-_RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+_CLOSING_QUOTE = r'"(?:(?=,)|\r?(?=\n|\z))'
+_FIELD = rf'(?>"{QUOTED_CONTENT}{_CLOSING_QUOTE}|[^,\n]*)'
+_NEXT_RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
-_OPEN_TO_END = rf'"{QUOTED_CONTENT}\z'
-_LEAVES_OPEN = rf"(?:(?!{_OPEN_TO_END}){_FIELD},)*+{_OPEN_TO_END}"
-_LINE_OPENS = rf"\A{_LEAVES_OPEN}"
-_LINE_PASSES = rf"\A{QUOTED_CONTENT}\z"
-_LINE_CLOSES = rf"\A{QUOTED_CONTENT}{_CLOSE}"
-_LINE_REOPENS = rf'\A{QUOTED_CONTENT}",{_LEAVES_OPEN}'
+# For a text that starts at a record: it ends inside a quoted field.
+_OPEN_FIELD = rf'"{QUOTED_CONTENT}\z'
+_ENDS_OPEN = rf"\A(?:(?!{_OPEN_FIELD}){_FIELD}[,\n])*+{_OPEN_FIELD}"
+
+# For a text that starts inside a quoted field: the field runs through it, or closes, and what ends its record.
+_RUNS_THROUGH = rf"\A{QUOTED_CONTENT}\z"
+_CLOSES = rf"\A{QUOTED_CONTENT}{_CLOSING_QUOTE}"
+_REST_OF_RECORD = rf"\A{QUOTED_CONTENT}(?:{_CLOSING_QUOTE}(?:,(?>{_OPEN_FIELD}|{_FIELD}))*+\n?)?"
 
 
 def read_records(
     spark: SparkSession,
     paths: Sequence[str],
-    per_file: Mapping[str, Column] | None = None,
+    per_file: Mapping[str, Column],
     where: Column | None = None,
     pattern: str = "*.csv",
 ) -> DataFrame:
-    """The records of all files under ``paths`` whose name matches ``pattern``.
+    """The records of all files under ``paths`` whose name matches ``pattern``. Fails if there is no such file.
 
-    Gives ``path``, ``line_no`` (the record's place, 0 for the header), ``record_text``, ``is_header``,
-    ``header`` and ``read_whole`` (whether all of the file's records lie in one partition). A file whose
-    header ends in CR LF has that line ending throughout.
+    Gives ``line_no`` (the line on which the record starts, from 1), ``record_text``, ``is_header``,
+    ``header`` (the file's column names), their ``places``, and ``chunk`` (the first ``line_no`` of the record's
+    chunk, which stays in one partition). A file whose header ends in CR LF has that line ending throughout.
 
     ``where`` selects files by ``path`` and ``modified_at`` before any is opened. ``per_file`` adds
-    columns computed once per file from those two and ``header``.
+    columns computed from those two and ``header``.
     """
-    existing = [path for path in paths if Location(spark, path).exists()]
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths if Location(spark, path).exists()]
 
     def scan(**options) -> DataFrame:
-        text = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern).text(existing, **options)
-        return text.selectExpr(
-            "value",
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        return reader.text(literal_paths, **options).selectExpr(
+            "value AS text",
             "_metadata.file_path AS path",
             "_metadata.file_modification_time AS modified_at",
             "_metadata.file_size AS bytes",
             "_metadata.file_block_start AS split",
         )
 
-    files = scan(wholetext=True) if existing else None
-    if files is None or not len(files._jdf.inputFiles()):
+    if not literal_paths or not _has_files(files := scan(wholetext=True)):
         raise FileNotFoundError(f"No CSV file in {', '.join(paths)}")
 
     chosen = F.lit(True) if where is None else where
-    is_small = F.col("bytes") <= int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    records = _records_of_whole_files(files.where(chosen & is_small), per_file or {})
-    if not files.where(chosen & ~is_small).select().rdd.getNumPartitions() == 0:
-        lines = scan(lineSep="\n").where(chosen & ~is_small)
-        records = records.unionByName(_records_of_split_files(lines, per_file or {}))
-
-    text = F.col("record_text")
-    return records.withColumns({
-        "record_text": F.when(F.col("crlf"), F.regexp_replace(text, r"\r\z", "")).otherwise(text),
-        "is_header": F.col("line_no") == 0,
-    }).drop("crlf")
-
-
-def _describe_files(files: DataFrame, header_text: Column, per_file: Mapping[str, Column]) -> DataFrame:
-    described = files.withColumns({
-        "crlf": header_text.endswith("\r"),
-        "header": header_names(F.regexp_replace(header_text, r"\r\z", "")),
-    })
-    return described.withColumns(dict(per_file))
+    chunk_bytes = int(spark.conf.get(CHUNK_SETTING, str(DEFAULT_CHUNK_BYTES)))
+    is_large = F.col("bytes") > chunk_bytes
+    chunks = _chunks_of_small_files(files.where(chosen & ~is_large))
+    if _has_files(files.where(chosen & is_large)):
+        lines = scan(lineSep="\n").where(chosen & is_large)
+        chunks = chunks.unionByName(_chunks_of_large_files(lines, chunk_bytes // 2))
+    return _records(chunks, per_file)
 
 
-def _records_of_whole_files(files: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    cut = files.withColumn("records", F.regexp_extract_all(without_byte_order_mark(files.value), F.lit(_RECORD), 1))
-    return _describe_files(cut, F.get("records", 0), per_file).selectExpr(
-        "path", "header", "crlf", *per_file, "true AS read_whole", "posexplode(records) AS (line_no, record_text)"
-    ).withColumn("line_no", F.col("line_no").cast("long"))
+def _has_files(scan: DataFrame) -> bool:
+    """Whether a scan would open any file. This is settled from the listing, without a job."""
+    return scan.select().rdd.getNumPartitions() > 0
 
 
-def _records_of_split_files(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    framed = stage(_frame_lines(lines), "csv-lines")
-    starts = framed.groupBy("path", "split").agg(F.max("started").alias("starts"))
-    earlier = F.sum("starts").over(Window.partitionBy("path").orderBy("split")) - starts.starts
-    offsets = stage(starts.select("path", "split", earlier.alias("earlier")), "csv-splits")
-    numbered = framed.join(offsets, ["path", "split"]).withColumn("line_no", F.expr("earlier + started - 1"))
+def _line_breaks(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
 
-    record = ["path", "modified_at", "line_no"]
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))["value"]
-    joined = numbered.where("in_long_record").groupBy(*record).agg(F.array_join(in_order, "\n").alias("value"))
-    records = numbered.where("NOT in_long_record").select(*record, "value").unionByName(joined)
 
-    headers = _describe_files(records.where("line_no = 0"), F.col("value"), per_file)
-    headers = stage(headers.select("path", "header", "crlf", *per_file), "csv-headers")
-    return records.selectExpr("path", "false AS read_whole", "line_no", "value AS record_text").join(headers, "path")
+def _records(chunks: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
+    def without_line_ending(text: str) -> Column:
+        return F.when(F.col("crlf"), F.regexp_replace(text, r"\r\z", "")).otherwise(F.col(text))
 
+    def one_slot_per_line(record: Column) -> Column:
+        return F.concat(F.array(record), F.array_repeat(F.lit(None), _line_breaks(record)))
+
+    of_chunk = [*per_file, "header", "places", "chunk"]
+    records = F.regexp_extract_all("text", F.lit(_NEXT_RECORD), 1)
+    lines = F.posexplode(F.flatten(F.transform(records, one_slot_per_line))).alias("line", "record")
+    return (
+        chunks.withColumn("crlf", F.col("header_text").endswith("\r"))
+        .withColumn("header", header_names(without_line_ending("header_text")))
+        .withColumns({"places": header_places(F.col("header")), **per_file})
+        .select(*of_chunk, "crlf", lines)
+        .where("record IS NOT NULL")
+        .withColumn("record_text", without_line_ending("record"))
+        .selectExpr(*of_chunk, "chunk + line AS line_no", "line_no = 1 AS is_header", "record_text")
+    )
 
-def _fold_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each step's effect on "inside a quoted field" by the effect of all steps up to it.
 
-    An effect forgets the state before it if ``resets``, and then toggles it if ``toggles`` is 1. Effects
-    compose, so the same fold serves the lines of a split and the splits of a file.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    counted = steps.withColumn("_toggled", F.sum("toggles").over(so_far))
-    at_last_reset = F.max(F.expr("IF(resets, _toggled - toggles, NULL)")).over(so_far)
-    return counted.withColumns({
-        "resets": F.isnotnull(at_last_reset),
-        "toggles": (F.col("_toggled") - F.zeroifnull(at_last_reset)) % 2,
-    }).drop("_toggled")
+def _chunks_of_small_files(files: DataFrame) -> DataFrame:
+    chunks = files.select("path", "modified_at", without_byte_order_mark(F.col("text")).alias("text"))
+    return chunks.withColumns({"chunk": F.expr("1L"), "header_text": F.regexp_extract("text", _NEXT_RECORD, 1)})
 
 
-def _frame_lines(lines: DataFrame) -> DataFrame:
-    """Mark lines that are part of a multi-line record, and count the records ``started`` in each split.
+def _chunks_of_large_files(lines: DataFrame, block_bytes: int) -> DataFrame:
+    """Turn blocks of lines into chunks: a block that starts within a record hands that record's rest back.
 
-    A split cannot know whether it begins inside a quoted field. Each is first reduced to its effect on
-    that state, and only these summaries, one row per split, are put in order for a whole file.
+    The text stays where it was read. Only those rests and one short row per block are shuffled.
     """
-    line = F.col("value")
-    opens, passes = line.rlike(_LINE_OPENS), line.rlike(_LINE_PASSES)
-    classified = lines.withColumns({
-        "position": F.monotonically_increasing_id(),
-        "closes": F.when(~passes, line.rlike(_LINE_CLOSES)),
-        "resets": opens == (passes | line.rlike(_LINE_REOPENS)),
-        "toggles": opens.cast("int"),
+    blocks = stage(_with_quote_effects(_blocks(lines, block_bytes)), "csv-blocks")
+    placed = blocks.join(stage(_borders(blocks), "csv-borders"), "block")
+    placed = placed.withColumn("handed_back", F.expr("left(text, IF(starts_inside, rest_length, 0))"))
+    endings = placed.where("starts_inside").groupBy(F.col("receiver").alias("block")).agg(
+        F.expr("array_join(sort_array(collect_list(struct(first_line, handed_back))).handed_back, '') AS ending")
+    )
+    chunks = placed.join(stage(endings, "csv-endings"), "block", "left").withColumns({
+        "chunk": F.col("first_line") + _line_breaks(F.col("handed_back")),
+        "text": F.expr("concat(substr(text, length(handed_back) + 1), coalesce(ending, ''))"),
     })
-    in_split = Window.partitionBy("path", "split").orderBy("position")
-    in_file = Window.partitionBy("path").orderBy("split")
-    next_closes = F.expr("lead(closes) IGNORE NULLS")
-
-    folded = _fold_quote_states(classified, in_split)
-    summaries = folded.groupBy("path", "split").agg(
-        F.max_by("resets", "position").alias("resets"),
-        F.max_by("toggles", "position").alias("toggles"),
-        F.min_by("closes", F.when(F.isnotnull("closes"), F.col("position"))).alias("closes"),
+    headers = chunks.where("split = 0 AND first_line = 1").select(
+        "path", F.regexp_extract("text", _NEXT_RECORD, 1).alias("header_text")
     )
-    borders = _fold_quote_states(summaries, in_file).select(
-        "path",
-        "split",
-        F.lag("toggles", 1, 0).over(in_file).alias("open_at_start"),
-        next_closes.over(in_file).alias("closes_in_later_split"),
+    return chunks.select("path", "modified_at", "chunk", "text").join(stage(headers, "csv-headers"), "path")
+
+
+def _blocks(lines: DataFrame, block_bytes: int) -> DataFrame:
+    """Join the lines of each file split into texts of about ``block_bytes``, within the task that reads them.
+
+    A ``block`` number is unique and rises within a split. An aggregation would shuffle all the text.
+    """
+    split = ["path", "modified_at", "split"]
+
+    def join(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        in_order = pa.Table.from_batches(batches).group_by(split, use_threads=False)
+        grouped = in_order.aggregate([("position", "min"), ("line", "list")])
+        text = pc.binary_join(grouped["line_list"], pa.scalar(b"", batches[0]["line"].type))
+        columns = [*grouped.select(split).columns, grouped["position_min"], text]
+        return pa.table(columns, [*split, "block", "text"]).to_batches()
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.RecordBatch] = []
+        for batch in batches:
+            pending.append(batch)
+            if sum(each["line"].nbytes for each in pending) >= block_bytes:
+                yield from join(pending)
+                pending = []
+        if pending:
+            yield from join(pending)
+
+    numbered = lines.selectExpr(*split, "monotonically_increasing_id() AS position", r"binary(text || '\n') AS line")
+    schema = "path string, modified_at timestamp, split bigint, block bigint, text binary"
+    return numbered.mapInArrow(join_lines, schema).withColumn("text", F.col("text").cast("string"))
+
+
+def _with_quote_effects(blocks: DataFrame) -> DataFrame:
+    """Describe each block for both cases, since it cannot know whether it starts inside a quoted field.
+
+    ``closes`` says whether such a field would close properly here, and is null if it would run through.
+    """
+    text = F.col("text")
+    described = blocks.withColumns({
+        "lines": _line_breaks(text),
+        "open_from_outside": text.rlike(_ENDS_OPEN),
+        "closes": F.when(~text.rlike(_RUNS_THROUGH), text.rlike(_CLOSES)),
+        "rest_length": F.length(F.regexp_extract(text, _REST_OF_RECORD, 0)),
+    })
+    open_from_inside = (
+        F.when(F.isnull("closes"), True)
+        .when(F.col("closes"), F.concat(F.lit('"'), text).rlike(_ENDS_OPEN))
+        .otherwise(F.col("open_from_outside"))
     )
+    only_rest = F.col("rest_length") == F.length(text)
+    return described.withColumns({"open_from_inside": open_from_inside, "only_rest": only_rest})
+
 
-    closes_later = F.coalesce(next_closes.over(in_split), "closes_in_later_split", F.lit(False))
-    goes_on = F.expr("closes_later AND (toggles + IF(resets, 0, open_at_start)) % 2 = 1")
-    first_continues = F.expr("open_at_start = 1 AND coalesce(closes, closes_later)")
+def _borders(blocks: DataFrame) -> DataFrame:
+    """Per block: its ``first_line``, whether it ``starts_inside`` a record, and the block where that began.
+
+    A block that ends the same way in both cases settles the state. Any other keeps or flips it, so the
+    state after a block is the parity of the flips since the last one that settled it.
+    """
+    in_file = Window.partitionBy("path").orderBy("split", "block")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    flip = F.col("open_from_outside").cast("int")
+    flips_when_settled = F.when(F.expr("open_from_outside = open_from_inside"), F.col("flips") - flip)
+    ends_open = (F.col("flips") - F.zeroifnull(F.max(flips_when_settled).over(so_far))) % 2 == 1
+    will_close = F.coalesce("closes", F.expr("lead(closes) IGNORE NULLS").over(in_file), F.lit(False))
+    begins_record = F.expr("IF(starts_inside AND only_rest, NULL, block)")
     return (
-        folded.join(borders, ["path", "split"])
-        .withColumn("closes_later", closes_later)
-        .withColumn("goes_on", goes_on)
-        .withColumn("continues", F.coalesce(F.lag("goes_on").over(in_split), first_continues))
+        blocks.withColumn("flips", F.sum(flip).over(so_far))
+        .withColumn("ends_open", ends_open)
+        .withColumn("starts_inside", F.lag("ends_open", 1, False).over(in_file) & will_close)
         .select(
-            "path",
-            "modified_at",
-            "split",
-            "position",
-            "value",
-            F.expr("goes_on OR continues").alias("in_long_record"),
-            F.count_if(~F.col("continues")).over(in_split.rowsBetween(Window.unboundedPreceding, 0)).alias("started"),
+            "block",
+            "starts_inside",
+            (F.sum("lines").over(so_far) - F.col("lines") + 1).alias("first_line"),
+            F.last(begins_record, ignorenulls=True).over(before).alias("receiver"),
         )
     )

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.storage import is_single_process
 
 SETTINGS_PREFIX = "spark.reelhouse.jdbc."
-ENVIRONMENT_SETTINGS = {"url": "REELHOUSE_JDBC_URL", "user": "REELHOUSE_JDBC_USER", "password": "REELHOUSE_JDBC_PASSWORD"}
+ENVIRONMENT_SETTINGS = {
+    "url": "REELHOUSE_JDBC_URL",
+    "user": "REELHOUSE_JDBC_USER",
+    "password": "REELHOUSE_JDBC_PASSWORD",
+}
 
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 _EMBEDDED_URL = "jdbc:derby:memory:reelhouse;create=true"
@@ -51,7 +55,8 @@ class Database:
     def read_table(self, name: str, split_by: str) -> DataFrame:
         """Read a table in parallel, by ranges of the integer column ``split_by``."""
         key = self._spelled_for_database(split_by)
-        low, high = self._read(dbtable=f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds").first()
+        bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds"
+        low, high = self._read(dbtable=bounds).first()
         if low is None:
             return self._read(dbtable=name)
         ranges = max(1, min(self._connections, high - low))

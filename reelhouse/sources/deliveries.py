@@ -25,6 +25,7 @@ def path_label(name: str, pattern: str) -> Column:
 
 
 def time_from_path(text: Column) -> Column:
+    """The zoneless time that ``text`` states as ``TIME_IN_PATH``."""
     return F.to_timestamp_ntz(text, F.lit(TIME_IN_PATH))
 
 
@@ -37,7 +38,7 @@ def time_for_path(time: Column) -> Column:
 def read_deliveries(
     spark: SparkSession, paths: Sequence[str], run_ts: dt.datetime | None = None, since: dt.date | None = None
 ) -> DataFrame:
-    """The parsed records of the CSV files under ``paths``, with each file's ``run_ts`` and ``file_id``.
+    """The records of the CSV files under ``paths``, with each file's ``run_ts`` and ``file_id``.
 
     A supplier can state both anywhere in the path, as in ``delivered_at=20250130T021000/file_id=7.csv``.
     Otherwise the time is ``run_ts`` or, failing that, the file's modification time in UTC, and the
@@ -48,30 +49,30 @@ def read_deliveries(
     file_time = F.coalesce(time_from_path(path_label("delivered_at", TIME_PATTERN)), fallback)
     file_id = F.coalesce(path_label("file_id", r"-?\d+").cast("long"), F.shiftrightunsigned(F.xxhash64("path"), 1))
     where = None if since is None else file_time.cast("date") >= since
-    return csv_records.parse(read_records(spark, paths, {"run_ts": file_time, "file_id": file_id}, where))
+    return read_records(spark, paths, {"run_ts": file_time, "file_id": file_id}, where)
 
 
 def scan_deliveries(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(SOURCE_FIELDS)) -> DataFrame:
-    """All well-formed records in ``folder`` as one table of text, aligned by column name.
+    """Read the well-formed records of all CSV files in ``folder`` as one table of text, aligned by column name.
 
     Repeats stay. Missing values, and columns that a file lacks, are null.
     """
-    rows = csv_records.align(csv_records.well_formed(read_deliveries(spark, [folder])), columns, ["file_id"])
-    return coerce(rows, dict.fromkeys(columns, TEXT))
+    records = csv_records.well_formed(csv_records.parse(read_deliveries(spark, [folder])))
+    return csv_records.align(records, columns, ["file_id"], read=TEXT.read)
 
 
 def scan_with_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
-    """All well-formed records in ``folder`` with every column that any file has, typed by its values.
+    """Read all CSV files in ``folder`` as one table with every column that any of them has, typed by its values.
 
     Spark treats names that differ only in case as one, so the later of such names gets a ``_2`` suffix.
     """
-    parsed = read_deliveries(spark, [folder])
-    inferred = csv_records.infer_types(parsed, "path", by=[]).collect()
+    parsed = csv_records.parse(read_deliveries(spark, [folder]))
+    columns = csv_records.infer_types(parsed, "file_id", by=[]).collect()
     names: dict[str, str] = {}
-    for column in sorted(inferred, key=lambda column: (column.place, -column.value_count, column.column_name)):
+    for column in sorted(columns, key=lambda column: (column.place, -column.value_count, column.column_name)):
         name = column.column_name
         while name.lower() in map(str.lower, names.values()):
             name += "_2"
         names[column.column_name] = name
     rows = csv_records.align(csv_records.well_formed(parsed), list(names), []).toDF(*names.values())
-    return coerce(rows, {names[column.column_name]: KINDS.get(column.inferred_type, TEXT) for column in inferred})
+    return coerce(rows, {names[column.column_name]: KINDS.get(column.inferred_type, TEXT) for column in columns})

@@ -1,211 +1,53 @@
-"""The dated raw and silver layers, and the folder that holds them with their side outputs."""
+"""The lake: one folder that holds all layers and their side outputs.
 
-from __future__ import annotations
-
-import datetime as dt
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from reelhouse.functions.columns import constant, quoted
-from reelhouse.functions.csv_text import field_value
-from reelhouse.model import SOURCE_FIELDS, TYPED_COLUMNS
-from reelhouse.operators import csv_records
-from reelhouse.operators.cleaning import keep_first
-from reelhouse.sources.csv_files import read_records
-from reelhouse.sources.deliveries import TIME_PATTERN, path_label, time_for_path, time_from_path
-from reelhouse.sources.tables import read_parquet, table_path
-from reelhouse.storage import Location, replace_partitions
-
-# Spark has no row order, so rows carry it: the run, the file within equal times, the row within the file.
-ARRIVAL_ORDER = ("run_ts", "file_id", "row_id")
-
-SILVER_COLUMNS = {
-    **TYPED_COLUMNS,
-    "extra_fields": "map<string, string>",
-    "run_ts": "timestamp_ntz",
-    "file_id": "bigint",
-    "row_id": "bigint",
-    "snapshot_date": "date",
-}
+Jobs take a *data folder*. That is either a lake, or a folder of extracts in which each table lies as
+``<name>.parquet``. The ``open_*`` functions find a layer in both.
+"""
 
+from __future__ import annotations
 
-def run_label(columns: Sequence[str]) -> Column:
-    """The folder name of a row's run: its ``run_ts``, and its ``file_id`` if ``columns`` has one."""
-    return F.concat_ws("_", time_for_path(F.col("run_ts")), *(["file_id"] if "file_id" in columns else []))
-
-
-def _days_in(spark: SparkSession, folder: str, column: str) -> list[dt.date]:
-    prefix = f"{column}="
-    names = Location(spark, folder).children()
-    return [dt.date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-
+from pyspark.sql import DataFrame, SparkSession
 
-class RawLayer:
-    """One CSV snapshot per run, under ``ingest_date=<day>/run=<time>[_<file>]``.
+from reelhouse.operators.csv_records import with_headers
+from reelhouse.sources.deliveries import read_deliveries
+from reelhouse.sources.raw import RawLayer
+from reelhouse.sources.silver import SilverLayer
+from reelhouse.sources.tables import read_table, table_path
+from reelhouse.storage import Location
 
-    A snapshot keeps its run's own columns behind one more, ``_row_id``, which records the row order. It
-    is written in parts of bounded length, each with the header. Adding a run never touches another,
-    and adding the same run again replaces it.
-    """
 
-    ROW_ID = "_row_id"
-    ROWS_PER_PART = 100_000
+class Lake:
+    """Where each layer lies under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.folder = folder
+        self.raw = RawLayer(spark, f"{folder}/raw")
+        self.silver = SilverLayer(spark, f"{folder}/silver")
+        self.validation = f"{folder}/validation"
+        self.warehouse = f"{folder}/warehouse"
 
-    def days(self) -> list[dt.date]:
-        """The days in the layer, ascending, from the folder names alone. Fails if there is none."""
-        days = _days_in(self.spark, self.folder, "ingest_date")
-        if not days:
-            raise FileNotFoundError(f"No raw day in {self.folder}")
-        return days
-
-    def runs(self, day: dt.date) -> list[str]:
-        return [name for name in Location(self.spark, self._day_folder(day)).children() if name.startswith("run=")]
-
-    def add_records(self, parsed: DataFrame) -> None:
-        """Snapshot the well-formed records of delivered files, byte for byte.
-
-        They are written as text because that takes one pass however many different headers there are.
-        """
-        names = F.transform(F.array_prepend("header", self.ROW_ID), _csv_field)
-        header = F.when(F.col("line_no") % self.ROWS_PER_PART == 0, F.array_join(names, ","))
-        record = F.when(F.expr("NOT is_header AND defect IS NULL"), F.concat_ws(",", "line_no", "record_text"))
-        lines = parsed.where(f"defect IS NULL OR line_no % {self.ROWS_PER_PART} = 0").select(
-            *self._run_folders(parsed),
-            F.expr(f"line_no DIV {self.ROWS_PER_PART}").alias("part"),
-            "line_no",
-            "read_whole",
-            F.concat_ws("\n", header, record).alias("value"),
-        )
-        folders = ["ingest_date", "run", "part"]
-        grouped = lines.where("read_whole").unionByName(lines.where("NOT read_whole").repartition(*folders))
-        ordered = grouped.sortWithinPartitions(*folders, "line_no").select(*folders, "value")
-        ordered.write.mode("overwrite").options(partitionOverwriteMode="dynamic").partitionBy(*folders).text(self.folder)
-
-    def add_rows(self, rows: DataFrame) -> None:
-        """Snapshot rows of text that have a ``run_ts`` and a ``row_id``."""
-        own = [quoted(name) for name in rows.columns if name not in ARRIVAL_ORDER]
-        snapshots = rows.select(F.col("row_id").alias(self.ROW_ID), *own, *self._run_folders(rows))
-        snapshots.write.mode("overwrite").partitionBy("ingest_date", "run").options(
-            partitionOverwriteMode="dynamic",
-            maxRecordsPerFile=self.ROWS_PER_PART,
-            header=True,
-            quoteAll=True,
-            escape='"',
-            lineSep="\n",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        ).csv(self.folder)
-
-    def records(self, days: Sequence[dt.date] | None = None) -> DataFrame:
-        """The unparsed records of the snapshots of ``days``, or of all days. No other folder is listed."""
-        per_file = {
-            "ingest_date": path_label("ingest_date", r"[\d-]+").cast("date"),
-            "run_ts": time_from_path(path_label("run", TIME_PATTERN)),
-            "file_id": F.get(F.split(path_label("run", "[^/]+"), "_"), 1).cast("long"),
-            "extra_names": F.array_except("header", constant([self.ROW_ID, *SOURCE_FIELDS])),
-        }
-        folders = [self._day_folder(day) for day in days or self.days()]
-        return read_records(self.spark, folders, per_file, pattern="part-*")
-
-    def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
-        """The rows of ``days``, or of all days, with the source fields as text; empty text is null.
-
-        Columns that the catalogue does not know are kept in the map ``extra_fields``.
-        """
-        parsed = csv_records.parse(self.records(days).where("NOT is_header"))
-        damaged = F.raise_error(F.format_string("Raw snapshot %s is damaged at record %s", "path", "line_no"))
-        row_id = F.when(F.isnull("defect"), field_value(F.get("fields", 0)).cast("long")).otherwise(damaged)
-        extra_values = F.transform("extra_names", lambda name: field_value(csv_records.field_named(name)))
-        extra_fields = F.when(F.size("extra_names") > 0, F.map_from_arrays("extra_names", extra_values))
-        described = parsed.withColumns({"row_id": row_id, "extra_fields": extra_fields})
-        return csv_records.align(described, list(SOURCE_FIELDS), ["ingest_date", *ARRIVAL_ORDER, "extra_fields"])
-
-    def _day_folder(self, day: dt.date) -> str:
-        return f"{self.folder}/ingest_date={day}"
-
-    @staticmethod
-    def _run_folders(rows: DataFrame) -> list[Column]:
-        return [F.col("run_ts").cast("date").alias("ingest_date"), run_label(rows.columns).alias("run")]
-
-
-def _csv_field(text: Column) -> Column:
-    quote = F.lit('"')
-    return F.when(text.rlike('[",\r\n]'), F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
-
-
-class SilverLayer:
-    """One Parquet snapshot of typed, deduplicated movies per day, under ``snapshot_date=<day>``.
 
-    An unpartitioned table with a ``snapshot_date`` column can be read as a layer too.
-    """
+def _has_extract(spark: SparkSession, folder: str, name: str) -> bool:
+    return Location(spark, table_path(folder, name)).exists()
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
 
-    def days(self) -> list[dt.date]:
-        """The days in the layer, ascending."""
-        if not Location(self.spark, self.folder).exists():
-            raise FileNotFoundError(f"No silver layer at {self.folder}")
-        listed = _days_in(self.spark, self.folder, "snapshot_date")
-        return listed or sorted(day for (day,) in self.read().select("snapshot_date").distinct().collect())
+def open_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered records with their file's ``header`` and ``run_ts``: ``csv_records``, or the CSV files there."""
+    if not _has_extract(spark, folder, "csv_records"):
+        return read_deliveries(spark, [folder])
+    lines = read_table(spark, folder, "csv_records").withColumnRenamed("delivered_at", "run_ts")
+    return with_headers(lines, "file_id", ["run_ts"])
 
-    def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
-        """The snapshots of ``days``, or of all days. No other day's folder is listed."""
-        if days is None:
-            return read_parquet(self.spark, [self.folder], SILVER_COLUMNS)
-        if days and not _days_in(self.spark, self.folder, "snapshot_date"):
-            return self.read().where(F.col("snapshot_date").isin(*days))
-        return read_parquet(self.spark, [self._day_folder(day) for day in days], SILVER_COLUMNS, basePath=self.folder)
 
-    def latest(self) -> DataFrame:
-        return self.read(self.days()[-1:])
-
-    def replace_days(self, rows: DataFrame, expected: Sequence[dt.date] = ()) -> None:
-        """Replace the snapshots of the days in ``rows``. An ``expected`` day without rows gets an empty one."""
-        stored = rows.select(*[name for name in SILVER_COLUMNS if name in rows.columns])
-        replace_partitions(stored, self.folder, "snapshot_date")
-        for day in set(expected) - set(_days_in(self.spark, self.folder, "snapshot_date")):
-            stored.drop("snapshot_date").limit(0).write.parquet(self._day_folder(day))
-
-    def _day_folder(self, day: dt.date) -> str:
-        return f"{self.folder}/snapshot_date={day}"
+def open_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """All raw rows, with their arrival order and the source fields as text: ``raw_movies``, or the lake's."""
+    if _has_extract(spark, folder, "raw_movies"):
+        return read_table(spark, folder, "raw_movies")
+    return Lake(spark, folder).raw.read().drop("ingest_date")
 
 
 def open_silver(spark: SparkSession, folder: str) -> SilverLayer:
-    """The silver layer of the lake at ``folder``, or else its plain ``silver_movies.parquet`` table."""
-    layer = Lake(spark, folder).silver
-    return layer if Location(spark, layer.folder).exists() else SilverLayer(spark, table_path(folder, "silver_movies"))
-
-
-def _identified(silver: DataFrame, fields: Sequence[str]) -> DataFrame:
-    arrival = F.struct(*[name for name in ARRIVAL_ORDER if name in silver.columns]).alias("_arrival")
-    return silver.where("id IS NOT NULL").select(F.col("id").alias("movie_id"), "snapshot_date", *fields, arrival)
-
-
-def daily_per_movie(silver: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``movie_id``, ``snapshot_date`` and ``fields``, once per movie and day. Of repeats, the first counts."""
-    return keep_first(_identified(silver, fields), ["movie_id", "snapshot_date"], ["_arrival"]).drop("_arrival")
-
-
-def latest_per_movie(silver: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``movie_id``, and the ``snapshot_date`` and ``fields`` of the last day on which the movie appears."""
-    latest_first = [-F.unix_date("snapshot_date"), "_arrival"]
-    return keep_first(_identified(silver, fields), ["movie_id"], latest_first).drop("_arrival")
-
-
-class Lake:
-    """The layout of everything that ingest and refinement write under one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.raw = RawLayer(spark, f"{folder}/raw")
-        self.silver = SilverLayer(spark, f"{folder}/silver")
-        self.profile = f"{folder}/profile"
-        self.validation = f"{folder}/validation"
-        self.malformed = f"{folder}/malformed"
+    """The silver snapshots: ``silver_movies``, or the lake's."""
+    if _has_extract(spark, folder, "silver_movies"):
+        return SilverLayer(spark, table_path(folder, "silver_movies"))
+    return Lake(spark, folder).silver

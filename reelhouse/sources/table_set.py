@@ -10,25 +10,38 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelhouse.operators.cleaning import keep_first
+from reelhouse.operators.merge import upsert
+from reelhouse.parallel import concurrently
 from reelhouse.sources.tables import Columns, ddl, read_parquet
 from reelhouse.storage import Location
 
 # Each row notes the day whose load wrote it. It is null in rows that were adopted from elsewhere.
 LINEAGE = {"loaded_on": "date"}
 
+# Compaction merges a table's folders beyond this number, and rewrites it once its updates reach this share.
+MAX_FOLDERS = 24
+MAX_UPDATE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class State:
-    """All tables as of one publication. It stays valid and unchanged whatever is published later."""
+    """All tables as of one publication. It stays valid and unchanged whatever is published later.
+
+    ``updates`` hold rows that replace those with the same key, the table's first column, in ``folders``.
+    """
 
     spark: SparkSession
     schemas: Mapping[str, Columns]
-    folders: Mapping[str, list[str]]
+    folders: Mapping[str, list[str]] = field(default_factory=dict)
+    updates: Mapping[str, list[str]] = field(default_factory=dict)
     version: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
@@ -36,13 +49,21 @@ class State:
         """A table's rows, with ``loaded_on`` if ``lineage``. One that was never written is empty."""
         if name not in self.schemas:
             raise FileNotFoundError(f"No table {name}, only: {', '.join(self.schemas) or 'none'}")
-        columns = {**self.schemas[name], **(LINEAGE if lineage else {})}
-        return read_parquet(self.spark, self.folders.get(name, []), columns)
+        if not self.updates.get(name):
+            return self.read(name, self.folders.get(name, []), lineage)
+        key = list(self.schemas[name])[:1]
+        latest = keep_first(self.read(name, self.updates[name]), key, [-F.unix_date("loaded_on")])
+        rows = upsert(self.read(name, self.folders[name]), latest, key)
+        return rows if lineage else rows.drop(*LINEAGE)
+
+    def read(self, name: str, folders: Sequence[str], lineage: bool = True) -> DataFrame:
+        """The rows in some of a table's folders."""
+        return read_parquet(self.spark, folders, {**self.schemas[name], **(LINEAGE if lineage else {})})
 
     def appended_since(self, earlier: State, name: str) -> DataFrame:
-        """The rows, with ``loaded_on``, that a growing table has gained since an ``earlier`` state."""
-        new = [path for path in self.folders.get(name, []) if path not in earlier.folders.get(name, [])]
-        return read_parquet(self.spark, new, {**self.schemas[name], **LINEAGE})
+        """The rows, with ``loaded_on``, that one load has added to a growing table since the ``earlier`` state."""
+        known = earlier.folders.get(name, [])
+        return self.read(name, [path for path in self.folders.get(name, []) if path not in known])
 
     def register_views(self, *names: str) -> None:
         """Make the named tables, or all of them, queryable in Spark SQL."""
@@ -57,26 +78,46 @@ class TableSet:
         self.spark = spark
         self.folder = Location(spark, folder).absolute()
         self.schemas = schemas
+        self._seen_version = 0
 
     def versions(self) -> list[int]:
+        """The numbers of all publications, ascending."""
         names = Location(self.spark, f"{self.folder}/_versions").children()
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
     def state(self, version: int | None = None) -> State:
         """The latest publication, or an earlier ``version``. Before the first, all tables are empty."""
-        version = max(self.versions(), default=0) if version is None else version
+        version = self._latest_version() if version is None else version
         if version == 0:
-            return State(self.spark, self.schemas, {})
+            return State(self.spark, self.schemas)
         manifest = json.loads(self._manifest(version).read_text())
-        folders = {
-            name: [self.folder + path[1:] if path.startswith("./") else path for path in table["folders"]]
-            for name, table in manifest["tables"].items()
-        }
-        return State(self.spark, self.schemas, folders, version, manifest["notes"])
+        folders, updates = (
+            {name: [self._absolute(path) for path in table[part]] for name, table in manifest["tables"].items()}
+            for part in ("folders", "updates")
+        )
+        return State(self.spark, self.schemas, folders, updates, version, manifest["notes"])
 
     def draft(self) -> Draft:
+        """Begin changes on top of the latest publication."""
         return Draft(self, self.state())
 
+    def compact(self, max_folders: int = MAX_FOLDERS, max_update_share: float = MAX_UPDATE_SHARE) -> State:
+        """Keep reads fast after many small loads. No row changes, and nothing is published if all is tidy."""
+        draft = self.draft()
+        concurrently(self.spark, [partial(draft.compact, name, max_folders, max_update_share) for name in self.schemas])
+        return draft.base if draft.state() == draft.base else draft.publish()
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` publications needs.
+
+        Nothing is deleted here: that is for a retention job, at a time when no load is running.
+        """
+        kept = [self.state(version) for version in self.versions()[-keep_versions:]]
+        used = {path for state in kept for paths in (*state.folders.values(), *state.updates.values()) for path in paths}
+        tables = [f"{self.folder}/{name}" for name in self.schemas]
+        present = [f"{table}/{child}" for table in tables for child in Location(self.spark, table).children()]
+        return [path for path in present if path not in used]
+
     def write_folder(self, name: str, rows: DataFrame) -> str:
         """Write rows of table ``name``, in its declared types, to a new folder that no reader knows yet."""
         columns = {**self.schemas[name], **(LINEAGE if "loaded_on" in rows.columns else {})}
@@ -88,14 +129,29 @@ class TableSet:
     def publish(self, state: State) -> None:
         """Make ``state`` the latest. Own folders are listed relatively, so the whole set can be moved."""
         tables = {
-            name: {"schema": ddl(columns), "folders": [self._relative(path) for path in state.folders.get(name, [])]}
+            name: {
+                "schema": ddl(columns),
+                "folders": [self._relative(path) for path in state.folders.get(name, [])],
+                "updates": [self._relative(path) for path in state.updates.get(name, [])],
+            }
             for name, columns in self.schemas.items()
         }
         self._manifest(state.version).create_text(json.dumps({"tables": tables, "notes": state.notes}, indent=1))
 
+    def _latest_version(self) -> int:
+        """The manifests are listed only once, because a stream adds one with every batch."""
+        version = self._seen_version or max(self.versions(), default=0)
+        while self._manifest(version + 1).exists():
+            version += 1
+        self._seen_version = version
+        return version
+
     def _relative(self, path: str) -> str:
         return "." + path.removeprefix(self.folder) if path.startswith(self.folder + "/") else path
 
+    def _absolute(self, path: str) -> str:
+        return self.folder + path.removeprefix(".") if path.startswith("./") else path
+
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/_versions/{version:08d}.json")
 
@@ -110,22 +166,49 @@ class Draft:
         self.base = base
         self._tables = tables
         self._folders = dict(base.folders)
+        self._updates = dict(base.updates)
+
+    def state(self) -> State:
+        """The tables with the changes made so far."""
+        return replace(self.base, folders=dict(self._folders), updates=dict(self._updates))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. Only the new rows are written."""
         self._folders[name] = [*self._folders.get(name, []), self._tables.write_folder(name, rows)]
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows. ``rows`` may be computed from the table itself."""
-        self._folders[name] = [self._tables.write_folder(name, rows)]
+    def update(self, name: str, rows: DataFrame) -> None:
+        """Add or replace rows by key, each with a later ``loaded_on`` than its stored one. Only they are written."""
+        if self._folders.get(name):
+            self._updates[name] = [*self._updates.get(name, []), self._tables.write_folder(name, rows)]
+        else:
+            self.append(name, rows)
 
-    def adopt(self, name: str, paths: Sequence[str]) -> None:
-        """Let a table consist of Parquet data that lies elsewhere and will not change. Nothing is copied."""
-        self._folders[name] = [Location(self.base.spark, path).absolute() for path in paths]
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Replace all of a table's rows. ``rows`` may be computed from the table itself."""
+        self._folders[name], self._updates[name] = [self._tables.write_folder(name, rows)], []
+
+    def adopt(self, source: State) -> None:
+        """Let the tables consist of the data of ``source``, which must not change. Nothing is copied."""
+        for own, theirs in ((self._folders, source.folders), (self._updates, source.updates)):
+            own.update(theirs)
+
+    def compact(self, name: str, max_folders: int, max_update_share: float) -> None:
+        """Rewrite a table whose updates have grown large. Otherwise merge only its smallest folders, if too many."""
+        folders, updates = self._folders.get(name, []), self._updates.get(name, [])
+        if updates and sum(map(self._size, updates)) >= max_update_share * sum(map(self._size, folders)):
+            self.replace(name, self.state().table(name, lineage=True))
+            return
+        for listed in (self._folders, self._updates):
+            if len(listed.get(name, [])) > max_folders:
+                by_size = sorted(listed[name], key=self._size, reverse=True)
+                large, small = by_size[: max_folders // 2], by_size[max_folders // 2 :]
+                listed[name] = [*large, self._tables.write_folder(name, self.base.read(name, small).hint("rebalance"))]
 
     def publish(self, **notes: Any) -> State:
         """Show all changes at once. ``notes`` are stored with them, on top of the earlier notes."""
-        base = self.base
-        state = State(base.spark, base.schemas, dict(self._folders), base.version + 1, {**base.notes, **notes})
+        state = replace(self.state(), version=self.base.version + 1, notes={**self.base.notes, **notes})
         self._tables.publish(state)
         return state
+
+    def _size(self, path: str) -> int:
+        return Location(self.base.spark, path).size()

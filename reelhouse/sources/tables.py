@@ -2,45 +2,57 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelhouse.functions.readings import finite
 from reelhouse.model import LAYER_TABLES
-from reelhouse.operators.csv_records import with_headers
+from reelhouse.storage import Location
 
 Columns = Mapping[str, str]
 
 
 def ddl(columns: Columns) -> str:
+    """The columns as a schema string, such as ``id bigint, title string``."""
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
 def with_finite_doubles(rows: DataFrame, columns: Columns) -> DataFrame:
     """Read NaN and the infinities as null. Spark would otherwise rank them above every number."""
-    doubles = {name: finite(F.col(name)) for name, sql_type in columns.items() if sql_type == "double"}
-    return rows.withColumns(doubles) if doubles else rows
+    if "double" not in columns.values():
+        return rows
+    return rows.selectExpr(*[
+        f"IF(abs({name}) < double('Infinity'), {name}, NULL) AS {name}" if sql_type == "double" else name
+        for name, sql_type in columns.items()
+    ])
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], columns: Columns, **options: str) -> DataFrame:
     """Read ``columns`` from ``paths``. A column that the files lack is null, and no path means no rows."""
     if not paths:
-        nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items()]
-        return spark.range(1).selectExpr(*nulls).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
     return with_finite_doubles(spark.read.schema(ddl(columns)).options(**options).parquet(*paths), columns)
 
 
+def read_if_present(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """The table at ``path``, which is empty until something has been written there."""
+    return read_parquet(spark, [path] if Location(spark, path).exists() else [], columns)
+
+
+def partition_days(spark: SparkSession, folder: str, column: str) -> list[dt.date]:
+    """The days for which ``folder`` has a ``<column>=<day>`` partition, ascending."""
+    prefix = f"{column}="
+    names = Location(spark, folder).children()
+    return [dt.date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+
 def table_path(folder: str, name: str) -> str:
+    """Where a folder of extracts keeps the table ``name``."""
     return f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``LAYER_TABLES`` from a folder that holds each table as ``<name>.parquet``."""
+    """One of ``LAYER_TABLES`` from a folder of extracts."""
     return read_parquet(spark, [table_path(folder, name)], LAYER_TABLES[name])
-
-
-def read_record_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``csv_records`` table as records with their file's header, and its time as ``delivered_at``."""
-    return with_headers(read_table(spark, folder, "csv_records"), "file_id", ["delivered_at"])

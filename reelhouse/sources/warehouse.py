@@ -1,19 +1,18 @@
-"""The movie warehouse: eleven tables that are published together."""
+"""The movie warehouse: eleven tables that are published together, and the joins that most readers need."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.model import FACT, FACT_DIMENSIONS, WAREHOUSE_TABLES, Bridge, Dimension
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, union_all
+from reelhouse.sources.lake import Lake
 from reelhouse.sources.table_set import State, TableSet
 from reelhouse.sources.tables import table_path
-from reelhouse.storage import Location, scratch_folder
+from reelhouse.storage import Location, output_folder
 
 
 class Tables(Protocol):
@@ -23,6 +22,8 @@ class Tables(Protocol):
 
 
 class Warehouse(TableSet):
+    """The eleven tables of ``WAREHOUSE_TABLES`` under ``folder``."""
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, WAREHOUSE_TABLES)
 
@@ -34,27 +35,30 @@ class Warehouse(TableSet):
         if self.versions():
             return self.state()
         draft = self.draft()
-        for name, folders in start.folders.items() if start else ():
-            draft.adopt(name, folders)
+        if start:
+            draft.adopt(start)
         return draft.publish()
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> State:
-    """The latest state of the warehouse at ``folder``, or else the plain ``<name>.parquet`` tables in it."""
-    state = Warehouse(spark, folder).state()
-    if state.version > 0:
-        return state
-    files = {f"{folder}/{child}" for child in Location(spark, folder).children()}
-    present = {name: columns for name, columns in WAREHOUSE_TABLES.items() if table_path(folder, name) in files}
-    return State(spark, present, {name: [table_path(folder, name)] for name in present})
+    """The latest state of the warehouse at ``folder`` or in that lake, or else the extracts in ``folder``."""
+    location = Location(spark, folder)
+    folder = location.absolute()
+    present = {f"{folder}/{child}" for child in location.children()}
+    if f"{folder}/_versions" in present:
+        return Warehouse(spark, folder).state()
+    if (in_lake := Lake(spark, folder).warehouse) in present:
+        return Warehouse(spark, in_lake).state()
+    schemas = {name: columns for name, columns in WAREHOUSE_TABLES.items() if table_path(folder, name) in present}
+    return State(spark, schemas, {name: [table_path(folder, name)] for name in schemas})
 
 
 def branch_warehouse(spark: SparkSession, folder: str, output: str | None = None) -> Warehouse:
-    """A warehouse at ``output``, or in a scratch folder, that starts from the tables in ``folder``.
+    """The warehouse of the lake at ``output``. If it is new, it starts from the tables in ``folder``.
 
-    Loads into it leave ``folder`` untouched.
+    Loads into it leave the tables in ``folder`` untouched.
     """
-    warehouse = Warehouse(spark, output or scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, Lake(spark, output_folder(spark, output)).warehouse)
     warehouse.create(open_warehouse(spark, folder))
     return warehouse
 
@@ -85,16 +89,18 @@ def sound_links(state: State, bridge: Bridge) -> DataFrame:
     return of_members.select("movie_id", "member_id")
 
 
-def star(state: Tables, dimensions: Sequence[Dimension] = FACT_DIMENSIONS) -> DataFrame:
-    """The fact with the names behind its keys, null where a key matches nothing."""
+def star(state: Tables, dimensions: Sequence[Dimension] = FACT_DIMENSIONS, how: str = "left") -> DataFrame:
+    """The fact with the names behind its keys. A key that matches nothing gives null, or no row if ``inner``."""
     movies = state.table(FACT)
     for dimension in dimensions:
         names = state.table(dimension.table).withColumnRenamed(dimension.key, dimension.used_as)
-        movies = movies.join(names, dimension.used_as, "left")
+        movies = movies.join(names, dimension.used_as, how)
     return movies
 
 
 def table_sizes(state: State) -> DataFrame:
-    """``table_name`` and ``row_count`` of every table."""
-    sizes = [state.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in state.schemas]
-    return reduce(DataFrame.unionByName, sizes)
+    """``table_name`` and ``row_count`` of every table, the empty ones too, from one aggregation."""
+    names = ", ".join(f"('{name}', 0)" for name in state.schemas)
+    rows = [state.table(name).selectExpr(f"'{name}' AS table_name", "1 AS n") for name in state.schemas]
+    counted = union_all([*rows, state.spark.sql(f"VALUES {names} AS tables(table_name, n)")])
+    return counted.groupBy("table_name").sum("n").toDF("table_name", "row_count")

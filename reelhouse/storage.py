@@ -7,11 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -37,32 +42,58 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/reelhouse/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job writes: ``output`` if its caller named one, or else a new scratch folder."""
+    return output or scratch_folder(spark, "output")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the partitions that ``rows`` fall in, keep all others, and return the whole table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet.
 
     Later steps read only the columns they need, and Spark knows the true size when it decides
     whether the rows may be broadcast.
     """
-    return replace_table(rows, scratch_folder(rows.sparkSession, label))
+    spark, folder = rows.sparkSession, _staging_folder.get()
+    path = f"{folder}/{label}-{uuid.uuid4().hex}" if folder else scratch_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Put everything that the block stages in one new folder, and remove that folder when the block ends."""
+    folder = scratch_folder(spark, "staging")
+    token = _staging_folder.set(folder)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(token)
+        files, path = _open(spark, folder)
+        files.delete(path, True)
+
+
+def replace_table(rows: DataFrame, folder: str, name: str, *partition_by: str, **options: object) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``name`` in ``folder``, in place of its last version, and read it back."""
+    path = f"{folder}/{name}"
+    rows.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, folder: str, name: str, *partition_by: str) -> None:
+    """Replace the partitions of the Parquet table ``name`` that ``rows`` fall in, and keep all others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+
+
+def _open(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 class Location:
@@ -70,15 +101,19 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._path = _open(spark, path)
 
     def absolute(self) -> str:
+        """The path with its scheme, independent of the working directory."""
         return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or anywhere under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
         if not self._files.isDirectory(self._path):
@@ -94,7 +129,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. Fails if it exists."""
-        pending = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")._path
+        _, pending = _open(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.model import DIM_MOVIES, GENRE, GENRE_BRIDGE, LIST_FIELDS
+from reelhouse.model import ARRIVAL_ORDER, DIM_MOVIES, GENRE, GENRE_BRIDGE, LIST_FIELDS, SILVER_COLUMNS
 from reelhouse.plans.load import LOADED_FIELDS, load
-from reelhouse.sources.lake import ARRIVAL_ORDER, SILVER_COLUMNS
 from reelhouse.sources.warehouse import Warehouse, named_links
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watch_parquet
 
@@ -26,12 +25,14 @@ def start_gold_load(
 ) -> StreamingQuery:
     """Load each batch into ``tables`` and publish them together.
 
-    A late row still adds its links, but never overwrites a later day's values.
+    A late row still adds its links, but never overwrites a later day's values. A batch writes only what
+    it changes, and a table is rewritten only once such changes have piled up.
     """
     warehouse = Warehouse(spark, warehouse_folder)
 
-    def load_batch(silver: DataFrame, _batch_id: int) -> None:
-        load(warehouse, silver, tables, only_newer=True)
+    def load_batch(silver: DataFrame) -> None:
+        load(warehouse, silver, tables, trickle=True)
+        warehouse.compact()
 
     # A batch function cannot prune the stream's columns, so the long texts are dropped here.
     loaded = ["id", "snapshot_date", *ARRIVAL_ORDER, *LOADED_FIELDS, *LIST_FIELDS]
@@ -43,6 +44,6 @@ def streamed_movies(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     """Each movie in ``dim_movies``, with the day that its values are from and its number of genres."""
     state = Warehouse(spark, warehouse_folder).state()
     genres = named_links(state, GENRE_BRIDGE).groupBy("movie_id").agg(F.count_distinct("member_name").alias("genres"))
-    return state.table(DIM_MOVIES, lineage=True).join(genres, "movie_id", "left").selectExpr(
-        "movie_id", "loaded_on", "title", "release_date", "revenue", "popularity", "profit", "coalesce(genres, 0) AS genres"
+    return state.table(DIM_MOVIES, lineage=True).join(genres, "movie_id", "left").fillna({"genres": 0}).select(
+        "movie_id", "loaded_on", "title", "release_date", "revenue", "popularity", "profit", "genres"
     )

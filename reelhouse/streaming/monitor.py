@@ -12,7 +12,13 @@ from reelhouse.sources.table_set import TableSet
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watch_parquet
 
 _RESULTS = "daily_results"
-_RESULT_COLUMNS = {"ingest_date": "date", "rule_id": "int", "evaluated": "bigint", "unexpected": "bigint", "success": "boolean"}
+_RESULT_COLUMNS = {
+    "ingest_date": "date",
+    "rule_id": "int",
+    "evaluated": "bigint",
+    "unexpected": "bigint",
+    "success": "boolean",
+}
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:
@@ -30,7 +36,7 @@ def start_validation_monitor(
     """Publish each day's results of the row rules after every batch. The state is one row of counters per day."""
     tables = _tables(spark, output_folder)
 
-    def publish(tallies: DataFrame, _batch_id: int) -> None:
+    def publish(tallies: DataFrame) -> None:
         draft = tables.draft()
         draft.replace(_RESULTS, ROW_RULES.judge(tallies, ["ingest_date"]))
         draft.publish()

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.measures import total
 from reelhouse.functions.readings import AMOUNT, WHOLE
+from reelhouse.operators import csv_records
 from reelhouse.operators.cleaning import coerce
 from reelhouse.parallel import concurrently
 from reelhouse.plans.ingest import set_malformed_aside
 from reelhouse.sources.deliveries import read_deliveries
 from reelhouse.sources.lake import Lake
-from reelhouse.streaming.runner import ANY_FILE_AGE, FILES_PER_BATCH, for_each_batch
+from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watcher
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_raw_ingest(
@@ -31,20 +34,21 @@ def start_raw_ingest(
     """
     lake = Lake(spark, lake_folder)
 
-    def ingest_files(files: DataFrame, _batch_id: int) -> None:
+    def ingest_files(files: DataFrame) -> None:
         paths = [path for (path,) in files.collect()]
         if paths:
-            parsed = read_deliveries(spark, paths)
+            parsed = csv_records.parse(read_deliveries(spark, paths))
             concurrently(spark, [lambda: lake.raw.add_records(parsed), lambda: set_malformed_aside(parsed, lake)])
 
-    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv", "maxFilesPerTrigger": files_per_batch, **ANY_FILE_AGE}
-    return for_each_batch(reader.load(input_folder, **options).select("path"), ingest_files, progress_folder, every)
+    reader = watcher(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
+    names = reader.load(input_folder, pathGlobFilter="*.csv").select("path")
+    return for_each_batch(names, ingest_files, progress_folder, every)
 
 
 def stored_files(spark: SparkSession, lake_folder: str) -> DataFrame:
     """The rows, distinct movies and revenue that the raw layer holds of each file."""
-    rows = coerce(Lake(spark, lake_folder).raw.read(), {"id": WHOLE, "revenue": AMOUNT})
+    kinds = {"id": WHOLE, "revenue": AMOUNT}
+    rows = coerce(Lake(spark, lake_folder).raw.read(fields=list(kinds)), kinds)
     return rows.groupBy("file_id", "ingest_date").agg(
         F.count("*").alias("row_count"), F.count_distinct("id").alias("movies"), total("revenue").alias("revenue")
     )

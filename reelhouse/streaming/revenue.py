@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.measures import TOTAL_TYPE, total
-from reelhouse.model import LANGUAGE
-from reelhouse.sources.lake import ARRIVAL_ORDER, SILVER_COLUMNS, latest_per_movie
-from reelhouse.sources.table_set import TableSet
+from reelhouse.model import ARRIVAL_ORDER, LANGUAGE, SILVER_COLUMNS
+from reelhouse.operators.joins import narrowing_to
+from reelhouse.parallel import concurrently
+from reelhouse.sources.silver import latest_per_movie
+from reelhouse.sources.table_set import Draft, TableSet
 from reelhouse.sources.warehouse import open_warehouse, star
-from reelhouse.storage import checkpoint
+from reelhouse.storage import stage
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watch_parquet
 
 _SCHEMAS = {
@@ -31,52 +33,56 @@ def _added_up(parts: DataFrame) -> DataFrame:
 
 
 class RevenueTotals:
-    """Totals per language, and a log of what each movie contributes so that it can be taken back.
+    """Totals per language, and what each movie contributes to them so that it can be taken back.
 
-    Both are published together. An update appends to the log and adjusts the totals by the difference;
-    the movies that it does not mention are neither rewritten nor summed again.
+    Both are published together. An update writes the movies that it changes and adjusts the totals by the
+    difference; the others are neither rewritten nor summed again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._tables = TableSet(spark, folder, _SCHEMAS)
 
     def current(self) -> DataFrame:
+        """Per language, the ``movies`` with a revenue above zero and their ``revenue``."""
         return self._tables.state().table("totals")
 
     def start_from(self, movies: DataFrame) -> None:
         """Take ``movies`` as the opening balance, unless totals exist already."""
         draft = self._tables.draft()
         if draft.base.version == 0:
-            draft.append("contributions", movies)
-            draft.replace("totals", _added_up(_counted(movies, 1)))
-            draft.publish()
+            self._publish(draft, movies, _counted(movies, 1))
 
     def update(self, silver: DataFrame) -> None:
         """Apply the rows that are from a later day than their movie's last. Late rows and replays are not."""
         draft = self._tables.draft()
-        incoming = latest_per_movie(silver, ["original_language", "revenue"]).toDF("movie_id", "loaded_on", "language_code", "revenue")
-        logged = draft.base.table("contributions", lineage=True).join(incoming, "movie_id", "left_semi")
-        last = logged.groupBy("movie_id").agg(F.max(F.struct("loaded_on", "language_code", "revenue")).alias("last"))
-        changes = checkpoint(incoming.join(last, "movie_id", "left").where("coalesce(loaded_on > last.loaded_on, true)"))
-
-        differences = _counted(changes, 1).union(_counted(changes.select("last.*"), -1))
-        draft.append("contributions", changes)
-        draft.replace("totals", _added_up(draft.base.table("totals").union(differences)))
+        latest = latest_per_movie(silver, ["original_language", "revenue"])
+        incoming = stage(latest.toDF("movie_id", "loaded_on", "language_code", "revenue"), "incoming")
+        stored = draft.base.table("contributions", lineage=True).transform(narrowing_to(incoming, "movie_id"))
+        compared = incoming.join(stored.selectExpr("movie_id", "struct(*) AS last"), "movie_id", "left")
+        changes = stage(compared.where("coalesce(loaded_on > last.loaded_on, true)"), "changes")
+        self._publish(draft, changes, _counted(changes, 1).union(_counted(changes.select("last.*"), -1)))
+        self._tables.compact()
+
+    def _publish(self, draft: Draft, movies: DataFrame, differences: DataFrame) -> None:
+        concurrently(self._tables.spark, [
+            lambda: draft.update("contributions", movies),
+            lambda: draft.replace("totals", _added_up(draft.base.table("totals").union(differences))),
+        ])
         draft.publish()
 
 
 def start_revenue_by_language(
     spark: SparkSession,
     input_folder: str,
-    warehouse_folder: str,
     output_folder: str,
     progress_folder: str,
+    warehouse_folder: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Start from the warehouse's fact, then update the totals at ``output_folder`` after every batch of silver rows."""
+    """Start from the warehouse's fact, then update revenue per language after every batch of silver rows."""
     totals = RevenueTotals(spark, output_folder)
     totals.start_from(star(open_warehouse(spark, warehouse_folder), [LANGUAGE]))
     rows = watch_parquet(spark, input_folder, SILVER_COLUMNS, files_per_batch)
     updates = rows.select("id", "snapshot_date", *ARRIVAL_ORDER, "original_language", "revenue")
-    return for_each_batch(updates, lambda silver, _batch_id: totals.update(silver), progress_folder, every)
+    return for_each_batch(updates, totals.update, progress_folder, every)

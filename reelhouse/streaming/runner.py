@@ -5,25 +5,38 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelhouse.sources.tables import Columns, ddl, with_finite_doubles
+from reelhouse.storage import temporary_staging
 
 FILES_PER_BATCH = 1000
 
-# Spark would silently skip a file that lands with a modification time a week behind the newest one.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+def watcher(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder, oldest first."""
+    # By default Spark would silently skip a file that lands with a modification time a week behind the newest.
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def watch_parquet(spark: SparkSession, folder: str, columns: Columns, files_per_batch: int) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, oldest first."""
-    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return with_finite_doubles(reader.options(**ANY_FILE_AGE).parquet(folder), columns)
+    """The rows of the Parquet files that appear under ``folder``."""
+    return with_finite_doubles(watcher(spark, files_per_batch).schema(ddl(columns)).parquet(folder), columns)
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_folder: str, every: str | None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame], None],
+    progress_folder: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
+    """Start calling ``handle`` with each batch. What it stages is cleared away before the next one."""
+
+    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
+        with temporary_staging(stream.sparkSession):
+            handle(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{progress_folder}/offsets")
-    return writer.trigger(**trigger).foreachBatch(handle).start()
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_folder)
+    return writer.trigger(**trigger).foreachBatch(handle_batch).start()

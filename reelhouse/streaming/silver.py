@@ -3,38 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.model import LAYER_TABLES
-from reelhouse.operators.cleaning import keep_first
-from reelhouse.plans.refine import MOVIE_OF_DAY, refine_rows
-from reelhouse.sources.lake import ARRIVAL_ORDER, SilverLayer
-from reelhouse.storage import replace_partitions
+from reelhouse.plans.refine import refine_rows
+from reelhouse.sources.lake import Lake
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watch_parquet
 
+# A day's snapshot is rewritten once the rows that wait to join it reach this share of its size.
+FOLD_AT_SHARE = 0.25
+
 
 def start_silver_refine(
     spark: SparkSession,
     input_folder: str,
-    silver_folder: str,
+    lake_folder: str,
     progress_folder: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Refine raw rows as they arrive. A late row from an earlier run replaces the row kept so far.
 
-    Each batch stores its own first row per movie and day as a candidate, and the days that it touches
-    are rebuilt from their candidates. A snapshot is never computed from itself, so a crash while it is
-    being replaced loses nothing, and no rows are held as state.
+    Each batch writes only its own first row per movie and day, and the layer decides between them. No rows
+    are held as state, so no day ever has to be closed.
     """
-    silver = SilverLayer(spark, silver_folder)
-    candidates = SilverLayer(spark, f"{progress_folder}/candidates")
+    silver = Lake(spark, lake_folder).silver
 
-    def refine_batch(raw: DataFrame, batch_id: int) -> None:
-        days = [day for (day,) in raw.select(raw.run_ts.cast("date")).distinct().collect()]
-        replace_partitions(refine_rows(raw).withColumn("batch", F.lit(batch_id)), candidates.folder, "snapshot_date", "batch")
-        silver.replace_days(keep_first(candidates.read(days), MOVIE_OF_DAY, ARRIVAL_ORDER))
+    def refine_batch(raw: DataFrame) -> None:
+        days = silver.add_arrivals(refine_rows(raw))
+        silver.fold_arrivals(days, FOLD_AT_SHARE)
 
     rows = watch_parquet(spark, input_folder, LAYER_TABLES["raw_movies"], files_per_batch)
     return for_each_batch(rows, refine_batch, progress_folder, every)
