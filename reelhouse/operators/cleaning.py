@@ -60,6 +60,26 @@ def duplicate_groups(
     )
 
 
+def values_lost_to_first(
+    rows: DataFrame, by: Sequence[str], key: str, order_by: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Count, per group and column, the ``keys`` and how :func:`keep_first` leaves them.
+
+    ``null_values`` are null in the surviving row, and ``lost_values`` are those of them that a dropped copy
+    had filled. A row is reduced to one bit per column, of which there may be 63, before the shuffle.
+    """
+    bits = " + ".join(f"IF({quoted(name)} IS NULL, 0, {1 << place}L)" for place, name in enumerate(columns))
+    per_key = rows.withColumn("_filled", F.expr(bits)).groupBy(*by, key).agg(
+        F.min_by("_filled", F.struct(*order_by)).alias("_in_first"), F.bit_or("_filled").alias("_in_any")
+    )
+    cells = per_key.select("*", F.posexplode(constant(list(columns))).alias("_place", "column_name"))
+    return cells.groupBy(*by, "column_name").agg(
+        F.count("*").alias("keys"),
+        F.expr("count_if(getbit(_in_first, _place) = 0) AS null_values"),
+        F.expr("count_if(getbit(_in_any - _in_first, _place) = 1) AS lost_values"),
+    )
+
+
 def coercion_losses(rows: DataFrame, kinds: Mapping[str, Kind], by: Sequence[str]) -> DataFrame:
     """Count, per group and column, the values that :func:`coerce` keeps or loses, by cause.
 

@@ -143,7 +143,7 @@ def infer_types(parsed: DataFrame, file: str, by: Sequence[str]) -> DataFrame:
 def header_drift(parsed: DataFrame, file: str, expected: Sequence[str]) -> DataFrame:
     """Per file and column, how the header departs from ``expected``, and how many values the column holds."""
     names = constant(list(expected))
-    wanted = parsed.where("is_header").select(file, F.explode(names).alias("column_name"))
+    wanted = parsed.where("is_header").select(file, F.explode(names).alias("column_name")).distinct()
     columns = _column_counts(parsed, file).join(wanted, [file, "column_name"], "full")
     expected_place = F.nullif(F.array_position(names, F.col("column_name")), F.lit(0)).cast("int")
     return columns.withColumn("expected_place", expected_place).selectExpr(

@@ -1,14 +1,2 @@
 -- The typed first row per day and id of the raw relation $1. Within a run, $2 and then row_id give the order.
-(FROM (SELECT run_ts::DATE AS snapshot_date, adult AS adult_text,
-              * REPLACE (@whole(id) AS id, @text(title) AS title, @number(vote_average) AS vote_average,
-                         @whole(vote_count) AS vote_count, @text(status) AS status,
-                         @date(release_date) AS release_date, @amount(revenue) AS revenue,
-                         @whole(runtime) AS runtime, @flag(adult) AS adult, @amount(budget) AS budget,
-                         @text(original_language) AS original_language, @number(popularity) AS popularity,
-                         @text(genres) AS genres, @text(production_companies) AS production_companies,
-                         @text(production_countries) AS production_countries,
-                         @text(original_title) AS original_title, @text(overview) AS overview,
-                         @text(tagline) AS tagline, @text(homepage) AS homepage, @text(imdb_id) AS imdb_id,
-                         @text(poster_path) AS poster_path, @text(backdrop_path) AS backdrop_path)
-       FROM $1)
- QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY run_ts, $2, row_id) = 1)
+(FROM @typed($1) QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY run_ts, $2, row_id) = 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.measures import total
 from reelhouse.functions.readings import AMOUNT
 from reelhouse.model import ATTRIBUTES, FACT, SOURCE_FIELDS
-from reelhouse.operators.cleaning import coerce, coercion_losses, duplicate_groups
+from reelhouse.operators.cleaning import coerce, coercion_losses, duplicate_groups, values_lost_to_first
 from reelhouse.plans.refine import with_movie_of_day
 from reelhouse.sources.lake import open_raw
 from reelhouse.sources.silver import MOVIE_OF_DAY, arrival_order
@@ -28,6 +28,17 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dedup_value_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, per day and field, the movies whose kept row lacks a value that a dropped copy had.
+
+    This is the price of keeping the first row rather than merging the copies.
+    """
+    typed = coerce(with_movie_of_day(open_raw(spark, folder)), {name: SOURCE_FIELDS[name] for name in ATTRIBUTES})
+    movies = typed.where("id IS NOT NULL")
+    losses = values_lost_to_first(movies, ["snapshot_date"], "id", arrival_order(movies), ATTRIBUTES)
+    return losses.withColumnRenamed("keys", "movies")
+
+
 def coercion_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count the values that typing turns into null, by run, column and cause."""
     return coercion_losses(open_raw(spark, folder), SOURCE_FIELDS, ["run_ts"])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.csv_text import QUOTED_CONTENT, header_names, header_places, without_byte_order_mark
 from reelhouse.storage import Location, stage
 
+CSV_FILES = "*.csv"
 CHUNK_SETTING = "spark.reelhouse.csv.chunkBytes"
 DEFAULT_CHUNK_BYTES = 32 << 20
 
@@ -42,7 +43,7 @@ def read_records(
     paths: Sequence[str],
     per_file: Mapping[str, Column],
     where: Column | None = None,
-    pattern: str = "*.csv",
+    pattern: str = CSV_FILES,
 ) -> DataFrame:
     """The records of all files under ``paths`` whose name matches ``pattern``. Fails if there is no such file.
 

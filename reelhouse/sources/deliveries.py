@@ -12,16 +12,18 @@ from reelhouse.functions.readings import KINDS, TEXT
 from reelhouse.model import SOURCE_FIELDS
 from reelhouse.operators import csv_records
 from reelhouse.operators.cleaning import coerce
-from reelhouse.sources.csv_files import read_records
+from reelhouse.sources.csv_files import CSV_FILES, read_records
 
 # How a time is written in a file or folder name, such as 20250130T021000.000000.
 TIME_IN_PATH = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 TIME_PATTERN = r"\d{8}T\d{6}(?:\.\d{1,6})?"
 
+LINES_PER_PART = 10**10
+
 
 def path_label(name: str, pattern: str) -> Column:
     """The value of the last ``name=value`` in a file's ``path``; null if there is none."""
-    return F.nullif(F.regexp_extract("path", rf".*(?<![A-Za-z]){name}=({pattern})", 1), F.lit(""))
+    return F.expr(rf"get(regexp_extract_all(path, r'\A.*(?<![A-Za-z]){name}=({pattern})'), 0)")
 
 
 def time_from_path(text: Column) -> Column:
@@ -36,37 +38,51 @@ def time_for_path(time: Column) -> Column:
 
 
 def read_deliveries(
-    spark: SparkSession, paths: Sequence[str], run_ts: dt.datetime | None = None, since: dt.date | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    run_ts: dt.datetime | None = None,
+    since: dt.date | None = None,
+    pattern: str = CSV_FILES,
 ) -> DataFrame:
     """The records of the CSV files under ``paths``, with each file's ``run_ts`` and ``file_id``.
 
     A supplier can state both anywhere in the path, as in ``delivered_at=20250130T021000/file_id=7.csv``.
     Otherwise the time is ``run_ts`` or, failing that, the file's modification time in UTC, and the
     number is a hash of the path. Files from before ``since`` are not opened.
+
+    A file may come in pieces labelled ``part=0``, ``part=1`` and so on, each with the header. Their lines
+    are numbered from multiples of ``LINES_PER_PART``, which keeps them in order.
     """
-    modified = F.timestamp_add("MICROSECOND", F.unix_micros("modified_at"), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    modified = F.expr("timestampadd(MICROSECOND, unix_micros(modified_at), TIMESTAMP_NTZ '1970-01-01')")
     fallback = modified if run_ts is None else F.lit(run_ts.isoformat()).cast("timestamp_ntz")
     file_time = F.coalesce(time_from_path(path_label("delivered_at", TIME_PATTERN)), fallback)
-    file_id = F.coalesce(path_label("file_id", r"-?\d+").cast("long"), F.shiftrightunsigned(F.xxhash64("path"), 1))
+    per_file = {
+        "run_ts": file_time,
+        "file_id": F.coalesce(path_label("file_id", r"-?\d+").cast("long"), F.expr("xxhash64(path) >>> 1")),
+        "offset": F.zeroifnull(path_label("part", r"\d+").cast("long")) * LINES_PER_PART,
+    }
     where = None if since is None else file_time.cast("date") >= since
-    return read_records(spark, paths, {"run_ts": file_time, "file_id": file_id}, where)
+    records = read_records(spark, paths, per_file, where, pattern)
+    return records.withColumns({name: F.expr(f"offset + {name}") for name in ("line_no", "chunk")}).drop("offset")
 
 
-def scan_deliveries(spark: SparkSession, folder: str, columns: Sequence[str] = tuple(SOURCE_FIELDS)) -> DataFrame:
+def scan_deliveries(
+    spark: SparkSession, folder: str, columns: Sequence[str] = tuple(SOURCE_FIELDS), pattern: str = CSV_FILES
+) -> DataFrame:
     """Read the well-formed records of all CSV files in ``folder`` as one table of text, aligned by column name.
 
     Repeats stay. Missing values, and columns that a file lacks, are null.
     """
-    records = csv_records.well_formed(csv_records.parse(read_deliveries(spark, [folder])))
+    records = csv_records.well_formed(csv_records.parse(read_deliveries(spark, [folder], pattern=pattern)))
     return csv_records.align(records, columns, ["file_id"], read=TEXT.read)
 
 
-def scan_with_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
+def scan_with_inferred_types(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
     """Read all CSV files in ``folder`` as one table with every column that any of them has, typed by its values.
 
     Spark treats names that differ only in case as one, so the later of such names gets a ``_2`` suffix.
     """
-    parsed = csv_records.parse(read_deliveries(spark, [folder]))
+    parsed = csv_records.parse(read_deliveries(spark, [folder], pattern=pattern))
     columns = csv_records.infer_types(parsed, "file_id", by=[]).collect()
     names: dict[str, str] = {}
     for column in sorted(columns, key=lambda column: (column.place, -column.value_count, column.column_name)):

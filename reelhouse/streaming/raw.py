@@ -12,6 +12,7 @@ from reelhouse.operators import csv_records
 from reelhouse.operators.cleaning import coerce
 from reelhouse.parallel import concurrently
 from reelhouse.plans.ingest import set_malformed_aside
+from reelhouse.sources.csv_files import CSV_FILES
 from reelhouse.sources.deliveries import read_deliveries
 from reelhouse.sources.lake import Lake
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watcher
@@ -26,6 +27,7 @@ def start_raw_ingest(
     progress_folder: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    pattern: str = CSV_FILES,
 ) -> StreamingQuery:
     """Add each new CSV file under ``input_folder`` to the raw layer once, and set its malformed records aside.
 
@@ -37,11 +39,11 @@ def start_raw_ingest(
     def ingest_files(files: DataFrame) -> None:
         paths = [path for (path,) in files.collect()]
         if paths:
-            parsed = csv_records.parse(read_deliveries(spark, paths))
+            parsed = csv_records.parse(read_deliveries(spark, paths, pattern=pattern))
             concurrently(spark, [lambda: lake.raw.add_records(parsed), lambda: set_malformed_aside(parsed, lake)])
 
     reader = watcher(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
-    names = reader.load(input_folder, pathGlobFilter="*.csv").select("path")
+    names = reader.load(input_folder, pathGlobFilter=pattern).select("path")
     return for_each_batch(names, ingest_files, progress_folder, every)
 
 
