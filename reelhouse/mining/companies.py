@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.lists import list_names
 from reelhouse.model import COMPANY, COMPANY_BRIDGE
 from reelhouse.operators.graph import connected_components
-from reelhouse.operators.joins import lookup
+from reelhouse.operators.joins import lookup, union_all
 from reelhouse.parallel import concurrently
 from reelhouse.sources.lake import open_silver
 from reelhouse.sources.warehouse import Warehouse, branch_warehouse, links, members, named_links, open_warehouse
@@ -25,8 +26,27 @@ LEGAL_FORMS = (
 # In shorter names one letter more or less usually makes another name.
 MIN_TYPO_LENGTH = 8
 
-# A changed letter is weak evidence, so the spelling that absorbs it must have this many times its movies.
-SUBSTITUTION_ODDS = 10
+
+class Slip(NamedTuple):
+    """A kind of typo, as SQL over a ``key`` that is cut into ``head``, ``letter`` and ``tail``.
+
+    The form that the right spelling ``offered`` equals the form that the wrong one ``sought``. The right
+    one must have ``odds`` times as many movies.
+    """
+
+    name: str
+    offered: str
+    sought: str
+    odds: int = 1
+
+
+SLIPS = (
+    Slip("dropped", offered="head || tail", sought="key"),
+    Slip("inserted", offered="key", sought="head || tail"),
+    Slip("swapped", offered="head || left(tail, 1) || letter || substr(tail, 2)", sought="key"),
+    # Many honest names differ in one letter, so this slip needs stronger evidence.
+    Slip("changed", offered="head || '?' || tail", sought="head || '?' || tail", odds=5),
+)
 
 _ACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -87,8 +107,8 @@ def without_list_debris(name: Column) -> Column:
 
 
 def firm_key(name: Column) -> Column:
-    """What is left of a name without debris, case, accents, punctuation and legal forms; null if no letter is."""
-    plain = F.translate(F.lower(without_list_debris(name)), "".join(_ACCENTED), "".join(_ACCENTED.values()))
+    """What is left of a name without case, accents, punctuation and legal forms; null if no letter is."""
+    plain = F.translate(F.lower(name), "".join(_ACCENTED), "".join(_ACCENTED.values()))
     words = F.regexp_replace(F.regexp_replace(plain, r"[\u0300-\u036f.']", ""), r"[^\p{L}\p{M}\p{Nd}]+", " ")
     truncated_forms = [form[:-1] for form in LEGAL_FORMS if len(form) > 3] + ["lt"]
     ending = rf"(?: (?:and )?(?:{'|'.join([*LEGAL_FORMS, *truncated_forms])}))+ ?\z"
@@ -97,51 +117,59 @@ def firm_key(name: Column) -> Column:
 
 
 def _typo_edges(keys: DataFrame) -> DataFrame:
-    """Link each key to the one key that it is most likely a typo of.
+    """Link each key to the best attested key that is one slip away and better attested than itself.
 
-    Every key lists the forms that one slip would turn it into, and each form is claimed by its best
-    attested key. Near spellings meet by equality on those forms, so keys are never compared in pairs.
+    Every key offers and seeks one form per position and slip, and each form is claimed by the best key
+    that offers it. Near spellings meet by equality on those forms, so keys are never compared in pairs.
     Keys that differ in their digits are different firms.
     """
-    slips = keys.where(F.length("key") >= MIN_TYPO_LENGTH).selectExpr(
+    positions = keys.where(F.length("key") >= MIN_TYPO_LENGTH).selectExpr(
         "*", r"regexp_replace(key, '\\D', '') AS digits", "explode(sequence(1, length(key))) AS at"
-    ).selectExpr("*", "left(key, at - 1) AS head", "substr(key, at, 1) AS letter", "substr(key, at + 1) AS tail")
-    dropped = "xxhash64(digits, concat(head, tail))"
-    swapped = "xxhash64(digits, concat(head, left(tail, 1), letter, substr(tail, 2)))"
-    blanked = "xxhash64(digits, concat(head, '?', tail))"
-    forms = f"array({dropped}, IF(left(tail, 1) IN ('', letter), NULL, {swapped}), {blanked})"
-    offered = slips.selectExpr("node", "movies", f"explode({forms}) AS form").where("form IS NOT NULL")
-    claims = offered.groupBy("form").agg(F.max(F.struct("movies", "node")).alias("best"))
-    as_written = "IF(at = 1, xxhash64(digits, key), NULL)"
-    sought = slips.selectExpr(
-        "node", "movies", f"stack(2, {as_written}, 0, {blanked}, {SUBSTITUTION_ODDS}) AS (form, odds)"
     )
-    matches = sought.join(claims, "form").where("best.node <> node AND best.movies >= odds * greatest(movies, 1)")
-    return matches.groupBy(F.col("node").alias("src")).agg(F.max("best")["node"].alias("dst"))
+    cuts = positions.selectExpr(
+        "*", "left(key, at - 1) AS head", "substr(key, at, 1) AS letter", "substr(key, at + 1) AS tail"
+    )
+
+    def forms(side: str) -> DataFrame:
+        of_slips = [f"xxhash64('{slip.name}', digits, {getattr(slip, side)}), {slip.odds}" for slip in SLIPS]
+        stacked = f"stack({len(SLIPS)}, {', '.join(of_slips)}) AS (form, odds)"
+        return cuts.selectExpr("struct(movies, node) AS spelling", stacked)
+
+    claims = forms("offered").groupBy("form").agg(F.max("spelling").alias("best"))
+    matches = forms("sought").distinct().join(claims, "form")
+    likely = matches.where("best > spelling AND best.movies + 1 >= odds * (spelling.movies + 1)")
+    return likely.groupBy(F.col("spelling.node").alias("src")).agg(F.max("best")["node"].alias("dst"))
+
+
+def _with_familiarity(names: DataFrame) -> DataFrame:
+    """Add how common a name's words are in all names. ``Media`` is far commoner than ``Medi`` or ``MEDIA.``."""
+    words = names.withColumn("word", F.explode(F.split("company_name", " ")))
+    uses = words.groupBy("word").agg(F.expr("IF(word = '', 1, sum(movies + 1)) AS uses"))
+    return lookup(words, uses, ["word"]).groupBy(*names.columns).agg(F.expr("round(avg(ln(uses)), 6) AS familiarity"))
 
 
 def resolve_firms(names: DataFrame) -> DataFrame:
-    """Group rows of ``company_name`` and ``movies`` into firms, each named by its best attested clean spelling.
+    """Group rows of ``company_name`` and ``movies`` into firms, each named by its most familiar clean spelling.
 
     Adds ``firm_name``, ``firm_spellings`` and ``match_kind``: ``canonical``, ``variant`` (the same but for
     form), ``typo``, or ``junk`` for what names no firm at all, such as ``Inc.`` or ``[]``, which stays alone.
     """
-    keyed = names.withColumn("key", firm_key(F.col("company_name")))
-    keyed = checkpoint(keyed.withColumn("node", F.xxhash64("key")))
+    name = F.col("company_name")
+    described = _with_familiarity(checkpoint(names)).withColumn("clean_name", without_list_debris(name))
+    keyed = checkpoint(described.withColumn("key", firm_key(F.col("clean_name"))).withColumn("node", F.xxhash64("key")))
     keys = keyed.where("key IS NOT NULL").groupBy("key", "node").agg(F.sum("movies").alias("movies"))
     firms = connected_components(keys.select("node"), _typo_edges(keys))
-    grouped = lookup(keyed, firms, ["node"], "left").withColumn("alone", F.expr("IF(key IS NULL, company_name, NULL)"))
+    grouped = lookup(keyed, firms, ["node"], "left").withColumn("alone", F.when(F.isnull("key"), name))
 
-    name = F.col("company_name")
-    preference = F.struct(name != without_list_debris(name), -F.col("movies"), -F.length("key"), name)
+    preference = F.struct(name != F.col("clean_name"), -F.col("familiarity"), -F.col("movies"), name)
     best = grouped.groupBy("component", "alone").agg(
-        F.min_by(F.struct(name, "key"), preference).alias("best"), F.count("*").alias("firm_spellings")
+        F.min_by(F.struct("clean_name", "key"), preference).alias("best"), F.count("*").alias("firm_spellings")
     )
     return lookup(grouped, best, ["component", "alone"]).selectExpr(
         *names.columns,
-        "best.company_name AS firm_name",
+        "coalesce(alone, best.clean_name) AS firm_name",
         "firm_spellings",
-        """CASE WHEN key IS NULL THEN 'junk' WHEN company_name = best.company_name THEN 'canonical'
+        """CASE WHEN key IS NULL THEN 'junk' WHEN company_name = best.clean_name THEN 'canonical'
                 WHEN key = best.key THEN 'variant' ELSE 'typo' END AS match_kind""",
     )
 
@@ -156,8 +184,8 @@ def company_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     mentioned = open_silver(spark, folder).read().select(
         F.col("id").alias("movie_id"), F.explode(list_names(F.col(COMPANY.source_field))).alias("member_name")
     )
-    uses = named_links(state, COMPANY_BRIDGE).unionByName(members(state, COMPANY), allowMissingColumns=True)
-    names = uses.unionByName(mentioned, allowMissingColumns=True).groupBy(F.col("member_name").alias("company_name")).agg(
+    uses = union_all([named_links(state, COMPANY_BRIDGE), members(state, COMPANY), mentioned])
+    names = uses.groupBy(F.col("member_name").alias("company_name")).agg(
         F.min("member_id").alias("company_id"), F.count_distinct("movie_id").alias("movies")
     )
     return resolve_firms(names)

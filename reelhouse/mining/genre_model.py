@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,31 +21,30 @@ from reelhouse.storage import output_folder, replace_table, stage
 
 log = logging.getLogger(__name__)
 
-# Words are hashed into this many features, so the model's size does not grow with the vocabulary.
-WORD_FEATURES = 1 << 15
-SMOOTHING = 0.1
+# The model knows this many of the commonest words, so that its size does not grow with the catalogue.
+VOCABULARY_SIZE = 1 << 16
+SMOOTHING = 5.0
 
 
 def classify_texts(training: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the likeliest ``label`` to each of ``texts``, by naive Bayes over the words of its whole ``text``.
+    """Add the likeliest ``label`` to each of ``texts``, from the words of its whole ``text``.
 
-    A ``training`` row counts for each of its ``labels``. Without such rows, every label is null.
+    This is complement naive Bayes (Rennie et al., 2003), which stays accurate when some labels have few
+    examples. A ``training`` row counts for each of its ``labels``. Without such rows, every label is null.
     """
-    examples = training.select("text", F.explode("labels").alias("name"))
+    # Every text also has the empty word, so one without any known word gets a label that many texts have.
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+|\z"), 0))
+    examples = training.select(words.alias("words"), "labels").withColumn("name", F.explode("labels"))
     labels = sorted(name for (name,) in examples.select("name").distinct().collect())
     if not labels:
         return texts.withColumn("label", F.lit(None).cast("string"))
 
-    def with_features(rows: DataFrame) -> DataFrame:
-        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
-        hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-        return hashing.transform(rows.withColumn("words", words))
-
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    learner = NaiveBayes(labelCol="number", modelType="complement", smoothing=SMOOTHING, probabilityCol="")
     numbers = constant({name: number for number, name in enumerate(labels)}, "map<string, double>")
-    learner = NaiveBayes(labelCol="number", smoothing=SMOOTHING, rawPredictionCol="", probabilityCol="")
-    model = learner.fit(with_features(examples).withColumn("number", numbers[F.col("name")]))
+    model = Pipeline(stages=[vectorizer, learner]).fit(examples.withColumn("number", numbers[F.col("name")]))
     label = F.get(constant(labels), F.col("prediction").cast("int"))
-    return model.transform(with_features(texts)).select(*texts.columns, label.alias("label"))
+    return model.transform(texts.withColumn("words", words)).select(*texts.columns, label.alias("label"))
 
 
 def genre_suggestion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def frequent_genre_sets(spark: SparkSession, folder: str) -> DataFrame:
     model = FPGrowth(minSupport=min(1.0, (needed - 0.5) / movies)).fit(baskets)
     sets = checkpoint(model.freqItemsets.where(F.col("freq") >= needed))
 
-    shares = sets.where(F.size("items") == 1).select(F.get("items", 0).alias("item"), (F.col("freq") / movies).alias("share"))
+    shares = sets.where("size(items) = 1").selectExpr("items[0] AS item", f"freq / {movies} AS share")
     by_chance = lookup(sets.withColumn("item", F.explode("items")), shares, ["item"]).groupBy("items", "freq").agg(
         F.product("share").alias("share")
     )

@@ -143,7 +143,8 @@ def influence(memberships: DataFrame, damping: float = 0.85, tolerance: float =
     """
     base = 1 - damping
     edges = memberships.select("member", "group")
-    weight, x, residual, direction, image, product = map(F.col, ("weight", "x", "residual", "direction", "image", "product"))
+    weight, x, residual = map(F.col, ("weight", "x", "residual"))
+    direction, image, product = map(F.col, ("direction", "image", "product"))
     per_weight = residual / weight
 
     def with_product(state: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def influence(memberships: DataFrame, damping: float = 0.85, tolerance: float =
         from_partners = F.col("total") - F.col("groups") * per_weight
         return state.join(received, "member").withColumn("product", residual - damping * from_partners).drop("total")
 
-    members = memberships.groupBy("member").agg(F.sum(F.col("group_size") - 1).alias("weight"), F.count("*").alias("groups"))
+    members = memberships.groupBy("member").agg(F.expr("sum(group_size - 1) AS weight"), F.count("*").alias("groups"))
     zero = F.lit(0.0)
     state = checkpoint(members.withColumns({"x": zero, "residual": F.lit(base), "direction": zero, "image": zero}))
     step, last_norm = 1.0, float("inf")

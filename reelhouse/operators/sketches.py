@@ -27,9 +27,8 @@ def approximate_quantiles(
 ) -> DataFrame:
     """The exact ``value_count``, and per entry of ``shares`` a value whose rank is within ``rank_error``."""
     estimates = F.percentile_approx("value", list(shares.values()), math.ceil(1 / rank_error))
-    return values.groupBy(*by).agg(
-        F.count("value").alias("value_count"), *[F.get(estimates, place).alias(name) for place, name in enumerate(shares)]
-    )
+    quantiles = [F.get(estimates, place).alias(name) for place, name in enumerate(shares)]
+    return values.groupBy(*by).agg(F.count("value").alias("value_count"), *quantiles)
 
 
 def distinct_summaries(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -37,7 +36,9 @@ def distinct_summaries(values: DataFrame, by: Sequence[str]) -> DataFrame:
     lanes = values.select(*by, "value", _lane()).groupBy(*by, "_lane").agg(
         F.count("value").alias("value_count"), F.hll_sketch_agg("value", DISTINCT_PRECISION).alias("summary")
     )
-    return lanes.groupBy(*by).agg(F.sum("value_count").alias("value_count"), F.hll_union_agg("summary").alias("summary"))
+    return lanes.groupBy(*by).agg(
+        F.sum("value_count").alias("value_count"), F.hll_union_agg("summary").alias("summary")
+    )
 
 
 def distinct_to_date(summaries: DataFrame, by: Sequence[str], day: str) -> DataFrame:
@@ -63,7 +64,6 @@ def frequent_values(values: DataFrame, by: Sequence[str], share: float, error: f
     merged = lanes.groupBy(*by).agg(
         F.sum("value_count").alias("value_count"), F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary")
     )
-    items = merged.select(
-        *by, F.inline(F.expr(f"approx_top_k_estimate(summary, {most_items})")).alias("item", "estimated_rows"), "value_count"
-    )
+    estimates = F.expr(f"approx_top_k_estimate(summary, {most_items})")
+    items = merged.select(*by, F.inline(estimates).alias("item", "estimated_rows"), "value_count")
     return items.where(items.estimated_rows >= items.value_count * (share - error / 2))

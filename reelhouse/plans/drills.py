@@ -76,6 +76,8 @@ def restart_drill(spark: SparkSession, lake_folder: str, warehouse_folder: str)
     *earlier, _ = Lake(spark, lake_folder).raw.days()
     if earlier:
         catch_up(lake_folder, warehouse, through=earlier[-1], profile=False)
-    for failing in (_ReadOnly(spark, warehouse_folder), _PartlyWritable(warehouse, (FACT, DIM_MOVIES, *_BRIDGE_TABLES))):
+    after_silver = _ReadOnly(spark, warehouse_folder)
+    after_dimensions = _PartlyWritable(warehouse, (FACT, DIM_MOVIES, *_BRIDGE_TABLES))
+    for failing in (after_silver, after_dimensions):
         _expect_outage(lambda: catch_up(lake_folder, failing, profile=False))
     return table_sizes(catch_up(lake_folder, warehouse))

@@ -116,10 +116,9 @@ def _added_members(state: State, dimensions: Sequence[Dimension]) -> DataFrame:
         for dimension in dimensions
     ).where("added_on IS NOT NULL")
     # Loads hand out consecutive keys, so the order follows from the first one without sorting.
-    firsts = added.groupBy("table_name").agg(F.min("member_id").alias("first_id"))
-    return lookup(added, firsts, ["table_name"]).selectExpr(
-        "table_name", "member_name", "member_id", "member_id - first_id + 1 AS key_order", "added_on"
-    )
+    first_ids = constant(dict(added.groupBy("table_name").min("member_id").collect()), "map<string, bigint>")
+    key_order = added.member_id - first_ids[added.table_name] + 1
+    return added.select("table_name", "member_name", "member_id", key_order.alias("key_order"), "added_on")
 
 
 def dim_language_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

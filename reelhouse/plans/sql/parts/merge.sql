@@ -1,7 +1,10 @@
 -- Defines new_members, all_members and new_links for a load of the silver relation $1.
 mentioned AS (FROM @mentions($1)),
 highest_keys AS (
-  SELECT field, max(member_id) AS highest FROM (FROM @members UNION ALL BY NAME FROM @links) GROUP BY field
+  SELECT field, max(member_id) AS highest
+  FROM (FROM @members UNION ALL BY NAME FROM @links UNION ALL BY NAME
+        SELECT 'status' AS field, dim_status_id AS member_id FROM fact_movies)
+  GROUP BY field
 ), new_members AS (
   SELECT field, member_name, min(snapshot_date) AS added_on,
          row_number() OVER (PARTITION BY field ORDER BY added_on, member_name) AS key_order,

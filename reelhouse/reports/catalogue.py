@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.measures import known, total
 from reelhouse.model import COMPANY, COMPANY_BRIDGE, COUNTRY_BRIDGE, FACT, GENRE, GENRE_BRIDGE, LANGUAGE, Bridge
-from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import top_k
 from reelhouse.reports.dashboard import TOP_MOVIES
 from reelhouse.sources.table_set import State
@@ -104,11 +103,9 @@ def genre_country_totals(spark: SparkSession, folder: str) -> DataFrame:
     cells = sets.selectExpr("*", "explode(array_append(genres, NULL)) AS genre_name").selectExpr(
         "*", "explode(array_append(countries, NULL)) AS country_name"
     )
-    return _summed(cells, "genre_name", "country_name").selectExpr(
-        "IF(genre_name IS NULL, IF(country_name IS NULL, 'total', 'country'), IF(country_name IS NULL, 'genre', 'cell'))"
-        " AS group_level",
-        "*",
-    )
+    any_genre, any_country = F.isnull("genre_name"), F.isnull("country_name")
+    level = F.when(any_genre & any_country, "total").when(any_genre, "country").when(any_country, "genre")
+    return _summed(cells, "genre_name", "country_name").select(level.otherwise("cell").alias("group_level"), "*")
 
 
 def language_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:

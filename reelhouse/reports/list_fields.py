@@ -30,8 +30,8 @@ def parse_list_text(spark: SparkSession, folder: str) -> DataFrame:
 def parse_list_nested(spark: SparkSession, folder: str) -> DataFrame:
     """One row per name in the fields of a silver extract that arrive as real lists and records."""
     silver = read_table(spark, folder, "silver_movies")
-    names = silver.withColumns({field: names_of(silver[field], silver.schema[field].dataType) for field in NESTED_FIELDS})
-    return _one_row_per_name(names.unpivot("row_id", NESTED_FIELDS, "field", "names"), "names")
+    names = {field: names_of(silver[field], silver.schema[field].dataType) for field in NESTED_FIELDS}
+    return _one_row_per_name(silver.withColumns(names).unpivot("row_id", NESTED_FIELDS, "field", "names"), "names")
 
 
 def list_parse_defects(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,12 +110,14 @@ def profile_top_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest revenues of each snapshot. The earlier row wins a tie."""
-    return _highest(open_silver(spark, folder).read(), "revenue").select(*_DAY, "place", "id", "title", "revenue")
+    best = _highest(open_silver(spark, folder).read(), "revenue")
+    return best.select(*_DAY, "place", "id", "title", "revenue")
 
 
 def top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest ratings of each snapshot, however few votes they rest on."""
-    return _highest(open_silver(spark, folder).read(), "vote_average").select(*_DAY, "place", "id", "title", "vote_average")
+    best = _highest(open_silver(spark, folder).read(), "vote_average")
+    return best.select(*_DAY, "place", "id", "title", "vote_average")
 
 
 def language_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,8 +112,11 @@ class TableSet:
 
         Nothing is deleted here: that is for a retention job, at a time when no load is running.
         """
-        kept = [self.state(version) for version in self.versions()[-keep_versions:]]
-        used = {path for state in kept for paths in (*state.folders.values(), *state.updates.values()) for path in paths}
+        if keep_versions < 1:
+            raise ValueError("The latest version must be kept")
+        used = set()
+        for state in map(self.state, self.versions()[-keep_versions:]):
+            used.update(*state.folders.values(), *state.updates.values())
         tables = [f"{self.folder}/{name}" for name in self.schemas]
         present = [f"{table}/{child}" for table in tables for child in Location(self.spark, table).children()]
         return [path for path in present if path not in used]
