@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,11 @@ def constant(value: Any, sql_type: str = "array<string>") -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), sql_type)
 
 
+def constant_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
+    """A few literal rows with ``columns`` such as ``id: int, name: string``, made without a Python worker."""
+    return spark.range(0, 1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it.
 

@@ -1,8 +1,8 @@
 """Strict reading of one CSV record.
 
 Spark's CSV reader repairs broken quoting and pads short records without saying so. Deliveries must
-have such records set aside instead, so their fields are cut with one regular expression. It never
-backtracks, which keeps matching linear and off the stack for very long fields.
+have such records set aside instead, so they are matched with regular expressions. These never
+backtrack, which keeps matching linear and off the stack for very long fields.
 """
 
 from __future__ import annotations
@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 # What may stand between the quotes of a field: anything, with quotes doubled.
 QUOTED_CONTENT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 
-_NEXT_FIELD = rf'\G("{QUOTED_CONTENT}"|(?!")(?>[^,\r\n]*)),'
+_FIELD = rf'(?>"{QUOTED_CONTENT}"|(?!")[^,\r\n]*)'
+
+
+def fits_header(record: Column, width: Column) -> Column:
+    """Whether the record consists of exactly ``width`` sound fields. This is cheaper than splitting it."""
+    pattern = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), width.cast("string"), F.lit(r"}+\z"))
+    # Unlike rlike, regexp_instr compiles a computed pattern only when it changes.
+    return F.regexp_instr(F.concat(record, F.lit(",")), pattern) > 0
 
 
 def split_fields(record: Column) -> Column:
     """The record's fields, still quoted, up to the first one that breaks the CSV form."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
 def covers_record(fields: Column, record: Column) -> Column:
@@ -28,15 +35,10 @@ def covers_record(fields: Column, record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of one field."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    inner = F.substr(field.cast("binary"), F.lit(2), F.octet_length(field) - 2).cast("string")
     return F.when(F.startswith(field, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text of one field; null if it is empty, quoted or not."""
-    return F.when((field != "") & (field != '""'), unquote(field))
-
-
 def as_field(text: Column) -> Column:
     """The text as a field, in quotes only if it needs them."""
     in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -48,12 +50,6 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(F.startswith(text, F.lit("\ufeff")), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def header_places(header: Column) -> Column:
-    """A map from each name in an array to its index. Of a repeated name, the first counts."""
-    names = F.array_distinct(header)
-    return F.map_from_arrays(names, F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1))
-
-
 def header_names(header: Column) -> Column:
     """The column names in a header record; none if it breaks the CSV form."""
     fields = split_fields(header)

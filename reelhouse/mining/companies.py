@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +25,8 @@ LEGAL_FORMS = (
 # In shorter names one letter more or less usually makes another name.
 MIN_TYPO_LENGTH = 8
 
-
-class Slip(NamedTuple):
-    """A kind of typo, as SQL over a ``key`` that is cut into ``head``, ``letter`` and ``tail``.
-
-    The form that the right spelling ``offered`` equals the form that the wrong one ``sought``. The right
-    one must have ``odds`` times as many movies.
-    """
-
-    name: str
-    offered: str
-    sought: str
-    odds: int = 1
-
-
-SLIPS = (
-    Slip("dropped", offered="head || tail", sought="key"),
-    Slip("inserted", offered="key", sought="head || tail"),
-    Slip("swapped", offered="head || left(tail, 1) || letter || substr(tail, 2)", sought="key"),
-    # Many honest names differ in one letter, so this slip needs stronger evidence.
-    Slip("changed", offered="head || '?' || tail", sought="head || '?' || tail", odds=5),
-)
+# Many honest names differ in one letter, so a spelling absorbs such a one only with this many times its movies.
+CHANGED_LETTER_ODDS = 5
 
 _ACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
@@ -117,28 +97,27 @@ def firm_key(name: Column) -> Column:
 
 
 def _typo_edges(keys: DataFrame) -> DataFrame:
-    """Link each key to the best attested key that is one slip away and better attested than itself.
+    """Link each key to the best attested key from which it differs by one dropped, added, swapped or changed letter.
 
-    Every key offers and seeks one form per position and slip, and each form is claimed by the best key
-    that offers it. Near spellings meet by equality on those forms, so keys are never compared in pairs.
-    Keys that differ in their digits are different firms.
+    Such keys become equal once a letter is left out of one or both. Each of those shortened forms is
+    claimed by the best key that has it, and a key is compared only with the claimants of its own forms, never
+    with all its neighbours. Keys that differ in their digits are different firms.
     """
-    positions = keys.where(F.length("key") >= MIN_TYPO_LENGTH).selectExpr(
-        "*", r"regexp_replace(key, '\\D', '') AS digits", "explode(sequence(1, length(key))) AS at"
-    )
-    cuts = positions.selectExpr(
-        "*", "left(key, at - 1) AS head", "substr(key, at, 1) AS letter", "substr(key, at + 1) AS tail"
+    spellings = stage(
+        keys.where(F.length("key") >= MIN_TYPO_LENGTH).selectExpr("*", "movies + pmod(node, 1000003) / 1e7 AS weight"),
+        "spellings",
     )
-
-    def forms(side: str) -> DataFrame:
-        of_slips = [f"xxhash64('{slip.name}', digits, {getattr(slip, side)}), {slip.odds}" for slip in SLIPS]
-        stacked = f"stack({len(SLIPS)}, {', '.join(of_slips)}) AS (form, odds)"
-        return cuts.selectExpr("struct(movies, node) AS spelling", stacked)
-
-    claims = forms("offered").groupBy("form").agg(F.max("spelling").alias("best"))
-    matches = forms("sought").distinct().join(claims, "form")
-    likely = matches.where("best > spelling AND best.movies + 1 >= odds * (spelling.movies + 1)")
-    return likely.groupBy(F.col("spelling.node").alias("src")).agg(F.max("best")["node"].alias("dst"))
+    cuts = spellings.selectExpr("*", r"regexp_replace(key, '\\D', '') digits", "explode(sequence(0, length(key))) at")
+    forms = cuts.selectExpr("node", "weight", "xxhash64(digits, left(key, at) || substr(key, at + 2)) AS form")
+    claims = forms.groupBy("form").agg(F.max_by("node", "weight").alias("dst"), F.count("*").alias("holders"))
+    rivals = lookup(forms, claims.where("holders > 1"), ["form"]).where("node <> dst").select("node", "dst").distinct()
+
+    claimants = spellings.selectExpr("node AS dst", "struct(key, movies, weight) AS best")
+    pairs = lookup(rivals.join(spellings, "node"), claimants, ["dst"])
+    same_letters = "sort_array(split(key, '')) = sort_array(split(best.key, ''))"
+    outweighed = f"levenshtein(key, best.key) = 1 AND best.movies + 1 >= {CHANGED_LETTER_ODDS} * (movies + 1)"
+    typos = pairs.where(f"length(key) <> length(best.key) OR {same_letters} OR {outweighed}")
+    return checkpoint(typos.groupBy(F.col("node").alias("src")).agg(F.max_by("dst", "best.weight").alias("dst")))
 
 
 def _with_familiarity(names: DataFrame) -> DataFrame:

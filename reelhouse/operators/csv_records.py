@@ -1,35 +1,41 @@
 """Line CSV records up with their file's header, whatever columns that file has.
 
-The operators take *records*: one row per record with ``line_no``, ``record_text``, ``is_header``,
-``header`` (the file's column names, none if its header is broken) and ``places`` (the index of each name).
-Files with different headers are handled in the same scan.
+The operators take *records*: one row per record with ``line_no``, ``record_text`` and ``is_header``, and
+with its file's ``header`` (the column names, none if it is broken), ``width`` (their number) and ``places``
+(where some wanted columns stand). Files with different headers are handled in the same scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions import csv_text
 from reelhouse.functions.columns import constant
-from reelhouse.functions.csv_text import (
-    covers_record,
-    field_value,
-    header_names,
-    header_places,
-    split_fields,
-    without_byte_order_mark,
-)
-from reelhouse.functions.readings import DATE, FLAG, NUMBER, TEXT, WHOLE, Kind, as_text
+from reelhouse.functions.readings import DATE, FLAG, MISSING_TOKENS, NUMBER, TEXT, WHOLE, Kind, as_text
 from reelhouse.storage import stage
 
 # The kinds a column can be inferred as, narrowest first.
 INFERRED_KINDS = (WHOLE, NUMBER, DATE, FLAG)
 
 
-def with_headers(lines: DataFrame, file: str, from_header: Sequence[str] = ()) -> DataFrame:
-    """Turn numbered record texts into records. A file's lowest ``line_no`` is its header.
+def _with_layout(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Add ``width`` and ``places``, once per file. An absent name has place -1, and a repeated one its first."""
+    places = F.transform(constant(list(wanted)), lambda name: F.array_position("header", name).cast("int") - 1)
+    return files.withColumns({"width": F.size("header"), "places": places})
+
+
+def from_chunks(chunks: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
+    """The records in chunks of files, with the places of the ``wanted`` columns."""
+    lines = _with_layout(chunks, wanted).selectExpr("*", "posexplode(lines) AS (_line, record_text)")
+    records = lines.selectExpr("*", "first_line + _line AS line_no", "has_header AND _line = 0 AS is_header")
+    return records.where("record_text IS NOT NULL").drop("lines", "_line", "first_line", "has_header")
+
+
+def from_lines(lines: DataFrame, file: str, wanted: Sequence[str] = (), from_header: Sequence[str] = ()) -> DataFrame:
+    """The records in a table of ``line_no`` and ``record_text``. A file's lowest ``line_no`` is its header.
 
     The ``from_header`` columns take the header's value throughout the file. Headers are staged so that
     Spark can broadcast them if they measure small, which leaves the records where they are.
@@ -38,83 +44,102 @@ def with_headers(lines: DataFrame, file: str, from_header: Sequence[str] = ()) -
     headers = lines.groupBy(file).agg(first).select(
         file,
         F.col("first.line_no").alias("_header_line"),
-        header_names(without_byte_order_mark(F.col("first.record_text"))).alias("header"),
+        csv_text.header_names(csv_text.without_byte_order_mark(F.col("first.record_text"))).alias("header"),
         *[f"first.{name}" for name in from_header],
     )
-    headers = headers.withColumn("places", header_places(F.col("header")))
-    records = lines.drop(*from_header).join(stage(headers, "headers"), file)
+    records = lines.drop(*from_header).join(stage(_with_layout(headers, wanted), "headers"), file)
     return records.withColumn("is_header", F.expr("line_no = _header_line")).drop("_header_line")
 
 
-def parse(records: DataFrame) -> DataFrame:
-    """Add ``fields`` (still quoted) and ``defect``, which is null for a well-formed record.
+def sift(chunks: DataFrame) -> DataFrame:
+    """Separate each chunk's records, without splitting them into fields.
 
-    The defects are ``bad_quoting`` (in the record or its header), ``too_few_fields`` and ``too_many_fields``.
+    ``numbered_text`` has the well-formed ones, each after a line break and with its line number as one more
+    field. :func:`set_aside` gives the others.
     """
-    text = F.col("record_text")
-    found, expected = F.size("fields"), F.size("header")
+
+    def judged(record: Column, place: Column) -> Column:
+        fits = F.when(~F.col("has_header") | (place > 0), csv_text.fits_header(record, F.size("header")))
+        return F.struct((F.col("first_line") + place).alias("line_no"), record.alias("record_text"), fits.alias("fits"))
+
+    numbered = r"transform(_judged, each -> IF(each.fits, '\n' || each.record_text || ',' || each.line_no, NULL))"
+    return chunks.withColumn("_judged", F.transform("lines", judged)).selectExpr(
+        "* EXCEPT (lines, _judged)",
+        f"array_join({numbered}, '') AS numbered_text",
+        "filter(_judged, each -> NOT each.fits) AS _misfits",
+    )
+
+
+def set_aside(sifted: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records that :func:`sift` took out, described as by :func:`malformed`."""
+    return malformed(sifted.selectExpr(*keep, "size(header) AS width", "false AS is_header", "inline(_misfits)"), keep)
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    """Add ``fields`` (still quoted) and ``defect``, which is null for a well-formed record."""
+    text, found, expected = F.col("record_text"), F.size("fields"), F.col("width")
     defect = (
-        F.when((expected == 0) | ~covers_record(F.col("fields"), text), "bad_quoting")
+        F.when((expected == 0) | ~csv_text.covers_record(F.col("fields"), text), "bad_quoting")
         .when(found < expected, "too_few_fields")
         .when(found > expected, "too_many_fields")
     )
     # Filters cannot move below a generator, so each record is split once and not once per use.
-    return records.withColumn("fields", F.explode(F.array(split_fields(text)))).withColumn("defect", defect)
+    return records.withColumn("fields", F.explode(F.array(csv_text.split_fields(text)))).withColumn("defect", defect)
+
+
+def _fits() -> Column:
+    return csv_text.fits_header(F.col("record_text"), F.col("width"))
 
 
-def well_formed(parsed: DataFrame) -> DataFrame:
+def well_formed(records: DataFrame) -> DataFrame:
     """The records that fit their header, without the headers themselves."""
-    return parsed.where("NOT is_header AND defect IS NULL")
+    return records.where(~F.col("is_header") & _fits())
 
 
-def malformed(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The records that do not fit their header, with the reason and both field counts where known."""
-    return parsed.where("NOT is_header AND defect IS NOT NULL").selectExpr(
+def malformed(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The records that do not fit their header, with the ``reason`` and both field counts where known.
+
+    The reasons are ``bad_quoting`` (in the record or its header), ``too_few_fields`` and ``too_many_fields``.
+    """
+    return _parse(records.where(~F.col("is_header") & ~_fits())).selectExpr(
         *keep,
         "line_no",
         "defect AS reason",
-        "IF(defect = 'bad_quoting', NULL, size(header)) AS expected_fields",
+        "IF(defect = 'bad_quoting', NULL, width) AS expected_fields",
         "IF(defect = 'bad_quoting', NULL, size(fields)) AS found_fields",
         "record_text",
     )
 
 
-def values_named(names: Column) -> Column:
-    """The texts under an array of header names; null if absent or empty."""
-    fields = F.transform(names, lambda name: F.get("fields", F.col("places")[name]))
-    return F.transform(fields, field_value)
-
-
-def align(
-    parsed: DataFrame, columns: Sequence[str], keep: Sequence[str], read: Callable[[Column], Column] | None = None
-) -> DataFrame:
-    """The ``keep`` columns and the text of ``columns``, found by exact name and passed through ``read``.
+def aligned(records: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The well-formed records as a table: ``keep``, then the wanted columns under ``names``, null where missing.
 
-    The columns are handled as one array. An expression each would be fused into a method too long for the
-    JVM to optimise, which runs several times slower.
+    The values are handled as one array. An expression per column would be fused into a method too long for
+    the JVM to optimise.
     """
-    values = values_named(constant(list(columns)))
-    if read:
-        values = F.transform(values, lambda text: read(text))
-    picked = [f"_values[{place}]" for place in range(len(columns))]
-    return parsed.withColumn("_values", values).selectExpr(*keep, *picked).toDF(*keep, *columns)
+    texts = F.transform(F.expr("transform(places, place -> get(fields, place))"), csv_text.unquote)
+    values = F.transform(texts, lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
+    sound = _parse(records).where("NOT is_header AND defect IS NULL").withColumn("_values", values)
+    return sound.selectExpr(*keep, *[f"_values[{place}]" for place in range(len(names))]).toDF(*keep, *names)
 
 
-def _cells(parsed: DataFrame, file: str) -> DataFrame:
-    """One row per field of the well-formed records (as ``value``) and of the header (as ``column_name``)."""
-    fields = parsed.where("is_header OR defect IS NULL").selectExpr(
+def _cells(records: DataFrame, file: str) -> DataFrame:
+    """One row per header name (as ``column_name``) and per non-missing ``value`` of the well-formed records."""
+    fields = _parse(records).where("is_header OR defect IS NULL").selectExpr(
         file, "is_header", "posexplode(IF(is_header, header, fields)) AS (place, field)"
     )
-    name = F.when(fields.is_header, fields.field)
-    value = F.when(~fields.is_header, as_text(field_value(fields.field)))
-    return fields.select(file, "place", name.alias("column_name"), value.alias("value"))
+    texts = fields.where("is_header OR field <> ''").withColumn("text", csv_text.unquote(fields.field))
+    name, value = F.when(fields.is_header, fields.field), F.when(~fields.is_header, as_text(texts.text))
+    return texts.select(file, "place", name.alias("column_name"), value.alias("value"))
 
 
-def _column_counts(parsed: DataFrame, file: str, kinds: Sequence[Kind] = ()) -> DataFrame:
+def _column_counts(records: DataFrame, file: str, kinds: Sequence[Kind] = ()) -> DataFrame:
     """Per file and header name: its ``place`` from 1, its ``value_count`` and a count for each of ``kinds``."""
     value = F.col("value")
-    counted = {"value_count": value, **{f"{kind.name}_count": kind.read(value) for kind in kinds}}
-    partial = _cells(parsed, file).groupBy(file, "place", "column_name").agg(
+    counted = {"value_count": value, **{f"{kind.name}_count": kind.read(F.col("candidate")) for kind in kinds}}
+    # Most text is prose, which its first character already rules out for every kind.
+    candidate = F.when(F.lit(" +-.0123456789tTfF").contains(F.substring(value, 1, 1)), value)
+    partial = _cells(records, file).withColumn("candidate", candidate).groupBy(file, "place", "column_name").agg(
         *[F.count(column).alias(name) for name, column in counted.items()]
     )
     by_place = partial.groupBy(file, (F.col("place") + 1).alias("place")).agg(
@@ -125,13 +150,13 @@ def _column_counts(parsed: DataFrame, file: str, kinds: Sequence[Kind] = ()) ->
     )
 
 
-def infer_types(parsed: DataFrame, file: str, by: Sequence[str]) -> DataFrame:
+def infer_types(records: DataFrame, file: str, by: Sequence[str]) -> DataFrame:
     """The narrowest kind that all of a column's values satisfy; ``empty`` for a column without values.
 
     ``by`` is ``[file]`` for a verdict per file, or empty for one over all files.
     """
     names = ["value_count", *[f"{kind.name}_count" for kind in INFERRED_KINDS]]
-    counts = _column_counts(parsed, file, INFERRED_KINDS).groupBy(*by, "column_name").agg(
+    counts = _column_counts(records, file, INFERRED_KINDS).groupBy(*by, "column_name").agg(
         F.min("place").alias("place"), *[F.sum(name).alias(name) for name in names]
     )
     inferred = F.when(counts.value_count == 0, "empty")
@@ -140,11 +165,11 @@ def infer_types(parsed: DataFrame, file: str, by: Sequence[str]) -> DataFrame:
     return counts.withColumn("inferred_type", inferred.otherwise(TEXT.name))
 
 
-def header_drift(parsed: DataFrame, file: str, expected: Sequence[str]) -> DataFrame:
+def header_drift(records: DataFrame, file: str, expected: Sequence[str]) -> DataFrame:
     """Per file and column, how the header departs from ``expected``, and how many values the column holds."""
     names = constant(list(expected))
-    wanted = parsed.where("is_header").select(file, F.explode(names).alias("column_name")).distinct()
-    columns = _column_counts(parsed, file).join(wanted, [file, "column_name"], "full")
+    wanted = records.where("is_header").select(file, F.explode(names).alias("column_name")).distinct()
+    columns = _column_counts(records, file).join(wanted, [file, "column_name"], "full")
     expected_place = F.nullif(F.array_position(names, F.col("column_name")), F.lit(0)).cast("int")
     return columns.withColumn("expected_place", expected_place).selectExpr(
         file,

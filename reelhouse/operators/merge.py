@@ -43,11 +43,12 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str],
 
 def assign_keys(
     members: DataFrame, key: str, sequence: str, order_by: Sequence[str], highest: Mapping[str, int]
-) -> dict[str, DataFrame]:
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Number ``members`` consecutively in ``order_by`` order, which must be unique, without a single-task sort.
 
     The column ``sequence`` names one of a few independent sequences, each of which continues after its
-    entry in ``highest``, or else starts at 1. Returns the members of every sequence that has any.
+    entry in ``highest``, or else starts at 1. Returns the members of every sequence that has any, and
+    ``highest`` as it is afterwards.
 
     The rows are sorted into ranges and stored, so that no retry can renumber them. Only each range's size
     leaves the cluster, and a key is its range's offset plus the row's position.
@@ -68,4 +69,4 @@ def assign_keys(
         keyed = placed.where(F.col(sequence) == name).withColumn(key, F.get(by_range, "_range") + F.col("_position"))
         return keyed.drop(sequence, "_range", "_position")
 
-    return {name: numbered(name) for name in offsets}
+    return {name: numbered(name) for name in offsets}, last_keys

@@ -1,4 +1,4 @@
-"""Declarative data-quality rules, evaluated for any number of groups in one aggregation.
+"""Suites of data-quality rules, evaluated for any number of groups in one aggregation.
 
 A :class:`Suite` works on delivered text and on typed columns alike. It reports and never filters.
 """
@@ -6,127 +6,17 @@ A :class:`Suite` works on delivered text and on typed columns alike. It reports
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import KW_ONLY, dataclass, replace
-from typing import Any, ClassVar
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions.columns import constant, labels_where, quoted
-from reelhouse.functions.readings import NUMBER, TEXT, Kind, is_missing
+from reelhouse.functions.columns import constant, quoted
+from reelhouse.functions.readings import Kind, is_missing
 from reelhouse.operators.joins import lookup, union_all
-
-
-@dataclass(frozen=True)
-class Rule:
-    """An expectation about one column.
-
-    It passes if at least the share ``mostly`` of what it evaluates is sound, or if there is nothing to
-    evaluate. On a table without the column, a ``required`` rule fails and any other is skipped. Values
-    are read as ``kind`` first; one that cannot be offends the rule.
-    """
-
-    rule_id: int
-    column: str
-    _: KW_ONLY
-    kind: Kind = TEXT
-    mostly: float = 1.0
-    required: bool = False
-
-    name: ClassVar[str]
-    # What the rule evaluates: the column's non-missing "values", all "rows", or "nothing".
-    evaluates: ClassVar[str] = "values"
-
-    def accepts(self, value: Column) -> Column:
-        """Whether one row is sound. ``value`` is null if missing or unreadable; a null answer means no."""
-        return F.isnotnull(value)
-
-
-@dataclass(frozen=True)
-class Exists(Rule):
-    """The table has the column."""
-
-    _: KW_ONLY
-    required: bool = True
-
-    name = "exists"
-    evaluates = "nothing"
-
-
-@dataclass(frozen=True)
-class NotMissing(Rule):
-    """Every row has a value."""
-
-    name = "not_missing"
-    evaluates = "rows"
-
-
-@dataclass(frozen=True)
-class OfKind(Rule):
-    """Every value can be read as ``kind``."""
-
-    name = "of_kind"
-
-
-@dataclass(frozen=True)
-class Unique(Rule):
-    """No value occurs twice in a group. All copies offend, the first too."""
-
-    name = "unique"
-
-
-@dataclass(frozen=True)
-class Between(Rule):
-    """Values lie within inclusive bounds. A bound of ``None`` is open."""
-
-    low: Any = None
-    high: Any = None
-    _: KW_ONLY
-    kind: Kind = NUMBER
-
-    name = "between"
-
-    def accepts(self, value: Column) -> Column:
-        return value.between(value if self.low is None else self.low, value if self.high is None else self.high)
-
-
-@dataclass(frozen=True)
-class Matches(Rule):
-    """Values contain a match of a regular expression. Anchor it to match the whole value."""
-
-    pattern: str
-
-    name = "matches"
-
-    def accepts(self, value: Column) -> Column:
-        return value.rlike(self.pattern)
-
-
-@dataclass(frozen=True)
-class OneOf(Rule):
-    """Values come from a set, compared exactly."""
-
-    allowed: tuple[Any, ...]
-
-    name = "one_of"
-
-    def accepts(self, value: Column) -> Column:
-        return value.isin(*self.allowed)
-
-
-@dataclass(frozen=True)
-class Satisfies(Rule):
-    """A SQL condition, which may involve other columns, is true in every row."""
-
-    condition: str
-
-    name = "satisfies"
-    evaluates = "rows"
-
-    def accepts(self, value: Column) -> Column:
-        return F.expr(self.condition)
-
+from reelhouse.operators.rules import Rule, Unique
+from reelhouse.storage import stage
 
 _RULE_FACTS = "array<struct<rule_id: int, rule: string, column_name: string, mostly: decimal(10,9), required: boolean>>"
 
@@ -152,7 +42,78 @@ class Suite:
         """The same suite with some of its rules."""
         return replace(self, rules=tuple(rule for rule in self.rules if rule.rule_id in rule_ids))
 
-    def evaluate(self, rows: DataFrame, by: Sequence[str] = (), layouts: DataFrame | None = None) -> DataFrame:
+    def inspect(self, rows: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()) -> Findings:
+        """Apply every rule to every row. ``by`` names the groups that are judged apart, ``keep`` a row's identity.
+
+        Each column's presence and each reading of it is computed once, however many rules share it.
+        """
+        types = {field.name: field.dataType for field in rows.schema}
+        sources = {name: _Source(name, types.get(name), self.missing_tokens) for name in self.columns}
+        number = self.columns.index
+        readers = {f"_{rule.kind.name}_{number(rule.column)}": rule for rule in self.rules}
+        read = rows.withColumns({
+            **{f"_present_{number(name)}": source.present for name, source in sources.items()},
+            **{reading: sources[rule.column].read_as(rule.kind) for reading, rule in readers.items()},
+        })
+
+        marks = {}
+        for place, rule in enumerate(self.rules):
+            value = F.col(f"_{rule.kind.name}_{number(rule.column)}")
+            scopes = {"values": f"_present_{number(rule.column)}", "rows": "true", "nothing": "false"}
+            is_evaluated = F.expr(scopes[rule.evaluates if rule.column in types else "nothing"])
+            marks[f"_sound_{place}"] = F.when(is_evaluated, F.equal_null(rule.accepts(value), F.lit(True)))
+            if isinstance(rule, Unique):
+                marks[f"_key_{place}"] = value
+        # A value is carried along only where it may have to be listed.
+        texts = [
+            f"IF({isinstance(rule, Unique)} OR NOT _sound_{place}, {sources[rule.column].text}, NULL) AS _text_{place}"
+            for place, rule in enumerate(self.rules)
+        ]
+        marked = read.withColumns(marks).selectExpr(*map(quoted, [*by, *keep]), *marks, *texts)
+        return Findings(self.rules, marked, tuple(by), tuple(keep), tuple(types))
+
+    def evaluate(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """One result per group and rule; see :meth:`Findings.results`."""
+        return self.inspect(rows, by).results()
+
+
+class _Source:
+    """One column of a table under inspection. A ``data_type`` of ``None`` means that the table lacks it."""
+
+    def __init__(self, name: str, data_type: T.DataType | None, missing_tokens: Sequence[str]):
+        self.text = f"string({quoted(name) if data_type else 'NULL'})"
+        self._column = F.col(quoted(name)) if data_type else F.expr(self.text)
+        self._type = data_type or T.StringType()
+        if isinstance(self._type, T.StringType):
+            self.present = ~is_missing(self._column, missing_tokens)
+        elif isinstance(self._type, (T.FloatType, T.DoubleType)):
+            self.present = self._column.isNotNull() & ~F.isnan(self._column)
+        else:
+            self.present = self._column.isNotNull()
+
+    def read_as(self, kind: Kind) -> Column:
+        value = self._column if isinstance(self._type, kind.native) else kind.read(F.expr(self.text))
+        return F.when(self.present, value)
+
+
+@dataclass(frozen=True)
+class Findings:
+    """How each row fared under each rule, from which results and offending values follow.
+
+    For the rule at place ``n``, ``marks`` has ``_sound_n``, which is null where the rule evaluates nothing.
+    """
+
+    rules: tuple[Rule, ...]
+    marks: DataFrame
+    by: tuple[str, ...]
+    keep: tuple[str, ...]
+    table_columns: tuple[str, ...]
+
+    def staged(self) -> Findings:
+        """Store the marks, for input that is costly to read or is asked more than one question."""
+        return replace(self, marks=stage(self.marks, "findings"))
+
+    def results(self, layouts: DataFrame | None = None) -> DataFrame:
         """One result per group and rule that runs.
 
         Gives ``rule_id``, ``rule``, ``column_name``, ``mostly``, ``row_count``, ``evaluated``,
@@ -160,121 +121,67 @@ class Suite:
         delivered files do, ``layouts`` lists every group with the names it has as ``header``. A group
         without rows is then judged too.
         """
-        parts = [self._per_rule(self.tally(rows, by), by)]
-        for place, rule in self._unique_rules():
-            copies = self._repeated(self._keys(rows, rule, by), by).groupBy(*by)
+        parts = [self._per_rule(self.tally())]
+        for place in self._unique_places():
+            copies = self._repeated_keys(place).groupBy(*self.by)
             parts.append(copies.agg(F.lit(place).alias("_place"), F.sum("_copies").alias("unexpected")))
-        header = constant(rows.columns)
+        header = constant(self.table_columns)
         if layouts is not None:
-            places = constant(list(range(len(self.rules))), "array<int>")
-            parts.append(layouts.select(*by, F.explode(places).alias("_place"), "header"))
+            parts.append(layouts.selectExpr(*self.by, f"explode(sequence(0, {len(self.rules) - 1})) _place", "header"))
             header = F.max("header")
         totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("row_count", "evaluated", "unexpected")]
-        return self._verdicts(union_all(parts).groupBy(*by, "_place").agg(*totals, header.alias("header")), by)
+        return self._verdicts(union_all(parts).groupBy(*self.by, "_place").agg(*totals, header.alias("header")))
 
-    def tally(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    def tally(self) -> DataFrame:
         """One row of counters per group, for the part of each rule that a row decides alone.
 
         This is a single aggregation with small, fixed state, so it also runs on a stream.
         """
-        readings = self._readings(rows)
-        row_count, zero = F.count("*"), F.lit(0).cast("long")
-        present = {name: F.count_if(self._present_name(name)) for name in self.columns}
-        evaluated = [
-            {"values": present[rule.column], "rows": row_count, "nothing": zero}[rule.evaluates] for rule in self.rules
-        ]
-        return readings.groupBy(*by).agg(
-            row_count.alias("row_count"),
-            F.array(*evaluated).alias("evaluated"),
-            F.array(*[F.count_if(self._offends(rule)) for rule in self.rules]).alias("unexpected"),
+        return self.marks.groupBy(*self.by).agg(
+            F.count("*").alias("row_count"),
+            F.expr(f"array({self._each('count(_sound_{0})')}) AS evaluated"),
+            F.expr(f"array({self._each('count_if(NOT _sound_{0})')}) AS unexpected"),
         )
 
-    def judge(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The results for counters from :meth:`tally`, on rows that have all the suite's columns."""
-        return self._verdicts(self._per_rule(tallies, by).withColumn("header", constant(self.columns)), by)
+    def judge(self, tallies: DataFrame) -> DataFrame:
+        """The results for counters from :meth:`tally`."""
+        return self._verdicts(self._per_rule(tallies).withColumn("header", constant(self.table_columns)))
 
-    def with_failed_rules(self, rows: DataFrame, name: str = "failed_rules") -> DataFrame:
-        """Add the sorted ids of the rules that each row offends on its own. Repeats are not looked at."""
-        return self._readings(rows).select(*map(quoted, rows.columns), F.sort_array(self._failed(rows)).alias(name))
+    def failed_rules(self) -> DataFrame:
+        """Each row with the sorted ids of the ``failed_rules`` that it offends on its own, repeats aside."""
+        failed = f"sort_array(array_compact(array({self._each('IF(NOT _sound_{0}, {1}, NULL)')}))) AS failed_rules"
+        return self.marks.selectExpr(*map(quoted, (*self.by, *self.keep)), failed)
 
-    def offenders(self, rows: DataFrame, by: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    def offenders(self) -> DataFrame:
         """One row per input row and rule it offends, also where ``mostly`` lets the rule pass.
 
         Gives the ``by`` and ``keep`` columns, ``rule_id``, ``column_name`` and the unchanged ``raw_value``.
         """
-        carried = [*by, *keep]
-        texts = {name: self._column(rows, name)[0].cast("string") for name in self.columns}
-        places = {str(rule.rule_id): place for place, rule in enumerate(self.rules, start=1)}
-        place = constant(places, "map<string, int>")[F.col("rule_id").cast("string")]
-        found = self._readings(rows).withColumn("rule_id", F.explode(self._failed(rows))).select(
-            *carried, "rule_id", F.elt(place, *[texts[rule.column] for rule in self.rules]).alias("raw_value")
-        )
-        for _, rule in self._unique_rules():
-            keys = self._keys(rows.withColumn("raw_value", texts[rule.column]), rule, [*carried, "raw_value"])
-            copies = lookup(keys, self._repeated(keys, by), [*by, "_key"], "left_semi")
-            found = found.unionByName(copies.drop("_key").withColumn("rule_id", F.lit(rule.rule_id)))
-        column_name = F.element_at(constant([rule.column for rule in self.rules]), place)
-        return found.select(*carried, "rule_id", column_name.alias("column_name"), "raw_value")
-
-    def _unique_rules(self) -> list[tuple[int, Rule]]:
-        return [(place, rule) for place, rule in enumerate(self.rules) if isinstance(rule, Unique)]
-
-    def _present_name(self, column: str) -> str:
-        return f"_present_{self.columns.index(column)}"
-
-    def _value_name(self, rule: Rule) -> str:
-        return f"_{rule.kind.name}_{self.columns.index(rule.column)}"
-
-    @staticmethod
-    def _column(rows: DataFrame, name: str) -> tuple[Column, T.DataType]:
-        if name in rows.columns:
-            return F.col(quoted(name)), rows.schema[name].dataType
-        return F.lit(None).cast("string"), T.StringType()
-
-    def _present(self, rows: DataFrame, name: str) -> Column:
-        column, data_type = self._column(rows, name)
-        if isinstance(data_type, T.StringType):
-            return ~is_missing(column, self.missing_tokens)
-        if isinstance(data_type, (T.FloatType, T.DoubleType)):
-            return column.isNotNull() & ~F.isnan(column)
-        return F.isnotnull(column)
-
-    def _value(self, rows: DataFrame, rule: Rule) -> Column:
-        column, data_type = self._column(rows, rule.column)
-        value = column if isinstance(data_type, rule.kind.native) else rule.kind.read(column.cast("string"))
-        return F.when(self._present(rows, rule.column), value)
-
-    def _readings(self, rows: DataFrame) -> DataFrame:
-        """Add each column's presence and each needed reading once, however many rules share it."""
-        readers = {self._value_name(rule): rule for rule in self.rules}
-        return rows.withColumns({
-            **{self._present_name(name): self._present(rows, name) for name in self.columns},
-            **{name: self._value(rows, rule) for name, rule in readers.items()},
-        })
-
-    def _offends(self, rule: Rule) -> Column:
-        if rule.evaluates == "nothing":
-            return F.lit(False)
-        unsound = ~F.coalesce(rule.accepts(F.col(self._value_name(rule))), F.lit(False))
-        return unsound if rule.evaluates == "rows" else unsound & F.col(self._present_name(rule.column))
-
-    def _failed(self, rows: DataFrame) -> Column:
-        present = [rule for rule in self.rules if rule.column in rows.columns]
-        return labels_where({rule.rule_id: self._offends(rule) for rule in present}).cast("array<int>")
-
-    def _keys(self, rows: DataFrame, rule: Rule, carried: Sequence[str]) -> DataFrame:
-        return rows.select(*carried, self._value(rows, rule).alias("_key"))
-
-    @staticmethod
-    def _repeated(keys: DataFrame, by: Sequence[str]) -> DataFrame:
-        return keys.groupBy(*by, "_key").agg(F.count("_key").alias("_copies")).where("_copies > 1")
-
-    @staticmethod
-    def _per_rule(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-        spread = tallies.select(*by, "row_count", "unexpected", F.posexplode("evaluated").alias("_place", "evaluated"))
+        carried = [*self.by, *self.keep]
+        stacked = f"stack({len(self.rules)}, {self._each('{0}, _sound_{0}, _text_{0}')}) AS (_place, _sound, raw_value)"
+        offending = self.marks.where(f"false IN ({self._each('_sound_{0}')})")
+        parts = [offending.selectExpr(*carried, stacked).where("NOT _sound")]
+        for place in self._unique_places():
+            copies = lookup(self.marks, self._repeated_keys(place), [*self.by, f"_key_{place}"], "left_semi")
+            parts.append(copies.selectExpr(*carried, f"{place} AS _place", f"_text_{place} AS raw_value"))
+        return self._described(union_all(parts)).select(*carried, "rule_id", "column_name", "raw_value")
+
+    def _each(self, template: str) -> str:
+        """SQL with one entry per rule, in which ``{0}`` is the rule's place and ``{1}`` its id."""
+        return ", ".join(template.format(place, rule.rule_id) for place, rule in enumerate(self.rules))
+
+    def _unique_places(self) -> list[int]:
+        return [place for place, rule in enumerate(self.rules) if isinstance(rule, Unique)]
+
+    def _repeated_keys(self, place: int) -> DataFrame:
+        key = f"_key_{place}"
+        return self.marks.groupBy(*self.by, key).agg(F.count(key).alias("_copies")).where("_copies > 1")
+
+    def _per_rule(self, tallies: DataFrame) -> DataFrame:
+        spread = tallies.selectExpr(*self.by, "row_count", "unexpected", "posexplode(evaluated) AS (_place, evaluated)")
         return spread.withColumn("unexpected", F.get("unexpected", "_place"))
 
-    def _verdicts(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    def _described(self, rows: DataFrame) -> DataFrame:
         facts = [
             {
                 "rule_id": rule.rule_id,
@@ -285,10 +192,12 @@ class Suite:
             }
             for rule in self.rules
         ]
-        described = counts.withColumn("_rule", F.get(constant(facts, _RULE_FACTS), "_place")).select("*", "_rule.*")
-        described = described.withColumn("_found", F.array_contains("header", F.col("column_name")))
+        return rows.withColumn("_rule", F.get(constant(facts, _RULE_FACTS), "_place")).select("*", "_rule.*")
+
+    def _verdicts(self, counts: DataFrame) -> DataFrame:
+        described = self._described(counts).withColumn("_found", F.array_contains("header", F.col("column_name")))
         return described.where("required OR _found").selectExpr(
-            *map(quoted, by),
+            *self.by,
             "rule_id",
             "rule",
             "column_name",

@@ -75,7 +75,7 @@ def load(
             *(partial(merge.add_links, bridge) for bridge in bridges),
             *(partial(merge.add_members, dimension) for dimension in dimensions),
         ])
-    return draft.publish(**notes)
+    return draft.publish(**notes, highest_keys=merge.highest_keys)
 
 
 def staging_movies(silver: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ class _Merge:
             lambda: stage(_names_per_row(silver, dimensions), "names") if dimensions else None,
             lambda: _highest_keys(draft.base, dimensions),
         ])
-        self._new = _new_members(draft.base, self._names, dimensions, highest) if dimensions else {}
+        self._new, self.highest_keys = _new_members(draft.base, self._names, dimensions, highest)
         batch = self._movies if movies else self._names
         self._concerned = narrowing_to(batch, "movie_id") if trickle else lambda stored: stored
 
@@ -149,27 +149,37 @@ def _names_per_row(silver: DataFrame, dimensions: Sequence[Dimension]) -> DataFr
 
 
 def _highest_keys(base: State, dimensions: Sequence[Dimension]) -> dict[str, int]:
-    """The highest key in use per dimension. Orphan references count, so that no new member inherits one."""
+    """The highest key ever used per dimension. Orphan references count, so that no new member inherits one.
+
+    Each load notes these, so only tables that were adopted from elsewhere have to be searched, once.
+    """
+    noted = base.notes.get("highest_keys", {})
     columns = dict.fromkeys([
         *((dimension, dimension.table, dimension.key) for dimension in dimensions),
         *((dimension, dimension.used_by, dimension.used_as) for dimension in dimensions),
         *((bridge.dimension, bridge.table, bridge.member_key) for bridge in model.BRIDGES),
     ])
     keys = [
-        base.table(table).selectExpr(f"'{dimension.table}' AS table_name", f"greatest({column}, 0) AS member_id")
+        base.table(table).selectExpr(f"{column} AS {dimension.table}")
         for dimension, table, column in columns
-        if dimension in dimensions and base.folders.get(table)
+        if dimension in dimensions and dimension.table not in noted and base.folders.get(table)
     ]
-    return dict(union_all(keys).groupBy("table_name").max("member_id").collect()) if keys else {}
+    if not keys:
+        return noted
+    in_use = union_all(keys)
+    highest = in_use.selectExpr(*[f"greatest(max({name}), 0) AS {name}" for name in in_use.columns])
+    return {**noted, **highest.first().asDict()}
 
 
 def _new_members(
     base: State, names: DataFrame, dimensions: Sequence[Dimension], highest: dict[str, int]
-) -> dict[str, DataFrame]:
-    """Per dimension table, the names that it lacks, with new keys. All dimensions share one pass.
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Per dimension table, the names that it lacks with new keys, and its highest key then. All share one pass.
 
     Keys rise by a name's first day, then by the arrival of its first row or by the name itself.
     """
+    if not dimensions:
+        return {}, highest
     lists = ", ".join(f"'{each.table}', {each.table}, IF({each.first_seen}, arrival, NULL)" for each in dimensions)
     mentions = names.selectExpr("loaded_on", f"stack({len(dimensions)}, {lists}) AS (table_name, names, arrival)")
     mentions = mentions.selectExpr("table_name", "explode(names) AS member_name", "struct(loaded_on, arrival) AS seen")

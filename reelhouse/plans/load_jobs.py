@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse import model
-from reelhouse.functions.columns import comma_joined, constant, labels_where
+from reelhouse.functions.columns import comma_joined, constant, constant_table, labels_where
 from reelhouse.model import DIM_MOVIES, FACT, Bridge, Dimension
 from reelhouse.operators.history import differing_fields
 from reelhouse.operators.joins import lookup, union_all
@@ -89,9 +89,7 @@ def _growth(before: State, after: State, silver: DataFrame, days: Sequence[dt.da
         return dated.selectExpr(f"'{name}' AS table_name", "loaded_on AS snapshot_date", "1 AS n")
 
     every_cell = [{"table_name": name, "snapshot_date": day, "n": 0} for name in after.schemas for day in days]
-    zeros = silver.sparkSession.range(0, 1, numPartitions=1).select(
-        F.inline(constant(every_cell, "array<struct<table_name: string, snapshot_date: date, n: int>>"))
-    )
+    zeros = constant_table(silver.sparkSession, every_cell, "table_name: string, snapshot_date: date, n: int")
     added = union_all([zeros, *map(rows_by_day, after.schemas)]).groupBy("snapshot_date", "table_name").agg(
         F.sum("n").alias("rows_added")
     )

@@ -9,32 +9,28 @@ from reelhouse.operators import csv_records
 from reelhouse.parallel import concurrently
 from reelhouse.quality.suites import RAW_SUITE
 from reelhouse.sources.lake import open_deliveries
-from reelhouse.storage import output_folder, replace_table, stage
-
-
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_records.parse(open_deliveries(spark, folder))
+from reelhouse.storage import output_folder, replace_table
 
 
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each column's type in each file from all of its values; one stray word makes it text."""
-    return csv_records.infer_types(_parsed(spark, folder), "file_id", by=["file_id"]).select(
+    return csv_records.infer_types(open_deliveries(spark, folder), "file_id", by=["file_id"]).select(
         "file_id", "column_name", "inferred_type", "value_count", "number_count", "date_count"
     )
 
 
 def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which columns each file lacks, adds or has moved, and how many values each holds."""
-    return csv_records.header_drift(_parsed(spark, folder), "file_id", list(SOURCE_FIELDS))
+    return csv_records.header_drift(open_deliveries(spark, folder), "file_id", list(SOURCE_FIELDS))
 
 
 def csv_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Set aside the records that do not fit their header, with the reason, and write the rest beside them."""
     output = output_folder(spark, output)
-    parsed = _parsed(spark, folder)
-    sound = csv_records.well_formed(parsed).select("file_id", "line_no", "run_ts", "header", "record_text")
+    records = open_deliveries(spark, folder)
+    sound = csv_records.well_formed(records).select("file_id", "line_no", "run_ts", "header", "record_text")
     set_aside, _ = concurrently(spark, [
-        lambda: replace_table(csv_records.malformed(parsed, ["file_id"]), output, "quarantined_records"),
+        lambda: replace_table(csv_records.malformed(records, ["file_id"]), output, "quarantined_records"),
         lambda: replace_table(sound, output, "well_formed_records"),
     ])
     return set_aside
@@ -42,9 +38,8 @@ def csv_quarantine(spark: SparkSession, folder: str, output: str | None = None)
 
 def validate_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run the raw suite on each file. Rules on a column it lacks fail if required and are skipped if not."""
-    records = open_deliveries(spark, folder)
-    rows = csv_records.align(csv_records.well_formed(csv_records.parse(records)), RAW_SUITE.columns, ["file_id"])
-    # The suite reads its input twice, and the few aligned columns are cheaper to store than to parse again.
-    return RAW_SUITE.evaluate(stage(rows, "aligned"), ["file_id"], layouts=records.where("is_header")).select(
+    records = open_deliveries(spark, folder, RAW_SUITE.columns)
+    findings = RAW_SUITE.inspect(csv_records.aligned(records, RAW_SUITE.columns, ["file_id"]), ["file_id"]).staged()
+    return findings.results(layouts=records.where("is_header")).select(
         "file_id", "rule_id", "column_name", "evaluated", "unexpected", "unexpected_pct", "success"
     )

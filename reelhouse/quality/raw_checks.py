@@ -43,7 +43,7 @@ def unexpected_values(spark: SparkSession, folder: str, output: str | None = Non
 def commonest_unexpected_values(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each rule's twenty commonest offending values over all runs, to find the few causes behind many rows."""
     raw = open_raw(spark, folder)
-    counts = RAW_SUITE.offenders(raw, run_columns(raw), []).groupBy("rule_id", "column_name", "raw_value").agg(
+    counts = RAW_SUITE.inspect(raw, run_columns(raw)).offenders().groupBy("rule_id", "column_name", "raw_value").agg(
         F.count("*").alias("row_count"), F.min("run_ts").alias("first_run"), F.max("run_ts").alias("last_run")
     )
     return top_k(counts, COMMONEST_OFFENDERS, [F.desc("row_count"), F.asc_nulls_first("raw_value")], by=["rule_id"])
@@ -63,7 +63,7 @@ def validation_quarantine(spark: SparkSession, folder: str, output: str | None =
     are unchanged apart from the added ``failed_rules``.
     """
     raw = open_raw(spark, folder)
-    judged = RAW_SUITE.with_failed_rules(raw).selectExpr(
+    judged = RAW_SUITE.inspect(raw, keep=raw.columns).failed_rules().selectExpr(
         "*", "size(failed_rules) = 0 AS accepted", "date(run_ts) AS ingest_date"
     )
     written = replace_table(judged, output_folder(spark, output), "screened", "accepted", "ingest_date")

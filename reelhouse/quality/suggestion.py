@@ -17,8 +17,9 @@ from reelhouse.functions.columns import constant
 from reelhouse.functions.readings import DATE, FLAG, KINDS, MISSING_TOKENS, NUMBER, TEXT, WHOLE, Kind, as_text
 from reelhouse.model import FREE_TEXT_FIELDS, SOURCE_FIELDS
 from reelhouse.operators.profiling import cells
+from reelhouse.operators.rules import Between, NotMissing, OfKind, OneOf, Rule
 from reelhouse.operators.sketches import frequent_values
-from reelhouse.operators.validation import Between, NotMissing, OfKind, OneOf, Rule, Suite
+from reelhouse.operators.validation import Suite
 from reelhouse.parallel import concurrently
 from reelhouse.sources.lake import open_raw
 

@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.csv_text import QUOTED_CONTENT, header_names, header_places, without_byte_order_mark
+from reelhouse.functions.csv_text import QUOTED_CONTENT, header_names, without_byte_order_mark
 from reelhouse.storage import Location, stage
 
 CSV_FILES = "*.csv"
 CHUNK_SETTING = "spark.reelhouse.csv.chunkBytes"
-DEFAULT_CHUNK_BYTES = 32 << 20
+DEFAULT_CHUNK_BYTES = 16 << 20
 
 _CLOSING_QUOTE = r'"(?:(?=,)|\r?(?=\n|\z))'
 _FIELD = rf'(?>"{QUOTED_CONTENT}{_CLOSING_QUOTE}|[^,\n]*)'
@@ -38,21 +38,21 @@ _CLOSES = rf"\A{QUOTED_CONTENT}{_CLOSING_QUOTE}"
 _REST_OF_RECORD = rf"\A{QUOTED_CONTENT}(?:{_CLOSING_QUOTE}(?:,(?>{_OPEN_FIELD}|{_FIELD}))*+\n?)?"
 
 
-def read_records(
+def read_chunks(
     spark: SparkSession,
     paths: Sequence[str],
     per_file: Mapping[str, Column],
     where: Column | None = None,
     pattern: str = CSV_FILES,
 ) -> DataFrame:
-    """The records of all files under ``paths`` whose name matches ``pattern``. Fails if there is no such file.
+    """The chunks of all files under ``paths`` whose name matches ``pattern``. Fails if there is no such file.
 
-    Gives ``line_no`` (the line on which the record starts, from 1), ``record_text``, ``is_header``,
-    ``header`` (the file's column names), their ``places``, and ``chunk`` (the first ``line_no`` of the record's
-    chunk, which stays in one partition). A file whose header ends in CR LF has that line ending throughout.
+    Gives ``header`` (the file's column names), ``first_line`` (from 1), ``has_header`` and ``lines``, which
+    holds for each line the record that starts on it, or null. A file whose header ends in CR LF has that
+    line ending throughout.
 
     ``where`` selects files by ``path`` and ``modified_at`` before any is opened. ``per_file`` adds
-    columns computed from those two and ``header``.
+    columns computed from those two.
     """
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths if Location(spark, path).exists()]
 
@@ -75,8 +75,8 @@ def read_records(
     chunks = _chunks_of_small_files(files.where(chosen & ~is_large))
     if _has_files(files.where(chosen & is_large)):
         lines = scan(lineSep="\n").where(chosen & is_large)
-        chunks = chunks.unionByName(_chunks_of_large_files(lines, chunk_bytes // 2))
-    return _records(chunks, per_file)
+        chunks = chunks.unionByName(_chunks_of_large_files(lines, chunk_bytes))
+    return _cut_into_records(chunks, per_file)
 
 
 def _has_files(scan: DataFrame) -> bool:
@@ -88,30 +88,26 @@ def _line_breaks(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
 
 
-def _records(chunks: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    def without_line_ending(text: str) -> Column:
-        return F.when(F.col("crlf"), F.regexp_replace(text, r"\r\z", "")).otherwise(F.col(text))
+def _cut_into_records(chunks: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
+    def without_line_ending(record: Column) -> Column:
+        has_ending = F.col("header_text").endswith("\r") & record.endswith("\r")
+        return F.when(has_ending, F.left(record, F.length(record) - 1)).otherwise(record)
 
     def one_slot_per_line(record: Column) -> Column:
-        return F.concat(F.array(record), F.array_repeat(F.lit(None), _line_breaks(record)))
+        return F.concat(F.array(without_line_ending(record)), F.array_repeat(F.lit(None), _line_breaks(record)))
 
-    of_chunk = [*per_file, "header", "places", "chunk"]
     records = F.regexp_extract_all("text", F.lit(_NEXT_RECORD), 1)
-    lines = F.posexplode(F.flatten(F.transform(records, one_slot_per_line))).alias("line", "record")
-    return (
-        chunks.withColumn("crlf", F.col("header_text").endswith("\r"))
-        .withColumn("header", header_names(without_line_ending("header_text")))
-        .withColumns({"places": header_places(F.col("header")), **per_file})
-        .select(*of_chunk, "crlf", lines)
-        .where("record IS NOT NULL")
-        .withColumn("record_text", without_line_ending("record"))
-        .selectExpr(*of_chunk, "chunk + line AS line_no", "line_no = 1 AS is_header", "record_text")
-    )
+    return chunks.withColumns({
+        **per_file,
+        "header": header_names(without_line_ending(F.col("header_text"))),
+        "has_header": F.col("first_line") == 1,
+        "lines": F.flatten(F.transform(records, one_slot_per_line)),
+    }).select(*per_file, "header", "first_line", "has_header", "lines")
 
 
 def _chunks_of_small_files(files: DataFrame) -> DataFrame:
     chunks = files.select("path", "modified_at", without_byte_order_mark(F.col("text")).alias("text"))
-    return chunks.withColumns({"chunk": F.expr("1L"), "header_text": F.regexp_extract("text", _NEXT_RECORD, 1)})
+    return chunks.withColumns({"first_line": F.expr("1L"), "header_text": F.regexp_extract("text", _NEXT_RECORD, 1)})
 
 
 def _chunks_of_large_files(lines: DataFrame, block_bytes: int) -> DataFrame:
@@ -126,13 +122,13 @@ def _chunks_of_large_files(lines: DataFrame, block_bytes: int) -> DataFrame:
         F.expr("array_join(sort_array(collect_list(struct(first_line, handed_back))).handed_back, '') AS ending")
     )
     chunks = placed.join(stage(endings, "csv-endings"), "block", "left").withColumns({
-        "chunk": F.col("first_line") + _line_breaks(F.col("handed_back")),
+        "first_line": F.col("first_line") + _line_breaks(F.col("handed_back")),
         "text": F.expr("concat(substr(text, length(handed_back) + 1), coalesce(ending, ''))"),
     })
     headers = chunks.where("split = 0 AND first_line = 1").select(
         "path", F.regexp_extract("text", _NEXT_RECORD, 1).alias("header_text")
     )
-    return chunks.select("path", "modified_at", "chunk", "text").join(stage(headers, "csv-headers"), "path")
+    return chunks.select("path", "modified_at", "first_line", "text").join(stage(headers, "csv-headers"), "path")
 
 
 def _blocks(lines: DataFrame, block_bytes: int) -> DataFrame:

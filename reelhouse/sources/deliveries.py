@@ -12,7 +12,7 @@ from reelhouse.functions.readings import KINDS, TEXT
 from reelhouse.model import SOURCE_FIELDS
 from reelhouse.operators import csv_records
 from reelhouse.operators.cleaning import coerce
-from reelhouse.sources.csv_files import CSV_FILES, read_records
+from reelhouse.sources.csv_files import CSV_FILES, read_chunks
 
 # How a time is written in a file or folder name, such as 20250130T021000.000000.
 TIME_IN_PATH = "yyyyMMdd'T'HHmmss[.SSSSSS]"
@@ -21,7 +21,7 @@ TIME_PATTERN = r"\d{8}T\d{6}(?:\.\d{1,6})?"
 LINES_PER_PART = 10**10
 
 
-def path_label(name: str, pattern: str) -> Column:
+def _path_label(name: str, pattern: str) -> Column:
     """The value of the last ``name=value`` in a file's ``path``; null if there is none."""
     return F.expr(rf"get(regexp_extract_all(path, r'\A.*(?<![A-Za-z]){name}=({pattern})'), 0)")
 
@@ -44,7 +44,7 @@ def read_deliveries(
     since: dt.date | None = None,
     pattern: str = CSV_FILES,
 ) -> DataFrame:
-    """The records of the CSV files under ``paths``, with each file's ``run_ts`` and ``file_id``.
+    """The chunks of the CSV files under ``paths``, with each file's ``run_ts`` and ``file_id``.
 
     A supplier can state both anywhere in the path, as in ``delivered_at=20250130T021000/file_id=7.csv``.
     Otherwise the time is ``run_ts`` or, failing that, the file's modification time in UTC, and the
@@ -55,15 +55,15 @@ def read_deliveries(
     """
     modified = F.expr("timestampadd(MICROSECOND, unix_micros(modified_at), TIMESTAMP_NTZ '1970-01-01')")
     fallback = modified if run_ts is None else F.lit(run_ts.isoformat()).cast("timestamp_ntz")
-    file_time = F.coalesce(time_from_path(path_label("delivered_at", TIME_PATTERN)), fallback)
+    file_time = F.coalesce(time_from_path(_path_label("delivered_at", TIME_PATTERN)), fallback)
     per_file = {
         "run_ts": file_time,
-        "file_id": F.coalesce(path_label("file_id", r"-?\d+").cast("long"), F.expr("xxhash64(path) >>> 1")),
-        "offset": F.zeroifnull(path_label("part", r"\d+").cast("long")) * LINES_PER_PART,
+        "file_id": F.coalesce(_path_label("file_id", r"-?\d+").cast("long"), F.expr("xxhash64(path) >>> 1")),
+        "offset": F.zeroifnull(_path_label("part", r"\d+").cast("long")) * LINES_PER_PART,
     }
     where = None if since is None else file_time.cast("date") >= since
-    records = read_records(spark, paths, per_file, where, pattern)
-    return records.withColumns({name: F.expr(f"offset + {name}") for name in ("line_no", "chunk")}).drop("offset")
+    chunks = read_chunks(spark, paths, per_file, where, pattern)
+    return chunks.withColumn("first_line", F.expr("offset + first_line")).drop("offset")
 
 
 def scan_deliveries(
@@ -73,8 +73,8 @@ def scan_deliveries(
 
     Repeats stay. Missing values, and columns that a file lacks, are null.
     """
-    records = csv_records.well_formed(csv_records.parse(read_deliveries(spark, [folder], pattern=pattern)))
-    return csv_records.align(records, columns, ["file_id"], read=TEXT.read)
+    records = csv_records.from_chunks(read_deliveries(spark, [folder], pattern=pattern), columns)
+    return csv_records.aligned(records, columns, ["file_id"])
 
 
 def scan_with_inferred_types(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> DataFrame:
@@ -82,13 +82,13 @@ def scan_with_inferred_types(spark: SparkSession, folder: str, pattern: str = CS
 
     Spark treats names that differ only in case as one, so the later of such names gets a ``_2`` suffix.
     """
-    parsed = csv_records.parse(read_deliveries(spark, [folder], pattern=pattern))
-    columns = csv_records.infer_types(parsed, "file_id", by=[]).collect()
+    chunks = read_deliveries(spark, [folder], pattern=pattern)
+    columns = csv_records.infer_types(csv_records.from_chunks(chunks), "file_id", by=[]).collect()
     names: dict[str, str] = {}
     for column in sorted(columns, key=lambda column: (column.place, -column.value_count, column.column_name)):
         name = column.column_name
         while name.lower() in map(str.lower, names.values()):
             name += "_2"
         names[column.column_name] = name
-    rows = csv_records.align(csv_records.well_formed(parsed), list(names), []).toDF(*names.values())
+    rows = csv_records.aligned(csv_records.from_chunks(chunks, list(names)), list(names.values()), [])
     return coerce(rows, {names[column.column_name]: KINDS.get(column.inferred_type, TEXT) for column in columns})

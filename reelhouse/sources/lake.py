@@ -6,9 +6,11 @@ Jobs take a *data folder*. That is either a lake, or a folder of extracts in whi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators.csv_records import with_headers
+from reelhouse.operators import csv_records
 from reelhouse.sources.deliveries import read_deliveries
 from reelhouse.sources.raw import RawLayer
 from reelhouse.sources.silver import SilverLayer
@@ -31,12 +33,12 @@ def _has_extract(spark: SparkSession, folder: str, name: str) -> bool:
     return Location(spark, table_path(folder, name)).exists()
 
 
-def open_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def open_deliveries(spark: SparkSession, folder: str, wanted: Sequence[str] = ()) -> DataFrame:
     """Delivered records with their file's ``header`` and ``run_ts``: ``csv_records``, or the CSV files there."""
     if not _has_extract(spark, folder, "csv_records"):
-        return read_deliveries(spark, [folder])
+        return csv_records.from_chunks(read_deliveries(spark, [folder]), wanted)
     lines = read_table(spark, folder, "csv_records").withColumnRenamed("delivered_at", "run_ts")
-    return with_headers(lines, "file_id", ["run_ts"])
+    return csv_records.from_lines(lines, "file_id", wanted, from_header=["run_ts"])
 
 
 def open_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,30 +2,34 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import hashlib
-from collections.abc import Sequence
+import io
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.columns import constant, quoted
-from reelhouse.functions.csv_text import as_field, field_value
+from reelhouse.functions.columns import constant, constant_table, quoted
+from reelhouse.functions.csv_text import as_field
 from reelhouse.model import ARRIVAL_ORDER, SOURCE_FIELDS
-from reelhouse.operators import csv_records
-from reelhouse.sources.csv_files import read_records
-from reelhouse.sources.deliveries import TIME_PATTERN, path_label, time_for_path, time_from_path
+from reelhouse.sources.deliveries import time_for_path, time_from_path
 from reelhouse.sources.tables import partition_days
 from reelhouse.storage import Location
 
 ROW_ID_COLUMN = "_row_id"
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 100_000
 
-# What makes Spark's CSV writer keep every value exactly as it is.
+_FOLDERS = ["ingest_date", "layout", "run"]
+
+# What makes Spark's CSV writer and reader keep every value exactly as it is.
 _LOSSLESS_CSV = {
     "header": True,
+    "multiLine": True,
     "quoteAll": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -44,11 +48,11 @@ def with_run_folders(rows: DataFrame) -> DataFrame:
 
 
 class RawLayer:
-    """One CSV snapshot per run, under ``ingest_date=<day>/run=<time>[_<file>]``.
+    """One CSV snapshot per run, under ``ingest_date=<day>/layout=<hash of the header>/run=<time>[_<file>]``.
 
     A snapshot keeps its run's own columns in their order, followed by ``_row_id``, which records the row
-    order. It is written in parts of bounded length, each with the header. Adding a run never touches
-    another, and adding the same run again replaces it.
+    order. It is written in parts of bounded length, each with the header, so that Spark's multi-line reader
+    can read it in parallel. Adding a run never touches another, and adding the same run again replaces it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -64,57 +68,104 @@ class RawLayer:
 
     def fingerprint(self, day: dt.date) -> str:
         """A short text that changes whenever the day gains a run."""
-        runs = [name for name in Location(self.spark, self._day_folder(day)).children() if name.startswith("run=")]
-        return hashlib.sha256("\n".join(runs).encode()).hexdigest()[:16]
+        runs = [run for layout in self._layout_folders([day]) for run in self._entries(layout, "run=")]
+        return hashlib.sha256("\n".join(run.removeprefix(self.folder) for run in runs).encode()).hexdigest()[:16]
 
-    def add_records(self, parsed: DataFrame) -> None:
-        """Snapshot the well-formed records of delivered files, byte for byte, one part per chunk.
+    def add_records(self, sifted: DataFrame) -> None:
+        """Snapshot the well-formed records of delivered files, byte for byte, one part per sifted chunk.
 
         They are written as text because that takes one pass however many different headers there are.
         """
-        names = F.transform(F.array_append("header", ROW_ID_COLUMN), as_field)
-        header = F.when(F.expr("line_no = chunk"), F.array_join(names, ","))
-        record = F.when(F.expr("NOT is_header AND defect IS NULL"), F.concat_ws(",", "record_text", "line_no"))
-        lines = with_run_folders(parsed.where("defect IS NULL OR line_no = chunk"))
-        folders = ["ingest_date", "run", "chunk"]
-        in_order = lines.select(*folders, "line_no", F.concat_ws("\n", header, record))
-        self._writer(in_order.sortWithinPartitions(*folders, "line_no").drop("line_no"), folders).text(self.folder)
+        names = F.array_append("header", ROW_ID_COLUMN)
+        header = F.array_join(F.transform(names, as_field), ",")
+        parts = with_run_folders(sifted).withColumn("layout", _layout_name(names))
+        self._writer(parts.select(*_FOLDERS, F.concat(header, "numbered_text")), rows_per_file=1).text(self.folder)
 
     def add_rows(self, rows: DataFrame) -> None:
-        """Snapshot rows of text that have a ``run_ts`` and a ``row_id``."""
-        folders = ["ingest_date", "run"]
-        own = [quoted(name) for name in rows.columns if name not in ARRIVAL_ORDER]
-        snapshots = with_run_folders(rows).select(*folders, *own, F.col("row_id").alias(ROW_ID_COLUMN))
-        self._writer(snapshots, folders).options(maxRecordsPerFile=ROWS_PER_PART, **_LOSSLESS_CSV).csv(self.folder)
-
-    def records(self, days: Sequence[dt.date] | None = None) -> DataFrame:
-        """The unparsed records of the snapshots of ``days``, or of all days. No other folder is listed."""
-        per_file = {
-            "ingest_date": path_label("ingest_date", r"[\d-]+").cast("date"),
-            "run_ts": time_from_path(path_label("run", TIME_PATTERN)),
-            "file_id": F.get(F.split(path_label("run", "[^/]+"), "_"), 1).cast("long"),
-            "extra_names": F.array_except("header", constant([ROW_ID_COLUMN, *SOURCE_FIELDS])),
-        }
-        folders = [self._day_folder(day) for day in days or self.days()]
-        return read_records(self.spark, folders, per_file, pattern="part-*")
-
-    def read(self, days: Sequence[dt.date] | None = None, fields: Sequence[str] = tuple(SOURCE_FIELDS)) -> DataFrame:
-        """The rows of ``days``, or of all days, with ``fields`` as text; empty text is null.
-
-        Columns that the catalogue does not know are kept in the map ``extra_fields``. A snapshot holds
-        only well-formed records, so any other one means damage and fails the job.
+        """Snapshot the text columns of rows that have a ``run_ts`` and a ``row_id``."""
+        own = [name for name, sql_type in rows.dtypes if sql_type == "string"]
+        filed = with_run_folders(rows).withColumn("layout", _layout_name(constant([*own, ROW_ID_COLUMN])))
+        snapshots = filed.selectExpr(*_FOLDERS, *map(quoted, own), f"row_id AS {ROW_ID_COLUMN}")
+        self._writer(snapshots, ROWS_PER_PART).options(**_LOSSLESS_CSV).csv(self.folder)
+
+    def read(self, days: Sequence[dt.date] | None = None, runs: Sequence[str] | None = None) -> DataFrame:
+        """The rows of ``days``, or of all days, with the source fields as text; empty text is null.
+
+        ``runs`` narrows them to some run names. Columns that the catalogue does not know are kept in the map
+        ``extra_fields``. All snapshots are read by position in one scan, and each layout's header, taken from
+        one of its files, says which position holds what.
         """
-        parsed = csv_records.parse(self.records(days).where("NOT is_header"))
-        damaged = F.expr("raise_error('The raw snapshot of ' || run_ts || ' is damaged at line ' || line_no)")
-        row_id = F.when(F.isnull("defect"), field_value(F.element_at("fields", -1)).cast("long")).otherwise(damaged)
-        extra_values = csv_records.values_named(F.col("extra_names"))
-        extra_fields = F.when(F.size("extra_names") > 0, F.map_from_arrays("extra_names", extra_values))
-        described = parsed.withColumns({"row_id": row_id, "extra_fields": extra_fields})
-        return csv_records.align(described, fields, ["ingest_date", *ARRIVAL_ORDER, "extra_fields"])
-
-    def _day_folder(self, day: dt.date) -> str:
-        return f"{self.folder}/ingest_date={day}"
+        folders = self._layout_folders(days or self.days())
+        headers = self._headers(folders)
+        if not headers:
+            raise FileNotFoundError(f"No CSV file in {self.folder} for {', '.join(map(str, days or self.days()))}")
+
+        cells = [f"_{place}" for place in range(max(map(len, headers.values())))]
+        schema = ", ".join([*(f"{name} string" for name in (*cells, "layout", "run")), "ingest_date date"])
+        records = self.spark.read.schema(schema).options(basePath=self.folder, **_LOSSLESS_CSV).csv(folders)
+        if runs is not None:
+            records = records.where(F.array_contains(constant(list(runs)), F.col("run")))
+        records = records.selectExpr(*_FOLDERS, f"array({', '.join(cells)}) AS cells")
+
+        damaged = "raise_error('A record of the raw snapshot ' || run || ' is damaged')"
+        extras = "transform_values(extra_places, (name, place) -> cells[place])"
+        return records.join(self._places(headers), "layout").withColumns({
+            "run_ts": time_from_path(F.substring_index("run", "_", 1)),
+            "file_id": F.expr("IF(contains(run, '_'), bigint(substring_index(run, '_', -1)), NULL)"),
+            "row_id": F.expr(f"coalesce(try_cast(cells[row_id_place] AS BIGINT), {damaged})"),
+            "extra_fields": F.expr(f"IF(size(extra_places) > 0, {extras}, NULL)"),
+        }).selectExpr(
+            "ingest_date",
+            *ARRIVAL_ORDER,
+            "extra_fields",
+            *[f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(SOURCE_FIELDS)],
+        )
+
+    def _headers(self, layout_folders: Sequence[str]) -> dict[str, list[str]]:
+        headers = {}
+        for folder in layout_folders:
+            layout = folder.rpartition("=")[2]
+            parts = (part for run in self._entries(folder, "run=") for part in self._entries(run, "part-"))
+            if layout not in headers and (part := next(parts, None)):
+                headers[layout] = _read_header(Location(self.spark, part))
+        return headers
+
+    def _places(self, headers: Mapping[str, list[str]]) -> DataFrame:
+        """Per layout, where each column stands. Of a name that a header repeats, the first counts."""
+        layouts = [
+            {
+                "layout": layout,
+                "places": [names.index(name) if name in names else None for name in SOURCE_FIELDS],
+                "extra_places": {name: names.index(name) for name in names if name not in SOURCE_FIELDS},
+                "row_id_place": len(names),
+            }
+            for layout, (*names, _) in headers.items()
+        ]
+        columns = "layout: string, places: array<int>, extra_places: map<string, int>, row_id_place: int"
+        return constant_table(self.spark, layouts, columns)
+
+    def _layout_folders(self, days: Sequence[dt.date]) -> list[str]:
+        return [folder for day in days for folder in self._entries(f"{self.folder}/ingest_date={day}", "layout=")]
+
+    def _entries(self, folder: str, prefix: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, folder).children() if name.startswith(prefix)]
 
     @staticmethod
-    def _writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-        return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders)
+    def _writer(rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").partitionBy(*_FOLDERS)
+        return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+
+
+def _layout_name(names: Column) -> Column:
+    return F.substring(F.sha2(F.to_json(names), 256), 1, 16)
+
+
+def _read_header(part: Location) -> list[str]:
+    """The first record of a CSV file, read in growing pieces until it is complete."""
+    size = 1 << 12
+    while True:
+        text = io.StringIO(part.read_bytes(size).decode(errors="replace"), newline="")
+        names = next(csv.reader(text))
+        if text.read(1) or size >= part.size():
+            return names
+        size *= 8

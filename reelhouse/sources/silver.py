@@ -69,7 +69,7 @@ class SilverLayer:
     def note(self, day: dt.date) -> dict[str, Any]:
         """What was noted when the day's snapshot was written. It appears only once the snapshot is complete."""
         file = self._note_file(day)
-        return json.loads(file.read_text()) if file.exists() else {}
+        return json.loads(file.read_bytes()) if file.exists() else {}
 
     def add_arrivals(self, rows: DataFrame) -> list[dt.date]:
         """Offer refined rows to their days, and return those days. Only a movie's first row counts."""

@@ -90,7 +90,7 @@ class TableSet:
         version = self._latest_version() if version is None else version
         if version == 0:
             return State(self.spark, self.schemas)
-        manifest = json.loads(self._manifest(version).read_text())
+        manifest = json.loads(self._manifest(version).read_bytes())
         folders, updates = (
             {name: [self._absolute(path) for path in table[part]] for name, table in manifest["tables"].items()}
             for part in ("folders", "updates")

@@ -120,10 +120,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def read_text(self) -> str:
+    def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
+        """The content of a small file, or the start of a large one."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(at_most))
         finally:
             stream.close()
 

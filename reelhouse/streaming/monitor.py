@@ -35,15 +35,15 @@ def start_validation_monitor(
 ) -> StreamingQuery:
     """Publish each day's results of the row rules after every batch. The state is one row of counters per day."""
     tables = _tables(spark, output_folder)
+    rows = watch_parquet(spark, input_folder, LAYER_TABLES["raw_movies"], files_per_batch)
+    findings = ROW_RULES.inspect(rows.withColumn("ingest_date", F.col("run_ts").cast("date")), ["ingest_date"])
 
     def publish(tallies: DataFrame) -> None:
         draft = tables.draft()
-        draft.replace(_RESULTS, ROW_RULES.judge(tallies, ["ingest_date"]))
+        draft.replace(_RESULTS, findings.judge(tallies))
         draft.publish()
 
-    rows = watch_parquet(spark, input_folder, LAYER_TABLES["raw_movies"], files_per_batch)
-    tallies = ROW_RULES.tally(rows.withColumn("ingest_date", F.col("run_ts").cast("date")), ["ingest_date"])
-    return for_each_batch(tallies, publish, progress_folder, every, mode="complete")
+    return for_each_batch(findings.tally(), publish, progress_folder, every, mode="complete")
 
 
 def monitored_results(spark: SparkSession, output_folder: str) -> DataFrame:

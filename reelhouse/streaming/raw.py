@@ -8,10 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.measures import total
 from reelhouse.functions.readings import AMOUNT, WHOLE
-from reelhouse.operators import csv_records
 from reelhouse.operators.cleaning import coerce
-from reelhouse.parallel import concurrently
-from reelhouse.plans.ingest import set_malformed_aside
+from reelhouse.plans.ingest import store_deliveries
 from reelhouse.sources.csv_files import CSV_FILES
 from reelhouse.sources.deliveries import read_deliveries
 from reelhouse.sources.lake import Lake
@@ -39,8 +37,7 @@ def start_raw_ingest(
     def ingest_files(files: DataFrame) -> None:
         paths = [path for (path,) in files.collect()]
         if paths:
-            parsed = csv_records.parse(read_deliveries(spark, paths, pattern=pattern))
-            concurrently(spark, [lambda: lake.raw.add_records(parsed), lambda: set_malformed_aside(parsed, lake)])
+            store_deliveries(read_deliveries(spark, paths, pattern=pattern), lake)
 
     reader = watcher(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
     names = reader.load(input_folder, pathGlobFilter=pattern).select("path")
@@ -49,8 +46,7 @@ def start_raw_ingest(
 
 def stored_files(spark: SparkSession, lake_folder: str) -> DataFrame:
     """The rows, distinct movies and revenue that the raw layer holds of each file."""
-    kinds = {"id": WHOLE, "revenue": AMOUNT}
-    rows = coerce(Lake(spark, lake_folder).raw.read(fields=list(kinds)), kinds)
+    rows = coerce(Lake(spark, lake_folder).raw.read(), {"id": WHOLE, "revenue": AMOUNT})
     return rows.groupBy("file_id", "ingest_date").agg(
         F.count("*").alias("row_count"), F.count_distinct("id").alias("movies"), total("revenue").alias("revenue")
     )

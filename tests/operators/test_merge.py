@@ -8,7 +8,8 @@ from tests.helpers import rows
 
 def test_keys_are_consecutive_and_in_order_across_partitions(spark, like_a_cluster):
     members = spark.range(500).selectExpr("IF(id < 3, 'small', 'large') AS kind", "-id AS name")
-    keyed = assign_keys(members, "key", "kind", ["name"], {"large": 40, "unused": 7})
+    keyed, highest = assign_keys(members, "key", "kind", ["name"], {"large": 40, "unused": 7})
+    assert highest == {"small": 3, "large": 537, "unused": 7}
     assert {kind: rows(table) for kind, table in keyed.items()} == {
         "small": [(-2, 1), (-1, 2), (0, 3)],
         "large": list(zip(range(-499, -2), range(41, 538))),

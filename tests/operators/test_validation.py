@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from reelhouse.functions.readings import DATE, NUMBER, WHOLE
-from reelhouse.operators.validation import Between, Exists, Matches, NotMissing, OfKind, OneOf, Satisfies, Suite, Unique
+from reelhouse.operators.rules import Between, Exists, Matches, NotMissing, OfKind, OneOf, Satisfies, Unique
+from reelhouse.operators.validation import Suite
 from reelhouse.quality.suites import RAW_SUITE
 from tests.helpers import plan_of, rows
 
@@ -37,7 +38,7 @@ def test_each_kind_of_rule_on_text(spark):
         (1, 0, 0, True), (2, 8, 2, False), (3, 6, 4, False), (4, 6, 1, False), (5, 6, 3, False),
         (6, 6, 1, False), (7, 6, 1, False), (8, 6, 5, False), (9, 8, 6, False),
     ]
-    listed = suite.offenders(table, [], ["line"]).groupBy("rule_id").count()
+    listed = suite.inspect(table, keep=["line"]).offenders().groupBy("rule_id").count()
     assert rows(listed) == [(rule_id, unexpected) for rule_id, _, unexpected, _ in results[1:]]
 
 

@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators import csv_records
-from reelhouse.sources.csv_files import CHUNK_SETTING, read_records
+from reelhouse.sources.csv_files import CHUNK_SETTING, read_chunks
 from tests.helpers import plan_of, rows
 
 
-def records_in(spark, folder, **options):
-    return read_records(spark, [str(folder)], {"file": F.substring_index("path", "/", -1)}, **options)
+def records_in(spark, folder, wanted=(), **options):
+    chunks = read_chunks(spark, [str(folder)], {"file": F.substring_index("path", "/", -1)}, **options)
+    return csv_records.from_chunks(chunks, wanted)
 
 
 def in_pieces(lines_per_block: int) -> dict:
@@ -36,7 +37,8 @@ def either_way(request, configure):
 
 
 def test_records_start_on_their_lines_and_stray_quotes_spoil_only_their_own(spark, tmp_path, either_way):
-    (tmp_path / "a.csv").write_bytes('\ufeffid,t\n1,"a\n\n""b"""\n2,"open\n3,5" disk\n\n4,"x"\n5,"never\n6,end'.encode())
+    text = '\ufeffid,t\n1,"a\n\n""b"""\n2,"open\n3,5" disk\n\n4,"x"\n5,"never\n6,end'
+    (tmp_path / "a.csv").write_bytes(text.encode())
     (tmp_path / "b.csv").write_bytes(b'"i\r\nd",t\r\n1,"a\r\nb"\r\n2,c\r\n')
     (tmp_path / "c.csv").write_bytes(b"")
     assert rows(records_in(spark, tmp_path), "file", "line_no", "record_text", "header") == [
@@ -62,8 +64,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, tmp_path, either_way):
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows([("a", "b", "c"), *values])
     (tmp_path / "a.csv").write_bytes(text.getvalue().encode())
-    records = csv_records.well_formed(csv_records.parse(records_in(spark, tmp_path)))
-    assert [row[1:] for row in rows(csv_records.align(records, ["a", "b", "c"], ["line_no"]))] == values
+    table = csv_records.aligned(records_in(spark, tmp_path, ["a", "b", "c"]), ["a", "b", "c"], ["line_no"])
+    assert [row[1:] for row in rows(table)] == values
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 3])
@@ -81,18 +83,17 @@ def test_any_text_gives_the_same_records_whole_and_in_pieces(spark, tmp_path, co
 def test_a_large_file_is_read_in_many_chunks_without_shuffling_its_text(spark, tmp_path, configure):
     (tmp_path / "a.csv").write_text("id,t\n" + '1,"a\nb"\n' * 5000)
     configure({CHUNK_SETTING: 1000, "spark.sql.files.maxPartitionBytes": 8000})
-    records = records_in(spark, tmp_path).select("chunk")
-    chunks = [chunk for (chunk,) in records.collect()]
-    assert len(chunks) == 5001
-    assert max(map(chunks.count, set(chunks))) < 1100
-    assert "Exchange hashpartitioning" not in plan_of(records)
+    chunks = read_chunks(spark, [str(tmp_path)], {}).select(F.size(F.array_compact("lines")))
+    sizes = [size for (size,) in chunks.collect()]
+    assert sum(sizes) == 5001
+    assert max(sizes) < 1100
+    assert "Exchange hashpartitioning" not in plan_of(chunks)
 
 
 def test_a_field_of_a_megabyte_is_read_whole(spark, tmp_path):
     overview = 'a "b",\n' * 150_000
     (tmp_path / "a.csv").write_text('id,overview\n1,"' + overview.replace('"', '""') + '"\n')
-    records = csv_records.well_formed(csv_records.parse(records_in(spark, tmp_path)))
-    assert rows(csv_records.align(records, ["overview"], [])) == [(overview,)]
+    assert rows(csv_records.aligned(records_in(spark, tmp_path, ["overview"]), ["overview"], [])) == [(overview,)]
 
 
 def test_compressed_files_and_odd_folder_names(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from reelhouse.operators.csv_records import from_chunks
 from reelhouse.sources.deliveries import read_deliveries, scan_deliveries, scan_with_inferred_types
 from tests.helpers import DAY_1, DAY_2, at, deliver, rows
 
@@ -50,5 +51,5 @@ def test_the_parts_of_a_file_keep_their_order(spark, tmp_path):
     folder.mkdir(parents=True)
     for part, text in {0: "a\nb", 2: "c", 10: "d"}.items():
         (folder / f"part={part}.csv").write_text(f"title\n{text}\n")
-    records = read_deliveries(spark, [str(tmp_path)]).where("NOT is_header AND file_id = 7")
+    records = from_chunks(read_deliveries(spark, [str(tmp_path)])).where("NOT is_header AND file_id = 7")
     assert [text for _, text in rows(records, "line_no", "record_text")] == ["a", "b", "c", "d"]

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
+from reelhouse.operators.csv_records import sift
+from reelhouse.sources.deliveries import read_deliveries
 from reelhouse.sources.raw import RawLayer
-from tests.helpers import DAY_1, DAY_2, at, rows
+from tests.helpers import DAY_1, DAY_2, at, deliver, rows
 
 SCHEMA = "run_ts timestamp_ntz, row_id bigint, title string, notes string"
 
@@ -22,6 +25,23 @@ def test_text_survives_the_round_trip(spark, tmp_path, configure):
     assert rows(layer.read(), "row_id", "title", "run_ts", "extra_fields") == expected
 
 
+def test_any_well_formed_delivery_is_read_back_exactly(spark, tmp_path):
+    pick = random.Random(7)
+
+    def field(text: str) -> str:
+        needs_quotes = text.startswith('"') or any(mark in text for mark in ",\r\n")
+        return '"' + text.replace('"', '""') + '"' if needs_quotes or pick.random() < 0.3 else text
+
+    values = [
+        tuple("".join(pick.choices('aa"",\r\n\\ \t#\0é🎬', k=pick.randrange(6))) for _ in range(3)) for _ in range(5000)
+    ]
+    text = "".join(",".join(map(field, record)) + "\n" for record in [("title", "id", "tagline"), *values])
+    layer = RawLayer(spark, str(tmp_path / "raw"))
+    layer.add_records(sift(read_deliveries(spark, [deliver(tmp_path / "inbox", DAY_1, 1, text)])))
+    stored = [row[1:] for row in rows(layer.read(), "row_id", "title", "id", "tagline")]
+    assert stored == [tuple(value or None for value in record) for record in values]
+
+
 def test_adding_a_run_leaves_the_others_untouched(spark, tmp_path):
     layer = RawLayer(spark, str(tmp_path))
     layer.add_rows(spark.createDataFrame([(at(DAY_1, 1), 1, "a", None), (at(DAY_2), 2, "b", None)], SCHEMA))
@@ -37,11 +57,11 @@ def test_adding_a_run_leaves_the_others_untouched(spark, tmp_path):
 
 
 def test_a_damaged_snapshot_fails_rather_than_losing_rows(spark, tmp_path):
-    run = tmp_path / f"ingest_date={DAY_1}" / "run=20240301T000000"
+    run = tmp_path / f"ingest_date={DAY_1}" / "layout=a" / "run=20240301T000000"
     run.mkdir(parents=True)
     # Made-up damage: the second record has lost its row id.
     (run / "part-0.csv").write_text("title,_row_id\na,1\nb\n")
-    with pytest.raises(Exception, match="damaged at line 3"):
+    with pytest.raises(Exception, match="20240301T000000 is damaged"):
         RawLayer(spark, str(tmp_path)).read().collect()
 
 
