@@ -7,6 +7,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.columns import once
 from reelhouse.functions.lists import list_names
 from reelhouse.model import COMPANY, COMPANY_BRIDGE
 from reelhouse.operators.graph import connected_components
@@ -81,9 +82,12 @@ def without_list_debris(name: Column) -> Column:
     A piece that holds some other field, such as ``[{'id': 7``, gives empty text.
     """
     value = F.regexp_replace(name, r"""\A[\[{ ]*["']name["'] *:|\A[\[{ ]*["']\w+["'] *:.*|["']}?\].*\z""", "")
-    bare = F.btrim(value, F.lit("[]{}\"' "))
-    unescaped = F.get_json_object(F.concat(F.lit('["'), bare, F.lit('"]')), "$[0]")
-    return F.coalesce(F.when(bare.contains("\\u"), unescaped), bare)
+
+    def unescaped(bare: Column) -> Column:
+        from_json = F.get_json_object(F.concat(F.lit('["'), bare, F.lit('"]')), "$[0]")
+        return F.coalesce(F.when(bare.contains("\\u"), from_json), bare)
+
+    return once(F.btrim(value, F.lit("[]{}\"' ")), unescaped)
 
 
 def firm_key(name: Column) -> Column:
@@ -93,7 +97,7 @@ def firm_key(name: Column) -> Column:
     truncated_forms = [form[:-1] for form in LEGAL_FORMS if len(form) > 3] + ["lt"]
     ending = rf"(?: (?:and )?(?:{'|'.join([*LEGAL_FORMS, *truncated_forms])}))+ ?\z"
     key = F.replace(F.regexp_replace(F.concat(F.lit(" "), words), ending, ""), F.lit(" "), F.lit(""))
-    return F.when(key.rlike(r"\p{L}"), key)
+    return once(key, lambda text: F.when(text.rlike(r"\p{L}"), text))
 
 
 def _typo_edges(keys: DataFrame) -> DataFrame:

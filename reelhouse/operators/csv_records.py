@@ -29,7 +29,8 @@ def _with_layout(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 def from_chunks(chunks: DataFrame, wanted: Sequence[str] = ()) -> DataFrame:
     """The records in chunks of files, with the places of the ``wanted`` columns."""
-    lines = _with_layout(chunks, wanted).selectExpr("*", "posexplode(lines) AS (_line, record_text)")
+    # For a plain explode, Spark would cut each chunk twice more, only to check that it has lines.
+    lines = _with_layout(chunks, wanted).selectExpr("*", "posexplode_outer(lines) AS (_line, record_text)")
     records = lines.selectExpr("*", "first_line + _line AS line_no", "has_header AND _line = 0 AS is_header")
     return records.where("record_text IS NOT NULL").drop("lines", "_line", "first_line", "has_header")
 

@@ -16,7 +16,7 @@ from reelhouse.plans.daily_run import catch_up
 from reelhouse.plans.load import load
 from reelhouse.sources.lake import Lake, open_silver
 from reelhouse.sources.table_set import Draft, State
-from reelhouse.sources.warehouse import Warehouse, branch_warehouse, table_sizes
+from reelhouse.sources.warehouse import Warehouse, branch_warehouse, open_warehouse, table_sizes
 
 _BRIDGE_TABLES = tuple(bridge.table for bridge in BRIDGES)
 
@@ -57,11 +57,11 @@ def gold_publish_rollback(spark: SparkSession, folder: str, output: str | None =
     """Fail a load once dimensions and movies are written, retry it, and count what readers see each time."""
     warehouse = branch_warehouse(spark, folder, output)
     silver = open_silver(spark, folder).latest()
-    seen = {"before": warehouse.state()}
+    seen = {"before": open_warehouse(spark, warehouse.folder)}
     _expect_outage(lambda: load(_PartlyWritable(warehouse, _BRIDGE_TABLES), silver))
-    seen["after_failure"] = warehouse.state()
+    seen["after_failure"] = open_warehouse(spark, warehouse.folder)
     load(warehouse, silver)
-    seen["after_retry"] = warehouse.state()
+    seen["after_retry"] = open_warehouse(spark, warehouse.folder)
     return union_all(table_sizes(state).selectExpr(f"'{moment}' AS moment", "*") for moment, state in seen.items())
 
 

@@ -89,17 +89,19 @@ def _line_breaks(text: Column) -> Column:
 
 
 def _cut_into_records(chunks: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
-    def without_line_ending(record: Column) -> Column:
-        has_ending = F.col("header_text").endswith("\r") & record.endswith("\r")
-        return F.when(has_ending, F.left(record, F.length(record) - 1)).otherwise(record)
+    # The per-record functions use no column of the chunk: Spark could inline it and redo it for every record.
+    def without_return(record: Column) -> Column:
+        return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
     def one_slot_per_line(record: Column) -> Column:
-        return F.concat(F.array(without_line_ending(record)), F.array_repeat(F.lit(None), _line_breaks(record)))
+        return F.concat(F.array(record), F.array_repeat(F.lit(None), _line_breaks(record)))
 
+    header_text = F.col("header_text")
     records = F.regexp_extract_all("text", F.lit(_NEXT_RECORD), 1)
+    records = F.when(header_text.endswith("\r"), F.transform(records, without_return)).otherwise(records)
     return chunks.withColumns({
         **per_file,
-        "header": header_names(without_line_ending(F.col("header_text"))),
+        "header": header_names(without_return(header_text)),
         "has_header": F.col("first_line") == 1,
         "lines": F.flatten(F.transform(records, one_slot_per_line)),
     }).select(*per_file, "header", "first_line", "has_header", "lines")

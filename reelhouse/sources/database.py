@@ -17,7 +17,6 @@ ENVIRONMENT_SETTINGS = {
 }
 
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
-_EMBEDDED_URL = "jdbc:derby:memory:reelhouse;create=true"
 
 
 class Database:
@@ -29,11 +28,11 @@ class Database:
         self._connections = int(self._options.pop("numPartitions", 8))
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> Database:
+    def configured(cls, spark: SparkSession, local_name: str = "reelhouse") -> Database:
         """The database named by ``spark.reelhouse.jdbc.<option>`` settings or ``REELHOUSE_JDBC_*`` variables.
 
-        A local session without either gets Spark's bundled Derby, in memory. It needs no server and only
-        this process sees it, which is why a cluster must name a real database.
+        A local session without either gets the database ``local_name`` in Spark's bundled Derby, in memory.
+        It needs no server and only this process sees it, which is why a cluster must name a real one.
         """
         options = {option: os.environ[name] for option, name in ENVIRONMENT_SETTINGS.items() if name in os.environ}
         for key, value in spark.conf.getAll.items():
@@ -44,7 +43,7 @@ class Database:
                 raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
             # Derby would otherwise leave a log file in the working directory.
             spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-            options["url"] = _EMBEDDED_URL
+            options["url"] = f"jdbc:derby:memory:{local_name};create=true"
         return cls(spark, options)
 
     def replace_table(self, name: str, rows: DataFrame) -> None:

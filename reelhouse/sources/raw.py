@@ -82,8 +82,8 @@ class RawLayer:
         self._writer(parts.select(*_FOLDERS, F.concat(header, "numbered_text")), rows_per_file=1).text(self.folder)
 
     def add_rows(self, rows: DataFrame) -> None:
-        """Snapshot the text columns of rows that have a ``run_ts`` and a ``row_id``."""
-        own = [name for name, sql_type in rows.dtypes if sql_type == "string"]
+        """Snapshot rows of text that have a ``run_ts`` and a ``row_id``."""
+        own = [name for name in rows.columns if name not in ARRIVAL_ORDER]
         filed = with_run_folders(rows).withColumn("layout", _layout_name(constant([*own, ROW_ID_COLUMN])))
         snapshots = filed.selectExpr(*_FOLDERS, *map(quoted, own), f"row_id AS {ROW_ID_COLUMN}")
         self._writer(snapshots, ROWS_PER_PART).options(**_LOSSLESS_CSV).csv(self.folder)

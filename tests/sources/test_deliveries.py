@@ -7,7 +7,7 @@ import os
 
 from reelhouse.operators.csv_records import from_chunks
 from reelhouse.sources.deliveries import read_deliveries, scan_deliveries, scan_with_inferred_types
-from tests.helpers import DAY_1, DAY_2, at, deliver, rows
+from tests.helpers import DAY_1, DAY_2, at, deliver, plan_of, rows
 
 
 def test_files_align_by_exact_column_name(spark, tmp_path):
@@ -20,6 +20,11 @@ def test_files_align_by_exact_column_name(spark, tmp_path):
     ]
 
 
+def test_the_text_of_a_file_is_searched_for_its_header_only_once(spark, tmp_path):
+    plan = plan_of(scan_deliveries(spark, deliver(tmp_path, DAY_1, 1, "id\n1\n")))
+    assert plan.count("regexp_extract(") == 1
+
+
 def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
     deliver(tmp_path, DAY_1, 1, "id,score,day,adult,a.b\n1,1,2020-01-02,True,7\n2.0,2,NA,0,8\n")
     deliver(tmp_path, DAY_1, 2, "ID,score,day,adult,a.b,none\nx,2.5,,,eight,\n")
