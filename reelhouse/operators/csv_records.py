@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions import csv_text
 from reelhouse.functions.columns import constant
 from reelhouse.functions.readings import DATE, FLAG, MISSING_TOKENS, NUMBER, TEXT, WHOLE, Kind, as_text
+from reelhouse.operators.joins import lookup
 from reelhouse.storage import stage
 
 # The kinds a column can be inferred as, narrowest first.
@@ -48,7 +49,7 @@ def from_lines(lines: DataFrame, file: str, wanted: Sequence[str] = (), from_hea
         csv_text.header_names(csv_text.without_byte_order_mark(F.col("first.record_text"))).alias("header"),
         *[f"first.{name}" for name in from_header],
     )
-    records = lines.drop(*from_header).join(stage(_with_layout(headers, wanted), "headers"), file)
+    records = lookup(lines.drop(*from_header), stage(_with_layout(headers, wanted), "headers"), [file])
     return records.withColumn("is_header", F.expr("line_no = _header_line")).drop("_header_line")
 
 

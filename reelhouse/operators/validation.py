@@ -158,9 +158,9 @@ class Findings:
         Gives the ``by`` and ``keep`` columns, ``rule_id``, ``column_name`` and the unchanged ``raw_value``.
         """
         carried = [*self.by, *self.keep]
-        stacked = f"stack({len(self.rules)}, {self._each('{0}, _sound_{0}, _text_{0}')}) AS (_place, _sound, raw_value)"
-        offending = self.marks.where(f"false IN ({self._each('_sound_{0}')})")
-        parts = [offending.selectExpr(*carried, stacked).where("NOT _sound")]
+        # A filter over all marks would do too, but Spark's time to plan it doubles with every rule.
+        offences = self._each("IF(NOT _sound_{0}, struct({0} AS _place, _text_{0} AS raw_value), NULL)")
+        parts = [self.marks.selectExpr(*carried, f"inline(array_compact(array({offences})))")]
         for place in self._unique_places():
             copies = lookup(self.marks, self._repeated_keys(place), [*self.by, f"_key_{place}"], "left_semi")
             parts.append(copies.selectExpr(*carried, f"{place} AS _place", f"_text_{place} AS raw_value"))
