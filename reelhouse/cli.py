@@ -15,7 +15,7 @@ from reelhouse.plans.daily_run import daily_run
 from reelhouse.plans.ingest import ingest
 from reelhouse.plans.load import load_latest
 from reelhouse.plans.refine import refine
-from reelhouse.session import build_session
+from reelhouse.session import DEFAULT_MEMORY, build_session
 from reelhouse.sources.csv_files import CSV_FILES
 from reelhouse.sources.lake import Lake
 from reelhouse.sources.warehouse import Warehouse, open_warehouse, table_sizes
@@ -124,6 +124,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--rows", type=int, default=50, help="rows to print otherwise (default: %(default)s)")
 
     parser = ArgumentParser("reelhouse", description="From delivered CSV files to a queryable movie warehouse.")
+    parser.add_argument("--memory", default=DEFAULT_MEMORY, help="heap for a local run (default: %(default)s)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, action: Callable[[SparkSession, Namespace], None], *shared: ArgumentParser):
@@ -173,8 +174,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelhouse").setLevel(logging.INFO)
+    spark = build_session(f"reelhouse {options.command}", memory=options.memory)
     try:
-        options.action(build_session(f"reelhouse {options.command}"), options)
+        options.action(spark, options)
     except FileNotFoundError as error:
         print(f"reelhouse: {error}", file=sys.stderr)
         return 1

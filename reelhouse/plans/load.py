@@ -171,22 +171,31 @@ def _highest_keys(base: State, dimensions: Sequence[Dimension]) -> dict[str, int
     return {**noted, **highest.first().asDict()}
 
 
+def _unseen_names(base: State, names: DataFrame, dimensions: Sequence[Dimension], seen: str) -> DataFrame:
+    """The names that their dimension lacks, each with its lowest value of ``seen``. The dimensions share one pass."""
+    lists = ", ".join(f"'{each.table}', {each.table}" for each in dimensions)
+    stacked = names.selectExpr(f"{seen} AS seen", f"stack({len(dimensions)}, {lists}) AS (table_name, names)")
+    mentions = stacked.selectExpr("table_name", "explode(names) AS member_name", "seen")
+    stored = union_all(
+        base.table(each.table).selectExpr(f"'{each.table}' AS table_name", f"{each.name} AS member_name")
+        for each in dimensions
+    )
+    return first_of_new_keys(mentions, stored, ["member_name", "table_name"], "seen")
+
+
 def _new_members(
     base: State, names: DataFrame, dimensions: Sequence[Dimension], highest: dict[str, int]
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Per dimension table, the names that it lacks with new keys, and its highest key then. All share one pass.
+    """Per dimension table, its new members with their keys, and its highest key afterwards.
 
     Keys rise by a name's first day, then by the arrival of its first row or by the name itself.
     """
-    if not dimensions:
+    parts = []
+    if by_name := [each for each in dimensions if not each.first_seen]:
+        parts.append(_unseen_names(base, names, by_name, "loaded_on").withColumnRenamed("seen", "loaded_on"))
+    if by_arrival := [each for each in dimensions if each.first_seen]:
+        parts.append(_unseen_names(base, names, by_arrival, "struct(loaded_on, arrival)").select("*", "seen.loaded_on"))
+    if not parts:
         return {}, highest
-    lists = ", ".join(f"'{each.table}', {each.table}, IF({each.first_seen}, arrival, NULL)" for each in dimensions)
-    mentions = names.selectExpr("loaded_on", f"stack({len(dimensions)}, {lists}) AS (table_name, names, arrival)")
-    mentions = mentions.selectExpr("table_name", "explode(names) AS member_name", "struct(loaded_on, arrival) AS seen")
-    stored = union_all(
-        base.table(each.table).selectExpr(f"'{each.table}' AS table_name", f"{each.name} AS member_name")
-        for each in dimensions
-    )
-    new = first_of_new_keys(mentions, stored, ["table_name", "member_name"], "seen")
-    order = ["loaded_on", "arrival", "member_name"]
-    return assign_keys(new.selectExpr("table_name", "member_name", "seen.*"), "member_id", "table_name", order, highest)
+    order = ["loaded_on", *(["seen"] if by_arrival else []), "member_name"]
+    return assign_keys(union_all(parts), "member_id", "table_name", order, highest)

@@ -24,13 +24,20 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's own default of 1 GB is too little for several tasks that each hold a chunk of a CSV file.
+DEFAULT_MEMORY = "8g"
 
-def build_session(name: str = "reelhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, with ``settings`` over the submitted ones over the defaults."""
-    chosen = list((settings or {}).items())
-    # The submitted settings can be read only once the JVM runs, and its memory must be known before.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
-    conf = SparkConf().setAppName(name).setAll(chosen)
+
+def build_session(
+    name: str = "reelhouse", settings: Mapping[str, str] | None = None, memory: str = DEFAULT_MEMORY
+) -> SparkSession:
+    """Start or join a session, with ``settings`` over the submitted ones over the defaults.
+
+    ``memory`` applies only if this call starts the JVM, and so not under spark-submit.
+    """
+    # The submitted settings can be read only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().set("spark.driver.memory", memory))
+    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

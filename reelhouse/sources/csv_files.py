@@ -18,24 +18,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.csv_text import QUOTED_CONTENT, header_names, without_byte_order_mark
+from reelhouse.operators.joins import lookup
 from reelhouse.storage import Location, stage
 
 CSV_FILES = "*.csv"
 CHUNK_SETTING = "spark.reelhouse.csv.chunkBytes"
 DEFAULT_CHUNK_BYTES = 16 << 20
 
+_OPENING_QUOTE = r'(?<![^,\n])"'
 _CLOSING_QUOTE = r'"(?:(?=,)|\r?(?=\n|\z))'
-_FIELD = rf'(?>"{QUOTED_CONTENT}{_CLOSING_QUOTE}|[^,\n]*)'
-_NEXT_RECORD = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+_QUOTED_FIELD = f"{_OPENING_QUOTE}{QUOTED_CONTENT}{_CLOSING_QUOTE}"
+_OPEN_FIELD = rf"{_OPENING_QUOTE}{QUOTED_CONTENT}\z"
+_PLAIN_TEXT = r'(?>[^"\n]+)'
 
-# For a text that starts at a record: it ends inside a quoted field.
-_OPEN_FIELD = rf'"{QUOTED_CONTENT}\z'
-_ENDS_OPEN = rf"\A(?:(?!{_OPEN_FIELD}){_FIELD}[,\n])*+{_OPEN_FIELD}"
+# For a text that starts at a record: its next record, and whether it ends inside a quoted field.
+_NEXT_RECORD = rf'\G(?!\z)((?:{_PLAIN_TEXT}|{_QUOTED_FIELD}|")*+)(?:\n|\z)'
+_ENDS_OPEN = rf'\A(?:(?>[^"]+)|{_QUOTED_FIELD}|(?!{_OPEN_FIELD})")*+"'
 
 # For a text that starts inside a quoted field: the field runs through it, or closes, and what ends its record.
 _RUNS_THROUGH = rf"\A{QUOTED_CONTENT}\z"
 _CLOSES = rf"\A{QUOTED_CONTENT}{_CLOSING_QUOTE}"
-_REST_OF_RECORD = rf"\A{QUOTED_CONTENT}(?:{_CLOSING_QUOTE}(?:,(?>{_OPEN_FIELD}|{_FIELD}))*+\n?)?"
+_REST_OF_RECORD = rf'\A{QUOTED_CONTENT}(?:{_CLOSING_QUOTE}(?:{_PLAIN_TEXT}|{_QUOTED_FIELD}|{_OPEN_FIELD}|")*+\n?)?'
 
 
 def read_chunks(
@@ -117,7 +120,7 @@ def _chunks_of_large_files(lines: DataFrame, block_bytes: int) -> DataFrame:
 
     The text stays where it was read. Only those rests and one short row per block are shuffled.
     """
-    blocks = stage(_with_quote_effects(_blocks(lines, block_bytes)), "csv-blocks")
+    blocks = stage(_with_quote_effects(_blocks(lines, block_bytes)), "csv-blocks", huge_rows=True)
     placed = blocks.join(stage(_borders(blocks), "csv-borders"), "block")
     placed = placed.withColumn("handed_back", F.expr("left(text, IF(starts_inside, rest_length, 0))"))
     endings = placed.where("starts_inside").groupBy(F.col("receiver").alias("block")).agg(
@@ -130,7 +133,7 @@ def _chunks_of_large_files(lines: DataFrame, block_bytes: int) -> DataFrame:
     headers = chunks.where("split = 0 AND first_line = 1").select(
         "path", F.regexp_extract("text", _NEXT_RECORD, 1).alias("header_text")
     )
-    return chunks.select("path", "modified_at", "first_line", "text").join(stage(headers, "csv-headers"), "path")
+    return lookup(chunks.select("path", "modified_at", "first_line", "text"), stage(headers, "csv-headers"), ["path"])
 
 
 def _blocks(lines: DataFrame, block_bytes: int) -> DataFrame:
@@ -142,10 +145,10 @@ def _blocks(lines: DataFrame, block_bytes: int) -> DataFrame:
 
     def join(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         in_order = pa.Table.from_batches(batches).group_by(split, use_threads=False)
-        grouped = in_order.aggregate([("position", "min"), ("line", "list")])
+        grouped = in_order.aggregate([("position", "min"), ("position", "count"), ("line", "list")])
         text = pc.binary_join(grouped["line_list"], pa.scalar(b"", batches[0]["line"].type))
-        columns = [*grouped.select(split).columns, grouped["position_min"], text]
-        return pa.table(columns, [*split, "block", "text"]).to_batches()
+        columns = grouped.select([*split, "position_min", "position_count"]).columns
+        return pa.table([*columns, text], [*split, "block", "lines", "text"]).to_batches()
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.RecordBatch] = []
@@ -158,7 +161,7 @@ def _blocks(lines: DataFrame, block_bytes: int) -> DataFrame:
             yield from join(pending)
 
     numbered = lines.selectExpr(*split, "monotonically_increasing_id() AS position", r"binary(text || '\n') AS line")
-    schema = "path string, modified_at timestamp, split bigint, block bigint, text binary"
+    schema = "path string, modified_at timestamp, split bigint, block bigint, lines bigint, text binary"
     return numbered.mapInArrow(join_lines, schema).withColumn("text", F.col("text").cast("string"))
 
 
@@ -169,7 +172,6 @@ def _with_quote_effects(blocks: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     described = blocks.withColumns({
-        "lines": _line_breaks(text),
         "open_from_outside": text.rlike(_ENDS_OPEN),
         "closes": F.when(~text.rlike(_RUNS_THROUGH), text.rlike(_CLOSES)),
         "rest_length": F.length(F.regexp_extract(text, _REST_OF_RECORD, 0)),

@@ -25,7 +25,6 @@ _FOLDERS = ["ingest_date", "layout", "run"]
 
 # What makes Spark's CSV writer and reader keep every value exactly as it is.
 _LOSSLESS_CSV = {
-    "header": True,
     "multiLine": True,
     "quoteAll": True,
     "escape": '"',
@@ -86,7 +85,7 @@ class RawLayer:
         own = [name for name in rows.columns if name not in ARRIVAL_ORDER]
         filed = with_run_folders(rows).withColumn("layout", _layout_name(constant([*own, ROW_ID_COLUMN])))
         snapshots = filed.selectExpr(*_FOLDERS, *map(quoted, own), f"row_id AS {ROW_ID_COLUMN}")
-        self._writer(snapshots, ROWS_PER_PART).options(**_LOSSLESS_CSV).csv(self.folder)
+        self._writer(snapshots, ROWS_PER_PART).options(header=True, **_LOSSLESS_CSV).csv(self.folder)
 
     def read(self, days: Sequence[dt.date] | None = None, runs: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days, with the source fields as text; empty text is null.
@@ -109,7 +108,8 @@ class RawLayer:
 
         damaged = "raise_error('A record of the raw snapshot ' || run || ' is damaged')"
         extras = "transform_values(extra_places, (name, place) -> cells[place])"
-        return records.join(self._places(headers), "layout").withColumns({
+        is_header = F.expr(f"cells[row_id_place] <=> '{ROW_ID_COLUMN}'")
+        return records.join(self._places(headers), "layout").where(~is_header).withColumns({
             "run_ts": time_from_path(F.substring_index("run", "_", 1)),
             "file_id": F.expr("IF(contains(run, '_'), bigint(substring_index(run, '_', -1)), NULL)"),
             "row_id": F.expr(f"coalesce(try_cast(cells[row_id_place] AS BIGINT), {damaged})"),

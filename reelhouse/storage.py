@@ -15,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet would otherwise buffer a hundred rows, several times over, before it first looks at their size.
+_FOR_HUGE_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+}
+
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
@@ -53,15 +61,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, huge_rows: bool = False) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet.
 
     Later steps read only the columns they need, and Spark knows the true size when it decides
-    whether the rows may be broadcast.
+    whether the rows may be broadcast. Say so if single rows hold megabytes.
     """
     spark, folder = rows.sparkSession, _staging_folder.get()
     path = f"{folder}/{label}-{uuid.uuid4().hex}" if folder else scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**(_FOR_HUGE_ROWS if huge_rows else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -30,7 +30,6 @@ settings.load_profile("spark")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session("tests", {
         "spark.master": "local[8]",
-        "spark.driver.memory": "6g",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
