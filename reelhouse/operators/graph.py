@@ -17,14 +17,14 @@ from reelhouse.operators.joins import lookup
 from reelhouse.storage import checkpoint
 
 
-def _contractor(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _collapser(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task body that maps the nodes of each chunk of edges to a root of their component within the chunk.
 
     The root is the node with the lowest scrambled id; plain ids would shorten a sorted chain by only one
     node per pass. The functions are nested so that they are shipped with the task.
     """
 
-    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def collapse(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         edges = pa.Table.from_batches(batches)
         ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
         scrambled = ends * np.int64(-0x61C8864680B583EB)
@@ -40,17 +40,17 @@ def _contractor(chunk_edges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         nodes = ends[first]
         return pa.record_batch({"node": nodes, "priority": priority[root], "root": nodes[root]})
 
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[pa.RecordBatch] = []
         for batch in batches:
             chunk.append(batch)
             if sum(map(len, chunk)) >= chunk_edges:
-                yield contract(chunk)
+                yield collapse(chunk)
                 chunk = []
         if chunk:
-            yield contract(chunk)
+            yield collapse(chunk)
 
-    return contract_chunks
+    return collapse_chunks
 
 
 def _roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
@@ -63,7 +63,7 @@ def _roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
     levels = []
     while True:
         shares = edges.repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
-        local = shares.mapInArrow(_contractor(chunk_edges), "node bigint, priority bigint, root bigint")
+        local = shares.mapInArrow(_collapser(chunk_edges), "node bigint, priority bigint, root bigint")
         roots = F.sort_array(F.collect_set(F.struct("priority", "root")))["root"]
         level = checkpoint(local.groupBy("node").agg(roots.alias("roots")))
         levels.append(level.selectExpr("node", "roots[0] AS root"))
@@ -131,49 +131,62 @@ def partner_counts(memberships: DataFrame, small_group: int = 64) -> DataFrame:
     return through_large.unionByName(through_small).groupBy("member").agg(F.sum("partners").alias("partners"))
 
 
+def _with_partner_sums(members: DataFrame, memberships: DataFrame, value: str) -> DataFrame:
+    """Add ``partner_sum``: the sum of ``value`` over a member's partners, once per shared group.
+
+    What a member receives from a group is the group's total minus its own part, so no pairs are needed.
+    """
+    links = memberships.select("member", "group")
+    totals = lookup(links, members.select("member", value), ["member"]).groupBy("group").agg(F.sum(value).alias("sum"))
+    received = lookup(links, totals, ["group"]).groupBy("member").agg(
+        F.sum("sum").alias("sum"), F.count("*").alias("groups")
+    )
+    return members.join(received, "member").selectExpr(*members.columns, f"sum - groups * {value} AS partner_sum")
+
+
 def influence(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """Weighted PageRank with mean 1, from :func:`with_group_sizes`: ``member``, ``weight``, ``influence``.
 
-    Two members weigh as many groups as they share. What a member receives from a group is the group's
-    total minus its own part, so a pass needs two aggregations and no pairs. In terms of ``x``, influence
-    per unit of weight, the equations are symmetric, and conjugate gradients solve them in a fraction of
-    the passes that plain repetition needs (the variant of Chronopoulos and Gear, with one reduction per pass).
+    Two members weigh as many groups as they share. With ``x`` as influence per unit of weight, every member has
+
+        weight * x - damping * (sum of x over its partners) = 1 - damping.
+
+    These equations are symmetric, so conjugate gradients solve them in a fraction of the passes that plain
+    repetition needs. This is the variant of Chronopoulos and Gear, with one checkpoint per pass. A member's
+    ``residual`` is what its equation is off by, ``correction`` that per unit of weight, and ``direction`` where
+    ``x`` moves next. Their ``_effect`` is the left-hand side with them in place of ``x``.
 
     The passes stop when the residuals prove every value to be within ``tolerance`` of the solution.
     """
     base = 1 - damping
-    edges = memberships.select("member", "group")
-    weight, x, residual = map(F.col, ("weight", "x", "residual"))
-    direction, image, product = map(F.col, ("direction", "image", "product"))
-    per_weight = residual / weight
-
-    def with_product(state: DataFrame) -> DataFrame:
-        """Add ``product``: the equations' left-hand side, with the residual per weight in place of ``x``."""
-        sent = lookup(edges, state.select("member", per_weight.alias("sent")), ["member"])
-        totals = sent.groupBy("group").agg(F.sum("sent").alias("total"))
-        received = lookup(edges, totals, ["group"]).groupBy("member").agg(F.sum("total").alias("total"))
-        from_partners = F.col("total") - F.col("groups") * per_weight
-        return state.join(received, "member").withColumn("product", residual - damping * from_partners).drop("total")
-
-    members = memberships.groupBy("member").agg(F.expr("sum(group_size - 1) AS weight"), F.count("*").alias("groups"))
-    zero = F.lit(0.0)
-    state = checkpoint(members.withColumns({"x": zero, "residual": F.lit(base), "direction": zero, "image": zero}))
+    weights = memberships.groupBy("member").agg(F.expr("sum(group_size - 1) AS weight"))
+    zeros = dict.fromkeys(["x", "direction", "direction_effect"], F.lit(0.0))
+    state = checkpoint(weights.withColumns({**zeros, "residual": F.lit(base)}))
     step, last_norm = 1.0, float("inf")
     while True:
+        state = state.withColumn("correction", F.col("residual") / F.col("weight"))
+        state = _with_partner_sums(state, memberships, "correction")
+        state = state.withColumn("correction_effect", F.col("residual") - damping * F.col("partner_sum"))
         seen = Observation()
-        state = checkpoint(with_product(state).observe(
+        state = checkpoint(state.drop("partner_sum").observe(
             seen,
-            F.sum(residual * per_weight).alias("norm"),
-            F.sum(product * per_weight).alias("curvature"),
-            F.max((F.abs(residual) - base * tolerance / 2) / weight).alias("excess"),
-            F.min(x).alias("lowest"),
+            F.expr("sum(residual * correction) AS norm"),
+            F.expr("sum(correction_effect * correction) AS curvature"),
+            F.max((F.abs("residual") - base * tolerance / 2) / F.col("weight")).alias("excess"),
+            F.min("x").alias("lowest"),
         ))
-        norm, curvature, excess, lowest = (seen.get.get(name) for name in ("norm", "curvature", "excess", "lowest"))
+        norm, curvature, excess, lowest = map(seen.get.get, ("norm", "curvature", "excess", "lowest"))
         # Residuals up to base * e move no value by more than the share e, and a further e per unit of
         # weight moves no x by more than e / base. Each gets half of the tolerance.
         if not norm or excess <= base * max(lowest, 0) * tolerance / 2:
-            return state.select("member", "weight", (x * weight).alias("influence"))
+            return state.selectExpr("member", "weight", "x * weight AS influence")
+
         carry = norm / last_norm
         step, last_norm = norm / (curvature - carry * norm / step), norm
-        turned = state.withColumns({"direction": per_weight + carry * direction, "image": product + carry * image})
-        state = turned.withColumns({"x": x + step * direction, "residual": residual - step * image}).drop("product")
+        state = state.withColumns({
+            "direction": F.col("correction") + carry * F.col("direction"),
+            "direction_effect": F.col("correction_effect") + carry * F.col("direction_effect"),
+        }).withColumns({
+            "x": F.col("x") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("direction_effect"),
+        })

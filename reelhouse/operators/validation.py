@@ -143,7 +143,7 @@ class Findings:
             F.expr(f"array({self._each('count_if(NOT _sound_{0})')}) AS unexpected"),
         )
 
-    def judge(self, tallies: DataFrame) -> DataFrame:
+    def results_from(self, tallies: DataFrame) -> DataFrame:
         """The results for counters from :meth:`tally`."""
         return self._verdicts(self._per_rule(tallies).withColumn("header", constant(self.table_columns)))
 

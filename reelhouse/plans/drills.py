@@ -80,4 +80,4 @@ def restart_drill(spark: SparkSession, lake_folder: str, warehouse_folder: str)
     after_dimensions = _PartlyWritable(warehouse, (FACT, DIM_MOVIES, *_BRIDGE_TABLES))
     for failing in (after_silver, after_dimensions):
         _expect_outage(lambda: catch_up(lake_folder, failing, profile=False))
-    return table_sizes(catch_up(lake_folder, warehouse))
+    return table_sizes(catch_up(lake_folder, Warehouse(spark, warehouse_folder)))

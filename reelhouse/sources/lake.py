@@ -45,7 +45,7 @@ def open_raw(spark: SparkSession, folder: str) -> DataFrame:
     """All raw rows, with their arrival order and the source fields as text: ``raw_movies``, or the lake's."""
     if _has_extract(spark, folder, "raw_movies"):
         return read_table(spark, folder, "raw_movies")
-    return Lake(spark, folder).raw.read().drop("ingest_date")
+    return Lake(spark, folder).raw.read().drop("ingest_date", "run")
 
 
 def open_silver(spark: SparkSession, folder: str) -> SilverLayer:

@@ -87,12 +87,12 @@ class RawLayer:
         snapshots = filed.selectExpr(*_FOLDERS, *map(quoted, own), f"row_id AS {ROW_ID_COLUMN}")
         self._writer(snapshots, ROWS_PER_PART).options(header=True, **_LOSSLESS_CSV).csv(self.folder)
 
-    def read(self, days: Sequence[dt.date] | None = None, runs: Sequence[str] | None = None) -> DataFrame:
+    def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days, with the source fields as text; empty text is null.
 
-        ``runs`` narrows them to some run names. Columns that the catalogue does not know are kept in the map
-        ``extra_fields``. All snapshots are read by position in one scan, and each layout's header, taken from
-        one of its files, says which position holds what.
+        Columns that the catalogue does not know are kept in the map ``extra_fields``. All snapshots are read
+        by position in one scan, and each layout's header, taken from one of its files, says which position
+        holds what.
         """
         folders = self._layout_folders(days or self.days())
         headers = self._headers(folders)
@@ -102,8 +102,6 @@ class RawLayer:
         cells = [f"_{place}" for place in range(max(map(len, headers.values())))]
         schema = ", ".join([*(f"{name} string" for name in (*cells, "layout", "run")), "ingest_date date"])
         records = self.spark.read.schema(schema).options(basePath=self.folder, **_LOSSLESS_CSV).csv(folders)
-        if runs is not None:
-            records = records.where(F.array_contains(constant(list(runs)), F.col("run")))
         records = records.selectExpr(*_FOLDERS, f"array({', '.join(cells)}) AS cells")
 
         damaged = "raise_error('A record of the raw snapshot ' || run || ' is damaged')"
@@ -116,6 +114,7 @@ class RawLayer:
             "extra_fields": F.expr(f"IF(size(extra_places) > 0, {extras}, NULL)"),
         }).selectExpr(
             "ingest_date",
+            "run",
             *ARRIVAL_ORDER,
             "extra_fields",
             *[f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(SOURCE_FIELDS)],

@@ -11,6 +11,8 @@ from reelhouse.quality.suites import ROW_RULES
 from reelhouse.sources.table_set import TableSet
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watch_parquet
 
+STATE_PARTITIONS = 2
+
 _RESULTS = "daily_results"
 _RESULT_COLUMNS = {
     "ingest_date": "date",
@@ -25,6 +27,16 @@ def _tables(spark: SparkSession, folder: str) -> TableSet:
     return TableSet(spark, folder, {_RESULTS: _RESULT_COLUMNS})
 
 
+def _with_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream with little state. Spark commits one store per shuffle partition and batch."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def start_validation_monitor(
     spark: SparkSession,
     input_folder: str,
@@ -35,12 +47,12 @@ def start_validation_monitor(
 ) -> StreamingQuery:
     """Publish each day's results of the row rules after every batch. The state is one row of counters per day."""
     tables = _tables(spark, output_folder)
-    rows = watch_parquet(spark, input_folder, LAYER_TABLES["raw_movies"], files_per_batch)
+    rows = watch_parquet(_with_small_state(spark), input_folder, LAYER_TABLES["raw_movies"], files_per_batch)
     findings = ROW_RULES.inspect(rows.withColumn("ingest_date", F.col("run_ts").cast("date")), ["ingest_date"])
 
     def publish(tallies: DataFrame) -> None:
         draft = tables.draft()
-        draft.replace(_RESULTS, findings.judge(tallies))
+        draft.replace(_RESULTS, findings.results_from(tallies))
         draft.publish()
 
     return for_each_batch(findings.tally(), publish, progress_folder, every, mode="complete")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from reelhouse.cli import main
 from reelhouse.jobs import JOBS
-from tests.helpers import rows
+from reelhouse.sources.lake import open_raw
+from tests.helpers import DAY_1, deliver, rows
 
 
 def test_from_a_csv_file_to_answers(spark, tmp_path, capsys):
@@ -25,6 +29,12 @@ def test_from_a_csv_file_to_answers(spark, tmp_path, capsys):
     assert "TWO" in capsys.readouterr().out
 
 
+def test_a_stream_catches_up_and_stops(spark, tmp_path):
+    inbox, lake = deliver(tmp_path / "inbox", DAY_1, 1, "id\n7\n"), str(tmp_path / "lake")
+    assert main(["stream", "raw", "--input", inbox, "--output", lake, "--progress", str(tmp_path / "progress")]) == 0
+    assert rows(open_raw(spark, lake), "file_id", "id") == [(1, "7")]
+
+
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
     assert main(["run", "--input", str(tmp_path), "--lake", str(tmp_path / "lake")]) == 1
     assert f"reelhouse: No CSV file in {tmp_path}\n" in capsys.readouterr().err
@@ -37,6 +47,11 @@ def test_every_job_is_listed_with_a_whole_sentence(capsys):
     assert all(description.endswith(".") for description in listed.values())
 
 
+def test_the_documentation_names_every_job():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == list(JOBS)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
