@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # At most this many integer keys are ever broadcast by hand: about 30 MB in an executor's memory.
 MAX_BROADCAST_KEYS = 1_000_000
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that one of them lacks is null in its rows."""
@@ -30,12 +32,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def all_rows(table: DataFrame) -> DataFrame:
+    """The narrowing that keeps everything."""
+    return table
+
+
+def narrowing_to(batch: DataFrame, key: str) -> Narrowing:
     """A step that thins a large table to the rows whose integer ``key`` occurs in the stored ``batch``.
 
     The keys of a small batch are broadcast, so the table is filtered as it is scanned and what remains is
     cheap to shuffle. For a larger batch the step lets all rows through, and the join after it does the work.
     """
     if batch.count() > MAX_BROADCAST_KEYS:
-        return lambda table: table
+        return all_rows
     return lambda table: table.join(F.broadcast(batch.select(key)), key, "left_semi")

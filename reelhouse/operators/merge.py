@@ -27,9 +27,13 @@ def first_of_new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str],
     return firsts.where("_stored = 0").drop("_stored")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with each row of ``batch`` replacing the whole row of its key, nulls included."""
-    return absent_from(stored, batch, keys).unionByName(batch.selectExpr(*stored.columns))
+def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_keys: DataFrame | None = None) -> DataFrame:
+    """``stored`` with each row of ``batch`` replacing the whole row of its key, nulls included.
+
+    ``batch_keys`` may be a table with the same keys as ``batch`` that is cheaper to read.
+    """
+    kept = absent_from(stored, batch if batch_keys is None else batch_keys, keys)
+    return kept.unionByName(batch.selectExpr(*stored.columns))
 
 
 def newer_than_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

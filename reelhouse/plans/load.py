@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelhouse import model
 from reelhouse.functions.lists import list_names
 from reelhouse.model import DIM_MOVIES, FACT, Bridge, Dimension
-from reelhouse.operators.joins import lookup, narrowing_to, union_all
+from reelhouse.operators.joins import all_rows, lookup, narrowing_to, union_all
 from reelhouse.operators.merge import assign_keys, first_of_new_keys, newer_than_stored, upsert
 from reelhouse.parallel import concurrently
 from reelhouse.sources.silver import SilverLayer, arrival_order, latest_per_movie
@@ -96,7 +96,7 @@ class _Merge:
         ])
         self._new, self.highest_keys = _new_members(draft.base, self._names, dimensions, highest)
         batch = self._movies if movies else self._names
-        self._concerned = narrowing_to(batch, "movie_id") if trickle else lambda stored: stored
+        self._narrow = narrowing_to(batch, "movie_id") if trickle else all_rows
 
     def add_members(self, dimension: Dimension) -> None:
         if dimension.table in self._new:
@@ -108,16 +108,17 @@ class _Merge:
         """Link each movie to every member that bears one of its names, unless the pair is stored."""
         mentions = self._names.selectExpr("movie_id", "loaded_on", f"explode({bridge.dimension.table}) AS member_name")
         keys = self._members(bridge.dimension).withColumnRenamed("member_id", bridge.member_key)
-        pairs, stored = lookup(mentions, keys, ["member_name"]), self._concerned(self._base.table(bridge.table))
+        pairs, stored = lookup(mentions, keys, ["member_name"]), self._base.table(bridge.table, narrow=self._narrow)
         self._draft.append(bridge.table, first_of_new_keys(pairs, stored, ["movie_id", bridge.member_key], "loaded_on"))
 
     def upsert_movies(self, name: str) -> None:
         rows = self._fact_rows() if name == FACT else self._movies.fillna(MOVIE_DEFAULTS)
-        stored = self._base.table(name, lineage=True)
+        stored = self._base.table(name, lineage=True, narrow=self._narrow)
         if self._trickle:
-            self._draft.update(name, newer_than_stored(rows, self._concerned(stored), ["movie_id"], "loaded_on"))
+            self._draft.update(name, newer_than_stored(rows, stored, ["movie_id"], "loaded_on"))
         else:
-            self._draft.replace(name, upsert(stored, rows, ["movie_id"]))
+            # The staged movies have a known size, so the stored table is not shuffled for a small load.
+            self._draft.replace(name, upsert(stored, rows, ["movie_id"], batch_keys=self._movies))
 
     def _fact_rows(self) -> DataFrame:
         """The movies with their keys. Should a dimension hold a name twice, the lower key is taken."""

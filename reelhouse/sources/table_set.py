@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.cleaning import keep_first
+from reelhouse.operators.joins import Narrowing, all_rows
 from reelhouse.operators.merge import upsert
 from reelhouse.parallel import concurrently
 from reelhouse.sources.tables import Columns, ddl, read_parquet
@@ -45,15 +46,18 @@ class State:
     version: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def table(self, name: str, lineage: bool = False) -> DataFrame:
-        """A table's rows, with ``loaded_on`` if ``lineage``. One that was never written is empty."""
+    def table(self, name: str, lineage: bool = False, narrow: Narrowing = all_rows) -> DataFrame:
+        """A table's rows, with ``loaded_on`` if ``lineage``. One that was never written is empty.
+
+        ``narrow`` selects keys as the files are scanned, before any updates are applied.
+        """
         if name not in self.schemas:
             raise FileNotFoundError(f"No table {name}, only: {', '.join(self.schemas) or 'none'}")
         if not self.updates.get(name):
-            return self.read(name, self.folders.get(name, []), lineage)
+            return narrow(self.read(name, self.folders.get(name, []), lineage))
         key = list(self.schemas[name])[:1]
-        latest = keep_first(self.read(name, self.updates[name]), key, [-F.unix_date("loaded_on")])
-        rows = upsert(self.read(name, self.folders[name]), latest, key)
+        latest = keep_first(narrow(self.read(name, self.updates[name])), key, [-F.unix_date("loaded_on")])
+        rows = upsert(narrow(self.read(name, self.folders[name])), latest, key)
         return rows if lineage else rows.drop(*LINEAGE)
 
     def read(self, name: str, folders: Sequence[str], lineage: bool = True) -> DataFrame:

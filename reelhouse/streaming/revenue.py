@@ -57,7 +57,7 @@ class RevenueTotals:
         draft = self._tables.draft()
         latest = latest_per_movie(silver, ["original_language", "revenue"])
         incoming = stage(latest.toDF("movie_id", "loaded_on", "language_code", "revenue"), "incoming")
-        stored = draft.base.table("contributions", lineage=True).transform(narrowing_to(incoming, "movie_id"))
+        stored = draft.base.table("contributions", lineage=True, narrow=narrowing_to(incoming, "movie_id"))
         compared = incoming.join(stored.selectExpr("movie_id", "struct(*) AS last"), "movie_id", "left")
         changes = stage(compared.where("coalesce(loaded_on > last.loaded_on, true)"), "changes")
         self._publish(draft, changes, _counted(changes, 1).union(_counted(changes.select("last.*"), -1)))

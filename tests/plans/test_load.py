@@ -69,6 +69,13 @@ def test_one_load_of_all_days_equals_loading_them_in_order(spark, day_by_day, si
     assert contents(load(Warehouse(spark, str(tmp_path)), silver.read())) == contents(day_by_day.state())
 
 
+def test_trickled_days_in_any_order_give_the_same_movies_without_a_rewrite(spark, day_by_day, silver, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    states = [load(warehouse, silver.read([day]), ["fact_movies"], trickle=True) for day in (DAY_1, DAY_2, DAY_1)]
+    assert states[-1].folders["fact_movies"] == states[0].folders["fact_movies"]
+    assert rows(states[-1].table("fact_movies")) == rows(day_by_day.state().table("fact_movies"))
+
+
 def test_a_new_member_never_inherits_an_orphan_link(spark, tmp_path):
     folder = extracts(
         tmp_path, silver_movies=MOVIES[:1], dim_genre=[(1, "Drama"), (2, "Drama")], bridge_movie_genre=[(9, 7), (9, 7)]

@@ -75,6 +75,7 @@ def test_updates_replace_rows_by_key_without_rewriting_the_table(tables, named):
     expected = [(1, "a", DAY_1), (2, "c", DAY_2), (3, "e", DAY_3)]
     assert updated.folders["left"] == first.folders["left"]
     assert rows(updated.table("left", lineage=True)) == expected
+    assert rows(updated.table("left", narrow=lambda table: table.where("id < 3"))) == [(1, "a"), (2, "c")]
 
     merged = tables.compact(max_folders=1, max_update_share=100)
     assert (merged.folders["left"], len(merged.updates["left"])) == (first.folders["left"], 1)
