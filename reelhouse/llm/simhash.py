@@ -107,8 +107,10 @@ def _close_pairs(members: np.ndarray, max_distance: int) -> tuple[np.ndarray, np
     mask, key, fingerprint = (np.ascontiguousarray(column) for column in members.T)
     count = len(fingerprint)
     cell = np.cumsum(run_starts(mask, key))
-    # A byte that the mask fixes is shared by the whole cell, so it is counted without being listed.
+    # A byte that the mask fixes is shared by the whole cell, so it is counted without being listed. That stops one
+    # short of the minimum, or a close pair might meet in no list at all.
     fixed = mask.view(np.uint8).reshape(-1, 8) == 0xFF
+    fixed &= fixed.cumsum(axis=1) < 8 - max_distance
     row, position = np.nonzero(~fixed)
     posting_list = (cell[row] * 8 + position) * 256 + fingerprint.view(np.uint8).reshape(-1, 8)[row, position]
     order = np.argsort(posting_list, kind="stable")
@@ -155,8 +157,8 @@ def fingerprint_groups(fingerprints: DataFrame, max_distance: int = 3, cell_size
 
     ``cell_size`` bounds how many fingerprints are indexed together. It does not change the result.
     """
-    if not 0 <= max_distance <= 6:
-        raise ValueError("max_distance must be between 0 and 6, or close pairs need not share two bytes")
+    if not 0 <= max_distance <= 7:
+        raise ValueError("max_distance must be between 0 and 7, or close pairs need not share a byte")
     if cell_size < 2**max_distance:
         raise ValueError("cell_size must be at least 2 ** max_distance, or a crowded cell may not be divisible")
     distinct = stage(fingerprints.select("fingerprint").distinct(), "simhash-distinct")
