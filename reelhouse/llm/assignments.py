@@ -37,6 +37,8 @@ _MARKS = ("=", ":", "</", "#define")
 
 # Constants can double a value with every line. Beyond this length more of it does not change how secret it looks.
 _VALUE_CHARACTERS = 1024
+# An unquoted run of this length is one opaque value. Searching it for more assignments would take quadratic time.
+_OPAQUE_CHARACTERS = 256
 
 
 @dataclass(eq=False)
@@ -88,7 +90,8 @@ def bindings(text: str) -> Iterator[Binding]:
     if not any(mark in text for mark in _MARKS):
         return
     constants: dict[str, Binding] = {}
-    for target in _TARGET.finditer(text):
+    position = 0
+    while target := _TARGET.search(text, position):
         binding = Binding(target["name"] or target["macro"] or target["element"])
         if target["operator"] == "+=" and (before := constants.get(binding.name)):
             binding.append(binding.use(before), before.quoted)
@@ -97,6 +100,8 @@ def bindings(text: str) -> Iterator[Binding]:
             binding.spans.append(target.span("content"))
         else:
             _read_value(text, target.end(), binding, constants)
+        is_opaque = binding.spans and not binding.quoted and len(binding.value) >= _OPAQUE_CHARACTERS
+        position = binding.spans[0][1] if is_opaque else target.end()
         constants.pop(binding.name, None)
         if binding.spans or binding.uses:
             constants[binding.name] = binding

@@ -115,7 +115,7 @@ def best_fit_decreasing(kinds: Sequence[Items], capacity: int) -> Iterator[Run]:
 
 
 def capacity_for(kinds: Sequence[Items], bins: int) -> int:
-    """A capacity at which the items fit ``bins`` bins, while one less does not: the bins then fill evenly."""
+    """A tight capacity, from the even share up, at which the items fit ``bins`` bins. Those then fill evenly."""
 
     def fits(capacity: int) -> bool:
         return all(run.first_bin + run.bins <= bins for run in best_fit_decreasing(kinds, capacity))
