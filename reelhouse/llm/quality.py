@@ -104,7 +104,8 @@ def train_quality_model(
     The sample is drawn by a hash of the id and bounds all that is broadcast or collected. Labels other than 0 and
     1, labels that contradict each other, and labels without an id or a document are ignored. An id counts once.
     """
-    known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    known = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     known = stage(known.where("label IN (0, 1)").withColumn("draw", uniform(seed, "doc_id")), "labels")
     # Thinning first keeps the many tasks of a large table from each offering a whole sample.
     likely = known.where(F.col("draw") * known.count() < 2 * sample_rows + 100)

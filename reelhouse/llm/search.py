@@ -11,8 +11,6 @@ one block. Nothing is broadcast or collected. A window then merges the shards' r
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -145,10 +143,12 @@ def top_inner_products(
         home = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
         return rows.withColumn(own, home).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(block, shard, k, exclude_self)
+
     cells = dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard").cogroup(
         dealt(candidates, "shard", shards, "block", blocks).groupBy("block", "shard")
     )
-    search = partial(_search_shard, k=k, exclude_self=exclude_self)
-    found = cells.applyInArrow(lambda block, shard: search(block, shard), "query_id bigint, vec_id bigint, score bigint")
+    found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     merged = top_k(found, k, [F.desc("score"), "vec_id"], by=["query_id"])
     return merged.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

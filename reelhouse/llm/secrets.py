@@ -14,9 +14,10 @@ from reelhouse.llm.assignments import Binding, bindings
 from reelhouse.llm.columns import with_computed
 from reelhouse.llm.texts import decoded
 
+_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 # The shapes that always count: a pattern, the group whose length decides, and its least length.
 PATTERNS = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 2, 6),
+    "assign": (re.compile(_ASSIGNMENT), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
@@ -118,6 +119,7 @@ def redact_secrets(docs: DataFrame, min_score: float = 0.6, mask: str = "<SECRET
         return "".join(kept) + text[position:]
 
     def redact(texts: pa.Array) -> list:
-        return [[redacted(text) if known else None for text, known in zip(decoded(texts), texts.is_valid().to_pylist())]]
+        is_known = texts.is_valid().to_pylist()
+        return [[redacted(text) if known else None for text, known in zip(decoded(texts), is_known)]]
 
     return with_computed(docs, "text string", redact, "text")

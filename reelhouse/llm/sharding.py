@@ -41,7 +41,9 @@ def _first_slots(members: DataFrame, capacity: int | None, shards: int | None) -
         lookup(numbered, runs, ["size", "slots"])
         .selectExpr("*", "n_through - n - first_item * slots AS in_run", "per_bin * slots AS per_shard")
         .where("in_run >= 0 AND in_run < bins * per_shard")
-        .selectExpr("member", "int(first_bin + in_run DIV per_shard) AS shard", "first_slot + in_run % per_shard AS slot")
+        .selectExpr(
+            "member", "int(first_bin + in_run DIV per_shard) AS shard", "first_slot + in_run % per_shard AS slot"
+        )
     )
 
 

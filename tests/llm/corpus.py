@@ -14,7 +14,7 @@ SYLLABLES = {
 }
 
 # Null, empty, blank, unusual white space, no letters, other scripts, control characters and one very long word.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "A B C \x1c", "12 34 !?", "漢字 😀 İß\x00 ﻿", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "a", "A\u00a0B\u2003C \x1c", "12 34 !?", "漢字 😀 İß\x00 \ufeff", "x" * 70_000]
 
 
 def prose(seed: object, words: int, language: str = "aa") -> str:

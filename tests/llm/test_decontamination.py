@@ -84,7 +84,10 @@ def test_spans_point_into_the_original_text_in_any_number_of_blocks(spark):
     whole = with_leaks(docs, table)
     found = by_id(whole, "leaks")
     assert "Exchange" not in plan_of(whole)
-    assert {doc: [(leak.item_id, texts[doc][leak.start:leak.end]) for leak in leaks] for doc, leaks in found.items() if leaks} == {
+    assert {
+        doc: [(leak.item_id, texts[doc][leak.start:leak.end]) for leak in leaks]
+        for doc, leaks in found.items() if leaks
+    } == {
         0: [(0, shouted), items[2]], 1: [items[1]],
     }
     assert by_id(with_leaks(docs, table, block_chars=500), "leaks") == found

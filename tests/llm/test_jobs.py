@@ -15,7 +15,9 @@ from tests.helpers import assert_same_rows, rows
 from tests.llm.corpus import SYLLABLES, prose
 
 COLUMNS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "doc": pa.int64()},
+    "documents": {
+        "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "doc": pa.int64()
+    },
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
@@ -80,7 +82,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     result = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
     tables = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
     assert [table.columns for table in tables[:-1]] == [list(COLUMNS["documents"])] * 4
-    identified, distinct, decontaminated, mixed, sharded = ([doc_id for (doc_id,) in rows(table, "doc_id")] for table in tables)
+    identified, distinct, decontaminated, mixed, sharded = (
+        [doc_id for (doc_id,) in rows(table, "doc_id")] for table in tables
+    )
     assert identified == sorted([*range(90), 2, 110, 111, 120])
     assert distinct == [*range(90), 120]
     assert decontaminated == list(range(90))

@@ -25,7 +25,9 @@ def labelled(spark, numbers, words):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = documents(spark, [(None, "kalo", "aa"), (900, None, "xx"), (901, "1 2", "yy"), (902, "abc", None)], "lang string")
+    unusable = documents(
+        spark, [(None, "kalo", "aa"), (900, None, "xx"), (901, "1 2", "yy"), (902, "abc", None)], "lang string"
+    )
     return train_language_model(labelled(spark, range(150), 60).union(unusable), QUICK)
 
 
@@ -43,7 +45,9 @@ def test_the_whole_text_counts_and_case_does_not(spark, model):
 
 def test_texts_without_letters_and_unseen_scripts_are_rejected(spark, model):
     kept = [(None, prose(1, 9), "x"), (9, prose(2, 9), "y"), (9, prose(2, 9), "y")]
-    unknown = [(1, None, None), (2, "", None), (3, "12 + 7 😀", None), (4, "это совсем другой язык и другие буквы", None)]
+    unknown = [
+        (1, None, None), (2, "", None), (3, "12 + 7 😀", None), (4, "это совсем другой язык и другие буквы", None)
+    ]
     docs = documents(spark, kept + unknown, "rejected string")
     judged = by_id(with_language(docs.where("doc_id < 9"), model), "language", "language_score", "rejected")
     assert judged[1] == judged[2] == judged[3] == ("und", 0.0, True)
@@ -57,7 +61,9 @@ def test_more_languages_than_dimensions(spark):
 
 
 def test_the_sample_is_bounded_and_keeps_a_rare_language(spark):
-    docs = documents(spark, [(n, "x" * 100 + str(n), "rare" if n < 3 else "common") for n in range(2000)], "lang string")
+    docs = documents(
+        spark, [(n, "x" * 100 + str(n), "rare" if n < 3 else "common") for n in range(2000)], "lang string"
+    )
     assert Counter(LanguageTraining(sample_rows=40).sample(docs)["lang"].to_pylist()) == {"common": 20, "rare": 3}
     assert Counter(LanguageTraining(sample_bytes=1000).sample(docs)["lang"].to_pylist()) == {"common": 5, "rare": 3}
 

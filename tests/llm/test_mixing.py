@@ -18,22 +18,29 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 ])
 def test_the_excess_of_full_sources_is_shared_again(spark, budget, expected):
     sources = spark.createDataFrame(
-        [("a", 10, 5.0), ("b", 50, 2.0), ("c", 130, 1.0), ("d", 10, None)], "source string, source_size long, weight double"
+        [("a", 10, 5.0), ("b", 50, 2.0), ("c", 130, 1.0), ("d", 10, None)],
+        "source string, source_size long, weight double"
     )
     assert [target for *_, target in rows(source_targets(sources, budget, 2))] == pytest.approx(expected)
 
 
 def test_weights_follow_code_points_with_null_last(spark):
-    docs = documents(spark, [(number, "w " * 80, source) for number, source in enumerate([None, "é", "a", "B"])], "source string")
+    docs = documents(
+        spark, [(number, "w " * 80, source) for number, source in enumerate([None, "é", "a", "B"])], "source string"
+    )
     targets = dict(with_copies(docs, cycled_weights([5, 2, 1]), budget=13 / 32).select("source", "target").collect())
     assert targets == pytest.approx({"B": 50, "a": 20, "é": 10, None: 50})
 
 
 def test_the_mix_comes_near_its_targets_without_python(spark, like_a_cluster):
-    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('w ', int(id % 7)) AS text", "IF(id % 3 = 0, 'x', 'y') AS source")
+    docs = spark.range(6000).selectExpr(
+        "id AS doc_id", "repeat('w ', int(id % 7)) AS text", "IF(id % 3 = 0, 'x', 'y') AS source"
+    )
     weighting = listed_weights(spark.createDataFrame([("x", 1), ("y", 1)], "source string, weight int"))
     counted = with_copies(docs, weighting)
-    totals = counted.groupBy("source").agg(F.max("target"), F.expr("sum(size * copies)"), F.sort_array(F.collect_set("copies")))
+    totals = counted.groupBy("source").agg(
+        F.max("target"), F.expr("sum(size * copies)"), F.sort_array(F.collect_set("copies"))
+    )
     for (_, target, taken, copies), possible in zip(rows(totals), ([1, 2], [0, 1])):
         assert taken == pytest.approx(target, rel=0.03) and copies == possible
     mixed = mix_sources(docs.repartition(7), weighting)
@@ -43,7 +50,9 @@ def test_the_mix_comes_near_its_targets_without_python(spark, like_a_cluster):
 
 def test_odd_rows(spark):
     odd = [(number, text, "s", "kept") for number, text in enumerate(ODD_TEXTS)]
-    docs = documents(spark, [*odd, odd[3], (None, "no id", None, "kept"), (50, "", "wordless", "kept")], "source string, size string")
+    docs = documents(
+        spark, [*odd, odd[3], (None, "no id", None, "kept"), (50, "", "wordless", "kept")], "source string, size string"
+    )
     sizes = with_copies(docs, cycled_weights([1])).where("source = 's'").distinct()
     assert list(dict(sorted(by_id(sizes, "size").items())).values()) == [0, 0, 0, 1, 2, 3, 4, 1]
     doubled = mix_sources(docs, cycled_weights([1]), budget=2)

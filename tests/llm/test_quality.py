@@ -57,7 +57,9 @@ def test_trees_learn_an_interaction_and_flat_traversal_follows_them():
 def test_held_out_documents_are_judged_right_from_a_bounded_sample(spark):
     texts = [prose(number, 30 + number % 90) for number in range(600)]
     texts = [SPOILERS[number % 3](text) if number % 4 == 0 else text for number, text in enumerate(texts)]
-    docs, known = documents(spark, enumerate(texts)), labels(spark, [(number, int(number % 4 > 0)) for number in range(400)])
+    docs, known = documents(spark, enumerate(texts)), labels(
+        spark, [(number, int(number % 4 > 0)) for number in range(400)]
+    )
     model = train_quality_model(docs, known, sample_rows=200)
     scores = by_id(with_quality(docs, model), "quality_score")
     assert np.mean([(scores[number] > 0.5) == (number % 4 > 0) for number in range(400, 600)]) > 0.97
@@ -66,6 +68,9 @@ def test_held_out_documents_are_judged_right_from_a_bounded_sample(spark):
 
 
 def test_without_a_usable_label_every_row_scores_one_half(spark):
-    docs = documents(spark, [(None, "x", "old"), *[(number // 2, text, "old") for number, text in enumerate(ODD_TEXTS)]], "quality_score string")
+    docs = documents(
+        spark, [(None, "x", "old"), *[(number // 2, text, "old") for number, text in enumerate(ODD_TEXTS)]],
+        "quality_score string"
+    )
     model = train_quality_model(docs, labels(spark, [(0, None), (1, 0), (1, 1), (2, 7), (None, 1), (99, 1)]))
     assert rows(with_quality(docs, model), "quality_score") == [(0.5,)] * 9

@@ -24,7 +24,9 @@ def plain_top(queries, candidates, k):
 @pytest.mark.parametrize("density", [0.1, 1.0])
 def test_pruning_keeps_exactly_the_scores_that_reach_the_threshold(density):
     random = np.random.default_rng(0)
-    weights, postings = (random.integers(-9, 10, shape) * (random.random(shape) < density) for shape in [(40, 30), (30, 500)])
+    weights, postings = (
+        random.integers(-9, 10, shape) * (random.random(shape) < density) for shape in [(40, 30), (30, 500)]
+    )
     scores = weights @ postings
     thresholds = np.sort(scores, axis=1)[np.arange(40), random.choice([0, 250, 490, 499], 40)]
     found = set(zip(*competitive(weights, postings, thresholds)))

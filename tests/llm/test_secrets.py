@@ -16,7 +16,7 @@ def spelled(text, literal):
     ("token=abcde token:\tabcdef", []),
     # The first match is too short, and has used up the name of the second.
     ("secret:token: abcdefgh", []),
-    ("ſecret=abcdefgh toKen=abcdefgh", []),
+    ("ſecret=abcdefgh to\u212aen=abcdefgh", []),
     (f"AKIA{'Q' * 15} xAKIA{'7' * 16}x", [f"AKIA{'7' * 16}"]),
     (f"{'a' * 23} {'A' * 30} z{'0f' * 12}z", ["0f" * 12]),
     (f"passwd={'ab' * 12}", [f"passwd={'ab' * 12}", "ab" * 12]),

@@ -34,7 +34,9 @@ def assert_exact(spark, texts, window, **options):
 def test_matches_brute_force(spark, like_a_cluster, window):
     draw, shared = random.Random(window), prose("shared", 300).split()
     texts = [
-        " ".join([prose(seed, draw.randrange(30)), *shared[draw.randrange(200):][:draw.randrange(15, 90)], prose(-seed, 9)])
+        " ".join(
+            [prose(seed, draw.randrange(30)), *shared[draw.randrange(200):][:draw.randrange(15, 90)], prose(-seed, 9)]
+        )
         for seed in range(60)
     ]
     texts += [" ".join(draw.choices("ab", k=3000)), "again " * 500, "tick tock " * 90, *texts[:5], *ODD_TEXTS]
@@ -54,8 +56,10 @@ def test_a_phrase_in_every_document_is_spread_over_the_buckets(spark):
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, [
-        (1, "a b  c", "x", 0), (1, "a b  c", "x", 0), (None, "a b c", "y", 0), (2, "z a b c", "z", 0), (3, None, None, 0),
+        (1, "a b  c", "x", 0), (1, "a b  c", "x", 0), (None, "a b c", "y", 0), (2, "z a b c", "z", 0),
+        (3, None, None, 0),
     ], "start string, n_words int")
     assert rows(remove_repeated_passages(docs, 3), "doc_id", "start", "text", "n_words", "n_removed") == [
-        (None, "y", "a b c", 3, 0), (1, "x", "a b c", 3, 0), (1, "x", "a b c", 3, 0), (2, "z", "z", 4, 3), (3, None, "", 0, 0),
+        (None, "y", "a b c", 3, 0), (1, "x", "a b c", 3, 0), (1, "x", "a b c", 3, 0), (2, "z", "z", 4, 3),
+        (3, None, "", 0, 0),
     ]

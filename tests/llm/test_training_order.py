@@ -42,7 +42,7 @@ def test_cached_pieces_give_the_ids_of_the_whole_text(vocabulary):
     tokeniser, plain, end = Tokeniser(vocabulary), vocabulary.encoding(), vocabulary.end_of_text()
 
     @settings(max_examples=300)
-    @given(st.lists(st.none() | st.text("ab1 \n\t's.é  😀\x00", max_size=30), min_size=1, max_size=5))
+    @given(st.lists(st.none() | st.text("ab1 \n\t's.é\u00a0\u2003😀\x00", max_size=30), min_size=1, max_size=5))
     def agrees(texts):
         ids, bounds = tokeniser.encode(pa.array(texts, pa.string()))
         expected = [[*plain.encode_ordinary(text or ""), end] for text in texts]
@@ -52,11 +52,15 @@ def test_cached_pieces_give_the_ids_of_the_whole_text(vocabulary):
 
 
 def test_every_text_comes_back_from_the_shards(spark, vocabulary, tmp_path):
-    texts = [*(prose(seed, seed * 3, "cc") for seed in range(40)), *ODD_TEXTS, "<|endoftext|>", prose("long", 2000) * 120]
+    texts = [
+        *(prose(seed, seed * 3, "cc") for seed in range(40)), *ODD_TEXTS, "<|endoftext|>", prose("long", 2000) * 120
+    ]
     records = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     folder = str(tmp_path / "a folder %20")
     docs = documents(spark, records).selectExpr("*", "1 AS slot", "2 AS ids")
-    index = materialise(docs, folder, vocabulary, "key", sequence_length=500, shard_sequences=300).orderBy("slot").collect()
+    index = materialise(
+        docs, folder, vocabulary, "key", sequence_length=500, shard_sequences=300
+    ).orderBy("slot").collect()
 
     layout, stored = read_layout(folder), np.array(list(read_sequences(folder)))
     assert [row.slot for row in index] == list(range(layout.sequences)) != [row.sequence for row in index]
