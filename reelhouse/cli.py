@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.feed import Feed
+from reelhouse.functions.readings import ISO_DATE
 from reelhouse.jobs import JOBS, JOBS_BY_TOPIC, description, writes_files
 from reelhouse.plans.daily_run import daily_run
 from reelhouse.plans.ingest import ingest
@@ -17,8 +19,10 @@ from reelhouse.plans.load import load_latest
 from reelhouse.plans.refine import refine
 from reelhouse.session import DEFAULT_MEMORY, build_session
 from reelhouse.sources.csv_files import CSV_FILES
+from reelhouse.sources.database import Database
 from reelhouse.sources.lake import Lake
 from reelhouse.sources.warehouse import Warehouse, open_warehouse, table_sizes
+from reelhouse.storage import temporary_staging
 from reelhouse.streaming.gold import start_gold_load
 from reelhouse.streaming.monitor import start_validation_monitor
 from reelhouse.streaming.raw import start_raw_ingest
@@ -38,6 +42,10 @@ def _warehouse_folder(spark: SparkSession, options: Namespace) -> str:
     return options.warehouse or Lake(spark, options.lake).warehouse
 
 
+def _feed(options: Namespace) -> Feed:
+    return Feed(tuple(options.date_format or [ISO_DATE]), tuple(options.missing or ()), options.strict_adult)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -47,20 +55,22 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Ingest, refine and load all deliveries."""
-    state = daily_run(
-        spark, options.input, options.lake, options.warehouse, options.run_ts, options.since, options.pattern
-    )
+    selection = options.run_ts, options.since, options.pattern
+    database = Database.configured(spark) if options.database else None
+    state = daily_run(spark, options.input, options.lake, options.warehouse, *selection, _feed(options), database)
     table_sizes(state).orderBy("table_name").show(truncate=False)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Validate delivered CSV files and snapshot them in the raw layer."""
-    print(ingest(spark, options.input, options.lake, options.run_ts, options.since, options.pattern).message)
+    selection = options.run_ts, options.since, options.pattern
+    print(ingest(spark, options.input, options.lake, *selection, _feed(options)).message)
 
 
 def _refine(spark: SparkSession, options: Namespace) -> None:
     """Turn raw days into silver snapshots and profile the last."""
-    refine(spark, options.lake, options.day).groupBy("snapshot_date").count().orderBy("snapshot_date").show()
+    snapshots = refine(spark, options.lake, options.day, feed=_feed(options))
+    snapshots.groupBy("snapshot_date").count().orderBy("snapshot_date").show()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -81,7 +91,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 def _job(spark: SparkSession, options: Namespace) -> None:
     """Run a report, check or export by name."""
     outputs = {"output": options.output} if options.output else {}
-    _deliver(JOBS[options.name](spark, options.data, **outputs), options)
+    with temporary_staging(spark):
+        _deliver(JOBS[options.name](spark, options.data, **outputs), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -112,6 +123,11 @@ def _parser() -> ArgumentParser:
     inbox.add_argument("--since", type=dt.date.fromisoformat, help="skip files delivered before this day")
     inbox.add_argument("--run-ts", type=dt.datetime.fromisoformat, help="time of the files whose path states none")
 
+    feed = ArgumentParser(add_help=False)
+    feed.add_argument("--date-format", action="append", help=f"a date pattern; may be repeated (default: {ISO_DATE})")
+    feed.add_argument("--missing", action="append", help="one more text that means no value; may be repeated")
+    feed.add_argument("--strict-adult", action="store_true", help="refuse a day with an adult value that is no flag")
+
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="folder that holds the layers")
 
@@ -132,9 +148,11 @@ def _parser() -> ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    command("run", _run, inbox, warehouse)
-    command("ingest", _ingest, inbox, lake)
-    command("refine", _refine, lake).add_argument(
+    command("run", _run, inbox, warehouse, feed).add_argument(
+        "--database", action="store_true", help="also keep the configured SQL database up to date"
+    )
+    command("ingest", _ingest, inbox, lake, feed)
+    command("refine", _refine, lake, feed).add_argument(
         "--day", type=dt.date.fromisoformat, action="append", help="may be repeated (default: the latest day)"
     )
     command("load", _load, warehouse)

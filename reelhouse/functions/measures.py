@@ -19,15 +19,40 @@ def total(amount: Column | str) -> Column:
     return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast(TOTAL_TYPE))
 
 
-def rounded_mean(number: Column, places: int) -> Column:
-    """The mean of doubles, halves away from zero.
+def mean_parts(number: Column) -> Column:
+    """The counts and sums behind a mean of doubles. Those of several groups add up by :func:`merged_mean_parts`."""
+    exact = number.try_cast("decimal(28,18)")
+    return F.struct(
+        F.count(number).alias("values"),
+        F.count(exact).alias("exact_values"),
+        F.try_sum(exact).alias("exact_sum"),
+        F.sum(number).alias("sum"),
+    )
+
+
+def merged_mean_parts(parts: Column) -> Column:
+    """The :func:`mean_parts` of all groups together. A group whose exact sum overflowed has no exact values."""
+    return F.struct(
+        F.sum(parts["values"]).alias("values"),
+        F.sum(F.when(F.isnotnull(parts["exact_sum"]), parts["exact_values"])).alias("exact_values"),
+        F.try_sum(parts["exact_sum"]).alias("exact_sum"),
+        F.sum(parts["sum"]).alias("sum"),
+    )
+
 
-    It is taken over their decimal forms, because a floating-point sum would let the row order decide
+def rounded_mean_of(parts: Column, places: int) -> Column:
+    """The mean that :func:`mean_parts` describe, halves away from zero.
+
+    It is taken over the doubles' decimal forms, because a floating-point sum would let the row order decide
     which way a half falls. Only values too large for that fall back to floating point.
     """
-    exact = number.try_cast("decimal(28,18)")
-    exact_mean = F.round(F.try_avg(exact), places).cast("double")
-    return F.coalesce(F.when(F.count(exact) == F.count(number), exact_mean), F.round(F.avg(number), places))
+    exact, floating = (F.round(F.try_divide(parts[name], parts["values"]), places) for name in ("exact_sum", "sum"))
+    return F.coalesce(F.when(parts["exact_values"] == parts["values"], exact.cast("double")), floating)
+
+
+def rounded_mean(number: Column, places: int) -> Column:
+    """The mean of doubles, rounded as by :func:`rounded_mean_of`."""
+    return rounded_mean_of(mean_parts(number), places)
 
 
 def percent_half_even(part: Column, whole: Column) -> Column:

@@ -21,6 +21,8 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+ISO_DATE = "yyyy-MM-dd"
+
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _SHORT_INTEGER = r"\A-?\d{1,18}\z"
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
@@ -73,9 +75,18 @@ def as_amount(text: Column) -> Column:
     return _as_decimal(text, "decimal(20,2)")
 
 
-def as_date(text: Column) -> Column:
-    """A real calendar day written exactly as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+def as_date(text: Column, formats: Sequence[str] = (ISO_DATE,)) -> Column:
+    """A real day of the years 1 to 9999, written exactly as the first of ``formats`` that fits would write it."""
+
+    def written_as(pattern: str) -> Column:
+        if pattern == ISO_DATE:
+            return F.when(text.rlike(_DATE), text.try_cast("date"))
+        return once(
+            F.try_to_date(text, pattern),
+            lambda day: F.when(F.year(day).between(1, 9999) & (F.date_format(day, pattern) == text), day),
+        )
+
+    return F.coalesce(*map(written_as, formats))
 
 
 def as_flag(text: Column) -> Column:

@@ -13,7 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from reelhouse.mining import companies, duplicates, genre_model, genre_sets, networks, plausibility, revenue_model
-from reelhouse.plans import daily_run, drills, exports, ingest, load_jobs, refine
+from reelhouse.plans import daily_run, drills, exports, ingest, load_jobs, refine, repair
 from reelhouse.quality import audits, cleaning_checks, delivery_checks, raw_checks, suggestion
 from reelhouse.reports import catalogue, changes, dashboard, estimates, list_fields, profile
 from reelhouse.sources import deliveries
@@ -37,7 +37,7 @@ JOBS_BY_TOPIC = {
     "Deliveries": _jobs_in(deliveries, delivery_checks),
     "Raw layer": _jobs_in(ingest, raw_checks, suggestion, cleaning_checks),
     "Silver layer": _jobs_in(refine, profile, estimates, list_fields, changes),
-    "Loading": _jobs_in(load_jobs, daily_run, drills, audits),
+    "Loading": _jobs_in(load_jobs, daily_run, drills, audits, repair),
     "Reports": _jobs_in(dashboard, catalogue),
     "Exports": _jobs_in(exports),
     "Mining": _jobs_in(duplicates, companies, networks, genre_sets, genre_model, revenue_model, plausibility),

@@ -15,7 +15,7 @@ from reelhouse.operators.joins import lookup, union_all
 from reelhouse.parallel import concurrently
 from reelhouse.sources.lake import open_silver
 from reelhouse.sources.warehouse import Warehouse, branch_warehouse, links, members, named_links, open_warehouse
-from reelhouse.storage import checkpoint, stage
+from reelhouse.storage import checkpoint, releases_staging, stage
 
 # Legal forms, which end a name without telling firms apart.
 LEGAL_FORMS = (
@@ -23,8 +23,8 @@ LEGAL_FORMS = (
     "gmbh", "ag", "sa", "sas", "sarl", "srl", "spa", "bv", "nv", "ab", "oy", "pty", "kk", "ltda",
 )
 
-# In shorter names one letter more or less usually makes another name.
-MIN_TYPO_LENGTH = 8
+# The least share of the longer name's letters that a typo leaves alone. Fox and Fix, at 0.67, are two names.
+MIN_SIMILARITY = 0.8
 
 # Many honest names differ in one letter, so a spelling absorbs such a one only with this many times its movies.
 CHANGED_LETTER_ODDS = 5
@@ -66,6 +66,7 @@ def merge_company_variants(warehouse: Warehouse) -> DataFrame:
     return moves
 
 
+@releases_staging
 def company_variant_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge plain spelling variants in a branch of the warehouse, and show where each company went."""
     warehouse = branch_warehouse(spark, folder, output)
@@ -100,28 +101,29 @@ def firm_key(name: Column) -> Column:
     return once(key, lambda text: F.when(text.rlike(r"\p{L}"), text))
 
 
-def _typo_edges(keys: DataFrame) -> DataFrame:
-    """Link each key to the best attested key from which it differs by one dropped, added, swapped or changed letter.
+def _typo_edges(keys: DataFrame, min_similarity: float) -> DataFrame:
+    """Link each key to the best attested key from which it differs by one dropped, added, moved or changed letter.
 
-    Such keys become equal once a letter is left out of one or both. Each of those shortened forms is
-    claimed by the best key that has it, and a key is compared only with the claimants of its own forms, never
-    with all its neighbours. Keys that differ in their digits are different firms.
+    Each key ``offers`` and ``seeks`` forms, made so that two keys meet on one only if they differ in just that way.
+    The best key that offers a form claims it, and no other can be a better match there. So a key is compared only
+    with claimants, never with all its neighbours, and misses nothing. Keys that differ in their digits are
+    different firms.
     """
-    spellings = stage(
-        keys.where(F.length("key") >= MIN_TYPO_LENGTH).selectExpr("*", "movies + pmod(node, 1000003) / 1e7 AS weight"),
-        "spellings",
-    )
-    cuts = spellings.selectExpr("*", r"regexp_replace(key, '\\D', '') digits", "explode(sequence(0, length(key))) at")
-    forms = cuts.selectExpr("node", "weight", "xxhash64(digits, left(key, at) || substr(key, at + 2)) AS form")
-    claims = forms.groupBy("form").agg(F.max_by("node", "weight").alias("dst"), F.count("*").alias("holders"))
-    rivals = lookup(forms, claims.where("holders > 1"), ["form"]).where("node <> dst").select("node", "dst").distinct()
-
-    claimants = spellings.selectExpr("node AS dst", "struct(key, movies, weight) AS best")
-    pairs = lookup(rivals.join(spellings, "node"), claimants, ["dst"])
-    same_letters = "sort_array(split(key, '')) = sort_array(split(best.key, ''))"
-    outweighed = f"levenshtein(key, best.key) = 1 AND best.movies + 1 >= {CHANGED_LETTER_ODDS} * (movies + 1)"
-    typos = pairs.where(f"length(key) <> length(best.key) OR {same_letters} OR {outweighed}")
-    return checkpoint(typos.groupBy(F.col("node").alias("src")).agg(F.max_by("dst", "best.weight").alias("dst")))
+    spellings = stage(keys.selectExpr("key", "struct(movies, node) AS spelling"), "spellings")
+    cuts = spellings.selectExpr(
+        "*", r"regexp_replace(key, '\\D', '') AS digits", "explode(sequence(1, length(key))) AS at"
+    ).selectExpr("*", "left(key, at - 1) || substr(key, at + 1) AS rest", "substr(key, at, 1) AS letter")
+    forms = cuts.selectExpr("spelling", "at", """stack(4,
+        'moved',   xxhash64(digits, 1, rest, letter), xxhash64(digits, 1, rest, letter), length(key),
+        'changed', xxhash64(digits, 2, rest, at),     xxhash64(digits, 2, rest, at),     length(key),
+        'added',   xxhash64(digits, 3, rest),         xxhash64(digits, 4, rest),         length(key),
+        'dropped', xxhash64(digits, 4, key),          xxhash64(digits, 3, key),          length(key) + 1
+    ) AS (typo, offers, seeks, letters)""").where("typo <> 'dropped' OR at = 1")
+    forms = forms.where((F.col("letters") - 1) / F.col("letters") >= min_similarity)
+    claims = forms.groupBy(F.col("offers").alias("seeks")).agg(F.max("spelling").alias("best"))
+    outweighed = f"best.movies + 1 >= {CHANGED_LETTER_ODDS} * (spelling.movies + 1)"
+    typos = lookup(forms, claims, ["seeks"]).where(f"best > spelling AND (typo <> 'changed' OR {outweighed})")
+    return checkpoint(typos.groupBy(F.col("spelling.node").alias("src")).agg(F.max("best")["node"].alias("dst")))
 
 
 def _with_familiarity(names: DataFrame) -> DataFrame:
@@ -131,17 +133,18 @@ def _with_familiarity(names: DataFrame) -> DataFrame:
     return lookup(words, uses, ["word"]).groupBy(*names.columns).agg(F.expr("round(avg(ln(uses)), 6) AS familiarity"))
 
 
-def resolve_firms(names: DataFrame) -> DataFrame:
+def resolve_firms(names: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Group rows of ``company_name`` and ``movies`` into firms, each named by its most familiar clean spelling.
 
     Adds ``firm_name``, ``firm_spellings`` and ``match_kind``: ``canonical``, ``variant`` (the same but for
     form), ``typo``, or ``junk`` for what names no firm at all, such as ``Inc.`` or ``[]``, which stays alone.
+    A typo is one wrong letter that leaves at least the share ``min_similarity`` of the longer name as it is.
     """
     name = F.col("company_name")
     described = _with_familiarity(checkpoint(names)).withColumn("clean_name", without_list_debris(name))
     keyed = checkpoint(described.withColumn("key", firm_key(F.col("clean_name"))).withColumn("node", F.xxhash64("key")))
     keys = keyed.where("key IS NOT NULL").groupBy("key", "node").agg(F.sum("movies").alias("movies"))
-    firms = connected_components(keys.select("node"), _typo_edges(keys))
+    firms = connected_components(keys.select("node"), _typo_edges(keys, min_similarity))
     grouped = lookup(keyed, firms, ["node"], "left").withColumn("alone", F.when(F.isnull("key"), name))
 
     preference = F.struct(name != F.col("clean_name"), -F.col("familiarity"), -F.col("movies"), name)
@@ -157,7 +160,8 @@ def resolve_firms(names: DataFrame) -> DataFrame:
     )
 
 
-def company_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+@releases_staging
+def company_entity_resolution(spark: SparkSession, folder: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Assign every company name in the dimension or in silver to a firm, despite typos and legal suffixes.
 
     ``company_id`` is the name's lowest stored key, null if it is not loaded yet, and ``movies`` the distinct
@@ -171,4 +175,4 @@ def company_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     names = uses.groupBy(F.col("member_name").alias("company_name")).agg(
         F.min("member_id").alias("company_id"), F.count_distinct("movie_id").alias("movies")
     )
-    return resolve_firms(names)
+    return resolve_firms(names, min_similarity)

@@ -6,23 +6,25 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.columns import constant
 from reelhouse.functions.lists import list_names
 from reelhouse.mining.revenue_model import split_name
 from reelhouse.model import GENRE
+from reelhouse.operators.joins import lookup
+from reelhouse.operators.ranking import running_totals
 from reelhouse.sources.lake import open_silver
 from reelhouse.sources.silver import latest_per_movie
 from reelhouse.sources.warehouse import open_warehouse
-from reelhouse.storage import output_folder, replace_table, stage
+from reelhouse.storage import output_folder, releases_staging, replace_table, stage
 
 log = logging.getLogger(__name__)
 
-# The model knows this many of the commonest words, so that its size does not grow with the catalogue.
-VOCABULARY_SIZE = 1 << 16
+# Every word is hashed into a bucket. Very many labels get fewer buckets each, so the model has a fixed greatest size.
+WORD_BUCKETS = 1 << 18
+MODEL_WEIGHTS = 1 << 23
 SMOOTHING = 5.0
 
 
@@ -32,21 +34,29 @@ def classify_texts(training: DataFrame, texts: DataFrame) -> DataFrame:
     This is complement naive Bayes (Rennie et al., 2003), which stays accurate when some labels have few
     examples. A ``training`` row counts for each of its ``labels``. Without such rows, every label is null.
     """
-    # Every text also has the empty word, so one without any known word gets a label that many texts have.
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+|\z"), 0))
-    examples = training.select(words.alias("words"), "labels").withColumn("name", F.explode("labels"))
-    labels = sorted(name for (name,) in examples.select("name").distinct().collect())
-    if not labels:
-        return texts.withColumn("label", F.lit(None).cast("string"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
+    examples = training.select(words.alias("words"), "labels").withColumn("label", F.explode("labels"))
+    # The commonest label gets the first number, which is what a text without any telling word is given.
+    uses = examples.groupBy("label").agg((-F.count("*")).alias("rarity"), F.lit(1).alias("n"))
+    numbered = running_totals(uses, [], ["rarity", "label"], ["n"])
+    labels = stage(numbered.selectExpr("label", "double(n_through - 1) AS number"), "labels")
+    label_count = labels.count()
 
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    learner = NaiveBayes(labelCol="number", modelType="complement", smoothing=SMOOTHING, probabilityCol="")
-    numbers = constant({name: number for number, name in enumerate(labels)}, "map<string, double>")
-    model = Pipeline(stages=[vectorizer, learner]).fit(examples.withColumn("number", numbers[F.col("name")]))
-    label = F.get(constant(labels), F.col("prediction").cast("int"))
-    return model.transform(texts.withColumn("words", words)).select(*texts.columns, label.alias("label"))
+    guessed = texts.withColumn("number", F.lit(0.0))
+    if label_count > 1:
+        buckets = min(WORD_BUCKETS, MODEL_WEIGHTS // label_count)
+        hashing = HashingTF(inputCol="words", outputCol="buckets", numFeatures=buckets)
+        # Buckets that are the same in all examples, mostly empty ones, say nothing but would dilute the smoothing.
+        telling = VarianceThresholdSelector(featuresCol="buckets", outputCol="features")
+        features = Pipeline(stages=[hashing, telling]).fit(examples)
+        if features.stages[-1].selectedFeatures:
+            learner = NaiveBayes(labelCol="number", modelType="complement", smoothing=SMOOTHING, probabilityCol="")
+            model = learner.fit(features.transform(lookup(examples, labels, ["label"])))
+            guessed = model.setPredictionCol("number").transform(features.transform(texts.withColumn("words", words)))
+    return lookup(guessed.select(*texts.columns, "number"), labels, ["number"], "left").drop("number")
 
 
+@releases_staging
 def genre_suggestion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Suggest one of the warehouse's genres for every movie with an overview.
 
@@ -54,11 +64,13 @@ def genre_suggestion(spark: SparkSession, folder: str, output: str | None = None
     """
     output = output_folder(spark, output)
     stored = open_warehouse(spark, folder).table(GENRE.table).select(GENRE.name).where(F.col(GENRE.name) != "[]")
-    genres = constant([name for (name,) in stored.distinct().collect()])
     latest = latest_per_movie(open_silver(spark, folder).read(), ["overview", "genres"]).where("overview IS NOT NULL")
-    labels = F.array_intersect(list_names(latest.genres), genres)
-    labelled = latest.select("movie_id", latest.overview.alias("text"), labels.alias("labels"))
-    movies = stage(labelled.withColumn("split_name", split_name(F.size("labels") > 0)), "overviews")
+    names = list_names(latest.genres).alias("names")
+    texts = stage(latest.select("movie_id", latest.overview.alias("text"), names), "overviews")
+    known = lookup(texts.select("movie_id", F.explode("names").alias(GENRE.name)), stored, [GENRE.name], "left_semi")
+    labels = known.groupBy("movie_id").agg(F.sort_array(F.collect_set(GENRE.name)).alias("labels"))
+    labelled = texts.drop("names").join(stage(labels, "labels"), "movie_id", "left")
+    movies = stage(labelled.withColumn("split_name", split_name(F.isnotnull("labels"))), "labelled")
 
     guesses = classify_texts(movies.where("split_name = 'train'"), movies)
     suggestions = replace_table(guesses.drop("text"), output, "genre_suggestions")

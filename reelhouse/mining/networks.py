@@ -11,7 +11,7 @@ from reelhouse.operators.joins import lookup
 from reelhouse.parallel import concurrently
 from reelhouse.sources.table_set import State
 from reelhouse.sources.warehouse import open_warehouse, sound_links
-from reelhouse.storage import checkpoint, stage
+from reelhouse.storage import checkpoint, releases_staging, stage
 
 
 def _memberships(state: State) -> DataFrame:
@@ -35,6 +35,7 @@ def company_networks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@releases_staging
 def company_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Score how central each company with a partner is, by PageRank over the numbers of shared movies."""
     memberships = stage(graph.with_group_sizes(_memberships(open_warehouse(spark, folder))), "coproductions")

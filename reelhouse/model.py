@@ -90,6 +90,8 @@ COUNTRY_BRIDGE = Bridge(COUNTRY.used_by, COUNTRY.used_as, COUNTRY)
 LANGUAGE_BRIDGE = Bridge("bridge_movie_language", "language_id", LANGUAGE)
 LIST_BRIDGES = (GENRE_BRIDGE, COMPANY_BRIDGE, COUNTRY_BRIDGE)
 BRIDGES = (*LIST_BRIDGES, LANGUAGE_BRIDGE)
+# The bridges under the names by which reports show a movie's members.
+BRIDGE_OF = dict(zip(("genres", "companies", "countries", "languages"), BRIDGES))
 
 MOVIE_COLUMNS = {
     "movie_id": "bigint",
@@ -110,8 +112,11 @@ WAREHOUSE_TABLES = {
     **{bridge.table: {"movie_id": "bigint", bridge.member_key: "bigint"} for bridge in BRIDGES},
 }
 
-# The tables that dashboards and reports read: the fact, its dimensions and the three list bridges.
-REPORTING_TABLES = (FACT, *(dimension.table for dimension in DIMENSIONS), *(bridge.table for bridge in LIST_BRIDGES))
+# The columns that identify a row: a table's first, or both of a bridge.
+TABLE_KEYS = {
+    **{name: list(columns)[:1] for name, columns in WAREHOUSE_TABLES.items()},
+    **{bridge.table: ["movie_id", bridge.member_key] for bridge in BRIDGES},
+}
 
 TYPED_COLUMNS = {name: kind.sql_type for name, kind in SOURCE_FIELDS.items()}
 

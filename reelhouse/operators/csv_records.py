@@ -21,6 +21,8 @@ from reelhouse.storage import stage
 # The kinds a column can be inferred as, narrowest first.
 INFERRED_KINDS = (WHOLE, NUMBER, DATE, FLAG)
 
+MISFITS = "array<struct<line_no: bigint, record_text: string>>"
+
 
 def _with_layout(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Add ``width`` and ``places``, once per file. An absent name has place -1, and a repeated one its first."""
@@ -57,7 +59,7 @@ def sift(chunks: DataFrame) -> DataFrame:
     """Separate each chunk's records, without splitting them into fields.
 
     ``numbered_text`` has the well-formed ones, each after a line break and with its line number as one more
-    field. :func:`set_aside` gives the others.
+    field. ``misfits`` has the others.
     """
 
     def judged(record: Column, place: Column) -> Column:
@@ -68,13 +70,13 @@ def sift(chunks: DataFrame) -> DataFrame:
     return chunks.withColumn("_judged", F.transform("lines", judged)).selectExpr(
         "* EXCEPT (lines, _judged)",
         f"array_join({numbered}, '') AS numbered_text",
-        "filter(_judged, each -> NOT each.fits) AS _misfits",
+        "filter(_judged, each -> NOT each.fits) AS misfits",
     )
 
 
 def set_aside(sifted: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The records that :func:`sift` took out, described as by :func:`malformed`."""
-    return malformed(sifted.selectExpr(*keep, "size(header) AS width", "false AS is_header", "inline(_misfits)"), keep)
+    return malformed(sifted.selectExpr(*keep, "size(header) AS width", "false AS is_header", "inline(misfits)"), keep)
 
 
 def _parse(records: DataFrame) -> DataFrame:

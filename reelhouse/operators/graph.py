@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhouse.operators.joins import lookup
+from reelhouse.operators.ranking import running_totals
 from reelhouse.storage import checkpoint
 
 
@@ -104,31 +105,47 @@ def with_group_sizes(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, sizes, ["group"])
 
 
+def _reach_bitmaps(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``member`` with its ``class``, ``bucket`` and ``bit``; and each class's ``reach`` per bucket.
+
+    Members of the same groups, told by a 128-bit digest, form a class and reach the same members: the union of those
+    groups' bitmaps. Members are numbered densely and by their first group, so a group fills few bitmaps.
+    """
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)])
+    members = memberships.groupBy("member").agg(F.min("group").alias("first"), digest.alias("class"), F.expr("1 AS n"))
+    members = checkpoint(running_totals(members, [], ["first", "member"], ["n"]).selectExpr(
+        "member", "class", "bitmap_bucket_number(n_through) AS bucket", "bitmap_bit_position(n_through) AS bit"
+    ))
+    placed = lookup(memberships, members, ["member"])
+    rosters = placed.groupBy("group", "bucket").agg(F.bitmap_construct_agg("bit").alias("roster"))
+    met = lookup(placed.select("class", "group").distinct(), rosters, ["group"])
+    return members, checkpoint(met.groupBy("class", "bucket").agg(F.bitmap_or_agg("roster").alias("reach")))
+
+
 def partner_counts(memberships: DataFrame, small_group: int = 64) -> DataFrame:
     """The exact number of distinct ``partners`` of each member, from :func:`with_group_sizes`.
 
-    Partners are listed only within groups of at most ``small_group`` members. In larger groups, members
-    that belong to the same large groups are interchangeable and are counted as one class.
+    Partners are listed only within groups of at most ``small_group`` members. Those in larger groups are counted in
+    bitmaps, which also tell whether a listed partner is counted already.
     """
     is_small = F.col("group_size") <= small_group
-    classes = memberships.where(~is_small).groupBy("member").agg(F.sort_array(F.collect_list("group")).alias("large"))
-    class_groups = classes.groupBy("large").agg(F.count("*").alias("members")).withColumn("group", F.explode("large"))
-    met = lookup(class_groups.drop("members"), class_groups.withColumnRenamed("large", "other"), ["group"])
-    reach = met.drop("group").distinct().groupBy("large").agg((F.sum("members") - 1).alias("partners"))
-    through_large = lookup(classes, reach, ["large"]).drop("large")
-
-    rosters = memberships.where(is_small).join(classes, "member", "left").groupBy("group").agg(
-        F.collect_list(F.struct("member", "large")).alias("roster")
-    )
-    through_small = (
-        rosters.select(F.explode("roster").alias("one"), "roster")
-        .select("one", F.explode("roster").alias("other"))
-        .where("one.member <> other.member AND NOT coalesce(arrays_overlap(one.large, other.large), false)")
-        .selectExpr("one.member AS member", "other.member AS partner")
-        .distinct()
-        .select("member", F.lit(1).alias("partners"))
-    )
-    return through_large.unionByName(through_small).groupBy("member").agg(F.sum("partners").alias("partners"))
+    rosters = memberships.where(is_small).groupBy("group").agg(F.collect_list("member").alias("roster"))
+    pairs = rosters.selectExpr("explode(roster) AS member", "roster").selectExpr("member", "explode(roster) AS partner")
+    listed = pairs.where("member <> partner").distinct()
+    if memberships.where(~is_small).isEmpty():
+        return listed.groupBy("member").agg(F.count("*").alias("partners"))
+
+    members, reach = _reach_bitmaps(memberships.where(~is_small))
+    sizes = reach.groupBy("class").agg(F.expr("sum(bitmap_count(reach)) - 1 AS partners"))
+    places = members.selectExpr("member AS partner", "bucket", "bit")
+    probes = lookup(lookup(listed, members.select("member", "class"), ["member"]), places, ["partner"])
+    byte = "int(conv(hex(substr(reach, int(bit DIV 8) + 1, 1)), 16, 10))"
+    counted_twice = lookup(probes, reach, ["class", "bucket"]).where(f"getbit({byte}, int(bit % 8)) = 1")
+    return union_all([
+        lookup(members, sizes, ["class"]).select("member", "partners"),
+        listed.selectExpr("member", "1L AS partners"),
+        counted_twice.selectExpr("member", "-1L AS partners"),
+    ]).groupBy("member").agg(F.sum("partners").alias("partners"))
 
 
 def _with_partner_sums(members: DataFrame, memberships: DataFrame, value: str) -> DataFrame:

@@ -45,6 +45,15 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str],
     return known.where(f"_stored IS NULL OR {version} > _stored").drop("_stored")
 
 
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that two tables hold unequally often, with their ``rows_before`` and ``rows_after``."""
+    both = before.selectExpr("*", "true AS _before").unionByName(after.selectExpr("*", "false AS _before"))
+    counts = both.groupBy(*before.columns).agg(
+        F.expr("count_if(_before) AS rows_before"), F.expr("count_if(NOT _before) AS rows_after")
+    )
+    return counts.where("rows_before <> rows_after")
+
+
 def assign_keys(
     members: DataFrame, key: str, sequence: str, order_by: Sequence[str], highest: Mapping[str, int]
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:

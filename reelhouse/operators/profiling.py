@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from itertools import combinations
 from typing import Any
 
@@ -13,9 +14,12 @@ from reelhouse.functions.columns import constant, quoted
 from reelhouse.functions.measures import percent_half_even
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import exact_quantiles, running_totals, top_k
-from reelhouse.storage import stage
+from reelhouse.storage import checkpoint, stage
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+NULL_STATISTICS = ("null_count", "null_pct")
+NUMERIC_STATISTICS = ("value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value", "skewness")
+_MOMENTS = {"mean_value": "avg", "std_dev": "stddev_samp", "min_value": "min", "max_value": "max", "skew": "skewness"}
 
 # A text column is a category if it has few distinct values for its rows, and they are short.
 MAX_CATEGORY_RATIO = 0.05
@@ -34,45 +38,62 @@ def cells(rows: DataFrame, columns: Sequence[str], sql_type: str, keep: Sequence
     return spread.select(*keep, F.get(constant(list(columns)), "_place").alias("column_name"), "value")
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``null_count`` and ``null_pct`` per column, and its ``place`` from the emptiest down."""
-    filled = rows.groupBy(*by).agg(
-        F.count("*").alias("_rows"), F.array(*[F.count(quoted(name)) for name in columns]).alias("_filled")
-    )
-    nulls = F.col("_rows") - F.col("_values")
-    counts = filled.select(*by, "_rows", F.posexplode("_filled").alias("_place", "_values")).select(
+def _counts_and_moments(
+    rows: DataFrame, columns: Sequence[str], numeric: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Per column its values and nulls, and the moments of the ``numeric`` ones, all from one aggregation."""
+
+    def of_column(name: str) -> str:
+        template = "{}(double({})) AS {}" if name in numeric else "double(NULL) AS {2}"
+        moments = [template.format(function, quoted(name), alias) for alias, function in _MOMENTS.items()]
+        return f"struct(count({quoted(name)}) AS value_count, {', '.join(moments)})"
+
+    per_column = F.expr(f"array({', '.join(map(of_column, columns))})")
+    wide = rows.groupBy(*by).agg(F.count("*").alias("_rows"), per_column.alias("_all"))
+    nulls = F.col("_rows") - F.col("_one.value_count")
+    return wide.select(*by, "_rows", F.posexplode_outer("_all").alias("_place", "_one")).select(
         *by,
         F.get(constant(list(columns)), "_place").alias("column_name"),
         nulls.alias("null_count"),
         percent_half_even(nulls, F.col("_rows")).alias("null_pct"),
+        "_one.*",
     )
-    emptiest_first = Window.partitionBy(*by).orderBy(F.desc("null_pct"), "column_name")
-    return counts.withColumn("place", F.row_number().over(emptiest_first))
 
 
-def numeric_summary(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, extremes, exact quartiles and bias-corrected skewness per column."""
-    values = cells(rows, columns, "double", by)
+def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``null_count`` and ``null_pct`` per column, and its ``place`` from the emptiest down."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("null_pct"), "column_name"))
+    return _counts_and_moments(rows, columns, (), by).select(*by, "column_name", *NULL_STATISTICS, place.alias("place"))
+
+
+def column_summary(
+    rows: DataFrame, columns: Sequence[str], numeric: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``NULL_STATISTICS`` of all ``columns`` and the ``NUMERIC_STATISTICS`` of the ``numeric`` ones."""
     group = [*by, "column_name"]
-    moments = values.groupBy(*group).agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.skewness("value").alias("plain_skewness"),
-    )
     n = F.col("value_count").cast("double")
-    corrected = F.col("plain_skewness") * F.sqrt(n * (n - 1)) / (n - 2)
+    corrected = F.col("skew") * F.sqrt(n * (n - 1)) / (n - 2)
     skewness = F.when(n >= 3, F.when(F.expr("min_value = max_value"), 0.0).otherwise(corrected))
-    return lookup(moments, exact_quantiles(values, "value", group, QUARTILES), group, "left").select(
-        *group, "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value", skewness.alias("skewness")
-    )
+    moments = _counts_and_moments(rows, columns, numeric, by).withColumn("skewness", skewness)
+    quartiles = exact_quantiles(cells(rows, numeric, "double", by), "value", group, QUARTILES)
+    return lookup(moments, quartiles, group, "left").select(*group, *NULL_STATISTICS, *NUMERIC_STATISTICS)
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``row_count`` of every ``value`` of every column, as text. Null counts as a value."""
-    return cells(rows, columns, "string", by).groupBy(*by, "column_name", "value").agg(F.count("*").alias("row_count"))
+def numeric_summary(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count, mean, sample deviation, extremes, exact quartiles and bias-corrected skewness per column."""
+    return column_summary(rows, columns, columns, by).drop(*NULL_STATISTICS)
+
+
+def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), digests: bool = False) -> DataFrame:
+    """The ``length`` and ``row_count`` of every ``value`` of every column, as text. Null counts as a value.
+
+    With ``digests``, a value that is longer than its SHA-256 is replaced by that, so no long text is shuffled.
+    """
+    value = "IF(octet_length(value) > 32, unhex(sha2(value, 256)), binary(value))" if digests else "value"
+    values = cells(rows, columns, "string", by).selectExpr(
+        *by, "column_name", f"{value} AS value", "length(value) AS length"
+    )
+    return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
 
 
 def cardinalities(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,25 +102,32 @@ def cardinalities(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     measured = counts.groupBy(*by, "column_name").agg(
         F.count("value").alias("distinct_values"),
         (F.count("value") / F.sum("row_count")).alias("distinct_ratio"),
-        (F.sum(F.length("value") * counts.row_count) / filled_rows).alias("mean_length"),
+        (F.sum(counts.length * counts.row_count) / filled_rows).alias("mean_length"),
     )
     few_and_short = (measured.distinct_ratio <= MAX_CATEGORY_RATIO) & (measured.mean_length <= MAX_CATEGORY_LENGTH)
     return measured.withColumn("categorical", (measured.distinct_values > 0) & few_and_short)
 
 
-def top_categories(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), k: int = 5) -> DataFrame:
-    """The ``k`` commonest non-null values of those ``columns`` that are categories, lowest first on a tie."""
+def commonest_values(rows: DataFrame, columns: Sequence[str], k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each column's ``k`` commonest non-null values, lowest first on a tie, and whether it is ``categorical``."""
     group = [*by, "column_name"]
-    counts = value_counts(rows, columns, by)
-    # Null is ranked last rather than filtered first, so that both uses of the counts share one shuffle.
-    commonest = top_k(counts, k, [F.isnull("value"), F.desc("row_count"), "value"], group).where("value IS NOT NULL")
-    categories = cardinalities(counts, by).where("categorical").select(*group)
-    return lookup(commonest, categories, group).select(*group, "place", F.col("value").alias("item"), "row_count")
+    counts = checkpoint(value_counts(rows, columns, by))
+    commonest = top_k(counts.where("value IS NOT NULL"), k, [F.desc("row_count"), "value"], group)
+    judged = lookup(commonest, cardinalities(counts, by), group)
+    return judged.select(*group, "place", F.col("value").alias("item"), "row_count", "categorical")
+
+
+def top_categories(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), k: int = 5) -> DataFrame:
+    """The :func:`commonest_values` of those ``columns`` that are categories."""
+    return commonest_values(rows, columns, k, by).where("categorical").drop("categorical")
+
 
+def outliers(values: DataFrame, by: Sequence[str], reach: int | Decimal = 3) -> DataFrame:
+    """The rows whose ``value`` lies more than ``reach`` interquartile ranges outside their group's quartiles.
 
-def outliers(values: DataFrame, by: Sequence[str], reach: float = 3.0) -> DataFrame:
-    """The rows whose ``value`` lies more than ``reach`` interquartile ranges outside their group's quartiles."""
-    quartiles = exact_quantiles(values, "value", by, {"q1": 0.25, "q3": 0.75})
+    For a decimal ``value`` the fences are exact, so that one which lies on a fence is never listed.
+    """
+    quartiles = exact_quantiles(values, "value", by, {"q1": Decimal("0.25"), "q3": Decimal("0.75")})
     margin = (quartiles.q3 - quartiles.q1) * reach
     fences = quartiles.withColumns({"low_fence": quartiles.q1 - margin, "high_fence": quartiles.q3 + margin})
     fenced = lookup(values.where("value IS NOT NULL"), stage(fences.drop("q1", "q3"), "fences"), by)

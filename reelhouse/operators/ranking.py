@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -59,7 +60,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order_by: Sequence[str],
     return _accumulate(_slices(rows, by, order_by, weights), by, order_by, weights)
 
 
-def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(rows: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, float | Decimal]) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value``: one column per entry of ``shares``.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task. Here equal values are

@@ -6,6 +6,7 @@ upserted. Any number of days goes through the same few shuffles, with the result
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Collection, Sequence
 from functools import partial
 from typing import Any
@@ -17,7 +18,7 @@ from reelhouse import model
 from reelhouse.functions.lists import list_names
 from reelhouse.model import DIM_MOVIES, FACT, Bridge, Dimension
 from reelhouse.operators.joins import all_rows, lookup, narrowing_to, union_all
-from reelhouse.operators.merge import assign_keys, first_of_new_keys, newer_than_stored, upsert
+from reelhouse.operators.merge import absent_from, assign_keys, first_of_new_keys, newer_than_stored, upsert
 from reelhouse.parallel import concurrently
 from reelhouse.sources.silver import SilverLayer, arrival_order, latest_per_movie
 from reelhouse.sources.table_set import Draft, State
@@ -70,11 +71,30 @@ def load(
     draft = warehouse.draft()
     with temporary_staging(warehouse.spark):
         merge = _Merge(draft, silver, dimensions, bool(movie_tables), trickle)
-        concurrently(warehouse.spark, [
-            *(partial(merge.upsert_movies, name) for name in movie_tables),
-            *(partial(merge.add_links, bridge) for bridge in bridges),
-            *(partial(merge.add_members, dimension) for dimension in dimensions),
-        ])
+        merge.write(movie_tables, bridges)
+    return draft.publish(**notes, highest_keys=merge.highest_keys)
+
+
+def reload(
+    warehouse: Warehouse, silver: SilverLayer, earlier: Sequence[dt.date], days: Sequence[dt.date], **notes: Any
+) -> State:
+    """Load ``days``, the last of those loaded, as if they had always been what they are now, and publish once.
+
+    What only their former content brought in is taken back. Members that stay keep their keys, and a movie that
+    these days no longer hold returns to what it was after the ``earlier`` ones.
+    """
+    draft, rows = warehouse.draft(), silver.read(days)
+    with temporary_staging(warehouse.spark):
+        formerly = draft.base.table(FACT, lineage=True).where(F.col("loaded_on").isin(*days))
+        withdrawn = stage(absent_from(formerly.selectExpr("movie_id AS id"), rows, ["id"]), "withdrawn")
+        opening = {}
+        if not withdrawn.isEmpty():
+            rows = rows.unionByName(silver.read(earlier).join(withdrawn, "id", "left_semi"))
+            for name in (FACT, DIM_MOVIES):
+                adopted = warehouse.state(1).table(name, lineage=True).where("loaded_on IS NULL")
+                opening[name] = adopted.join(withdrawn.toDF("movie_id"), "movie_id", "left_semi")
+        merge = _Correction(draft, rows, days, opening)
+        merge.write((FACT, DIM_MOVIES), model.BRIDGES)
     return draft.publish(**notes, highest_keys=merge.highest_keys)
 
 
@@ -88,7 +108,7 @@ class _Merge:
     """One load's input, staged once with its new members keyed, and the write that each table gets from it."""
 
     def __init__(self, draft: Draft, silver: DataFrame, dimensions: Sequence[Dimension], movies: bool, trickle: bool):
-        self._draft, self._base, self._trickle = draft, draft.base, trickle
+        self._draft, self._base, self._dimensions, self._trickle = draft, draft.base, dimensions, trickle
         self._movies, self._names, highest = concurrently(silver.sparkSession, [
             lambda: stage(staging_movies(silver), "movies") if movies else None,
             lambda: stage(_names_per_row(silver, dimensions), "names") if dimensions else None,
@@ -98,7 +118,15 @@ class _Merge:
         batch = self._movies if movies else self._names
         self._narrow = narrowing_to(batch, "movie_id") if trickle else all_rows
 
+    def write(self, movie_tables: Sequence[str], bridges: Sequence[Bridge]) -> None:
+        concurrently(self._base.spark, [
+            *(partial(self.upsert_movies, name) for name in movie_tables),
+            *(partial(self.add_links, bridge) for bridge in bridges),
+            *(partial(self.add_members, dimension) for dimension in self._dimensions),
+        ])
+
     def add_members(self, dimension: Dimension) -> None:
+        self._draft.own(dimension.table)
         if dimension.table in self._new:
             self._draft.append(dimension.table, self._new[dimension.table].selectExpr(
                 f"member_id AS {dimension.key}", f"member_name AS {dimension.name}", "loaded_on"
@@ -106,19 +134,26 @@ class _Merge:
 
     def add_links(self, bridge: Bridge) -> None:
         """Link each movie to every member that bears one of its names, unless the pair is stored."""
-        mentions = self._names.selectExpr("movie_id", "loaded_on", f"explode({bridge.dimension.table}) AS member_name")
+        self._draft.own(bridge.table)
         keys = self._members(bridge.dimension).withColumnRenamed("member_id", bridge.member_key)
-        pairs, stored = lookup(mentions, keys, ["member_name"]), self._base.table(bridge.table, narrow=self._narrow)
+        pairs = lookup(self._mentions(bridge.dimension), keys, ["member_name"])
+        stored = self._draft.state().table(bridge.table, narrow=self._narrow)
         self._draft.append(bridge.table, first_of_new_keys(pairs, stored, ["movie_id", bridge.member_key], "loaded_on"))
 
     def upsert_movies(self, name: str) -> None:
         rows = self._fact_rows() if name == FACT else self._movies.fillna(MOVIE_DEFAULTS)
-        stored = self._base.table(name, lineage=True, narrow=self._narrow)
         if self._trickle:
-            self._draft.update(name, newer_than_stored(rows, stored, ["movie_id"], "loaded_on"))
+            self._draft.own(name)
+            self._draft.update(name, newer_than_stored(rows, self._stored_movies(name), ["movie_id"], "loaded_on"))
         else:
             # The staged movies have a known size, so the stored table is not shuffled for a small load.
-            self._draft.replace(name, upsert(stored, rows, ["movie_id"], batch_keys=self._movies))
+            self._draft.replace(name, upsert(self._stored_movies(name), rows, ["movie_id"], batch_keys=self._movies))
+
+    def _stored_movies(self, name: str) -> DataFrame:
+        return self._base.table(name, lineage=True, narrow=self._narrow)
+
+    def _mentions(self, dimension: Dimension) -> DataFrame:
+        return self._names.selectExpr("movie_id", "loaded_on", f"explode({dimension.table}) AS member_name")
 
     def _fact_rows(self) -> DataFrame:
         """The movies with their keys. Should a dimension hold a name twice, the lower key is taken."""
@@ -133,6 +168,37 @@ class _Merge:
         return stored if new is None else stored.union(new.selectExpr("member_id", "member_name"))
 
 
+class _Correction(_Merge):
+    """A merge that first takes back from each table what the loads of ``days`` wrote there.
+
+    ``opening`` holds, per movie table, rows from before the first load that come back unless ``silver`` has them.
+    """
+
+    def __init__(self, draft: Draft, silver: DataFrame, days: Sequence[dt.date], opening: dict[str, DataFrame]):
+        super().__init__(draft, silver, model.DIMENSIONS, movies=True, trickle=False)
+        self._taken_back = F.coalesce(F.col("loaded_on").isin(*days), F.lit(False))
+        self._opening = opening
+
+    def add_members(self, dimension: Dimension) -> None:
+        stored = self._base.table(dimension.table, lineage=True)
+        first_days = self._mentions(dimension).groupBy("member_name").agg(F.min("loaded_on"))
+        still_named = stored.where(self._taken_back).drop("loaded_on").join(
+            first_days.toDF(dimension.name, "loaded_on"), dimension.name
+        )
+        self._draft.replace(dimension.table, self._kept(dimension.table).unionByName(still_named))
+        super().add_members(dimension)
+
+    def add_links(self, bridge: Bridge) -> None:
+        self._draft.replace(bridge.table, self._kept(bridge.table))
+        super().add_links(bridge)
+
+    def _stored_movies(self, name: str) -> DataFrame:
+        return self._kept(name).unionByName(self._opening[name]) if self._opening else self._kept(name)
+
+    def _kept(self, name: str) -> DataFrame:
+        return self._base.table(name, lineage=True).where(~self._taken_back)
+
+
 def _names_per_row(silver: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The names that each row gives, in one array per dimension, so that every list is parsed once."""
     lists = [dimension.source_field for dimension in dimensions if dimension.source_field in model.LIST_FIELDS]

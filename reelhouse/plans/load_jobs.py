@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse import model
 from reelhouse.functions.columns import comma_joined, constant, constant_table, labels_where
-from reelhouse.model import DIM_MOVIES, FACT, Bridge, Dimension
+from reelhouse.model import BRIDGE_OF, DIM_MOVIES, FACT, Bridge, Dimension
 from reelhouse.operators.history import differing_fields
 from reelhouse.operators.joins import lookup, union_all
 from reelhouse.operators.merge import first_of_new_keys
@@ -26,18 +27,11 @@ from reelhouse.sources.silver import SilverLayer
 from reelhouse.sources.table_set import State
 from reelhouse.sources.warehouse import Warehouse, branch_warehouse, links, open_warehouse, star, table_sizes
 
-_LINK_COUNTS = {
-    "genres": model.GENRE_BRIDGE,
-    "companies": model.COMPANY_BRIDGE,
-    "countries": model.COUNTRY_BRIDGE,
-    "languages": model.LANGUAGE_BRIDGE,
-}
 
-
-def loaded_movies(state: State, counted: Sequence[str] = tuple(_LINK_COUNTS)) -> DataFrame:
+def loaded_movies(state: State, counted: Sequence[str] = tuple(BRIDGE_OF)) -> DataFrame:
     """The fact with its language and status, and how many distinct members each movie has in each bridge."""
     bridges = list(enumerate(counted))
-    tagged = union_all(links(state, _LINK_COUNTS[name]).withColumn("bridge", F.lit(place)) for place, name in bridges)
+    tagged = union_all(links(state, BRIDGE_OF[name]).withColumn("bridge", F.lit(place)) for place, name in bridges)
     counts = tagged.distinct().groupBy("movie_id").agg(
         *[F.expr(f"count_if(bridge = {place}) AS {name}") for place, name in bridges]
     )
@@ -45,8 +39,8 @@ def loaded_movies(state: State, counted: Sequence[str] = tuple(_LINK_COUNTS)) ->
 
 
 def warehouse_create(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the stored tables as a warehouse, creating the absent ones empty, and count each table's rows."""
-    return table_sizes(branch_warehouse(spark, folder, output).state())
+    """Copy the stored tables into a warehouse, creating the absent ones empty, and count each table's rows."""
+    return table_sizes(branch_warehouse(spark, folder, output).own_all())
 
 
 def load_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,19 +53,21 @@ def gold_load(spark: SparkSession, folder: str, output: str | None = None) -> Da
     state = load_latest(spark, open_silver(spark, folder).folder, branch_warehouse(spark, folder, output).folder)
     titles = state.table(DIM_MOVIES).selectExpr("movie_id", "title AS dim_title")
     return loaded_movies(state).join(titles, "movie_id", "left").select(
-        "movie_id", "title", "profit", "updated_at", "language_code", "status", "dim_title", *_LINK_COUNTS
+        "movie_id", "title", "profit", "updated_at", "language_code", "status", "dim_title", *BRIDGE_OF
     )
 
 
 def backfill(warehouse: Warehouse, silver: SilverLayer) -> DataFrame:
-    """Load the silver days after the last backfilled one, and report how each table grew on each.
+    """Load the silver days from the first that is not backfilled yet, and report how each table grew on each.
 
-    The last day is published with the tables, so a restart can neither skip nor double a day.
+    The backfilled days are published with the tables, so a restart can neither skip nor double one. A day that turns
+    up late is loaded together with all days after it, so that the latest still wins.
     """
-    before = warehouse.state()
-    days = [day for day in silver.days() if day.isoformat() > before.notes.get("backfilled_through", "")]
+    before = warehouse.own_all()
+    done = before.notes.get("backfilled_days", [])
+    days = list(dropwhile(lambda day: str(day) in done, silver.days()))
     rows = silver.read(days)
-    after = load(warehouse, rows, backfilled_through=days[-1].isoformat()) if days else before
+    after = load(warehouse, rows, backfilled_days=sorted({*done, *map(str, days)})) if days else before
     return _growth(before, after, rows, days)
 
 

@@ -16,7 +16,7 @@ from reelhouse.quality.suites import FACT_SUITE
 from reelhouse.sources.lake import open_silver
 from reelhouse.sources.silver import latest_per_movie
 from reelhouse.sources.warehouse import members, named_links, open_warehouse
-from reelhouse.storage import output_folder, replace_table, stage
+from reelhouse.storage import output_folder, releases_staging, replace_table, stage
 
 UNIQUE_KEYS = (
     UniqueKey(FACT, "primary", ("movie_id",)),
@@ -69,6 +69,7 @@ def unused_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     return everyone.join(uses, ["table_name", "member_id"], "left").where("count IS NULL").drop("count")
 
 
+@releases_staging
 def stale_bridge_links(spark: SparkSession, folder: str) -> DataFrame:
     """Find the links that a movie's latest silver row no longer names. Loads only ever add links."""
     state = open_warehouse(spark, folder)

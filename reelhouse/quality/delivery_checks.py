@@ -9,9 +9,10 @@ from reelhouse.operators import csv_records
 from reelhouse.parallel import concurrently
 from reelhouse.quality.suites import RAW_SUITE
 from reelhouse.sources.lake import open_deliveries
-from reelhouse.storage import output_folder, replace_table
+from reelhouse.storage import output_folder, releases_staging, replace_table
 
 
+@releases_staging
 def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each column's type in each file from all of its values; one stray word makes it text."""
     return csv_records.infer_types(open_deliveries(spark, folder), "file_id", by=["file_id"]).select(
@@ -19,11 +20,13 @@ def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@releases_staging
 def csv_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which columns each file lacks, adds or has moved, and how many values each holds."""
     return csv_records.header_drift(open_deliveries(spark, folder), "file_id", list(SOURCE_FIELDS))
 
 
+@releases_staging
 def csv_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Set aside the records that do not fit their header, with the reason, and write the rest beside them."""
     output = output_folder(spark, output)
@@ -36,6 +39,7 @@ def csv_quarantine(spark: SparkSession, folder: str, output: str | None = None)
     return set_aside
 
 
+@releases_staging
 def validate_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run the raw suite on each file. Rules on a column it lacks fail if required and are skipped if not."""
     records = open_deliveries(spark, folder, RAW_SUITE.columns)

@@ -12,8 +12,8 @@ from reelhouse.functions.columns import comma_joined
 from reelhouse.operators.ranking import top_k
 from reelhouse.quality.suites import RAW_SUITE
 from reelhouse.quality.validator import Validator
+from reelhouse.sources.deliveries import run_columns
 from reelhouse.sources.lake import Lake, open_raw
-from reelhouse.sources.raw import run_columns
 from reelhouse.storage import output_folder, replace_table
 
 COMMONEST_OFFENDERS = 20

@@ -8,12 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.measures import TOTAL_TYPE, known, rounded_mean, total
+from reelhouse.functions.measures import (
+    TOTAL_TYPE,
+    known,
+    mean_parts,
+    merged_mean_parts,
+    rounded_mean,
+    rounded_mean_of,
+    total,
+)
 from reelhouse.model import FACT, LANGUAGE, STATUS, Dimension
 from reelhouse.operators.joins import union_all
 from reelhouse.operators.ranking import top_k
 from reelhouse.sources.table_set import State
 from reelhouse.sources.warehouse import open_warehouse, star
+from reelhouse.storage import checkpoint
 
 TOP_MOVIES = 10
 TOP_LANGUAGES = 15
@@ -57,21 +66,21 @@ def _top_profit(state: State) -> DataFrame:
     return _most_profitable(state.table(FACT).where("profit IS NOT NULL"))
 
 
-def _revenue_by_language(state: State) -> DataFrame:
-    totals = _revenue_per_language(_movies_with(state, LANGUAGE).where("revenue > 0"))
+def _highest_revenues(totals: DataFrame) -> DataFrame:
     ranked = top_k(totals, TOP_LANGUAGES, [F.desc("revenue"), "language_code"])
     return ranked.select("place", "language_code", "revenue")
 
 
-def _rating_by_language(state: State) -> DataFrame:
-    means = _movies_with(state, LANGUAGE).where("vote_average > 0").groupBy("language_code").agg(
-        F.count("*").alias("rated_movies"), rounded_mean(F.col("vote_average"), 2).alias("avg_rating")
-    )
+def _best_ratings(means: DataFrame) -> DataFrame:
     return _placed(means.where(means.rated_movies >= MIN_RATED_MOVIES), F.desc("avg_rating"), "language_code")
 
 
+def _language_codes(state: State) -> DataFrame:
+    return state.table(LANGUAGE.table).withColumnRenamed(LANGUAGE.key, LANGUAGE.used_as)
+
+
 def _top_popularity(state: State) -> DataFrame:
-    ranked = top_k(state.table(FACT).where("popularity IS NOT NULL"), TOP_MOVIES, [F.desc("popularity"), "movie_id"])
+    ranked = top_k(state.table(FACT, where="popularity IS NOT NULL"), TOP_MOVIES, [F.desc("popularity"), "movie_id"])
     return ranked.selectExpr(
         "place",
         "movie_id",
@@ -101,7 +110,8 @@ def top_profit_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen original languages with the most known revenue."""
-    return _revenue_by_language(open_warehouse(spark, folder))
+    movies = _movies_with(open_warehouse(spark, folder), LANGUAGE)
+    return _highest_revenues(_revenue_per_language(movies.where("revenue > 0")))
 
 
 def revenue_by_language_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +122,11 @@ def revenue_by_language_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """The languages with at least fifty rated movies, by mean rating."""
-    return _rating_by_language(open_warehouse(spark, folder))
+    state = open_warehouse(spark, folder)
+    rated = state.table(FACT, where="vote_average > 0").join(_language_codes(state), LANGUAGE.used_as)
+    return _best_ratings(rated.groupBy("language_code").agg(
+        F.count("*").alias("rated_movies"), rounded_mean(F.col("vote_average"), 2).alias("avg_rating")
+    ))
 
 
 def top_popularity(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,19 +156,35 @@ def rating_bands(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of all eight panels, from one published state even if a load finishes meanwhile.
 
-    That state's tables are also registered as views, so that follow-up SQL sees what the panels show.
+    That state's tables are also registered as views, so that follow-up SQL sees what the panels show. One
+    aggregation by language serves six panels, so the fact is scanned only for that and for the two top lists.
     """
     state = open_warehouse(spark, folder)
     state.register_views()
-    headlines = _headlines(state)
+    sums = state.table(FACT).groupBy(LANGUAGE.used_as).agg(
+        F.count("*").alias("movies"),
+        total(known("revenue")).alias("revenue"),
+        mean_parts(known("vote_average")).alias("ratings"),
+    )
+    codes = _language_codes(state).withColumn("listed", F.lit(True))
+    languages = checkpoint(sums.join(codes, LANGUAGE.used_as, "full"))
+    headlines = languages.agg(
+        F.expr("coalesce(sum(movies), 0) AS movies"),
+        total("revenue").alias("revenue"),
+        rounded_mean_of(merged_mean_parts(languages.ratings), 2).alias("avg_rating"),
+        F.count("listed").alias("languages"),
+    )
+    listed = languages.where("listed").withColumns(
+        {"rated_movies": languages.ratings["values"], "avg_rating": rounded_mean_of(languages.ratings, 2)}
+    )
     figures = ", ".join(f"'{name}', try_cast({name} AS {TOTAL_TYPE})" for name in headlines.columns)
     single_figures = headlines.selectExpr(f"stack({len(headlines.columns)}, {figures}) AS (panel, figure)").selectExpr(
         "panel", "1 AS place", "string(NULL) AS label", "figure"
     )
     rankings = [
         ("top_profit", _top_profit(state), "title", "profit"),
-        ("revenue_by_language", _revenue_by_language(state), "language_code", "revenue"),
-        ("rating_by_language", _rating_by_language(state), "language_code", "avg_rating"),
+        ("revenue_by_language", _highest_revenues(listed.where("revenue > 0")), "language_code", "revenue"),
+        ("rating_by_language", _best_ratings(listed), "language_code", "avg_rating"),
         ("top_popularity", _top_popularity(state), "title", "popularity"),
     ]
     lines = [

@@ -2,88 +2,166 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.columns import constant, constant_table
+from reelhouse.functions.readings import as_number
 from reelhouse.model import ARRIVAL_ORDER, FREE_TEXT_FIELDS, NUMERIC_FIELDS, SOURCE_FIELDS, TEXT_FIELDS
 from reelhouse.operators import profiling
 from reelhouse.operators.joins import union_all
 from reelhouse.operators.ranking import top_k
-from reelhouse.sources.lake import open_silver
-from reelhouse.sources.silver import arrival_order
-from reelhouse.storage import output_folder, replace_table
+from reelhouse.parallel import concurrently
+from reelhouse.sources.lake import Lake, open_silver
+from reelhouse.sources.silver import SilverLayer, arrival_order
+from reelhouse.storage import Location, output_folder, releases_staging, replace_table
 
 TOP_ENTRIES = 10
+TOP_CATEGORIES = 5
 CATEGORY_CANDIDATES = tuple(name for name in TEXT_FIELDS if name not in FREE_TEXT_FIELDS)
 DRIFT_FIELDS = ("status", "original_language", "adult", "runtime", "genres", "production_countries")
 OUTLIER_FIELDS = ("revenue", "budget", "runtime", "vote_count")
 MEASURES = tuple(sorted(name for name in NUMERIC_FIELDS if name != "id"))
 
 _DAY = ["snapshot_date"]
+_ENTRY = ["section", "column_name", "item", "place", "figure"]
+_TOP_SECTIONS = {"revenue": "top_revenue", "vote_average": "top_rated"}
 
 
-def _highest(silver: DataFrame, measure: str) -> DataFrame:
-    return top_k(silver.where(F.isnotnull(measure)), TOP_ENTRIES, [F.desc(measure), *arrival_order(silver)], _DAY)
+def _highest(silver: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
+    return top_k(silver, TOP_ENTRIES, [F.desc(measure), *arrival_order(silver)], [*_DAY, *by])
 
 
-def _languages(silver: DataFrame) -> DataFrame:
-    coded = silver.where("original_language IS NOT NULL").withColumnRenamed("original_language", "language_code")
-    counts = coded.groupBy(*_DAY, "language_code").agg(F.count("*").alias("movies"))
-    ranked = top_k(counts, TOP_ENTRIES, [F.desc("movies"), "language_code"], _DAY)
-    return ranked.select(*_DAY, "place", "language_code", "movies")
+def _statistics_sections(silver: DataFrame, columns: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    items = {"nulls": profiling.NULL_STATISTICS, "numeric": profiling.NUMERIC_STATISTICS}
+    entries = [f"'{section}', '{item}', double({item})" for section in items for item in items[section]]
+    long = profiling.column_summary(silver, columns, numeric, _DAY).selectExpr(
+        *_DAY, "column_name", "0 AS place", f"stack({len(entries)}, {', '.join(entries)}) AS (section, item, figure)"
+    )
+    return long.where((long.section == "nulls") | long.column_name.isin(*numeric))
+
 
+def _value_sections(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
+    sections = f"""stack(2, 'categories', categorical AND place <= {TOP_CATEGORIES},
+                            'languages', column_name = 'original_language') AS (section, applies)"""
+    commonest = profiling.commonest_values(silver, columns, TOP_ENTRIES, _DAY)
+    return commonest.selectExpr("*", "double(row_count) AS figure", sections).where("applies")
 
-def _ranked_section(section: str, rows: DataFrame, column_name: str, item: str, figure: str) -> DataFrame:
-    return rows.selectExpr(
+
+def _top_sections(silver: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each measure's top list, from one scan. A row is offered once per measure, with only that one filled in."""
+    offers = [
+        f"'{_TOP_SECTIONS[own]}', '{own}', double({own}), "
+        f"struct({', '.join(f'IF({name == own}, {name}, NULL) AS {name}' for name in measures)})"
+        for own in measures
+    ]
+    offered = silver.selectExpr(
         *_DAY,
-        f"'{section}' AS section",
-        f"{column_name} AS column_name",
-        f"{item} AS item",
-        "place",
-        f"double({figure}) AS figure",
+        *arrival_order(silver),
+        "title AS item" if "title" in silver.columns else "string(NULL) AS item",
+        f"stack({len(offers)}, {', '.join(offers)}) AS (section, column_name, figure, exact)",
     )
+    return _highest(offered.where("figure IS NOT NULL"), "exact", ["section"])
+
+
+def _entries(silver: DataFrame, columns: Sequence[str], numeric: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    sections = concurrently(silver.sparkSession, [
+        lambda: _statistics_sections(silver, columns, numeric), lambda: _value_sections(silver, texts)
+    ])
+    if measures := [name for name in _TOP_SECTIONS if name in columns]:
+        sections.append(_top_sections(silver, measures))
+    return union_all(section.select(*_DAY, *_ENTRY) for section in sections)
+
+
+class _UnknownColumns:
+    """Entries of ``extra_fields``, each given as its name and whether it is numeric, under aliases.
+
+    Their own names cannot serve as column names, since Spark would take ``ID`` for ``id``.
+    """
+
+    def __init__(self, columns: Iterable[tuple[str, bool]]):
+        self.alias_of = {column: f"_unknown_{number}" for number, column in enumerate(dict.fromkeys(columns))}
+        self.numeric = [alias for (_, is_numeric), alias in self.alias_of.items() if is_numeric]
+        self.texts = [alias for (_, is_numeric), alias in self.alias_of.items() if not is_numeric]
+
+    def added_to(self, silver: DataFrame) -> DataFrame:
+        def typed(name: str, is_numeric: bool) -> Column:
+            text = F.col("extra_fields")[name]
+            return as_number(text) if is_numeric else text
 
+        return silver.withColumns({alias: typed(*column) for column, alias in self.alias_of.items()})
 
-def _statistics_section(section: str, rows: DataFrame) -> DataFrame:
-    statistics = [name for name in rows.columns if name not in (*_DAY, "column_name", "place")]
-    long = profiling.cells(rows.withColumnRenamed("column_name", "field"), statistics, "double", [*_DAY, "field"])
-    return _ranked_section(section, long.withColumn("place", F.lit(0)), "field", "column_name", "value")
 
+def build_profile(silver: DataFrame, unknown_is_numeric: Mapping[str, bool] | None = None) -> DataFrame:
+    """The whole profile as one long table, in four scans. Whatever needs a column that ``silver`` lacks is left out.
 
-def build_profile(silver: DataFrame) -> DataFrame:
-    """The whole profile as one long table. Whatever needs a column that ``silver`` lacks is left out."""
-    present = set(silver.columns)
+    The entries of ``extra_fields`` that ``unknown_is_numeric`` names are profiled like the source fields.
+    """
+    unknown = _UnknownColumns((unknown_is_numeric or {}).items())
 
     def among(names: Iterable[str]) -> list[str]:
-        return [name for name in names if name in present]
+        return [name for name in names if name in silver.columns]
+
+    entries = _entries(
+        unknown.added_to(silver),
+        [*among(SOURCE_FIELDS), *unknown.alias_of.values()],
+        among(NUMERIC_FIELDS) + unknown.numeric,
+        among(CATEGORY_CANDIDATES) + unknown.texts,
+    )
+    names = constant({alias: name for (name, _), alias in unknown.alias_of.items()}, "map<string, string>")
+    return entries.withColumn("column_name", F.coalesce(names[F.col("column_name")], "column_name"))
+
+
+def write_profile(silver: DataFrame, folder: str, unknown_is_numeric: Mapping[str, bool] | None = None) -> DataFrame:
+    """Replace the ``profile`` table in ``folder`` by the profile of ``silver``, stamped with its creation time."""
+    stamped = build_profile(silver, unknown_is_numeric).withColumn("created_at", F.current_timestamp())
+    return replace_table(stamped, folder, "profile")
+
+
+def _profiled_snapshot(spark: SparkSession, folder: str) -> Location:
+    return Location(spark, f"{folder}/profile/_snapshot.json")
 
-    categories = profiling.top_categories(silver, among(CATEGORY_CANDIDATES), _DAY)
-    sections = [
-        _statistics_section("nulls", profiling.null_counts(silver, among(SOURCE_FIELDS), _DAY)),
-        _statistics_section("numeric", profiling.numeric_summary(silver, among(NUMERIC_FIELDS), _DAY)),
-        _ranked_section("categories", categories, "column_name", "item", "row_count"),
-    ]
-    title = "title" if "title" in present else "string(NULL)"
-    for section, measure in {"top_revenue": "revenue", "top_rated": "vote_average"}.items():
-        if measure in present:
-            sections.append(_ranked_section(section, _highest(silver, measure), f"'{measure}'", title, measure))
-    if "original_language" in present:
-        languages = _languages(silver)
-        sections.append(_ranked_section("languages", languages, "'original_language'", "language_code", "movies"))
-    return union_all(sections)
 
+def profile_snapshot(silver: SilverLayer, day: dt.date, folder: str) -> DataFrame:
+    """Write the profile of a stored snapshot, its unknown columns included, and note beside it which that was."""
+    note = silver.note(day)
+    report = write_profile(silver.read([day]), folder, note.get("unknown_is_numeric"))
+    _profiled_snapshot(silver.spark, folder).create_text(json.dumps([str(day), note]))
+    return report
 
-def write_profile(silver: DataFrame, lake_folder: str) -> DataFrame:
-    """Replace the lake's ``profile`` table by the profile of ``silver``, stamped with its creation time."""
-    return replace_table(build_profile(silver).withColumn("created_at", F.current_timestamp()), lake_folder, "profile")
+
+def refresh_profile(lake: Lake) -> None:
+    """Profile the lake's latest complete snapshot, unless its profile is of that snapshot already."""
+    profiled = _profiled_snapshot(lake.spark, lake.folder)
+    day, note = next(lake.silver.noted_days(), (None, None))
+    if day and not (profiled.exists() and json.loads(profiled.read_bytes()) == [str(day), note]):
+        profile_snapshot(lake.silver, day, lake.folder)
 
 
 def profile_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the full profile of the latest snapshot under ``output``, or in shared scratch space."""
-    report = write_profile(open_silver(spark, folder).latest(), output_folder(spark, output))
-    return report.select("section", "column_name", "item", "place", "figure")
+    silver = open_silver(spark, folder)
+    latest = max(silver.days(), default=dt.date.min)
+    return profile_snapshot(silver, latest, output_folder(spark, output)).select(*_ENTRY)
+
+
+def unknown_columns_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the columns that deliveries had beyond the source fields, in each snapshot of a lake."""
+    silver = open_silver(spark, folder)
+    noted = [
+        (day, column) for day, note in silver.noted_days() for column in note.get("unknown_is_numeric", {}).items()
+    ]
+    unknown = _UnknownColumns(column for _, column in noted)
+    rows = unknown.added_to(silver.read(sorted({day for day, _ in noted})))
+    entries = _entries(rows, ["id", *unknown.alias_of.values()], unknown.numeric, unknown.texts)
+    # All days share the scans, and each then keeps the entries of its own columns.
+    own = [{"snapshot_date": day, "alias": unknown.alias_of[column], "column_name": column[0]} for day, column in noted]
+    names = constant_table(spark, own, "snapshot_date: date, alias: string, column_name: string")
+    return entries.withColumnRenamed("column_name", "alias").join(names, [*_DAY, "alias"]).select(*_DAY, *_ENTRY)
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,31 +176,34 @@ def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_categorical_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which text fields of each snapshot are categories. Free text never is, however few values it has."""
-    counts = profiling.value_counts(open_silver(spark, folder).read(), TEXT_FIELDS, _DAY)
+    counts = profiling.value_counts(open_silver(spark, folder).read(), TEXT_FIELDS, _DAY, digests=True)
     measured = profiling.cardinalities(counts, _DAY)
     return measured.withColumn("categorical", measured.categorical & measured.column_name.isin(*CATEGORY_CANDIDATES))
 
 
 def profile_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """The five commonest values of each categorical field in each snapshot."""
-    return profiling.top_categories(open_silver(spark, folder).read(), CATEGORY_CANDIDATES, _DAY)
+    return profiling.top_categories(open_silver(spark, folder).read(), CATEGORY_CANDIDATES, _DAY, TOP_CATEGORIES)
 
 
 def top_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest revenues of each snapshot. The earlier row wins a tie."""
-    best = _highest(open_silver(spark, folder).read(), "revenue")
+    best = _highest(open_silver(spark, folder).read(where="revenue IS NOT NULL"), "revenue")
     return best.select(*_DAY, "place", "id", "title", "revenue")
 
 
 def top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest ratings of each snapshot, however few votes they rest on."""
-    best = _highest(open_silver(spark, folder).read(), "vote_average")
+    best = _highest(open_silver(spark, folder).read(where="vote_average IS NOT NULL"), "vote_average")
     return best.select(*_DAY, "place", "id", "title", "vote_average")
 
 
 def language_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The ten commonest original languages of each snapshot."""
-    return _languages(open_silver(spark, folder).read())
+    coded = open_silver(spark, folder).read(where="original_language IS NOT NULL")
+    counts = coded.groupBy(*_DAY, F.col("original_language").alias("language_code")).agg(F.count("*").alias("movies"))
+    ranked = top_k(counts, TOP_ENTRIES, [F.desc("movies"), "language_code"], _DAY)
+    return ranked.select(*_DAY, "place", "language_code", "movies")
 
 
 def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,11 +212,12 @@ def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.drift(silver, DRIFT_FIELDS, "snapshot_date", dict(silver.groupBy(*_DAY).count().collect()))
 
 
+@releases_staging
 def numeric_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The amounts, runtimes and vote counts far outside their snapshot's quartiles. Zero means unknown."""
-    values = profiling.cells(open_silver(spark, folder).read(), OUTLIER_FIELDS, "double", ["row_id", *_DAY])
+    values = profiling.cells(open_silver(spark, folder).read(), OUTLIER_FIELDS, "decimal(21,2)", ["row_id", *_DAY])
     return profiling.outliers(values.where("value <> 0"), [*_DAY, "column_name"]).selectExpr(
-        "row_id", "column_name", *_DAY, "value AS measure", "low_fence", "high_fence"
+        "row_id", "column_name", *_DAY, "double(value) AS measure", "double(low_fence)", "double(high_fence)"
     )
 
 

@@ -1,7 +1,12 @@
-WITH measured AS (
-  SELECT *, quantile_cont(x, 0.25) OVER of_column AS q1, quantile_cont(x, 0.75) OVER of_column AS q3
-  FROM @silver_numbers WHERE column_name IN ('revenue', 'budget', 'runtime', 'vote_count') AND x <> 0
-  WINDOW of_column AS (PARTITION BY snapshot_date, column_name)
+WITH cells AS (
+  FROM (SELECT row_id, snapshot_date, COLUMNS('^(revenue|budget|runtime|vote_count)$')::DECIMAL(21,2) FROM silver_movies)
+  UNPIVOT (x FOR column_name IN (revenue, budget, runtime, vote_count)) WHERE x <> 0
+), quartiles AS (
+  SELECT snapshot_date, column_name, list(x ORDER BY x) AS xs, count(*) - 1 AS last,
+         (xs[last // 4 + 1] * (4 - last % 4) + xs[(last + 3) // 4 + 1] * (last % 4)) * 0.25 AS q1,
+         (xs[3 * last // 4 + 1] * (4 - 3 * last % 4) + xs[(3 * last + 3) // 4 + 1] * (3 * last % 4)) * 0.25 AS q3,
+         q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high
+  FROM cells GROUP BY snapshot_date, column_name
 )
-SELECT row_id, column_name, snapshot_date, x AS measure, q1 - 3 * (q3 - q1) AS low_fence, q3 + 3 * (q3 - q1) AS high_fence
-FROM measured WHERE x NOT BETWEEN low_fence AND high_fence
+SELECT row_id, column_name, snapshot_date, x::DOUBLE AS measure, low::DOUBLE AS low_fence, high::DOUBLE AS high_fence
+FROM cells JOIN quartiles USING (snapshot_date, column_name) WHERE x NOT BETWEEN low AND high

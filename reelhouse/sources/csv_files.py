@@ -3,8 +3,8 @@
 A line break belongs to a field only if the field's quote closes properly, before a comma or the end of
 a line. A stray quote therefore spoils its own record and not the rest of the file.
 
-Text is handled in *chunks* of whole records. A small file is one chunk. A large file is read by many
-tasks, which Spark's multi-line CSV reader cannot do, and its pieces are then recut at record borders.
+Text is handled in *chunks* of whole records. A small, uncompressed file is one chunk. Any other is read in
+blocks, by many tasks where it can be split, and the blocks are then recut at record borders.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ CSV_FILES = "*.csv"
 CHUNK_SETTING = "spark.reelhouse.csv.chunkBytes"
 DEFAULT_CHUNK_BYTES = 16 << 20
 
+# The suffixes by which Spark decompresses a file. Such a file's size says nothing about the size of its text.
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _CLOSING_QUOTE = r'"(?:(?=,)|\r?(?=\n|\z))'
 _QUOTED_FIELD = f"{_OPENING_QUOTE}{QUOTED_CONTENT}{_CLOSING_QUOTE}"
@@ -41,6 +44,28 @@ _CLOSES = rf"\A{QUOTED_CONTENT}{_CLOSING_QUOTE}"
 _REST_OF_RECORD = rf'\A{QUOTED_CONTENT}(?:{_CLOSING_QUOTE}(?:{_PLAIN_TEXT}|{_QUOTED_FIELD}|{_OPEN_FIELD}|")*+\n?)?'
 
 
+def _scan(
+    spark: SparkSession, paths: Sequence[str], pattern: str, source: str = "text", **options: object
+) -> DataFrame:
+    """What ``source`` reads from the matching files, with each file's properties. Fails if there is no such file."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths if Location(spark, path).exists()]
+    reader = spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter=pattern, **options)
+    if not literal_paths or not _has_files(files := reader.load(literal_paths)):
+        raise FileNotFoundError(f"No CSV file in {', '.join(paths)}")
+    return files.selectExpr(
+        *(["value AS text"] if source == "text" else []),
+        "_metadata.file_path AS path",
+        "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_size AS bytes",
+        "_metadata.file_block_start AS split",
+    )
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], pattern: str = CSV_FILES) -> DataFrame:
+    """The ``path``, ``modified_at`` and ``bytes`` of the files that :func:`read_chunks` would read. None is opened."""
+    return _scan(spark, paths, pattern, "binaryFile").drop("split")
+
+
 def read_chunks(
     spark: SparkSession,
     paths: Sequence[str],
@@ -57,27 +82,13 @@ def read_chunks(
     ``where`` selects files by ``path`` and ``modified_at`` before any is opened. ``per_file`` adds
     columns computed from those two.
     """
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths if Location(spark, path).exists()]
-
-    def scan(**options) -> DataFrame:
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        return reader.text(literal_paths, **options).selectExpr(
-            "value AS text",
-            "_metadata.file_path AS path",
-            "_metadata.file_modification_time AS modified_at",
-            "_metadata.file_size AS bytes",
-            "_metadata.file_block_start AS split",
-        )
-
-    if not literal_paths or not _has_files(files := scan(wholetext=True)):
-        raise FileNotFoundError(f"No CSV file in {', '.join(paths)}")
-
+    files = _scan(spark, paths, pattern, wholetext=True)
     chosen = F.lit(True) if where is None else where
     chunk_bytes = int(spark.conf.get(CHUNK_SETTING, str(DEFAULT_CHUNK_BYTES)))
-    is_large = F.col("bytes") > chunk_bytes
+    is_large = (F.col("bytes") > chunk_bytes) | F.col("path").rlike(_COMPRESSED)
     chunks = _chunks_of_small_files(files.where(chosen & ~is_large))
     if _has_files(files.where(chosen & is_large)):
-        lines = scan(lineSep="\n").where(chosen & is_large)
+        lines = _scan(spark, paths, pattern, lineSep="\n").where(chosen & is_large)
         chunks = chunks.unionByName(_chunks_of_large_files(lines, chunk_bytes))
     return _cut_into_records(chunks, per_file)
 

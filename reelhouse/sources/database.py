@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.storage import is_single_process
 
@@ -48,22 +51,78 @@ class Database:
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Drop the table if it exists, create it with the types of ``rows`` and fill it."""
-        writer = rows.write.format("jdbc").options(**self._options, dbtable=name, numPartitions=self._connections)
-        writer.mode("overwrite").save()
-
-    def read_table(self, name: str, split_by: str) -> DataFrame:
-        """Read a table in parallel, by ranges of the integer column ``split_by``."""
-        key = self._spelled_for_database(split_by)
-        bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds"
-        low, high = self._read(dbtable=bounds).first()
+        # The writer's own limit on connections would coalesce, and so narrow the stage that computes the rows too.
+        self._write(name, rows.repartition(self._connections), "overwrite")
+
+    def create_if_absent(self, name: str, like: DataFrame, index: Sequence[str] = (), unique: bool = False) -> None:
+        """Create an empty table with the columns of ``like`` and an ``index``, unless there is one of that name."""
+        with self._connection() as connection:
+            if self._jdbc("JdbcUtils").tableExists(connection, self._jdbc_options(name)):
+                return
+        self._write(name, like.limit(0), "errorifexists")
+        if index:
+            kind = "UNIQUE INDEX" if unique else "INDEX"
+            self.execute(f"CREATE {kind} {name}_keys ON {name} ({', '.join(map(self.quoted, index))})")
+
+    def stage_rows(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Make ``rows`` the content of a staging table that is indexed by ``keys``.
+
+        Each row gets a repeatable number under a unique index. So a task that is retried after it has committed
+        fails the write, instead of doubling its rows.
+        """
+        in_order = rows.repartition(self._connections, *keys).sortWithinPartitions(*keys)
+        numbered = in_order.withColumn("row_no", F.monotonically_increasing_id())
+        self.create_if_absent(name, numbered, [*keys, "row_no"], unique=True)
+        self.execute(f"DELETE FROM {name}")
+        self._write(name, numbered, "append")
+
+    def execute(self, *statements: str) -> None:
+        """Run ``statements`` in one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def read_table(self, name: str, split_by: str | None = None) -> DataFrame:
+        """Read a table, in parallel by ranges of the integer column ``split_by`` if one is named."""
+        if split_by is None:
+            return self._read(dbtable=name)
+        key = self.quoted(split_by)
+        low, high = self._read(dbtable=f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) bounds").first()
         if low is None:
             return self._read(dbtable=name)
         ranges = max(1, min(self._connections, high - low))
         return self._read(dbtable=name, partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=ranges)
 
+    def quoted(self, column: str) -> str:
+        """A column name as Spark spells it for this database."""
+        return self._dialect().quoteIdentifier(column)
+
     def _read(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, **options).load()
 
-    def _spelled_for_database(self, column: str) -> str:
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self._options["url"]).quoteIdentifier(column)
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        rows.write.format("jdbc").options(**self._options, dbtable=name).mode(mode).save()
+
+    @contextmanager
+    def _connection(self) -> Iterator[Any]:
+        """A connection of the application's own, opened just as the tasks open theirs."""
+        connection = self._dialect().createConnectionFactory(self._jdbc_options("none")).apply(-1)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
+    def _dialect(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._options["url"])
+
+    def _jdbc(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{class_name}")
+
+    def _jdbc_options(self, table: str) -> Any:
+        options = self.spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
+        return self._jdbc("JdbcOptionsInWrite")(options)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from reelhouse.functions.readings import KINDS, TEXT
 from reelhouse.model import SOURCE_FIELDS
 from reelhouse.operators import csv_records
 from reelhouse.operators.cleaning import coerce
-from reelhouse.sources.csv_files import CSV_FILES, read_chunks
+from reelhouse.sources.csv_files import CSV_FILES, list_files, read_chunks
 
 # How a time is written in a file or folder name, such as 20250130T021000.000000.
 TIME_IN_PATH = "yyyyMMdd'T'HHmmss[.SSSSSS]"
@@ -37,33 +38,71 @@ def time_for_path(time: Column) -> Column:
     return F.rpad(F.rpad(text, F.greatest(F.length(text), F.lit(16)), F.lit(".")), 22, "0")
 
 
-def read_deliveries(
-    spark: SparkSession,
-    paths: Sequence[str],
-    run_ts: dt.datetime | None = None,
-    since: dt.date | None = None,
-    pattern: str = CSV_FILES,
-) -> DataFrame:
-    """The chunks of the CSV files under ``paths``, with each file's ``run_ts`` and ``file_id``.
+def run_columns(rows: DataFrame) -> list[str]:
+    """The columns that tell the runs in ``rows`` apart: ``run_ts``, and ``file_id`` where there is one."""
+    return [name for name in ("run_ts", "file_id") if name in rows.columns]
+
+
+def with_run_folders(rows: DataFrame) -> DataFrame:
+    """Add the folders that a row's run is filed under: its ``ingest_date`` and its ``run`` name."""
+    run = F.concat_ws("_", time_for_path(F.col("run_ts")), *run_columns(rows)[1:])
+    return rows.withColumns({"ingest_date": F.col("run_ts").cast("date"), "run": run})
+
+
+def with_run_identity(rows: DataFrame) -> DataFrame:
+    """Add the ``run_ts`` and ``file_id`` that a ``run`` name states."""
+    return rows.withColumns({
+        "run_ts": time_from_path(F.substring_index("run", "_", 1)),
+        "file_id": F.expr("IF(contains(run, '_'), bigint(substring_index(run, '_', -1)), NULL)"),
+    })
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """The CSV files under ``folder`` whose name matches ``pattern``, each with a ``run_ts`` and a ``file_id``.
 
     A supplier can state both anywhere in the path, as in ``delivered_at=20250130T021000/file_id=7.csv``.
     Otherwise the time is ``run_ts`` or, failing that, the file's modification time in UTC, and the
-    number is a hash of the path. Files from before ``since`` are not opened.
+    number is a hash of the path. Files from before ``since`` are ignored.
 
-    A file may come in pieces labelled ``part=0``, ``part=1`` and so on, each with the header. Their lines
+    A file may come in pieces labelled ``part=0``, ``part=1`` and so on, each with the same header. Their lines
     are numbered from multiples of ``LINES_PER_PART``, which keeps them in order.
     """
-    modified = F.expr("timestampadd(MICROSECOND, unix_micros(modified_at), TIMESTAMP_NTZ '1970-01-01')")
-    fallback = modified if run_ts is None else F.lit(run_ts.isoformat()).cast("timestamp_ntz")
-    file_time = F.coalesce(time_from_path(_path_label("delivered_at", TIME_PATTERN)), fallback)
-    per_file = {
-        "run_ts": file_time,
-        "file_id": F.coalesce(_path_label("file_id", r"-?\d+").cast("long"), F.expr("xxhash64(path) >>> 1")),
-        "offset": F.zeroifnull(_path_label("part", r"\d+").cast("long")) * LINES_PER_PART,
-    }
-    where = None if since is None else file_time.cast("date") >= since
-    chunks = read_chunks(spark, paths, per_file, where, pattern)
-    return chunks.withColumn("first_line", F.expr("offset + first_line")).drop("offset")
+
+    spark: SparkSession
+    folder: str
+    run_ts: dt.datetime | None = None
+    since: dt.date | None = None
+    pattern: str = CSV_FILES
+
+    def runs(self) -> DataFrame:
+        """One row per run, from the listing alone. ``listing`` changes with the path, size or time of any part."""
+        files = list_files(self.spark, [self.folder], self.pattern).where(self._is_recent())
+        return with_run_folders(files.withColumns(self._identity())).groupBy("ingest_date", "run").agg(
+            F.collect_list("path").alias("paths"),
+            F.min("path").alias("path"),
+            F.sum("bytes").alias("bytes"),
+            F.max("modified_at").alias("modified_at"),
+            F.bit_xor(F.xxhash64("path", "bytes", "modified_at")).alias("listing"),
+        )
+
+    def chunks(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The chunks of all files, or of some ``paths`` from :meth:`runs`. No other file is opened."""
+        offset = F.zeroifnull(_path_label("part", r"\d+").cast("long")) * LINES_PER_PART
+        chosen = self._is_recent() if paths is None else F.col("path").isin(*paths)
+        chunks = read_chunks(self.spark, [self.folder], {**self._identity(), "offset": offset}, chosen, self.pattern)
+        return chunks.withColumn("first_line", F.expr("offset + first_line")).drop("offset")
+
+    def _identity(self) -> dict[str, Column]:
+        modified = F.expr("timestampadd(MICROSECOND, unix_micros(modified_at), TIMESTAMP_NTZ '1970-01-01')")
+        fallback = modified if self.run_ts is None else F.lit(self.run_ts.isoformat()).cast("timestamp_ntz")
+        return {
+            "run_ts": F.coalesce(time_from_path(_path_label("delivered_at", TIME_PATTERN)), fallback),
+            "file_id": F.coalesce(_path_label("file_id", r"-?\d+").cast("long"), F.expr("xxhash64(path) >>> 1")),
+        }
+
+    def _is_recent(self) -> Column:
+        return F.lit(True) if self.since is None else self._identity()["run_ts"].cast("date") >= self.since
 
 
 def scan_deliveries(
@@ -73,7 +112,7 @@ def scan_deliveries(
 
     Repeats stay. Missing values, and columns that a file lacks, are null.
     """
-    records = csv_records.from_chunks(read_deliveries(spark, [folder], pattern=pattern), columns)
+    records = csv_records.from_chunks(Inbox(spark, folder, pattern=pattern).chunks(), columns)
     return csv_records.aligned(records, columns, ["file_id"])
 
 
@@ -82,7 +121,7 @@ def scan_with_inferred_types(spark: SparkSession, folder: str, pattern: str = CS
 
     Spark treats names that differ only in case as one, so the later of such names gets a ``_2`` suffix.
     """
-    chunks = read_deliveries(spark, [folder], pattern=pattern)
+    chunks = Inbox(spark, folder, pattern=pattern).chunks()
     columns = csv_records.infer_types(csv_records.from_chunks(chunks), "file_id", by=[]).collect()
     names: dict[str, str] = {}
     for column in sorted(columns, key=lambda column: (column.place, -column.value_count, column.column_name)):

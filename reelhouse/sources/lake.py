@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import csv_records
-from reelhouse.sources.deliveries import read_deliveries
+from reelhouse.sources.deliveries import Inbox
 from reelhouse.sources.raw import RawLayer
 from reelhouse.sources.silver import SilverLayer
 from reelhouse.sources.tables import read_table, table_path
@@ -22,6 +22,7 @@ class Lake:
     """Where each layer lies under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.raw = RawLayer(spark, f"{folder}/raw")
         self.silver = SilverLayer(spark, f"{folder}/silver")
@@ -36,7 +37,7 @@ def _has_extract(spark: SparkSession, folder: str, name: str) -> bool:
 def open_deliveries(spark: SparkSession, folder: str, wanted: Sequence[str] = ()) -> DataFrame:
     """Delivered records with their file's ``header`` and ``run_ts``: ``csv_records``, or the CSV files there."""
     if not _has_extract(spark, folder, "csv_records"):
-        return csv_records.from_chunks(read_deliveries(spark, [folder]), wanted)
+        return csv_records.from_chunks(Inbox(spark, folder).chunks(), wanted)
     lines = read_table(spark, folder, "csv_records").withColumnRenamed("delivered_at", "run_ts")
     return csv_records.from_lines(lines, "file_id", wanted, from_header=["run_ts"])
 

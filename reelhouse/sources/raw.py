@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
-import hashlib
-import io
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.columns import constant, constant_table, quoted
+from reelhouse.functions.columns import constant, quoted
 from reelhouse.functions.csv_text import as_field
 from reelhouse.model import ARRIVAL_ORDER, SOURCE_FIELDS
-from reelhouse.sources.deliveries import time_for_path, time_from_path
-from reelhouse.sources.tables import partition_days
+from reelhouse.operators import csv_records
+from reelhouse.operators.cleaning import keep_first
+from reelhouse.operators.joins import lookup
+from reelhouse.parallel import concurrently
+from reelhouse.sources.deliveries import with_run_folders, with_run_identity
+from reelhouse.sources.tables import partition_days, read_parquet
 from reelhouse.storage import Location
 
 ROW_ID_COLUMN = "_row_id"
 ROWS_PER_PART = 100_000
-
-_FOLDERS = ["ingest_date", "layout", "run"]
+# The runs' headers are broadcast up to this size, and beyond it joined like any table.
+MAX_BROADCAST_HEADER_BYTES = 16 << 20
+
+_FOLDERS = ["ingest_date", "run"]
+_PARTITIONS = "ingest_date date, run string, holds string"
+_REPORT = f"header array<string>, digest bigint, misfits {csv_records.MISFITS}, {_PARTITIONS}"
+# What the run table knows of a run. The columns from ``path`` on describe its delivered files, if it had any.
+_RUN_COLUMNS = {
+    "ingest_date": "date",
+    "run": "string",
+    "header": "array<string>",
+    "digest": "bigint",
+    "registered_at": "timestamp",
+    "path": "string",
+    "bytes": "bigint",
+    "modified_at": "timestamp",
+    "listing": "bigint",
+    "validated": "boolean",
+}
 
 # What makes Spark's CSV writer and reader keep every value exactly as it is.
 _LOSSLESS_CSV = {
@@ -35,28 +54,21 @@ _LOSSLESS_CSV = {
 }
 
 
-def run_columns(rows: DataFrame) -> list[str]:
-    """The columns that tell the runs in ``rows`` apart: ``run_ts``, and ``file_id`` where there is one."""
-    return [name for name in ("run_ts", "file_id") if name in rows.columns]
-
-
-def with_run_folders(rows: DataFrame) -> DataFrame:
-    """Add the folders that a row's run is filed under: its ``ingest_date`` and its ``run`` name."""
-    run = F.concat_ws("_", time_for_path(F.col("run_ts")), *run_columns(rows)[1:])
-    return rows.withColumns({"ingest_date": F.col("run_ts").cast("date"), "run": run})
-
-
 class RawLayer:
-    """One CSV snapshot per run, under ``ingest_date=<day>/layout=<hash of the header>/run=<time>[_<file>]``.
+    """One CSV snapshot per run, under ``ingest_date=<day>/run=<time>[_<file>]/holds=rows``.
 
     A snapshot keeps its run's own columns in their order, followed by ``_row_id``, which records the row
     order. It is written in parts of bounded length, each with the header, so that Spark's multi-line reader
     can read it in parallel. Adding a run never touches another, and adding the same run again replaces it.
+
+    A run counts once it is in the run table, ``_runs``. That table tells what the layer holds, under which
+    headers and from which files, without a look at any snapshot.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._run_table = f"{folder}/_runs"
 
     def days(self) -> list[dt.date]:
         """The days in the layer, ascending, from the folder names alone. Fails if there is none."""
@@ -65,106 +77,138 @@ class RawLayer:
             raise FileNotFoundError(f"No raw day in {self.folder}")
         return days
 
-    def fingerprint(self, day: dt.date) -> str:
-        """A short text that changes whenever the day gains a run."""
-        runs = [run for layout in self._layout_folders([day]) for run in self._entries(layout, "run=")]
-        return hashlib.sha256("\n".join(run.removeprefix(self.folder) for run in runs).encode()).hexdigest()[:16]
-
-    def add_records(self, sifted: DataFrame) -> None:
-        """Snapshot the well-formed records of delivered files, byte for byte, one part per sifted chunk.
+    def runs(self, days: Sequence[dt.date] | None = None) -> DataFrame:
+        """The latest entry of each run of ``days``, or of all days."""
+        chosen = [day for day in partition_days(self.spark, self._run_table, "ingest_date") if not days or day in days]
+        folders = _day_folders(self._run_table, chosen)
+        entries = read_parquet(self.spark, folders, _RUN_COLUMNS, basePath=self._run_table)
+        return keep_first(entries, _FOLDERS, [-F.unix_micros("registered_at")])
+
+    def register(self, runs: DataFrame) -> None:
+        """Enter runs whose snapshots are complete in the run table."""
+        entries = runs.withColumn("registered_at", F.current_timestamp())
+        known = [name for name in _RUN_COLUMNS if name in entries.columns]
+        entries.select(*known).write.mode("append").partitionBy("ingest_date").parquet(self._run_table)
+
+    def snapshots(self, days: Sequence[dt.date] | None = None) -> Snapshots:
+        """The snapshots of ``days``, or of all days. Fails if there is none."""
+        days = days or self.days()
+        snapshots = Snapshots(self.folder, self.runs(days))
+        if not snapshots.fingerprints:
+            raise FileNotFoundError(f"No CSV file in {self.folder} for {', '.join(map(str, days))}")
+        return snapshots
 
-        They are written as text because that takes one pass however many different headers there are.
-        """
-        names = F.array_append("header", ROW_ID_COLUMN)
-        header = F.array_join(F.transform(names, as_field), ",")
-        parts = with_run_folders(sifted).withColumn("layout", _layout_name(names))
-        self._writer(parts.select(*_FOLDERS, F.concat(header, "numbered_text")), rows_per_file=1).text(self.folder)
+    def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
+        """The rows of ``days``, or of all days; see :meth:`Snapshots.rows`."""
+        return self.snapshots(days).rows()
 
     def add_rows(self, rows: DataFrame) -> None:
-        """Snapshot rows of text that have a ``run_ts`` and a ``row_id``."""
+        """Snapshot and register rows of text that have a ``run_ts`` and a ``row_id``."""
         own = [name for name in rows.columns if name not in ARRIVAL_ORDER]
-        filed = with_run_folders(rows).withColumn("layout", _layout_name(constant([*own, ROW_ID_COLUMN])))
-        snapshots = filed.selectExpr(*_FOLDERS, *map(quoted, own), f"row_id AS {ROW_ID_COLUMN}")
+        filed = with_run_folders(rows)
+        snapshots = filed.selectExpr(*_FOLDERS, "'rows' AS holds", *map(quoted, own), f"row_id AS {ROW_ID_COLUMN}")
         self._writer(snapshots, ROWS_PER_PART).options(header=True, **_LOSSLESS_CSV).csv(self.folder)
+        content = F.xxhash64("row_id", *[F.expr(f"coalesce({quoted(name)}, '')") for name in own])
+        self.register(filed.groupBy(*_FOLDERS).agg(F.bit_xor(content).alias("digest"), constant(own).alias("header")))
 
-    def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
-        """The rows of ``days``, or of all days, with the source fields as text; empty text is null.
+    def write_records(self, sifted: DataFrame, runs: Iterable[tuple[dt.date, str]]) -> DataFrame:
+        """Snapshot the sifted chunks of ``runs`` byte for byte, and return each run's ``header`` and ``digest``.
+
+        One pass writes each chunk's well-formed records, and under ``holds=report`` its malformed ones. Only Spark's
+        text writer can do that for any mix of headers; its files are then renamed for what they are.
+        """
+        header = F.array_join(F.transform(F.array_append("header", ROW_ID_COLUMN), as_field), ",")
+        digest = F.xxhash64("header", "first_line", "numbered_text").alias("digest")
+        contents = [F.lit("rows"), F.concat(header, "numbered_text")]
+        contents += [F.lit("report"), F.to_json(F.struct("header", digest, "misfits"))]
+        parts = with_run_folders(sifted).select(*_FOLDERS, F.stack(F.lit(2), *contents).alias("holds", "text"))
+        self._writer(parts, rows_per_file=1).text(self.folder)
+
+        folders = [f"{self.folder}/ingest_date={day}/run={run}" for day, run in runs]
+        snapshots = (Location(self.spark, f"{folder}/holds=rows") for folder in folders)
+        concurrently(self.spark, [partial(snapshot.change_suffixes, ".txt", ".csv") for snapshot in snapshots])
+        mixed = "raise_error('The parts of the delivery ' || run || ' have different headers')"
+        return self._reports(folders).groupBy(*_FOLDERS).agg(
+            F.expr(f"IF(min(header) = max(header), min(header), {mixed}) AS header"),
+            F.bit_xor("digest").alias("digest"),
+        )
+
+    def malformed(self) -> DataFrame:
+        """Every record that was set aside, with its run, its line and the reason."""
+        reports = with_run_identity(self._reports(_day_folders(self.folder, self.days())))
+        return csv_records.set_aside(reports, ["run_ts", "file_id"])
 
-        Columns that the catalogue does not know are kept in the map ``extra_fields``. All snapshots are read
-        by position in one scan, and each layout's header, taken from one of its files, says which position
-        holds what.
+    def _reports(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(_REPORT).option("basePath", self.folder).json(folders).where("holds = 'report'")
+
+    @staticmethod
+    def _writer(rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").partitionBy(*_FOLDERS, "holds")
+        return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+
+
+class Snapshots:
+    """Some ``runs`` of the raw layer at ``folder``, summed up per day in one aggregation over their entries.
+
+    A day's entry in ``fingerprints`` changes whenever it gains a run or a run's content changes. Its entry in
+    ``unknown_columns`` lists the names in its headers that are no source fields.
+    """
+
+    def __init__(self, folder: str, runs: DataFrame):
+        self._folder = folder
+        self._runs = runs.withColumn("unknown", F.array_except("header", constant(list(SOURCE_FIELDS))))
+        self._days = self._runs.groupBy("ingest_date").agg(
+            F.expr("hex(bit_xor(xxhash64(run, digest))) AS fingerprint"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(unknown)))) AS unknown"),
+            F.expr("max(size(header)) AS width"),
+            F.expr("sum(octet_length(to_json(header)) + 200) AS header_bytes"),
+            F.expr("min(run) AS first_run"),
+            F.expr("max(run) AS last_run"),
+        ).collect()
+        self.fingerprints = {day.ingest_date: day.fingerprint for day in sorted(self._days)}
+        self.unknown_columns = {day.ingest_date: day.unknown for day in self._days}
+
+    def rows(self) -> DataFrame:
+        """The rows with the source fields as text, empty text as null, and other columns in the map ``extra_fields``.
+
+        All snapshots are read by position in one scan, and each run's header says which position holds what.
         """
-        folders = self._layout_folders(days or self.days())
-        headers = self._headers(folders)
-        if not headers:
-            raise FileNotFoundError(f"No CSV file in {self.folder} for {', '.join(map(str, days or self.days()))}")
-
-        cells = [f"_{place}" for place in range(max(map(len, headers.values())))]
-        schema = ", ".join([*(f"{name} string" for name in (*cells, "layout", "run")), "ingest_date date"])
-        records = self.spark.read.schema(schema).options(basePath=self.folder, **_LOSSLESS_CSV).csv(folders)
+        cells = [f"_{place}" for place in range(max(day.width for day in self._days) + 1)]
+        schema = ", ".join([*(f"{name} string" for name in cells), _PARTITIONS])
+        reader = self._runs.sparkSession.read.schema(schema).options(basePath=self._folder, **_LOSSLESS_CSV)
+        # Run names sort by time, so their range keeps the files of a day's earlier runs from being opened.
+        first, last = min(day.first_run for day in self._days), max(day.last_run for day in self._days)
+        wanted = F.col("run").between(first, last) & (F.col("holds") == "rows")
+        records = reader.csv(_day_folders(self._folder, self.fingerprints)).where(wanted)
         records = records.selectExpr(*_FOLDERS, f"array({', '.join(cells)}) AS cells")
 
         damaged = "raise_error('A record of the raw snapshot ' || run || ' is damaged')"
         extras = "transform_values(extra_places, (name, place) -> cells[place])"
         is_header = F.expr(f"cells[row_id_place] <=> '{ROW_ID_COLUMN}'")
-        return records.join(self._places(headers), "layout").where(~is_header).withColumns({
-            "run_ts": time_from_path(F.substring_index("run", "_", 1)),
-            "file_id": F.expr("IF(contains(run, '_'), bigint(substring_index(run, '_', -1)), NULL)"),
-            "row_id": F.expr(f"coalesce(try_cast(cells[row_id_place] AS BIGINT), {damaged})"),
-            "extra_fields": F.expr(f"IF(size(extra_places) > 0, {extras}, NULL)"),
-        }).selectExpr(
-            "ingest_date",
-            "run",
-            *ARRIVAL_ORDER,
-            "extra_fields",
+        return lookup(records, self._places(), ["run"]).where(~is_header).selectExpr(
+            *_FOLDERS,
+            "run_ts",
+            "file_id",
+            f"coalesce(try_cast(cells[row_id_place] AS BIGINT), {damaged}) AS row_id",
+            f"IF(size(extra_places) > 0, {extras}, NULL) AS extra_fields",
             *[f"get(cells, places[{number}]) AS {name}" for number, name in enumerate(SOURCE_FIELDS)],
         )
 
-    def _headers(self, layout_folders: Sequence[str]) -> dict[str, list[str]]:
-        headers = {}
-        for folder in layout_folders:
-            layout = folder.rpartition("=")[2]
-            parts = (part for run in self._entries(folder, "run=") for part in self._entries(run, "part-"))
-            if layout not in headers and (part := next(parts, None)):
-                headers[layout] = _read_header(Location(self.spark, part))
-        return headers
-
-    def _places(self, headers: Mapping[str, list[str]]) -> DataFrame:
-        """Per layout, where each column stands. Of a name that a header repeats, the first counts."""
-        layouts = [
-            {
-                "layout": layout,
-                "places": [names.index(name) if name in names else None for name in SOURCE_FIELDS],
-                "extra_places": {name: names.index(name) for name in names if name not in SOURCE_FIELDS},
-                "row_id_place": len(names),
-            }
-            for layout, (*names, _) in headers.items()
-        ]
-        columns = "layout: string, places: array<int>, extra_places: map<string, int>, row_id_place: int"
-        return constant_table(self.spark, layouts, columns)
-
-    def _layout_folders(self, days: Sequence[dt.date]) -> list[str]:
-        return [folder for day in days for folder in self._entries(f"{self.folder}/ingest_date={day}", "layout=")]
-
-    def _entries(self, folder: str, prefix: str) -> list[str]:
-        return [f"{folder}/{name}" for name in Location(self.spark, folder).children() if name.startswith(prefix)]
-
-    @staticmethod
-    def _writer(rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").partitionBy(*_FOLDERS)
-        return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+    def _places(self) -> DataFrame:
+        """Per run, where each column stands. Of a name that a header repeats, the first counts."""
 
+        def places_of(names: Column | str) -> Column:
+            return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
-def _layout_name(names: Column) -> Column:
-    return F.substring(F.sha2(F.to_json(names), 256), 1, 16)
+        places = with_run_identity(self._runs.select(
+            "run",
+            places_of(constant(list(SOURCE_FIELDS))).alias("places"),
+            F.map_from_arrays("unknown", places_of("unknown")).alias("extra_places"),
+            F.size("header").alias("row_id_place"),
+        ))
+        is_small = sum(day.header_bytes for day in self._days) <= MAX_BROADCAST_HEADER_BYTES
+        return F.broadcast(places) if is_small else places
 
 
-def _read_header(part: Location) -> list[str]:
-    """The first record of a CSV file, read in growing pieces until it is complete."""
-    size = 1 << 12
-    while True:
-        text = io.StringIO(part.read_bytes(size).decode(errors="replace"), newline="")
-        names = next(csv.reader(text))
-        if text.read(1) or size >= part.size():
-            return names
-        size *= 8
+def _day_folders(folder: str, days: Iterable[dt.date]) -> list[str]:
+    return [f"{folder}/ingest_date={day}" for day in days]

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.model import ARRIVAL_ORDER, SILVER_COLUMNS
@@ -22,8 +22,8 @@ MOVIE_OF_DAY = ["snapshot_date", "id"]
 class SilverLayer:
     """The snapshots under ``snapshot_date=<day>``, or one plain table with a ``snapshot_date`` column.
 
-    A stream does not rewrite a day for every batch. It adds its rows under ``_arrivals``, where
-    :meth:`read` finds them at once, and :meth:`fold_arrivals` moves them into the snapshots in bulk.
+    A stream that is catching up does not rewrite a day for every batch. It adds its rows under ``_arrivals``,
+    where :meth:`read` finds them at once, and :meth:`fold_arrivals` moves them into the snapshots in bulk.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,64 +36,65 @@ class SilverLayer:
         listed = {*self._days_under(self.folder), *self._days_under(self._arrivals)}
         return sorted(listed or [day for (day,) in self.read().select("snapshot_date").distinct().collect()])
 
-    def read(self, days: Sequence[dt.date] | None = None) -> DataFrame:
-        """The snapshots of ``days``, or of all days. No other day's folder is listed."""
+    def read(self, days: Sequence[dt.date] | None = None, where: str | None = None) -> DataFrame:
+        """The snapshots of ``days``, or of all days. No other day's folder is listed.
+
+        ``where`` is a condition that null does not meet, and is pushed down to the files.
+        """
         stored, waiting = self._days_under(self.folder), self._waiting(days)
         if not stored and not waiting:
             if not Location(self.spark, self.folder).exists():
                 raise FileNotFoundError(f"No silver layer at {self.folder}")
-            rows = read_parquet(self.spark, [self.folder], SILVER_COLUMNS)
+            rows = read_parquet(self.spark, [self.folder], SILVER_COLUMNS, where)
             return rows if days is None else rows.where(F.col("snapshot_date").isin(*days))
-        settled = self._snapshots([day for day in stored if day not in waiting and (days is None or day in days)])
-        return settled.unionByName(self._with_arrivals(waiting)) if waiting else settled
+        chosen = [day for day in stored if day not in waiting and (days is None or day in days)]
+        settled = self._snapshots(chosen, where)
+        return settled.unionByName(self._with_arrivals(waiting).where(where or "true")) if waiting else settled
 
     def latest(self) -> DataFrame:
         """The newest snapshot."""
         return self.read(self.days()[-1:])
 
-    def replace_days(self, rows: DataFrame, notes: Mapping[dt.date, Mapping[str, Any]] | None = None) -> None:
-        """Replace the snapshots of the days in ``rows`` and leave all others alone.
+    def replace_days(self, rows: DataFrame, days: Sequence[dt.date] = ()) -> list[dt.date]:
+        """Replace the snapshots of the days in ``rows``, with their notes, and leave all others alone.
 
-        A day in ``notes`` gets its note stored with it, and an empty snapshot if it has no rows.
+        Those of ``days`` that have no rows get an empty snapshot, and are returned.
         """
-        notes = notes or {}
-        before = {day: self._files_of(day) for day in notes}
+        before = {day: self._files_of(day) for day in days}
         stored = rows.selectExpr(*[name for name in SILVER_COLUMNS if name in rows.columns])
         writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date").parquet(self.folder)
-        for day, note in notes.items():
-            if self._files_of(day) == before[day]:
-                stored.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(self._day_folder(day))
-            self._note_file(day).create_text(json.dumps(note))
+        empty_days = [day for day in days if self._files_of(day) == before[day]]
+        for day in empty_days:
+            stored.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(self._day_folder(day))
+        return empty_days
+
+    def add_note(self, day: dt.date, note: Mapping[str, Any]) -> None:
+        """Mark a day's new snapshot as complete, with what should be remembered about it."""
+        self._note_file(day).create_text(json.dumps(note))
 
     def note(self, day: dt.date) -> dict[str, Any]:
         """What was noted when the day's snapshot was written. It appears only once the snapshot is complete."""
         file = self._note_file(day)
         return json.loads(file.read_bytes()) if file.exists() else {}
 
-    def add_arrivals(self, rows: DataFrame) -> list[dt.date]:
-        """Offer refined rows to their days, and return those days. Only a movie's first row counts."""
-        name = f"b{uuid.uuid4().hex}"
-        writer = rows.withColumn("batch", F.lit(name)).write.mode("append")
-        writer.partitionBy("snapshot_date", "batch").parquet(self._arrivals)
-        days = self._days_under(self._arrivals)
-        return [day for day in days if Location(self.spark, self._batch_folder(day, f"batch={name}")).exists()]
-
-    def fold_arrivals(self, days: Sequence[dt.date] | None = None, at_share: float = 0) -> list[dt.date]:
-        """Rewrite the ``days`` whose waiting rows have reached ``at_share`` of the snapshot, and return them.
+    def noted_days(self) -> Iterator[tuple[dt.date, dict[str, Any]]]:
+        """The days that have a note, newest first, each with that note."""
+        return ((day, note) for day in reversed(self._days_under(self.folder)) if (note := self.note(day)))
 
-        With a share above zero a day's rewrites grow geometrically, and cost a fixed multiple of its size in all.
-        """
-        stored = self._days_under(self.folder)
-
-        def is_due(day: dt.date, batches: list[str]) -> bool:
-            waiting = sum(Location(self.spark, self._batch_folder(day, batch)).size() for batch in batches)
-            return day not in stored or waiting >= at_share * Location(self.spark, self._day_folder(day)).size()
+    def add_arrivals(self, rows: DataFrame) -> None:
+        """Offer refined rows to their days. Only a movie's first row counts."""
+        writer = rows.withColumn("batch", F.lit(f"b{uuid.uuid4().hex}")).write.mode("append")
+        writer.partitionBy("snapshot_date", "batch").parquet(self._arrivals)
 
-        due = {day: batches for day, batches in self._waiting(days).items() if is_due(day, batches)}
+    def fold_arrivals(self) -> list[dt.date]:
+        """Rewrite every day for which rows are waiting, and return those days."""
+        due = self._waiting()
         if due:
             notes = {day: {"folded": [*self.note(day).get("folded", []), *batches]} for day, batches in due.items()}
-            self.replace_days(self._with_arrivals(due), notes)
+            self.replace_days(self._with_arrivals(due), list(due))
+            for day, note in notes.items():
+                self.add_note(day, note)
         return list(due)
 
     def _waiting(self, days: Sequence[dt.date] | None = None) -> dict[dt.date, list[str]]:
@@ -111,8 +112,8 @@ class SilverLayer:
         snapshots = self._snapshots([day for day in self._days_under(self.folder) if day in waiting])
         return keep_first(snapshots.unionByName(arrivals), MOVIE_OF_DAY, ARRIVAL_ORDER)
 
-    def _snapshots(self, days: Sequence[dt.date]) -> DataFrame:
-        return read_parquet(self.spark, [self._day_folder(day) for day in days], SILVER_COLUMNS, basePath=self.folder)
+    def _snapshots(self, days: Sequence[dt.date], where: str | None = None) -> DataFrame:
+        return read_parquet(self.spark, list(map(self._day_folder, days)), SILVER_COLUMNS, where, basePath=self.folder)
 
     def _days_under(self, folder: str) -> list[dt.date]:
         return partition_days(self.spark, folder, "snapshot_date")
@@ -135,16 +136,21 @@ def arrival_order(rows: DataFrame) -> list[str]:
     return [name for name in ARRIVAL_ORDER if name in rows.columns]
 
 
-def _once_per(silver: DataFrame, fields: Sequence[str], keys: Sequence[str], *preference: Column) -> DataFrame:
-    movies = silver.where("id IS NOT NULL").withColumnRenamed("id", "movie_id")
-    return keep_first(movies, keys, [*preference, *arrival_order(silver)], ["movie_id", "snapshot_date", *fields])
+def _movies(silver: DataFrame) -> DataFrame:
+    return silver.where("id IS NOT NULL").withColumnRenamed("id", "movie_id")
 
 
 def daily_per_movie(silver: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``movie_id``, ``snapshot_date`` and ``fields``, once per movie and day. Of repeats, the first counts."""
-    return _once_per(silver, fields, ["movie_id", "snapshot_date"])
+    """``movie_id``, ``snapshot_date`` and ``fields``, once per movie and day. Of repeats, the first counts.
+
+    A snapshot holds a movie once, so there is nothing to reduce before the one shuffle, which is by movie and so
+    also serves any window over a movie's days.
+    """
+    key = ["movie_id", "snapshot_date"]
+    return keep_first(_movies(silver).repartition("movie_id"), key, arrival_order(silver), [*key, *fields])
 
 
 def latest_per_movie(silver: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``movie_id``, and the ``snapshot_date`` and ``fields`` of the last day on which the movie appears."""
-    return _once_per(silver, fields, ["movie_id"], -F.unix_date("snapshot_date"))
+    latest_first = [-F.unix_date("snapshot_date"), *arrival_order(silver)]
+    return keep_first(_movies(silver), ["movie_id"], latest_first, ["movie_id", "snapshot_date", *fields])

@@ -46,26 +46,34 @@ class State:
     version: int = 0
     notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def table(self, name: str, lineage: bool = False, narrow: Narrowing = all_rows) -> DataFrame:
+    def table(
+        self, name: str, lineage: bool = False, narrow: Narrowing = all_rows, where: str | None = None
+    ) -> DataFrame:
         """A table's rows, with ``loaded_on`` if ``lineage``. One that was never written is empty.
 
-        ``narrow`` selects keys as the files are scanned, before any updates are applied.
+        ``narrow`` selects keys as the files are scanned, before any updates are applied. ``where`` is a condition
+        that null does not meet; it is pushed down to the files of a table without updates.
         """
         if name not in self.schemas:
             raise FileNotFoundError(f"No table {name}, only: {', '.join(self.schemas) or 'none'}")
         if not self.updates.get(name):
-            return narrow(self.read(name, self.folders.get(name, []), lineage))
+            return narrow(self.read(name, self.folders.get(name, []), lineage, where))
         key = list(self.schemas[name])[:1]
         latest = keep_first(narrow(self.read(name, self.updates[name])), key, [-F.unix_date("loaded_on")])
-        rows = upsert(narrow(self.read(name, self.folders[name])), latest, key)
+        rows = upsert(narrow(self.read(name, self.folders[name])), latest, key).where(where or "true")
         return rows if lineage else rows.drop(*LINEAGE)
 
-    def read(self, name: str, folders: Sequence[str], lineage: bool = True) -> DataFrame:
+    def read(self, name: str, folders: Sequence[str], lineage: bool = True, where: str | None = None) -> DataFrame:
         """The rows in some of a table's folders."""
-        return read_parquet(self.spark, folders, {**self.schemas[name], **(LINEAGE if lineage else {})})
+        return read_parquet(self.spark, folders, {**self.schemas[name], **(LINEAGE if lineage else {})}, where)
+
+    def has_only_grown(self, earlier: State, name: str) -> bool:
+        """Whether a table is what it was in the ``earlier`` state, followed by :meth:`appended_since`."""
+        kept = set(earlier.folders.get(name, [])) <= set(self.folders.get(name, []))
+        return kept and self.updates.get(name, []) == earlier.updates.get(name, [])
 
     def appended_since(self, earlier: State, name: str) -> DataFrame:
-        """The rows, with ``loaded_on``, that one load has added to a growing table since the ``earlier`` state."""
+        """The rows, with ``loaded_on``, that loads have added to a growing table since the ``earlier`` state."""
         known = earlier.folders.get(name, [])
         return self.read(name, [path for path in self.folders.get(name, []) if path not in known])
 
@@ -195,10 +203,16 @@ class Draft:
         self._folders[name], self._updates[name] = [self._tables.write_folder(name, rows)], []
 
     def adopt(self, source: State) -> None:
-        """Let the tables consist of the data of ``source``, which must not change. Nothing is copied."""
+        """Let the tables consist of the data of ``source``, which must not change until they :meth:`own` it."""
         for own, theirs in ((self._folders, source.folders), (self._updates, source.updates)):
             own.update(theirs)
 
+    def own(self, name: str) -> None:
+        """Write a table under the set's own folder, if any of its data still lies where it was adopted from."""
+        paths = [*self._folders.get(name, []), *self._updates.get(name, [])]
+        if not all(path.startswith(f"{self._tables.folder}/") for path in paths):
+            self.replace(name, self.state().table(name, lineage=True))
+
     def compact(self, name: str, max_folders: int, max_update_share: float) -> None:
         """Rewrite a table whose updates have grown large. Otherwise merge only its smallest folders, if too many."""
         folders, updates = self._folders.get(name, []), self._updates.get(name, [])

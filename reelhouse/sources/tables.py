@@ -28,12 +28,21 @@ def with_finite_doubles(rows: DataFrame, columns: Columns) -> DataFrame:
     ])
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], columns: Columns, **options: str) -> DataFrame:
-    """Read ``columns`` from ``paths``. A column that the files lack is null, and no path means no rows."""
+def read_parquet(
+    spark: SparkSession, paths: Sequence[str], columns: Columns, where: str | None = None, **options: str
+) -> DataFrame:
+    """Read ``columns`` from ``paths``. A column that the files lack is null, and no path means no rows.
+
+    Spark cannot push a filter through :func:`with_finite_doubles`. So ``where``, a condition that null does not meet,
+    is applied to the stored values too, and reaches the files.
+    """
     if not paths:
         nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
         return spark.sql(f"SELECT {nulls} LIMIT 0")
-    return with_finite_doubles(spark.read.schema(ddl(columns)).options(**options).parquet(*paths), columns)
+    stored = spark.read.schema(ddl(columns)).options(**options).parquet(*paths)
+    if where is None:
+        return with_finite_doubles(stored, columns)
+    return with_finite_doubles(stored.where(where), columns).where(where)
 
 
 def read_if_present(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.model import FACT, FACT_DIMENSIONS, WAREHOUSE_TABLES, Bridge, Dimension
+from reelhouse.model import BRIDGE_OF, FACT, FACT_DIMENSIONS, WAREHOUSE_TABLES, Bridge, Dimension
 from reelhouse.operators.joins import lookup, union_all
+from reelhouse.parallel import concurrently
 from reelhouse.sources.lake import Lake
 from reelhouse.sources.table_set import State, TableSet
 from reelhouse.sources.tables import table_path
@@ -30,7 +33,8 @@ class Warehouse(TableSet):
     def create(self, start: State | None = None) -> State:
         """Create the eleven typed tables, unless the warehouse exists already.
 
-        Those that ``start`` has are taken over where they lie, without a copy. The others start empty.
+        Those that ``start`` has are taken over where they lie, and copied when a load first touches them. The
+        others start empty.
         """
         if self.versions():
             return self.state()
@@ -39,6 +43,12 @@ class Warehouse(TableSet):
             draft.adopt(start)
         return draft.publish()
 
+    def own_all(self) -> State:
+        """Copy the tables that still lie where they were taken over from, so that their source may change or go."""
+        draft = self.draft()
+        concurrently(self.spark, [partial(draft.own, name) for name in self.schemas])
+        return draft.base if draft.state() == draft.base else draft.publish()
+
 
 def open_warehouse(spark: SparkSession, folder: str) -> State:
     """The latest state of the warehouse at ``folder`` or in that lake, or else the extracts in ``folder``."""
@@ -63,21 +73,32 @@ def branch_warehouse(spark: SparkSession, folder: str, output: str | None = None
     return warehouse
 
 
-def members(state: State, dimension: Dimension) -> DataFrame:
+def members(state: Tables, dimension: Dimension) -> DataFrame:
     """A dimension's rows as ``member_id`` and ``member_name``."""
     return state.table(dimension.table).toDF("member_id", "member_name")
 
 
-def links(state: State, bridge: Bridge) -> DataFrame:
+def links(state: Tables, bridge: Bridge) -> DataFrame:
     """A bridge's rows, repeats and orphans included, as ``movie_id`` and ``member_id``."""
     return state.table(bridge.table).toDF("movie_id", "member_id")
 
 
-def named_links(state: State, bridge: Bridge) -> DataFrame:
+def named_links(state: Tables, bridge: Bridge) -> DataFrame:
     """The links whose member exists, with its ``member_name``."""
     return lookup(links(state, bridge), members(state, bridge.dimension), ["member_id"])
 
 
+def linked_names(state: Tables, lists: Sequence[str]) -> DataFrame:
+    """Per linked ``movie_id``, its distinct names in some ``lists`` of ``BRIDGE_OF``, sorted and joined by ``|``."""
+    names = union_all(named_links(state, BRIDGE_OF[name]).withColumn("list", F.lit(name)) for name in lists)
+
+    def joined(name: str) -> Column:
+        found = F.sort_array(F.collect_set(F.when(F.col("list") == name, F.col("member_name"))))
+        return F.when(F.size(found) > 0, F.array_join(found, "|")).alias(name)
+
+    return names.groupBy("movie_id").agg(*map(joined, lists))
+
+
 def linked_movies(state: State, bridge: Bridge, movies: DataFrame | None = None) -> DataFrame:
     """The fact, or ``movies``, with one row per distinct ``member_id`` that a movie is linked to."""
     return lookup(links(state, bridge).distinct(), state.table(FACT) if movies is None else movies, ["movie_id"])

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,6 +87,17 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         files.delete(path, True)
 
 
+def releases_staging(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job of a session leave nothing staged: its result is checkpointed, which Spark cleans up by itself."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        with temporary_staging(spark):
+            return checkpoint(job(spark, *arguments, **options))
+
+    return run
+
+
 def replace_table(rows: DataFrame, folder: str, name: str, *partition_by: str, **options: object) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder``, in place of its last version, and read it back."""
     path = f"{folder}/{name}"
@@ -128,11 +140,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def read_bytes(self, at_most: int = 2**31 - 1) -> bytes:
-        """The content of a small file, or the start of a large one."""
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files in this folder that end in ``old``."""
+        child = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+        for name in self.children():
+            renamed = child(self._path, name.removesuffix(old) + new)
+            if name.endswith(old) and not self._files.rename(child(self._path, name), renamed):
+                raise OSError(f"Cannot rename {name} in {self.absolute()}")
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readNBytes(at_most))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

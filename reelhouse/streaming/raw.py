@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelhouse.functions.columns import constant
 from reelhouse.functions.measures import total
 from reelhouse.functions.readings import AMOUNT, WHOLE
 from reelhouse.operators.cleaning import coerce
-from reelhouse.plans.ingest import store_deliveries
+from reelhouse.plans.ingest import store_runs, waiting_runs
 from reelhouse.sources.csv_files import CSV_FILES
-from reelhouse.sources.deliveries import read_deliveries
+from reelhouse.sources.deliveries import Inbox
 from reelhouse.sources.lake import Lake
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watcher
 
@@ -32,15 +33,16 @@ def start_raw_ingest(
     The stream carries only file names, at most ``files_per_batch`` at a time. The files themselves go
     through the batch reader, which follows each file's header and splits large ones.
     """
-    lake = Lake(spark, lake_folder)
+    inbox, raw = Inbox(spark, input_folder, pattern=pattern), Lake(spark, lake_folder).raw
 
     def ingest_files(files: DataFrame) -> None:
-        paths = [path for (path,) in files.collect()]
-        if paths:
-            store_deliveries(read_deliveries(spark, paths, pattern=pattern), lake)
+        if paths := [path for (path,) in files.collect()]:
+            # A file's parts may land in different batches, so each batch takes the whole runs that it touches.
+            for runs in waiting_runs(inbox, raw.runs(), F.arrays_overlap("paths", constant(paths))):
+                raw.register(store_runs(inbox, runs, raw))
 
     reader = watcher(spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
-    names = reader.load(input_folder, pathGlobFilter=pattern).select("path")
+    names = reader.load(input_folder, pathGlobFilter=pattern).select("_metadata.file_path")
     return for_each_batch(names, ingest_files, progress_folder, every)
 
 

@@ -10,9 +10,6 @@ from reelhouse.plans.refine import refine_rows
 from reelhouse.sources.lake import Lake
 from reelhouse.streaming.runner import FILES_PER_BATCH, for_each_batch, watch_parquet
 
-# A day's snapshot is rewritten once the rows that wait to join it reach this share of its size.
-FOLD_AT_SHARE = 0.25
-
 
 def start_silver_refine(
     spark: SparkSession,
@@ -26,12 +23,21 @@ def start_silver_refine(
 
     Each batch writes only its own first row per movie and day, and the layer decides between them. No rows
     are held as state, so no day ever has to be closed.
+
+    With ``every``, each interval's batch ends by folding its rows into the snapshots. Without it, this call waits
+    until the stream has caught up and folds once. Either way, any Parquet reader then sees every row.
     """
     silver = Lake(spark, lake_folder).silver
 
     def refine_batch(raw: DataFrame) -> None:
-        days = silver.add_arrivals(refine_rows(raw))
-        silver.fold_arrivals(days, FOLD_AT_SHARE)
+        silver.add_arrivals(refine_rows(raw))
+        if every:
+            silver.fold_arrivals()
 
+    silver.fold_arrivals()
     rows = watch_parquet(spark, input_folder, LAYER_TABLES["raw_movies"], files_per_batch)
-    return for_each_batch(rows, refine_batch, progress_folder, every)
+    query = for_each_batch(rows, refine_batch, progress_folder, every)
+    if not every:
+        query.awaitTermination()
+        silver.fold_arrivals()
+    return query

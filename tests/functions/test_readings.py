@@ -68,3 +68,13 @@ def test_exact_kinds_agree_with_decimal_arithmetic(spark, texts):
 
     both = F.struct(readings.as_whole(F.col("value")), readings.as_amount(F.col("value")))
     assert [tuple(row) for row in evaluate(spark, texts, both)] == [expected(text) for text in texts]
+
+
+def test_dates_in_other_formats_are_read_just_as_strictly(spark):
+    cases = {
+        "04/07/2003": dt.date(2003, 7, 4), "2003-07-05": dt.date(2003, 7, 5), "01/01/0001": dt.date.min,
+        "10/10/1582": dt.date(1582, 10, 10),
+        **dict.fromkeys(["4/7/2003", "31/04/2003", "04/07/03", "04/07/2003 ", "01/01/0000", "01/01/+10000", None]),
+    }
+    read = readings.as_date(F.col("value"), ["yyyy-MM-dd", "dd/MM/yyyy"])
+    assert evaluate(spark, list(cases), read) == list(cases.values())

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
@@ -87,6 +87,19 @@ def plan_of(frame: DataFrame) -> str:
     return re.split(r"\+- == Initial Plan ==", frame._jdf.queryExecution().executedPlan().toString())[0]
 
 
+def scans_of(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
+    """How often the queries of ``action`` plan to scan the files of ``table``, before any reuse."""
+    listeners, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).collect()
+    listeners.waitUntilEmpty()
+    first = store.executionsList().last().executionId() + 1
+    action()
+    listeners.waitUntilEmpty()
+    last = store.executionsList().last().executionId()
+    plans = [store.execution(number).get().physicalPlanDescription() for number in range(first, last + 1)]
+    return sum(len(re.findall(rf"^Location: .*{table}", plan, re.MULTILINE)) for plan in plans)
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of extracts."""
     with duckdb.connect() as database:

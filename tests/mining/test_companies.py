@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelhouse.mining.companies import company_entity_resolution, company_variant_merge
+from reelhouse.mining.companies import company_entity_resolution, company_variant_merge, resolve_firms
 from reelhouse.sources.warehouse import open_warehouse
 from tests.helpers import DAY_1, extracts, rows
 
@@ -53,3 +53,15 @@ def test_merging_variants_repoints_links_and_can_be_repeated(spark, tmp_path):
         state = open_warehouse(spark, output)
         assert rows(state.table("dim_production_company")) == [(2, "A.C.M.E. "), (3, "Acmé"), (7, "--"), (8, "[]")]
         assert rows(state.table("bridge_movie_production_company")) == [(1, 2), (2, 2), (2, 3), (2, 99)]
+
+
+def test_a_typo_is_found_despite_a_heavier_unrelated_name_and_in_short_names(spark):
+    # Leaving a letter out of Northgate and of Onrthgate gives Nrthgate, as it does for the unrelated Nrthgatex.
+    names = [("Northgate", 10), ("Onrthgate", 1), ("Nrthgatex", 500), ("Orthgatey", 500), ("Pixel", 9), ("Pixl", 1)]
+    table = spark.createDataFrame(names, "company_name string, movies long")
+
+    def typos(**options):
+        return rows(resolve_firms(table, **options).where("match_kind = 'typo'"), "company_name", "firm_name")
+
+    assert typos() == [("Onrthgate", "Northgate"), ("Pixl", "Pixel")]
+    assert typos(min_similarity=0.85) == [("Onrthgate", "Northgate")]

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from reelhouse.mining.genre_model import genre_suggestion
+from reelhouse.mining.genre_model import classify_texts, genre_suggestion
 from reelhouse.mining.plausibility import implausible_movie_scores
 from reelhouse.mining.revenue_model import revenue_estimate
 from tests.helpers import DAY_1, DAY_2, extracts, rows
@@ -114,3 +114,13 @@ def test_planted_misfits_are_the_only_suspects(spark, tmp_path):
         3: {"revenue_while_unreleased"},
     }
     assert rows(scores.where("movie_id = 999"), "score", "main_reason") == [(0.0, None)]
+
+
+def test_a_word_counts_however_many_commoner_ones_there_are(spark):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    ghostly, funny = (" ".join(f"{word}{number}" for number in range(9)) for word in ("ghost", "joke"))
+    training = spark.createDataFrame(
+        [(f"{common} {ghostly}", ["Horror"]), (f"{common} {funny}", ["Comedy"])], ["text", "labels"]
+    )
+    texts = spark.createDataFrame([(ghostly,), (funny,)], ["text"])
+    assert rows(classify_texts(training, texts)) == [(ghostly, "Horror"), (funny, "Comedy")]

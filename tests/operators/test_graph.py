@@ -7,6 +7,7 @@ import random
 import pytest
 
 from reelhouse.operators import graph
+from reelhouse.storage import checkpoint
 from tests import brute_force
 from tests.helpers import rows
 
@@ -41,3 +42,21 @@ def test_partner_counts_are_exact_wherever_groups_count_as_large(spark, small_gr
     )
     expected = [(member, len(partners)) for member, partners in brute_force.shared_groups(groups).items()]
     assert rows(graph.partner_counts(graph.with_group_sizes(memberships), small_group)) == sorted(expected)
+
+
+def test_overlapping_large_groups_shuffle_far_less_than_their_pairs(spark, like_a_cluster):
+    pick = random.Random(1)
+    groups = [pick.sample(range(-10**6, 10**9, 10**6), 300) for _ in range(12)] + [[0, 7], [7, 8]]
+    memberships = checkpoint(graph.with_group_sizes(spark.createDataFrame(
+        [(group, member) for group, members in enumerate(groups) for member in members], ["group", "member"]
+    )))
+    context = spark.sparkContext._jsc.sc()
+
+    def shuffled_bytes():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before, found = shuffled_bytes(), rows(graph.partner_counts(memberships))
+    # A pair of ids would take 16 bytes.
+    assert 0 < shuffled_bytes() - before < sum(len(members) ** 2 for members in groups)
+    assert found == sorted((member, len(partners)) for member, partners in brute_force.shared_groups(groups).items())

@@ -8,11 +8,11 @@ from decimal import Decimal
 import pytest
 
 from reelhouse.model import WAREHOUSE_TABLES
-from reelhouse.plans.load import load
-from reelhouse.plans.load_jobs import backfill
+from reelhouse.plans.load import load, reload
+from reelhouse.plans.load_jobs import backfill, warehouse_create
 from reelhouse.sources.lake import open_silver
-from reelhouse.sources.warehouse import Warehouse, branch_warehouse
-from tests.helpers import DAY_1, DAY_2, at, extracts, rows
+from reelhouse.sources.warehouse import Warehouse, branch_warehouse, open_warehouse
+from tests.helpers import DAY_1, DAY_2, DAY_3, at, extracts, rows
 
 FIELDS = ("snapshot_date", "id", "title", "release_date", "original_language", "genres", "budget")
 MOVIES = [
@@ -94,3 +94,41 @@ def test_a_restarted_backfill_neither_skips_nor_doubles_a_day(spark, day_by_day,
 
     assert [fact_growth(layer) for layer in (first_day, silver, silver)] == [[(DAY_1, 2, 2)], [(DAY_2, 1, 3)], []]
     assert contents(Warehouse(spark, str(tmp_path / "warehouse")).state()) == contents(day_by_day.state())
+
+
+def test_a_late_middle_day_is_backfilled_and_the_latest_still_wins(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    movies = [
+        dict(zip(FIELDS, values)) for values in ((DAY_1, 1, "a"), (DAY_3, 1, "c"), (DAY_2, 1, "b"), (DAY_2, 2, "late"))
+    ]
+    for arrived in (movies[:2], movies):
+        backfill(warehouse, open_silver(spark, extracts(tmp_path / str(len(arrived)), silver_movies=arrived)))
+    assert rows(warehouse.state().table("fact_movies"), "movie_id", "title") == [(1, "c"), (2, "late")]
+
+
+def test_merged_and_created_tables_outlive_their_extract(spark, tmp_path):
+    stored = {
+        "dim_genre": [(1, "Drama"), (2, "Comedy")], "bridge_movie_genre": [(9, 1), (9, 1)],
+        "dim_status": [(4, "Released")]
+    }
+    folder = extracts(tmp_path / "data", silver_movies=MOVIES[:1], **stored)
+    load(
+        branch_warehouse(spark, folder, str(tmp_path / "merged")), open_silver(spark, folder).read(),
+        ["bridge_movie_genre"]
+    )
+    warehouse_create(spark, folder, str(tmp_path / "created"))
+
+    extracts(tmp_path / "data", **dict.fromkeys(stored, []))
+    merged, created = (open_warehouse(spark, str(tmp_path / name)) for name in ("merged", "created"))
+    assert rows(merged.table("dim_genre")) == stored["dim_genre"]
+    assert rows(merged.table("bridge_movie_genre")) == [(1, 1), (1, 2), (9, 1), (9, 1)]
+    assert {name: rows(created.table(name)) for name in stored} == stored
+
+
+def test_a_reload_restores_an_adopted_movie_that_the_day_no_longer_holds(spark, tmp_path):
+    first = extracts(tmp_path / "first", silver_movies=MOVIES[:2], fact_movies=[(1, "Adopted")])
+    warehouse = branch_warehouse(spark, first)
+    load(warehouse, open_silver(spark, first).read())
+    state = reload(warehouse, open_silver(spark, extracts(tmp_path / "second", silver_movies=MOVIES[1:2])), [], [DAY_1])
+    assert rows(state.table("fact_movies"), "movie_id", "title") == [(1, "Adopted"), (2, "Two")]
+    assert rows(state.table("dim_language")) == [(2, "en")]

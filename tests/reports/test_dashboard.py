@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from reelhouse.plans.load import load
 from reelhouse.reports import dashboard
 from reelhouse.sources.lake import open_silver
 from reelhouse.sources.warehouse import Warehouse
-from tests.helpers import DAY_1, DAY_2, extracts, plan_of, rows
+from tests.helpers import DAY_1, DAY_2, extracts, plan_of, rows, scans_of
 
 
 def test_unrated_movies_do_not_count_towards_the_fifty(spark, tmp_path):
@@ -48,3 +49,47 @@ def test_revenue_by_language_reads_two_columns_and_filters_in_the_scan(spark, sa
     assert "ReadSchema: struct<revenue:decimal(20,2),dim_language_id:bigint>" in plan
     assert "GreaterThan(revenue,0.00)" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_filters_on_doubles_reach_the_files(spark, sample_tables):
+    assert "GreaterThan(vote_average,0.0)" in plan_of(dashboard.rating_by_language(spark, sample_tables))
+    assert "IsNotNull(popularity)" in plan_of(dashboard.top_popularity(spark, sample_tables))
+
+
+def test_a_refresh_scans_the_fact_three_times(spark, sample_tables):
+    assert scans_of(spark, "fact_movies", lambda: dashboard.dashboard_refresh(spark, sample_tables).collect()) == 3
+
+
+def test_popularity_is_ranked_unrounded_with_the_lower_id_at_the_cut(spark, tmp_path):
+    movies = [{"movie_id": number, "popularity": 1.0} for number in range(12, 2, -1)] + [
+        {"movie_id": 1, "popularity": 2.21},
+        {
+            "movie_id": 2, "popularity": 2.25, "vote_average": 7.125, "revenue": Decimal(-1_250_000),
+            "release_date": dt.date(1999, 12, 31)
+        },
+        *(
+            {"movie_id": -number, "popularity": unknown}
+            for number, unknown in enumerate([None, float("nan"), float("inf")])
+        ),
+    ]
+    assert rows(dashboard.top_popularity(spark, extracts(tmp_path, fact_movies=movies))) == [
+        (1, 2, None, 2.3, 7.13, None, 1999, Decimal("-1.3")),
+        (2, 1, None, 2.2, None, None, None, None),
+        *((number, number, None, 1.0, None, None, None, None) for number in range(3, 11)),
+    ]
+
+
+def test_unfiltered_rankings_put_the_unknown_first(spark, tmp_path):
+    facts = [(1, 5, 4), (1, 5, -1), (2, None, 3), (3, 9, None), (9, None, 100), (None, 5, 100), *[(4, 0, 0)] * 5]
+    folder = extracts(
+        tmp_path,
+        dim_language=[(1, "en"), (2, "de"), (3, "fr"), (4, "ja"), (5, "unused")],
+        fact_movies=[
+            dict(zip(("movie_id", "dim_language_id", "profit", "revenue"), (number, *fact)))
+            for number, fact in enumerate(facts)
+        ],
+    )
+    assert [row[1] for row in rows(dashboard.top_profit_unfiltered(spark, folder))] == [2, 4, 3, 0, 1, 5, 6, 7, 8, 9]
+    assert rows(dashboard.revenue_by_language_all(spark, folder)) == [
+        (1, "fr", None), (2, "de", 3), (3, "en", 3), (4, "ja", 0)
+    ]

@@ -1,9 +1,15 @@
-"""The written profile."""
+"""The written profile, and what the reports on silver read and shuffle."""
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
+import pytest
+
+from reelhouse.reports import changes, profile
 from reelhouse.reports.profile import write_profile
-from tests.helpers import DAY_1, DAY_2, rows
+from tests.helpers import DAY_1, DAY_2, extracts, plan_of, rows, scans_of
 
 
 def test_a_report_replaces_the_last_and_skips_sections_without_their_column(spark, tmp_path):
@@ -14,3 +20,30 @@ def test_a_report_replaces_the_last_and_skips_sections_without_their_column(spar
     assert rows(report.select("snapshot_date", "section").distinct()) == [
         (DAY_2, "nulls"), (DAY_2, "numeric"), (DAY_2, "top_rated"),
     ]
+
+
+def test_an_amount_on_the_fence_is_no_outlier(spark, tmp_path):
+    amounts = ["9.97", "9.98", "10.01", "10.01", "10.01", "10.02", "10.02", "10.05", "10.06"]
+    folder = extracts(tmp_path, silver_movies=[{"snapshot_date": DAY_1, "revenue": Decimal(each)} for each in amounts])
+    assert rows(profile.numeric_outliers(spark, folder), "measure", "low_fence", "high_fence") == [
+        (9.97, 9.98, 10.05), (10.06, 9.98, 10.05),
+    ]
+
+
+def test_the_report_takes_four_scans(spark, sample_tables):
+    silver = spark.read.parquet(f"{sample_tables}/silver_movies.parquet")
+    assert scans_of(spark, "silver_movies", lambda: profile.build_profile(silver).collect()) == 4
+
+
+def test_long_texts_are_grouped_by_their_digest(spark, sample_tables):
+    plan = plan_of(profile.profile_categorical_columns(spark, sample_tables))
+    assert plan.rindex("Exchange") < plan.index("sha2(")
+
+
+def test_the_filter_on_ratings_reaches_the_files(spark, sample_tables):
+    assert re.search(r"PushedFilters: \[IsNotNull\(vote_average\)", plan_of(profile.top_rated(spark, sample_tables)))
+
+
+@pytest.mark.parametrize("report", [changes.snapshot_changes, changes.status_transitions])
+def test_a_history_shuffles_the_snapshots_once(spark, sample_tables, report):
+    assert len(re.findall(r"Exchange hashpartitioning\(movie_id", plan_of(report(spark, sample_tables)))) == 1

@@ -108,3 +108,12 @@ def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "absent"):
         with pytest.raises(FileNotFoundError, match="No CSV file"):
             records_in(spark, folder)
+
+
+def test_a_small_compressed_file_is_read_in_blocks_by_the_size_of_its_text(spark, tmp_path, configure):
+    packed = gzip.compress(b"id,t\n" + b'1,"a\nb"\n' * 5000)
+    (tmp_path / "a.csv.gz").write_bytes(packed)
+    configure({CHUNK_SETTING: 10 * len(packed), "spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    chunks = read_chunks(spark, [str(tmp_path)], {}, pattern="*.gz")
+    sizes = [size for (size,) in chunks.select(F.size(F.array_compact("lines"))).collect()]
+    assert sum(sizes) == 5001 and max(sizes) < 500

@@ -6,6 +6,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from reelhouse.sources import database
 from reelhouse.sources.database import Database
@@ -48,3 +50,11 @@ def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(database, "is_single_process", lambda _: False)
     with pytest.raises(RuntimeError, match="jdbc.url"):
         Database.configured(spark)
+
+
+def test_few_connections_do_not_narrow_the_stage_that_computes_the_rows(spark, configure):
+    configure({"spark.reelhouse.jdbc.numPartitions": 2})
+    task = F.pandas_udf(lambda ids: ids * 0 + TaskContext.get().taskAttemptId(), "long")
+    store = Database.configured(spark)
+    store.replace_table("tasks", spark.range(0, 6, numPartitions=6).select(task("id").alias("task")))
+    assert store.read_table("tasks").distinct().count() == 6

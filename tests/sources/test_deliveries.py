@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from reelhouse.operators.csv_records import from_chunks
-from reelhouse.sources.deliveries import read_deliveries, scan_deliveries, scan_with_inferred_types
+from reelhouse.sources.deliveries import Inbox, scan_deliveries, scan_with_inferred_types
 from tests.helpers import DAY_1, DAY_2, at, deliver, plan_of, rows
 
 
@@ -45,10 +45,11 @@ def test_a_file_without_a_stated_time_takes_the_given_one_or_its_own(spark, tmp_
     plain = tmp_path / "dataset.csv"
     plain.write_text("id\n")
     os.utime(plain, (0, at(DAY_2, 5).replace(tzinfo=dt.timezone.utc).timestamp()))
-    folders = [str(tmp_path)]
-    assert rows(read_deliveries(spark, folders), "run_ts") == [(at(DAY_1, 2),), (at(DAY_2, 5),)]
-    assert rows(read_deliveries(spark, folders, run_ts=at(DAY_2, 9)), "run_ts") == [(at(DAY_1, 2),), (at(DAY_2, 9),)]
-    assert rows(read_deliveries(spark, folders, since=DAY_2), "run_ts") == [(at(DAY_2, 5),)]
+    folder = str(tmp_path)
+    assert rows(Inbox(spark, folder).chunks(), "run_ts") == [(at(DAY_1, 2),), (at(DAY_2, 5),)]
+    assert rows(Inbox(spark, folder, run_ts=at(DAY_2, 9)).chunks(), "run_ts") == [(at(DAY_1, 2),), (at(DAY_2, 9),)]
+    assert rows(Inbox(spark, folder, since=DAY_2).chunks(), "run_ts") == [(at(DAY_2, 5),)]
+    assert rows(Inbox(spark, folder, since=DAY_2).runs(), "ingest_date", "bytes") == [(DAY_2, 3)]
 
 
 def test_the_parts_of_a_file_keep_their_order(spark, tmp_path):
@@ -56,5 +57,5 @@ def test_the_parts_of_a_file_keep_their_order(spark, tmp_path):
     folder.mkdir(parents=True)
     for part, text in {0: "a\nb", 2: "c", 10: "d"}.items():
         (folder / f"part={part}.csv").write_text(f"title\n{text}\n")
-    records = from_chunks(read_deliveries(spark, [str(tmp_path)])).where("NOT is_header AND file_id = 7")
+    records = from_chunks(Inbox(spark, str(tmp_path)).chunks()).where("NOT is_header AND file_id = 7")
     assert [text for _, text in rows(records, "line_no", "record_text")] == ["a", "b", "c", "d"]

@@ -7,8 +7,7 @@ import random
 
 import pytest
 
-from reelhouse.operators.csv_records import sift
-from reelhouse.sources.deliveries import read_deliveries
+from reelhouse.plans.ingest import ingest
 from reelhouse.sources.raw import RawLayer
 from tests.helpers import DAY_1, DAY_2, at, deliver, rows
 
@@ -37,7 +36,7 @@ def test_any_well_formed_delivery_is_read_back_exactly(spark, tmp_path):
     ]
     text = "".join(",".join(map(field, record)) + "\n" for record in [("title", "id", "tagline"), *values])
     layer = RawLayer(spark, str(tmp_path / "raw"))
-    layer.add_records(sift(read_deliveries(spark, [deliver(tmp_path / "inbox", DAY_1, 1, text)])))
+    ingest(spark, deliver(tmp_path / "inbox", DAY_1, 1, text), str(tmp_path))
     stored = [row[1:] for row in rows(layer.read(), "row_id", "title", "id", "tagline")]
     assert stored == [tuple(value or None for value in record) for record in values]
 
@@ -46,21 +45,21 @@ def test_adding_a_run_leaves_the_others_untouched(spark, tmp_path):
     layer = RawLayer(spark, str(tmp_path))
     layer.add_rows(spark.createDataFrame([(at(DAY_1, 1), 1, "a", None), (at(DAY_2), 2, "b", None)], SCHEMA))
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
-    fingerprints = [layer.fingerprint(day) for day in layer.days()]
+    before = layer.snapshots().fingerprints
 
     for _ in range(2):
         layer.add_rows(spark.createDataFrame([(at(DAY_1, 2), 3, "c", None)], SCHEMA))
 
     assert files == {path: path.stat().st_mtime_ns for path in files}
     assert rows(layer.read([DAY_1]), "title") == [("a",), ("c",)]
-    assert [layer.fingerprint(day) == before for day, before in zip(layer.days(), fingerprints)] == [False, True]
+    assert [after == before[day] for day, after in layer.snapshots().fingerprints.items()] == [False, True]
 
 
 def test_a_damaged_snapshot_fails_rather_than_losing_rows(spark, tmp_path):
-    run = tmp_path / f"ingest_date={DAY_1}" / "layout=a" / "run=20240301T000000"
-    run.mkdir(parents=True)
+    RawLayer(spark, str(tmp_path)).add_rows(spark.createDataFrame([(at(DAY_1), 0, "z", None)], SCHEMA).drop("notes"))
+    (snapshot,) = tmp_path.rglob("holds=rows")
     # Made-up damage: the second record has lost its row id.
-    (run / "part-0.csv").write_text("title,_row_id\na,1\nb\n")
+    (snapshot / "part-9.csv").write_text("title,_row_id\na,1\nb\n")
     with pytest.raises(Exception, match="20240301T000000 is damaged"):
         RawLayer(spark, str(tmp_path)).read().collect()
 

@@ -27,7 +27,8 @@ def test_replacing_a_day_leaves_the_others(layer, movies):
 
 def test_a_noted_day_without_rows_becomes_empty(layer, movies):
     layer.replace_days(movies((DAY_2, 1, 1, "old")))
-    layer.replace_days(movies((DAY_1, 1, 1, "new")), {DAY_1: {"n": 1}, DAY_2: {"n": 2}, DAY_3: {}})
+    assert layer.replace_days(movies((DAY_1, 1, 1, "new")), [DAY_1, DAY_2, DAY_3]) == [DAY_2, DAY_3]
+    layer.add_note(DAY_2, {"n": 2})
     assert layer.days() == [DAY_1, DAY_2, DAY_3]
     assert rows(layer.read(), "title") == [("new",)]
     assert layer.note(DAY_2) == {"n": 2}
@@ -35,13 +36,12 @@ def test_a_noted_day_without_rows_becomes_empty(layer, movies):
 
 def test_arrivals_show_at_once_and_folding_changes_no_row(spark, layer, movies):
     layer.replace_days(movies((DAY_1, 1, 5, "kept"), (DAY_1, 2, 6, "displaced")))
-    days = layer.add_arrivals(movies((DAY_1, 1, 7, "too late"), (DAY_1, 2, 1, "earlier"), (DAY_2, 1, 8, "new day")))
+    layer.add_arrivals(movies((DAY_1, 1, 7, "too late"), (DAY_1, 2, 1, "earlier"), (DAY_2, 1, 8, "new day")))
     expected = [("earlier",), ("kept",), ("new day",)]
-    assert days == layer.days() == [DAY_1, DAY_2]
+    assert layer.days() == [DAY_1, DAY_2]
     assert rows(layer.read(), "title") == expected
 
-    assert layer.fold_arrivals(at_share=100) == [DAY_2]
-    assert layer.fold_arrivals() == [DAY_1]
+    assert layer.fold_arrivals() == [DAY_1, DAY_2]
     assert layer.fold_arrivals() == []
     assert rows(layer.read(), "title") == rows(spark.read.parquet(layer.folder), "title") == expected
 

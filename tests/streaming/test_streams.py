@@ -120,3 +120,15 @@ def test_an_update_takes_back_the_movies_earlier_revenue(spark, stream):
     for progress in ("progress", "replay"):
         stream.run(start, progress)
         assert rows(RevenueTotals(spark, stream.output).current()) == [("en", 2, 15), ("fr", 1, 7)]
+
+
+@pytest.mark.parametrize("every", [None, "1 second"])
+def test_any_parquet_reader_sees_even_one_late_row_in_a_large_day(spark, stream, every):
+    early = [{"run_ts": at(DAY_1, 9), "id": str(number), "title": str(hash((number,)))} for number in range(5000)]
+    for batch in (early, [{"run_ts": at(DAY_1, 1), "id": "7", "title": "late"}]):
+        stream.land("raw_movies", *batch)
+        query = start_silver_refine(spark, str(stream.inbox), stream.output, str(stream.home / "progress"), every)
+        query.processAllAvailable()
+        query.stop()
+    stored = spark.read.parquet(f"{stream.output}/silver")
+    assert (stored.count(), rows(stored.where("id = 7"), "title")) == (5000, [("late",)])

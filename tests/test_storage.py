@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from reelhouse.parallel import concurrently
-from reelhouse.storage import checkpoint, replace_table, shared_folder, stage, temporary_staging
+from reelhouse.storage import checkpoint, releases_staging, replace_table, shared_folder, stage, temporary_staging
 from tests.helpers import rows
 
 
@@ -63,3 +63,16 @@ def test_a_failure_is_raised_only_after_all_concurrent_jobs_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1 / 0, slow])
     assert ended
+
+
+def test_a_job_that_releases_its_staging_still_has_its_result(spark):
+    staged = []
+
+    @releases_staging
+    def job(session):
+        numbers = stage(session.range(3), "numbers")
+        staged.extend(Path(path.removeprefix("file:")) for path in numbers.inputFiles())
+        return numbers
+
+    assert rows(job(spark)) == [(0,), (1,), (2,)]
+    assert staged and not any(path.exists() for path in staged)
