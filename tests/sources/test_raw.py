@@ -60,7 +60,7 @@ def test_a_damaged_snapshot_fails_rather_than_losing_rows(spark, tmp_path):
     (snapshot,) = tmp_path.rglob("holds=rows")
     # Made-up damage: the second record has lost its row id.
     (snapshot / "part-9.csv").write_text("title,_row_id\na,1\nb\n")
-    with pytest.raises(Exception, match="20240301T000000 is damaged"):
+    with pytest.raises(Exception, match="20240301T000000.000000 is damaged"):
         RawLayer(spark, str(tmp_path)).read().collect()
 
 
