@@ -205,7 +205,10 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 2 << 2
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(total // bucket_bytes, 4 * partitions)
     send = partial(_send, window=window, buckets=buckets, common=_common_minimisers(docs, window, buckets))
-    packed = docs.mapInArrow(send, "bucket bigint, places binary, strings binary")
+    # What is reduced before sending depends on the order of the rows, which a retried task must therefore repeat.
+    packed = docs.sortWithinPartitions("doc_id", "text").mapInArrow(
+        send, "bucket bigint, places binary, strings binary"
+    )
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         partial(_count_buckets, window=window), "doc_id bigint, start bigint, end bigint"
     )
