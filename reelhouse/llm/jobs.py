@@ -139,3 +139,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document's SimHash and the lowest id that a chain of at most three differing bits leads to."""
     groups = near_duplicate_groups(read(spark, folder, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        benchmark_leaks, source_mix, repeated_passages, shard_assignment, quality_scores,
+        secret_findings, nearest_embeddings, training_sequences, language_predictions, near_duplicates,
+    )
+}

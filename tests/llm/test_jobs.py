@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelhouse.llm import jobs, statements
+from reelhouse.llm.__main__ import main
 from tests.helpers import assert_same_rows, rows
 from tests.llm.corpus import SYLLABLES, prose
 
@@ -53,20 +54,17 @@ def test_held_out_accuracy_on_the_sample(spark, sample_tables, job, truth, hit):
     assert held_out.agg(F.avg(F.expr(hit).cast("int"))).first()[0] > 0.95
 
 
-def test_the_report_of_secrets(spark, tmp_path):
+def test_the_report_of_secrets_from_the_command_line(spark, tmp_path):
     # Both credentials are made up for the test.
     folder = data_folder(tmp_path, documents=[(1, f"é {'0a' * 12} pwd='k9!xLq#2'"), (2, None)])
-    assert rows(jobs.secret_findings(spark, folder)) == [
+    main(["secret_findings", "--data", folder, "--save", f"{folder}/report"])
+    assert rows(spark.read.parquet(f"{folder}/report")) == [
         (1, 0, 0, 1, hashlib.sha256(b"hex:2:26").hexdigest(), "hex:2:26,literal:32:40", 1),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0),
     ]
 
 
-@pytest.mark.parametrize("job", [
-    jobs.benchmark_leaks, jobs.source_mix, jobs.repeated_passages, jobs.shard_assignment, jobs.quality_scores,
-    jobs.secret_findings, jobs.nearest_embeddings, jobs.training_sequences, jobs.language_predictions,
-    jobs.near_duplicates, corpus_pipeline.run,
-])
+@pytest.mark.parametrize("job", [*jobs.JOBS.values(), corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, data_folder(tmp_path)).collect() == []
 
