@@ -6,6 +6,8 @@ is written as Parquet and read again, so a lost executor never repeats more than
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm.decontamination import decontaminate
@@ -14,6 +16,7 @@ from reelhouse.llm.language import drop_unidentified, train_language_model
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.sharding import with_shards
 from reelhouse.llm.simhash import drop_near_duplicates
+from reelhouse.session import build_session
 from reelhouse.storage import output_folder, temporary_staging
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' tables, which must not exist yet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output).groupBy("shard").count().orderBy("shard").show()
