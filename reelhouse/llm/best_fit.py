@@ -7,6 +7,7 @@ one by one, but the work follows the number of distinct sizes.
 
 from __future__ import annotations
 
+import math
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -79,7 +80,7 @@ class OpenBins:
         self._priorities = random.Random(0)
 
     def add(self, bins: Bins) -> None:
-        if bins.count and bins.room >= 0:
+        if bins.count:
             below, rest = _split(self._root, bins)
             self._root = _merge(_merge(below, _Node(bins, self._priorities.random())), rest)
 
@@ -94,43 +95,44 @@ class OpenBins:
         self._root = _merge(below, rest)
         return node.bins if node else None
 
+    def pop_emptiest(self) -> Bins:
+        """Remove and return the entry with the most room, which may be negative."""
+        node = self._root
+        while node.right:
+            node = node.right
+        return self.pop_tightest(node.bins.room)
 
-def best_fit_decreasing(kinds: Sequence[Items], capacity: int) -> Iterator[Run]:
-    """Place all items, largest first. An item beyond ``capacity`` gets a bin to itself."""
+
+def best_fit_decreasing(kinds: Sequence[Items], capacity: int, max_bins: float = math.inf) -> Iterator[Run]:
+    """Place all items, largest first. An item that fits no open bin gets a new one, even if beyond ``capacity``.
+
+    Once ``max_bins`` are open, such an item overflows the emptiest instead.
+    """
     open_bins, opened = OpenBins(), 0
     for size, slots, count in sorted(kinds, reverse=True):
         placed = 0
         while waiting := count - placed:
-            tightest = open_bins.pop_tightest(size)
-            room, first, available, used_slots = tightest or Bins(capacity, opened, waiting, 0)
+            chosen = open_bins.pop_tightest(size) or (open_bins.pop_emptiest() if opened == max_bins else None)
+            room, first, available, used_slots = chosen or Bins(capacity, opened, min(waiting, max_bins - opened), 0)
             per_bin = max(1, min(room // size, waiting)) if size else waiting
             filled = min(available, waiting // per_bin)
             yield Run(size, slots, placed, per_bin, first, filled, used_slots)
             placed += per_bin * filled
             open_bins.add(Bins(room - per_bin * size, first, filled, used_slots + per_bin * slots))
-            if tightest:
+            if chosen:
                 open_bins.add(Bins(room, first + filled, available - filled, used_slots))
             else:
                 opened += filled
 
 
-def capacity_for(kinds: Sequence[Items], bins: int) -> int:
-    """A tight capacity, from the even share up, at which the items fit ``bins`` bins. Those then fill evenly."""
-
-    def fits(capacity: int) -> bool:
-        return all(run.first_bin + run.bins <= bins for run in best_fit_decreasing(kinds, capacity))
+def even_capacity(kinds: Sequence[Items], bins: int) -> int:
+    """An even share for ``bins`` bins, once the items that exceed it have taken a bin each.
 
-    # Items above the even share take a bin each. The even share of what remains is the least that can work.
-    rest, sharing = sum(kind.size * kind.count for kind in kinds), bins
+    Packed at this capacity, no two of those bins differ by more than the largest item.
+    """
+    rest = sum(kind.size * kind.count for kind in kinds)
     for kind in sorted(kinds, reverse=True):
-        if kind.size * sharing <= rest:
+        if kind.size * bins <= rest:
             break
-        rest, sharing = rest - kind.size * kind.count, sharing - kind.count
-    too_small, step = max(-(-rest // sharing), 1) - 1, 1
-    while not fits(too_small + step):
-        too_small, step = too_small + step, 2 * step
-    while step > 1:
-        step //= 2
-        if not fits(too_small + step):
-            too_small += step
-    return too_small + 1
+        rest, bins = rest - kind.size * kind.count, bins - kind.count
+    return rest // bins

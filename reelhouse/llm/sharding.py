@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import quoted
-from reelhouse.llm.best_fit import Items, Run, best_fit_decreasing, capacity_for
+from reelhouse.llm.best_fit import Items, Run, best_fit_decreasing, even_capacity
 from reelhouse.llm.columns import helper_name
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import running_totals
@@ -30,7 +30,8 @@ def _first_slots(members: DataFrame, capacity: int | None, shards: int | None) -
     groups = stage(members.groupBy("group").agg(F.sum("bytes").alias("size"), F.sum("n").alias("slots")), "groups")
     histogram = groups.groupBy("size", "slots").count().toArrow()
     kinds = [Items(*kind) for kind in zip(*histogram.to_pydict().values())]
-    plan = list(best_fit_decreasing(kinds, capacity or capacity_for(kinds, shards)))
+    limits = (even_capacity(kinds, shards), shards) if shards else (capacity,)
+    plan = list(best_fit_decreasing(kinds, *limits))
     runs = members.sparkSession.createDataFrame(
         pa.table({name: pa.array([getattr(run, name) for run in plan], pa.int64()) for name in Run._fields})
     )
@@ -56,11 +57,11 @@ def with_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both gapless from 0.
 
-    Give either the ``capacity`` of a shard, to get as few as best-fit decreasing finds, or the number of
-    ``shards``, to get the tightest capacity for that many. Rows that are equal in ``group``, by default their text,
-    lie together in one shard; null is a group too, and a group beyond the capacity gets a shard to itself. ``size``
-    is :func:`stored_size` by default; a null or negative one counts as 0. Every row gets a slot of its own, also if
-    it is repeated or has no id, and reruns agree.
+    Give either the ``capacity`` of a shard, to get as few as best-fit decreasing finds, or the number of ``shards``,
+    to make an even share their capacity; the few groups that then fit nowhere go to the emptiest. Rows that are
+    equal in ``group``, by default their text, lie together in one shard. Null is a group too, and a group beyond the
+    capacity gets a shard to itself. ``size`` is :func:`stored_size` by default; a null or negative one counts as 0.
+    Every row gets a slot of its own, also if it is repeated or has no id, and reruns agree.
     """
     if (capacity is None) == (shards is None) or (shards if capacity is None else capacity) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")

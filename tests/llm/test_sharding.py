@@ -3,11 +3,11 @@
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelhouse.llm.best_fit import Items, best_fit_decreasing, capacity_for
+from reelhouse.llm.best_fit import Items, best_fit_decreasing, even_capacity
 from reelhouse.llm.sharding import with_shards, write_shards
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -39,13 +39,16 @@ def test_bulk_placement_equals_one_by_one(sizes, capacity):
     assert [bins[number] for number in range(len(bins))] == one_by_one(sizes, capacity)
 
 
-@settings(max_examples=200)
+@settings(max_examples=300)
+@example([7] * 100, 8)
 @given(st.lists(st.integers(0, 60), max_size=50), st.integers(1, 9))
-def test_the_capacity_for_a_number_of_bins_is_tight(sizes, bins):
-    capacity = capacity_for(kinds_of(sizes), bins)
-    assert len(one_by_one(sizes, capacity)) <= bins
-    # One less takes more bins, or turns an item that just fits into one that overflows.
-    assert capacity in (1, *sizes) or len(one_by_one(sizes, capacity - 1)) > bins
+def test_a_number_of_bins_differ_by_no_more_than_the_largest_item(sizes, bins):
+    kinds, loads = kinds_of(sizes), [0] * bins
+    for run in best_fit_decreasing(kinds, even_capacity(kinds, bins), bins):
+        for number in range(run.first_bin, run.first_bin + run.bins):
+            loads[number] += run.size * run.per_bin
+    assert sum(loads) == sum(sizes)
+    assert max(loads) - min(loads) <= max(sizes, default=0)
 
 
 def test_a_billion_items_take_few_steps():
