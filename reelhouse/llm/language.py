@@ -49,10 +49,11 @@ class _Subwords:
         letters = np.flatnonzero(codes != SPACE)
         self.letter_bounds = np.searchsorted(letters, bounds)
         before, letter, after, beyond = (codes.take(letters + shift, mode="wrap") for shift in (-1, 0, 1, 2))
-        hashes = [scrambled(letter)]
-        for context in (before, after, np.where(after == SPACE, after, beyond)):
-            hashes.append(scrambled(hashes[-1] + context))
-        self.hashed = (np.stack(hashes) % np.uint64(buckets)).astype(np.intp)
+        self.hashed = np.empty((SUBWORDS_PER_LETTER, len(letters)), np.intp)
+        hashes = np.zeros(len(letters), np.uint64)
+        for row, context in zip(self.hashed, (letter, before, after, np.where(after == SPACE, after, beyond))):
+            hashes = scrambled(hashes + context)
+            row[:] = hashes % np.uint64(buckets)
 
     def text_means(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's mean over its subwords of every row of ``table``, and its number of letters."""
