@@ -40,7 +40,7 @@ class LeakRule:
     A shorter item must occur whole. One below ``min_length`` occurs in clean text too, and is no evidence.
     """
 
-    passage_length: int = 100
+    passage_length: int = 64
     error_rate: float = 0.1
     min_length: int = 20
 
