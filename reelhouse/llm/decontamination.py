@@ -6,7 +6,7 @@ least ``n + 1 - q * (k + 1)`` of its q-grams occur unchanged, on at most ``k + 1
 q-grams are counted in overlapping bands of diagonals, and only a band that reaches this bound is aligned. The filter
 loses no match.
 
-The corpus is never shuffled: every task scans its own documents against an index of a bounded block of items.
+Every task scans its own documents against an index of a bounded block of items.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.columns import helper_name, with_computed
 from reelhouse.llm.texts import SPACE, bounds_of, characters, ranges, run_starts
+from reelhouse.operators.joins import lookup, union_all
 from reelhouse.storage import stage
 
 LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, passages: bigint, edits: bigint>>"
@@ -217,15 +218,22 @@ def with_leaks(
     the code points from ``start`` up to ``end`` that hold the closest occurrence of each. Every row is judged on
     its own text alone, and a null text has no leaks. Null and repeated items add nothing.
 
-    Tasks hold the index of ``block_chars`` of benchmark text, or of one longer item. A larger benchmark takes one
-    pass over the corpus per block and gives the same result.
+    Tasks hold the index of ``block_chars`` of benchmark text, or of one longer item. One block needs no shuffle. Each
+    further one reads the corpus again and stores only its finds, which are joined back by a digest of the text.
     """
-    found = helper_name("found")
-    marked = docs.withColumn("leaks", F.array().cast(LEAKS))
-    for number, block in enumerate(_blocks(benchmark, rule, block_chars)):
-        marked = with_computed(stage(marked, "leaks") if number else marked, f"{found} {LEAKS}", block.leaks, "text")
-        marked = marked.withColumn("leaks", F.sort_array(F.array_union("leaks", found))).drop(found)
-    return marked
+    blocks, found, digest = _blocks(benchmark, rule, block_chars), helper_name("found"), helper_name("digest")
+    first = next(blocks, None) or _Block([], rule)
+    marked = with_computed(docs, f"leaks {LEAKS}", first.leaks, "text")
+
+    def finds_of(block: _Block) -> DataFrame:
+        scanned = with_computed(docs.select("text"), f"leaks {LEAKS}", block.leaks, "text")
+        return stage(scanned.select(F.sha2("text", 256).alias(digest), F.explode("leaks").alias(found)), "leaks")
+
+    if further := [finds_of(block) for block in blocks]:
+        finds = stage(union_all(further).groupBy(digest).agg(F.collect_set(found).alias(found)), "leaks")
+        joined = lookup(marked.withColumn(digest, F.sha2("text", 256)), finds, [digest], "left")
+        marked = joined.withColumn("leaks", F.coalesce(F.array_union("leaks", found), "leaks")).drop(digest, found)
+    return marked.withColumn("leaks", F.sort_array("leaks"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
