@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 from reelhouse.llm.columns import helper_name, uniform, with_computed
 from reelhouse.llm.texts import Words, as_bytes, chunks, ranges, run_starts, scrambled, sliding, sliding_hashes
 from reelhouse.operators.joins import lookup
+from reelhouse.storage import stage, temporary_staging
 
 MINIMISER_WORDS = 4
 # A text that repeats one word is cut into equal super-k-mers of this many windows, which then reduce to one.
 _MOST_WINDOWS = 64
 _PACKED_BYTES = 4 << 20
-# The share of the documents from which the load on the buckets is estimated. It affects balance only.
+# The share of the documents from which the load on the buckets is estimated, and how many of the heaviest minimisers
+# tasks are told about. Both affect only the balance, never the result.
 _LOAD_SAMPLE = 0.02
+_MOST_COMMON = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -96,7 +99,7 @@ def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _common_minimisers(docs: DataFrame, window: int, buckets: int) -> np.ndarray:
-    """The minimisers that would fill half a bucket alone. There can be no more than two per bucket."""
+    """The minimisers that would fill half a bucket alone."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,11 +109,10 @@ def _common_minimisers(docs: DataFrame, window: int, buckets: int) -> np.ndarray
                 yield pa.record_batch(list(np.unique(minimisers, return_counts=True)), ["minimiser", "windows"])
 
     sample = docs.where(uniform(0, "doc_id") < _LOAD_SAMPLE).mapInArrow(count, "minimiser bigint, windows bigint")
-    loads = sample.rollup("minimiser").agg(F.sum("windows").alias("windows"))
-    heaviest = loads.orderBy(F.desc("windows"), "minimiser").limit(2 * buckets + 1).collect()
-    # The first row is the total over all minimisers.
-    common = [row.minimiser for row in heaviest[1:] if 2 * buckets * row.windows > heaviest[0].windows]
-    return np.array(common, np.int64)
+    with temporary_staging(docs.sparkSession):
+        loads = stage(sample.groupBy("minimiser").agg(F.sum("windows").alias("windows")), "minimisers")
+        heavy = loads.where(F.col("windows") > (loads.agg(F.sum("windows")).first()[0] or 0) / (2 * buckets))
+        return heavy.orderBy(F.desc("windows"), "minimiser").limit(_MOST_COMMON).toArrow()["minimiser"].to_numpy()
 
 
 def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple[_SuperKmers, dict[bytes, int]]:
