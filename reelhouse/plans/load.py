@@ -126,15 +126,15 @@ class _Merge:
         ])
 
     def add_members(self, dimension: Dimension) -> None:
-        self._draft.own(dimension.table)
         if dimension.table in self._new:
             self._draft.append(dimension.table, self._new[dimension.table].selectExpr(
                 f"member_id AS {dimension.key}", f"member_name AS {dimension.name}", "loaded_on"
             ))
+        else:
+            self._draft.own(dimension.table)
 
     def add_links(self, bridge: Bridge) -> None:
         """Link each movie to every member that bears one of its names, unless the pair is stored."""
-        self._draft.own(bridge.table)
         keys = self._members(bridge.dimension).withColumnRenamed("member_id", bridge.member_key)
         pairs = lookup(self._mentions(bridge.dimension), keys, ["member_name"])
         stored = self._draft.state().table(bridge.table, narrow=self._narrow)

@@ -125,6 +125,8 @@ class RawLayer:
         self._writer(parts, rows_per_file=1).text(self.folder)
 
         folders = [f"{self.folder}/ingest_date={day}/run={run}" for day, run in runs]
+        # A compressed file may hold no text at all, and then leaves no folder.
+        folders = [folder for folder in folders if Location(self.spark, folder).exists()]
         snapshots = (Location(self.spark, f"{folder}/holds=rows") for folder in folders)
         concurrently(self.spark, [partial(snapshot.change_suffixes, ".txt", ".csv") for snapshot in snapshots])
         mixed = "raise_error('The parts of the delivery ' || run || ' have different headers')"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.cleaning import keep_first
-from reelhouse.operators.joins import Narrowing, all_rows
+from reelhouse.operators.joins import Narrowing, all_rows, union_all
 from reelhouse.operators.merge import upsert
 from reelhouse.parallel import concurrently
 from reelhouse.sources.tables import Columns, ddl, read_parquet
@@ -188,8 +188,11 @@ class Draft:
         return replace(self.base, folders=dict(self._folders), updates=dict(self._updates))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. Only the new rows are written."""
-        self._folders[name] = [*self._folders.get(name, []), self._tables.write_folder(name, rows)]
+        """Add rows to a table. Only they are written, unless the table is not the set's own yet."""
+        if self._is_borrowed(name):
+            self.replace(name, union_all([self.state().table(name, lineage=True), rows]))
+        else:
+            self._folders[name] = [*self._folders.get(name, []), self._tables.write_folder(name, rows)]
 
     def update(self, name: str, rows: DataFrame) -> None:
         """Add or replace rows by key, each with a later ``loaded_on`` than its stored one. Only they are written."""
@@ -209,8 +212,7 @@ class Draft:
 
     def own(self, name: str) -> None:
         """Write a table under the set's own folder, if any of its data still lies where it was adopted from."""
-        paths = [*self._folders.get(name, []), *self._updates.get(name, [])]
-        if not all(path.startswith(f"{self._tables.folder}/") for path in paths):
+        if self._is_borrowed(name):
             self.replace(name, self.state().table(name, lineage=True))
 
     def compact(self, name: str, max_folders: int, max_update_share: float) -> None:
@@ -231,5 +233,9 @@ class Draft:
         self._tables.publish(state)
         return state
 
+    def _is_borrowed(self, name: str) -> bool:
+        paths = [*self._folders.get(name, []), *self._updates.get(name, [])]
+        return not all(path.startswith(f"{self._tables.folder}/") for path in paths)
+
     def _size(self, path: str) -> int:
         return Location(self.base.spark, path).size()
