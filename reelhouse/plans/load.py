@@ -83,6 +83,8 @@ def reload(
     What only their former content brought in is taken back. Members that stay keep their keys, and a movie that
     these days no longer hold returns to what it was after the ``earlier`` ones.
     """
+    if missing := set(days).difference(silver.days()):
+        raise FileNotFoundError(f"Cannot reload {min(missing)}: {silver.folder} has no snapshot of it")
     draft, rows = warehouse.draft(), silver.read(days)
     with temporary_staging(warehouse.spark):
         formerly = draft.base.table(FACT, lineage=True).where(F.col("loaded_on").isin(*days))

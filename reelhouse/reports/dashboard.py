@@ -168,14 +168,15 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
     codes = _language_codes(state).withColumn("listed", F.lit(True))
     languages = checkpoint(sums.join(codes, LANGUAGE.used_as, "full"))
+    avg_rating = rounded_mean_of(merged_mean_parts(F.col("ratings")), 2).alias("avg_rating")
     headlines = languages.agg(
         F.expr("coalesce(sum(movies), 0) AS movies"),
         total("revenue").alias("revenue"),
-        rounded_mean_of(merged_mean_parts(languages.ratings), 2).alias("avg_rating"),
+        avg_rating,
         F.count("listed").alias("languages"),
     )
-    listed = languages.where("listed").withColumns(
-        {"rated_movies": languages.ratings["values"], "avg_rating": rounded_mean_of(languages.ratings, 2)}
+    listed = languages.where("listed").groupBy("language_code").agg(
+        total("revenue").alias("revenue"), F.sum("ratings.values").alias("rated_movies"), avg_rating
     )
     figures = ", ".join(f"'{name}', try_cast({name} AS {TOTAL_TYPE})" for name in headlines.columns)
     single_figures = headlines.selectExpr(f"stack({len(headlines.columns)}, {figures}) AS (panel, figure)").selectExpr(

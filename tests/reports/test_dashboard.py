@@ -93,3 +93,15 @@ def test_unfiltered_rankings_put_the_unknown_first(spark, tmp_path):
     assert rows(dashboard.revenue_by_language_all(spark, folder)) == [
         (1, "fr", None), (2, "de", 3), (3, "en", 3), (4, "ja", 0)
     ]
+
+
+def test_a_refresh_adds_up_a_code_that_has_two_keys(spark, tmp_path):
+    movies = [
+        {"movie_id": number, "dim_language_id": number % 3, "revenue": 1, "vote_average": 7 + number % 3 / 100}
+        for number in range(75)
+    ]
+    folder = extracts(tmp_path, dim_language=[(0, "en"), (1, "en"), (5, "fr")], fact_movies=movies)
+    assert rows(dashboard.dashboard_refresh(spark, folder), "panel", "label", "figure") == [
+        ("avg_rating", None, Decimal("7.01")), ("languages", None, 3), ("movies", None, 75),
+        ("rating_by_language", "en", Decimal("7.01")), ("revenue", None, 75), ("revenue_by_language", "en", 50),
+    ]
