@@ -26,17 +26,23 @@ DEFAULT_SETTINGS = {
 
 # Spark's own default of 1 GB is too little for several tasks that each hold a chunk of a CSV file.
 DEFAULT_MEMORY = "8g"
+# A batch job wants throughput, not short pauses, and touches its whole heap.
+DEFAULT_JAVA_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 def build_session(
-    name: str = "reelhouse", settings: Mapping[str, str] | None = None, memory: str = DEFAULT_MEMORY
+    name: str = "reelhouse",
+    settings: Mapping[str, str] | None = None,
+    memory: str = DEFAULT_MEMORY,
+    java_options: str = DEFAULT_JAVA_OPTIONS,
 ) -> SparkSession:
     """Start or join a session, with ``settings`` over the submitted ones over the defaults.
 
-    ``memory`` applies only if this call starts the JVM, and so not under spark-submit.
+    ``memory`` and ``java_options`` apply only if this call starts the JVM, and so not under spark-submit.
     """
+    launch = SparkConf().set("spark.driver.memory", memory).set("spark.driver.defaultJavaOptions", java_options)
     # The submitted settings can be read only once the JVM runs.
-    SparkContext._ensure_initialized(conf=SparkConf().set("spark.driver.memory", memory))
+    SparkContext._ensure_initialized(conf=launch)
     conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)

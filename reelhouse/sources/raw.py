@@ -16,9 +16,9 @@ from reelhouse.operators import csv_records
 from reelhouse.operators.cleaning import keep_first
 from reelhouse.operators.joins import lookup
 from reelhouse.parallel import concurrently
-from reelhouse.sources.deliveries import with_run_folders, with_run_identity
+from reelhouse.sources.deliveries import run_columns, with_run_folders, with_run_identity
 from reelhouse.sources.tables import partition_days, read_parquet
-from reelhouse.storage import Location
+from reelhouse.storage import Location, checkpoint
 
 ROW_ID_COLUMN = "_row_id"
 ROWS_PER_PART = 100_000
@@ -107,9 +107,11 @@ class RawLayer:
         own = [name for name in rows.columns if name not in ARRIVAL_ORDER]
         filed = with_run_folders(rows)
         snapshots = filed.selectExpr(*_FOLDERS, "'rows' AS holds", *map(quoted, own), f"row_id AS {ROW_ID_COLUMN}")
-        self._writer(snapshots, ROWS_PER_PART).options(header=True, **_LOSSLESS_CSV).csv(self.folder)
-        content = F.xxhash64("row_id", *[F.expr(f"coalesce({quoted(name)}, '')") for name in own])
-        self.register(filed.groupBy(*_FOLDERS).agg(F.bit_xor(content).alias("digest"), constant(own).alias("header")))
+        writer = self._writer(snapshots, ROWS_PER_PART).options(header=True, **_LOSSLESS_CSV)
+        content = F.expr(f"xxhash64(row_id, {', '.join(f'{quoted(name)}, {place}' for place, name in enumerate(own))})")
+        runs = filed.groupBy(*run_columns(rows)).agg(F.bit_xor(content).alias("digest"), constant(own).alias("header"))
+        _, runs = concurrently(self.spark, [lambda: writer.csv(self.folder), lambda: checkpoint(runs)])
+        self.register(with_run_folders(runs))
 
     def write_records(self, sifted: DataFrame, runs: Iterable[tuple[dt.date, str]]) -> DataFrame:
         """Snapshot the sifted chunks of ``runs`` byte for byte, and return each run's ``header`` and ``digest``.
