@@ -136,7 +136,7 @@ def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple
 
 def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Turn documents into one packed row per bucket and few megabytes of text."""
-    packer = zstandard.ZstdCompressor(level=1)
+    packer = zstandard.ZstdCompressor()
     for batch in batches:
         for chunk in chunks(batch["text"], _PACKED_BYTES):
             kmers, routes = _super_kmers(batch[chunk], window, common)
