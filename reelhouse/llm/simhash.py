@@ -188,7 +188,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     That is the row with the lowest id. Null ids come last, and a hash of the row decides among equal ids.
     """
     name = helper_name("identity")
-    identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("text_hash")).alias(name)
+    # With the type that it has once staged, the join below needs no cast and so shares the ranking's shuffle.
+    as_staged = "struct<last: boolean, doc_id: bigint, text_hash: bigint>"
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(as_staged).alias(name)
     prints = stage(with_fingerprints(docs.select(identity, "text"), shingle_words).drop("text"), "simhash")
     firsts = prints.groupBy("fingerprint").agg(F.min(name).alias(name))
     groups = fingerprint_groups(prints, max_distance)
