@@ -11,7 +11,7 @@ they arrive. And the windows of a very common minimiser travel alone, each to th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -54,7 +54,7 @@ class _SuperKmers:
         return _SuperKmers(self.places[rows], self.strings[rows])
 
     @classmethod
-    def concatenate(cls, parts: list[_SuperKmers]) -> _SuperKmers:
+    def concatenate(cls, parts: Sequence[_SuperKmers]) -> _SuperKmers:
         return cls(np.concatenate([part.places for part in parts]), np.concatenate([part.strings for part in parts]))
 
     def reduced(self) -> _SuperKmers:
@@ -115,8 +115,8 @@ def _common_minimisers(docs: DataFrame, window: int, buckets: int) -> np.ndarray
         return heavy.orderBy(F.desc("windows"), "minimiser").limit(_MOST_COMMON).toArrow()["minimiser"].to_numpy()
 
 
-def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple[_SuperKmers, dict[bytes, int]]:
-    """The super-k-mers of some documents, and the hash by which each string is routed."""
+def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple[_SuperKmers, np.ndarray]:
+    """The super-k-mers of some documents, reduced among themselves, and the hash by which each is routed."""
     words = Words.of(docs["text"])
     hashes = _word_hashes(words)
     text, word = _windows(words, window)
@@ -131,7 +131,10 @@ def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple
     text, word, data = text[opening], word[opening], words.data.tobytes()
     strings = [data[start:end] for start, end in zip(words.bounds[word].tolist(), words.bounds[word + size].tolist())]
     places = np.column_stack([docs["doc_id"].to_numpy()[text], word - words.text_bounds[text], size])
-    return _SuperKmers(places, np.array(strings, object)), dict(zip(strings, route[opening].tolist()))
+    kmers = _SuperKmers(places, np.array(strings, object)).reduced()
+    # A known repeat has nothing to meet, so it is routed by its document and adds to no crowd.
+    route_of = dict(zip(strings, route[opening].tolist()))
+    return kmers, np.fromiter(map(route_of.get, kmers.strings, kmers.places[:, 0].tolist()), np.int64)
 
 
 def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -139,12 +142,11 @@ def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common:
     packer = zstandard.ZstdCompressor()
     for batch in batches:
         for chunk in chunks(batch["text"], _PACKED_BYTES):
-            kmers, routes = _super_kmers(batch[chunk], window, common)
-            if not routes:
+            docs = batch[chunk]
+            parts, routes = zip(*(_super_kmers(docs[few], window, common) for few in chunks(docs["text"])))
+            kmers, route = _SuperKmers.concatenate(parts), np.concatenate(routes)
+            if not len(route):
                 continue
-            kmers = kmers.reduced()
-            # A known repeat has nothing to meet, so it is routed by its document and adds to no crowd.
-            route = np.fromiter(map(routes.get, kmers.strings, kmers.places[:, 0].tolist()), np.int64)
             bucket = (scrambled(route) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             opening = np.flatnonzero(run_starts(bucket[order]))
