@@ -3,7 +3,8 @@
 A *window* is a fixed number of consecutive words, and its *minimiser* the lowest hash among its short word runs.
 Equal windows have equal minimisers, so the minimiser can name the bucket in which they meet. Neighbouring windows
 mostly share theirs and travel together as one string, a *super-k-mer*: each word is shuffled about three times and
-not once per window. A bucket is sorted on the words themselves, so no hash decides what is equal.
+not once per window, and a common one as a code of one to three bytes. A bucket is sorted on the words themselves, so
+no hash decides what is equal.
 
 Two things keep buckets small. Equal super-k-mers are reduced to the earliest before they are sent, and again as
 they arrive. And the windows of a very common minimiser travel alone, each to the bucket of its own hash.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.columns import helper_name, uniform, with_computed
 from reelhouse.llm.texts import Words, as_bytes, chunks, ranges, run_starts, scrambled, sliding, sliding_hashes
+from reelhouse.llm.word_codes import Codebook, coded_words
 from reelhouse.operators.joins import lookup
 from reelhouse.storage import stage, temporary_staging
 
@@ -34,15 +36,16 @@ MINIMISER_WORDS = 4
 # A text that repeats one word is cut into equal super-k-mers of this many windows, which then reduce to one.
 _MOST_WINDOWS = 64
 _PACKED_BYTES = 4 << 20
-# The share of the documents from which the load on the buckets is estimated, and how many of the heaviest minimisers
-# tasks are told about. Both affect only the balance, never the result.
+# The share of the documents from which the load on the buckets is estimated, how many of the heaviest minimisers tasks
+# are told about, and the most text that word codes are learnt from. They affect only the shuffle, never the result.
 _LOAD_SAMPLE = 0.02
 _MOST_COMMON = 1 << 20
+_CODEBOOK_SAMPLE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
 class _SuperKmers:
-    """Strings of words, and their ``places`` as rows of (doc_id, first word, number of words).
+    """Strings of coded words, and their ``places`` as rows of (doc_id, first word, number of words).
 
     An empty string stands for one that is already known to repeat an earlier one.
     """
@@ -63,14 +66,23 @@ class _SuperKmers:
         first, later = _first_and_later(codes, self.places[:, 0], self.places[:, 1])
         return _SuperKmers(self.places, np.where(later, b"", self.strings))[first | later | (self.strings == b"")]
 
-    def pack(self, packer: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
-        """The places, byte plane by byte plane, and the strings, one per line; both compressed."""
-        return packer.compress(self.places.view(np.uint8).T.tobytes()), packer.compress(b"\n".join(self.strings))
+    def pack(self, bounds: Sequence[int], packer: zstandard.ZstdCompressor) -> Iterator[tuple[bytes, bytes]]:
+        """One packet for the rows between each two ``bounds``: their places, and their strings as compressed lines.
+
+        The bytes that are zero in all places are left out, and a mask of 24 bits names the others.
+        """
+        places, strings = self.places.view(np.uint8), self.strings.tolist()
+        used = places.any(axis=0)
+        mask, narrow = np.packbits(used).tobytes(), places[:, used]
+        for start, end in pairwise(bounds):
+            yield mask + narrow[start:end].tobytes(), packer.compress(b"\n".join(strings[start:end]))
 
     @classmethod
     def unpack(cls, unpacker: zstandard.ZstdDecompressor, places: bytes, strings: bytes) -> _SuperKmers:
-        planes = np.frombuffer(unpacker.decompress(places), np.uint8).reshape(3 * 8, -1)
-        return cls(planes.T.copy().view(np.int64), np.array(unpacker.decompress(strings).split(b"\n"), object))
+        lines, packed = unpacker.decompress(strings).split(b"\n"), np.frombuffer(places, np.uint8)
+        wide = np.zeros((len(lines), 3 * 8), np.uint8)
+        wide[:, np.unpackbits(packed[:3]).view(bool)] = packed[3:].reshape(len(lines), -1)
+        return cls(wide.view(np.int64), np.array(lines, object))
 
 
 def _first_and_later(codes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +100,7 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(counts)), counts), ranges(words.text_bounds[:-1], counts)
 
 
-def _word_hashes(words: Words) -> np.ndarray:
-    numbers, vocabulary = words.numbered()
+def _word_hashes(numbers: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)[numbers]
 
 
@@ -105,20 +116,22 @@ def _common_minimisers(docs: DataFrame, window: int, buckets: int) -> np.ndarray
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 words = Words.of(batch["text"][chunk])
-                minimisers = _minimisers(_word_hashes(words), window)[_windows(words, window)[1]]
+                minimisers = _minimisers(_word_hashes(*words.numbered()), window)[_windows(words, window)[1]]
                 yield pa.record_batch(list(np.unique(minimisers, return_counts=True)), ["minimiser", "windows"])
 
-    sample = docs.where(uniform(0, "doc_id") < _LOAD_SAMPLE).mapInArrow(count, "minimiser bigint, windows bigint")
-    with temporary_staging(docs.sparkSession):
-        loads = stage(sample.groupBy("minimiser").agg(F.sum("windows").alias("windows")), "minimisers")
-        heavy = loads.where(F.col("windows") > (loads.agg(F.sum("windows")).first()[0] or 0) / (2 * buckets))
-        return heavy.orderBy(F.desc("windows"), "minimiser").limit(_MOST_COMMON).toArrow()["minimiser"].to_numpy()
+    counted = docs.mapInArrow(count, "minimiser bigint, windows bigint")
+    loads = stage(counted.groupBy("minimiser").agg(F.sum("windows").alias("windows")), "minimisers")
+    heavy = loads.where(F.col("windows") > (loads.agg(F.sum("windows")).first()[0] or 0) / (2 * buckets))
+    return heavy.orderBy(F.desc("windows"), "minimiser").limit(_MOST_COMMON).toArrow()["minimiser"].to_numpy()
 
 
-def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple[_SuperKmers, np.ndarray]:
+def _super_kmers(
+    docs: pa.RecordBatch, window: int, common: np.ndarray, codebook: Codebook
+) -> tuple[_SuperKmers, np.ndarray]:
     """The super-k-mers of some documents, reduced among themselves, and the hash by which each is routed."""
     words = Words.of(docs["text"])
-    hashes = _word_hashes(words)
+    numbered = words.numbered()
+    hashes, (codes, bounds) = _word_hashes(*numbered), codebook.encode(*numbered)
     text, word = _windows(words, window)
     route = _minimisers(hashes, window)[word]
     run = np.flatnonzero(run_starts(text, route))
@@ -128,8 +141,8 @@ def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple
         route[alone] = sliding_hashes(hashes, window).view(np.int64)[word[alone]]
     opening = np.flatnonzero(alone | (ranges(np.zeros_like(run), lengths) % _MOST_WINDOWS == 0))
     size = np.diff(opening, append=len(word)) + window - 1
-    text, word, data = text[opening], word[opening], words.data.tobytes()
-    strings = [data[start:end] for start, end in zip(words.bounds[word].tolist(), words.bounds[word + size].tolist())]
+    text, word, data = text[opening], word[opening], codes.tobytes()
+    strings = [data[start:end] for start, end in zip(bounds[word].tolist(), bounds[word + size].tolist())]
     places = np.column_stack([docs["doc_id"].to_numpy()[text], word - words.text_bounds[text], size])
     kmers = _SuperKmers(places, np.array(strings, object)).reduced()
     # A known repeat has nothing to meet, so it is routed by its document and adds to no crowd.
@@ -137,26 +150,27 @@ def _super_kmers(docs: pa.RecordBatch, window: int, common: np.ndarray) -> tuple
     return kmers, np.fromiter(map(route_of.get, kmers.strings, kmers.places[:, 0].tolist()), np.int64)
 
 
-def _send(batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send(
+    batches: Iterator[pa.RecordBatch], window: int, buckets: int, common: np.ndarray, codebook: Codebook
+) -> Iterator[pa.RecordBatch]:
     """Turn documents into one packed row per bucket and few megabytes of text."""
-    packer = zstandard.ZstdCompressor()
+    packer = codebook.packer()
     for batch in batches:
         for chunk in chunks(batch["text"], _PACKED_BYTES):
             docs = batch[chunk]
-            parts, routes = zip(*(_super_kmers(docs[few], window, common) for few in chunks(docs["text"])))
+            parts, routes = zip(*(_super_kmers(docs[few], window, common, codebook) for few in chunks(docs["text"])))
             kmers, route = _SuperKmers.concatenate(parts), np.concatenate(routes)
             if not len(route):
                 continue
             bucket = (scrambled(route) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             opening = np.flatnonzero(run_starts(bucket[order]))
-            places, strings = zip(*(kmers[rows].pack(packer) for rows in np.split(order, opening[1:])))
+            places, strings = zip(*kmers[order].pack([*opening.tolist(), len(order)], packer))
             yield pa.record_batch({"bucket": bucket[order[opening]], "places": places, "strings": strings})
 
 
-def _receive(packed: Iterable[tuple[int, bytes, bytes]]) -> _SuperKmers:
+def _receive(packed: Iterable[tuple[int, bytes, bytes]], unpacker: zstandard.ZstdDecompressor) -> _SuperKmers:
     """Unpack one bucket, reducing equal strings whenever their number has doubled."""
-    unpacker = zstandard.ZstdDecompressor()
     parts, held, limit = [], 0, 1 << 18
     for _, places, strings in packed:
         parts.append(_SuperKmers.unpack(unpacker, places, strings))
@@ -168,7 +182,7 @@ def _receive(packed: Iterable[tuple[int, bytes, bytes]]) -> _SuperKmers:
 
 def _repeats(kmers: _SuperKmers, window: int) -> pa.RecordBatch:
     """The word spans that the repeated windows of one bucket cover."""
-    words = Words.of(pa.array(kmers.strings, pa.large_binary()))
+    words = coded_words(pa.array(kmers.strings, pa.large_binary()))
     numbers, _ = words.numbered()
     kmer, word = _windows(words, window)
     # Sorting by hash sets aside the windows that are certainly single. The others are sorted on their words.
@@ -190,10 +204,11 @@ def _repeats(kmers: _SuperKmers, window: int) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc, "start": start, "end": start + size})
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _count_buckets(batches: Iterator[pa.RecordBatch], window: int, codebook: Codebook) -> Iterator[pa.RecordBatch]:
+    unpacker = codebook.unpacker()
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for _, packed in groupby(rows, itemgetter(0)):
-        yield _repeats(_receive(packed), window)
+        yield _repeats(_receive(packed, unpacker), window)
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 2 << 20) -> DataFrame:
@@ -208,13 +223,18 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = 2 << 2
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(total // bucket_bytes, 4 * partitions)
-    send = partial(_send, window=window, buckets=buckets, common=_common_minimisers(docs, window, buckets))
+    with temporary_staging(docs.sparkSession):
+        draw = uniform(0, "doc_id")
+        sample = stage(docs.where(draw < _LOAD_SAMPLE), "sample")
+        common = _common_minimisers(sample, window, buckets)
+        codebook = Codebook.learn(sample.where(draw * total < _CODEBOOK_SAMPLE_BYTES))
+    send = partial(_send, window=window, buckets=buckets, common=common, codebook=codebook)
     # What is reduced before sending depends on the order of the rows, which a retried task must therefore repeat.
     packed = docs.sortWithinPartitions("doc_id", "text").mapInArrow(
         send, "bucket bigint, places binary, strings binary"
     )
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        partial(_count_buckets, window=window), "doc_id bigint, start bigint, end bigint"
+        partial(_count_buckets, window=window, codebook=codebook), "doc_id bigint, start bigint, end bigint"
     )
 
 
