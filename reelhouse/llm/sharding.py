@@ -18,12 +18,24 @@ from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import running_totals
 from reelhouse.storage import stage
 
+# A row is joined only to the runs of the plan that touch its stretch of this many equal groups.
+_STRETCH = 64
+
 
 def stored_size(text: Column | str) -> Column:
     """The UTF-8 bytes of a text and one for its separator. A null text has only the separator."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + 1
 
 
+def _in_their_runs(numbered: DataFrame, runs: DataFrame) -> DataFrame:
+    """Join each ``item`` of a kind to the run that holds it, without pairing it with all runs of that kind."""
+    touched = f"sequence(first_item DIV {_STRETCH}, (first_item + bins * per_bin - 1) DIV {_STRETCH})"
+    stretches = stage(runs.selectExpr("*", f"explode({touched}) AS stretch"), "runs")
+    located = numbered.selectExpr("*", f"item DIV {_STRETCH} AS stretch")
+    near = lookup(located, stretches, ["size", "slots", "stretch"])
+    return near.where("item >= first_item AND item < first_item + bins * per_bin")
+
+
 def _first_slots(members: DataFrame, capacity: int | None, shards: int | None) -> DataFrame:
     """The ``shard`` and ``first_slot`` of each ``member``, which has ``n`` rows of ``bytes`` in all."""
     members = members.withColumn("group", F.col("member.group"))
@@ -39,9 +51,8 @@ def _first_slots(members: DataFrame, capacity: int | None, shards: int | None) -
     numbered = running_totals(lookup(members, groups, ["group"]).drop("group"), ["size", "slots"], ["member"], ["n"])
     # All groups of a kind have equally many rows, so a row's number within the kind tells its group's number.
     return (
-        lookup(numbered, runs, ["size", "slots"])
+        _in_their_runs(numbered.selectExpr("*", "(n_through - n) DIV slots AS item"), runs)
         .selectExpr("*", "n_through - n - first_item * slots AS in_run", "per_bin * slots AS per_shard")
-        .where("in_run >= 0 AND in_run < bins * per_shard")
         .selectExpr(
             "member", "int(first_bin + in_run DIV per_shard) AS shard", "first_slot + in_run % per_shard AS slot"
         )

@@ -81,6 +81,12 @@ def test_shards_of_a_capacity_are_those_of_the_plain_algorithm(spark, like_a_clu
     assert rows(with_shards(docs.repartition(4), capacity=300)) == rows(placed)
 
 
+def test_many_equal_groups_fill_the_gaps_of_many_shards(spark):
+    texts = ["x" * size for size in range(210, 400, 3)] + [f"{number:03}" for number in range(900)] * 2
+    sizes = group_sizes(with_shards(documents(spark, enumerate(texts)), capacity=400).collect())
+    assert sizes == one_by_one([*range(211, 401, 3), *[8] * 900], 400)
+
+
 def test_a_huge_group_leaves_the_other_shards_even(spark, tmp_path):
     texts = [prose(number, 1 + number % 40) for number in range(400)] + [prose("copied", 20)] * 200
     write_shards(with_shards(documents(spark, enumerate(texts)), shards=8), str(tmp_path / "shards"))
