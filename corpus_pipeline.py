@@ -2,6 +2,9 @@
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data folder. Its result
 is written as Parquet and read again, so a lost executor never repeats more than one stage.
+
+No stage alters a value, and further columns pass through whatever their names; only the last stage replaces a
+``shard`` or ``slot``. Texts are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,27 +24,43 @@ from reelhouse.storage import output_folder, temporary_staging
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the language model rejects: those without letters or without a clear language."""
+    """Drop the documents that the language model rejects: those without letters or without a clear language.
+
+    A row without a ``lang`` or an id is judged by its text like any other, and repeated rows share one verdict. If
+    no row has a ``lang`` to learn from, every document is rejected.
+    """
     return drop_unidentified(docs, train_language_model(docs.where(~in_fold(2, 4))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each SimHash group."""
+    """Keep the document with the lowest id of each SimHash group.
+
+    Null ids come last, one of several equal rows stays, and null and blank texts all have fingerprint zero.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the folder's ``benchmark`` table."""
+    """Drop the documents that contain a passage of the folder's ``benchmark`` table.
+
+    Each row is judged by its own text, so null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source comes near its target. Copies keep their ``doc_id``."""
+    """Repeat or leave out documents so that each source comes near its target. Copies keep their ``doc_id``.
+
+    Null is a source like any other, a source without words is left out, and equal rows get equally many copies.
+    """
     return mix_sources(docs, **MIX)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. Shards hold nearly equal bytes, and copies stay together."""
+    """Add each row's ``shard`` and ``slot``. Shards hold nearly equal bytes, and copies stay together.
+
+    Null texts form one group, and every row gets a slot of its own, also if it is repeated or has no id.
+    """
     return with_shards(docs, shards=SHARDS)
 
 
