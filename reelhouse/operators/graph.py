@@ -148,17 +148,51 @@ def partner_counts(memberships: DataFrame, small_group: int = 64) -> DataFrame:
     ]).groupBy("member").agg(F.sum("partners").alias("partners"))
 
 
-def _with_partner_sums(members: DataFrame, memberships: DataFrame, value: str) -> DataFrame:
-    """Add ``partner_sum``: the sum of ``value`` over a member's partners, once per shared group.
+class PartnerSums:
+    """Sums values over each member's partners again and again, without shuffling the memberships each time.
 
-    What a member receives from a group is the group's total minus its own part, so no pairs are needed.
+    Within a ``with`` block they are cached twice, partitioned by member and by group. The memberships of a hub or of
+    a huge group are cut into pieces of about ``piece_size``, and each piece is sent its own copy of the value.
     """
-    links = memberships.select("member", "group")
-    totals = lookup(links, members.select("member", value), ["member"]).groupBy("group").agg(F.sum(value).alias("sum"))
-    received = lookup(links, totals, ["group"]).groupBy("member").agg(
-        F.sum("sum").alias("sum"), F.count("*").alias("groups")
-    )
-    return members.join(received, "member").selectExpr(*members.columns, f"sum - groups * {value} AS partner_sum")
+
+    def __init__(self, memberships: DataFrame, members: DataFrame, piece_size: int = 100_000):
+        """``memberships`` is from :func:`with_group_sizes`, and ``members`` has each one's number of ``groups``."""
+        self._piece_size = piece_size
+        counted = lookup(memberships, members.select("member", "groups"), ["member"])
+        self._by_member = self._partitioned(counted, "member", "groups")
+        self._by_group = self._partitioned(memberships, "group", "group_size")
+
+    def __enter__(self) -> PartnerSums:
+        for links in (self._by_member, self._by_group):
+            # Spark relies on the partitioning of a cached table only once that is filled.
+            links.persist().count()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for links in (self._by_member, self._by_group):
+            links.unpersist()
+
+    def _partitioned(self, memberships: DataFrame, key: str, size: str) -> DataFrame:
+        piece = f"pmod(xxhash64(member, group), {size} DIV {self._piece_size} + 1) AS piece"
+        partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        links = memberships.selectExpr("member", "group", piece)
+        return links.repartition(partitions, key, "piece").sortWithinPartitions(key, "piece")
+
+    def _sent(self, values: DataFrame, links: DataFrame, key: str, size: str) -> DataFrame:
+        copies = values.selectExpr(key, "value", f"explode(sequence(0L, {size} DIV {self._piece_size})) AS piece")
+        return links.join(copies, [key, "piece"])
+
+    def added_to(self, members: DataFrame, value: str) -> DataFrame:
+        """Add ``partner_sum``: the sum of ``value`` over a member's partners, once per shared group.
+
+        What a member receives from a group is the group's total minus its own part, so no pairs are needed.
+        """
+        given = self._sent(members.withColumn("value", F.col(value)), self._by_member, "member", "groups")
+        totals = given.groupBy("group").agg(F.sum("value").alias("value"), F.count("*").alias("group_size"))
+        received = self._sent(totals, self._by_group, "group", "group_size").groupBy("member").agg(
+            F.sum("value").alias("sum")
+        )
+        return members.join(received, "member").selectExpr(*members.columns, f"sum - groups * {value} AS partner_sum")
 
 
 def influence(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -175,14 +209,18 @@ def influence(memberships: DataFrame, damping: float = 0.85, tolerance: float =
 
     The passes stop when the residuals prove every value to be within ``tolerance`` of the solution.
     """
-    base = 1 - damping
-    weights = memberships.groupBy("member").agg(F.expr("sum(group_size - 1) AS weight"))
+    members = memberships.groupBy("member").agg(F.expr("sum(group_size - 1) AS weight"), F.count("*").alias("groups"))
     zeros = dict.fromkeys(["x", "direction", "direction_effect"], F.lit(0.0))
-    state = checkpoint(weights.withColumns({**zeros, "residual": F.lit(base)}))
-    step, last_norm = 1.0, float("inf")
+    state = checkpoint(members.withColumns({**zeros, "residual": F.lit(1 - damping)}))
+    with PartnerSums(memberships, state) as partner_sums:
+        return _solve_influence(state, partner_sums, damping, tolerance)
+
+
+def _solve_influence(state: DataFrame, partner_sums: PartnerSums, damping: float, tolerance: float) -> DataFrame:
+    base, step, last_norm = 1 - damping, 1.0, float("inf")
     while True:
         state = state.withColumn("correction", F.col("residual") / F.col("weight"))
-        state = _with_partner_sums(state, memberships, "correction")
+        state = partner_sums.added_to(state, "correction")
         state = state.withColumn("correction_effect", F.col("residual") - damping * F.col("partner_sum"))
         seen = Observation()
         state = checkpoint(state.drop("partner_sum").observe(

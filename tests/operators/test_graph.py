@@ -12,6 +12,12 @@ from tests import brute_force
 from tests.helpers import rows
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def test_components_of_a_chain_a_hub_and_scattered_edges(spark, like_a_cluster):
     pick = random.Random(4)
     edges = [
@@ -50,13 +56,24 @@ def test_overlapping_large_groups_shuffle_far_less_than_their_pairs(spark, like_
     memberships = checkpoint(graph.with_group_sizes(spark.createDataFrame(
         [(group, member) for group, members in enumerate(groups) for member in members], ["group", "member"]
     )))
-    context = spark.sparkContext._jsc.sc()
-
-    def shuffled_bytes():
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorList(True).head().totalShuffleWrite()
-
-    before, found = shuffled_bytes(), rows(graph.partner_counts(memberships))
+    before, found = shuffled_bytes(spark), rows(graph.partner_counts(memberships))
     # A pair of ids would take 16 bytes.
-    assert 0 < shuffled_bytes() - before < sum(len(members) ** 2 for members in groups)
+    assert 0 < shuffled_bytes(spark) - before < sum(len(members) ** 2 for members in groups)
     assert found == sorted((member, len(partners)) for member, partners in brute_force.shared_groups(groups).items())
+
+
+@pytest.mark.parametrize("piece_size", [100, 100_000])
+def test_partner_sums_are_exact_and_do_not_shuffle_the_memberships(spark, like_a_cluster, piece_size):
+    pick = random.Random(2)
+    groups = [[-1, *pick.sample(range(160), 130)] for _ in range(250)] + [[-1, 500]]
+    links = [(group, member) for group, members in enumerate(groups) for member in members]
+    memberships = checkpoint(graph.with_group_sizes(spark.createDataFrame(links, "group long, member long")))
+    members = checkpoint(memberships.groupBy("member").count().toDF("member", "groups"))
+    with graph.PartnerSums(memberships, members, piece_size) as partner_sums:
+        before, found = shuffled_bytes(spark), rows(partner_sums.added_to(members, "member"), "member", "partner_sum")
+        # Compressed, a membership takes some six bytes, and each of two joins would shuffle it.
+        assert shuffled_bytes(spark) - before < 3 * len(links)
+    assert found == sorted(
+        (member, sum(partner * shared for partner, shared in partners.items()))
+        for member, partners in brute_force.shared_groups(groups).items()
+    )
