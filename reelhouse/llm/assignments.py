@@ -2,7 +2,8 @@
 
 It knows the forms that many languages share, not one grammar: ``name = value``, ``name: value``, ``name := value``,
 ``name => value``, ``name += value``, quoted and subscripted keys, type annotations, ``#define`` and XML elements.
-Lexing restarts at each assignment, so prose or broken syntax in between cannot derail it.
+Lexing restarts at each assignment, so prose or broken syntax in between cannot derail it, and source that is
+quoted inside a string is read too. The time grows in proportion to the text, whatever it holds.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 _TARGET = re.compile(
     r"""
@@ -24,26 +26,28 @@ _TARGET = re.compile(
 _TERM = re.compile(
     r"""
       [bfruBFRU]{0,2} (?: (?P<fence> "{3} | '{3} ) (?P<block> [\s\S]*? ) (?P=fence)
-                        | (?P<quote> ["'`] ) (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )* ) (?P=quote) )
+                        | (?P<quote> ["'`] ) (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )* ) (?P=quote)
+                        | (?P<escaped> \\["'] ) (?P<inner> .*? ) (?P=escaped) )
     | \$\{? (?P<variable> [A-Za-z_]\w* ) \}?
     | (?P<bare> [^\s"'`,;&<>()\[\]{}]+ ) (?P<call> [(\[] )?
     """,
     re.VERBOSE | re.ASCII,
 )
 # What joins two terms: an operator, or nothing but blanks before another string or variable.
-_JOINER = re.compile(r"""[ \t]*(?:\+|\.\.?(?=[ \t]*["'$]))\s*|[ \t]*(?:\\\n\s*)?(?=["'])|(?=\$)""")
+_JOINER = re.compile(r"""[ \t]*(?:\+|\.\.?(?=[ \t]*["'$]))\s*|[ \t]*(?:\\\n\s*)?(?<!\\)(?=["'])|(?=\$)""")
 _INTERPOLATION = re.compile(r"(?:\$?\{|\$)([A-Za-z_]\w*)\}?", re.ASCII)
 _MARKS = ("=", ":", "</", "#define")
 
 # Constants can double a value with every line. Beyond this length more of it does not change how secret it looks.
 _VALUE_CHARACTERS = 1024
-# An unquoted run of this length is one opaque value. Searching it for more assignments would take quadratic time.
+# An unquoted run is one opaque value, but for this much of its end. Searching all of it for further assignments
+# would take quadratic time.
 _OPAQUE_CHARACTERS = 256
 
 
 @dataclass(eq=False)
 class Binding:
-    """What one assignment gives ``name``: its own literal ``spans`` and the earlier constants that it ``uses``.
+    """What one assignment gives ``name``: its own literal ``spans``, and the constants and further terms it ``uses``.
 
     ``value`` is what they spell together, and ``quoted`` whether any part of it was written as a string.
     """
@@ -62,27 +66,38 @@ class Binding:
         return constant.value
 
 
-def _read_value(text: str, position: int, binding: Binding, constants: dict[str, Binding]) -> None:
-    """Lex the concatenation of literals and constants that starts at ``position`` into ``binding``."""
+def _read_term(term: re.Match, binding: Binding, constants: dict[str, Binding], first: bool) -> None:
+    """Add one literal or constant to ``binding``. An unknown bare word is a literal only as the ``first`` term."""
 
     def interpolate(slot: re.Match) -> str:
         return binding.use(constants[slot[1]]) if slot[1] in constants else slot[0]
 
-    first = True
-    while (term := _TERM.match(text, position)) and not term["call"]:
-        if term["fence"] or term["quote"]:
-            content = "block" if term["fence"] else "string"
-            binding.append(_INTERPOLATION.sub(interpolate, term[content]), True)
-            if _INTERPOLATION.sub("", term[content]):
-                binding.spans.append(term.span(content))
-        elif constant := constants.get(term["variable"] or term["bare"]):
-            binding.append(binding.use(constant), constant.quoted)
-        elif term["bare"] and first:
-            binding.append(term["bare"], False)
-            binding.spans.append(term.span())
+    if term.lastgroup in ("block", "string", "inner"):
+        binding.append(_INTERPOLATION.sub(interpolate, term[term.lastgroup]), True)
+        if _INTERPOLATION.sub("", term[term.lastgroup]):
+            binding.spans.append(term.span(term.lastgroup))
+    elif constant := constants.get(term["variable"] or term["bare"]):
+        binding.append(binding.use(constant), constant.quoted)
+    elif term["bare"] and first:
+        binding.append(term["bare"], False)
+        binding.spans.append(term.span())
+
+
+def _read_value(term: re.Match, binding: Binding, constants: dict[str, Binding], tails: dict[int, Binding]) -> None:
+    """Lex the concatenation that starts with ``term`` into ``binding``.
+
+    What follows each joiner is kept in ``tails`` by its position, so that assignments which share it lex it once.
+    """
+    text, chain = term.string, [binding]
+    while term and not term["call"]:
+        _read_term(term, chain[-1], constants, first=len(chain) == 1)
         if not (joiner := _JOINER.match(text, term.end())):
-            return
-        position, first = joiner.end(), False
+            break
+        term = None if joiner.end() in tails else _TERM.match(text, joiner.end())
+        chain.append(tails.setdefault(joiner.end(), Binding(binding.name)))
+    for tail, head in pairwise(reversed(chain)):
+        if tail.spans or tail.uses:
+            head.append(head.use(tail), tail.quoted)
 
 
 def bindings(text: str) -> Iterator[Binding]:
@@ -90,18 +105,18 @@ def bindings(text: str) -> Iterator[Binding]:
     if not any(mark in text for mark in _MARKS):
         return
     constants: dict[str, Binding] = {}
+    tails: dict[int, Binding] = {}
     position = 0
     while target := _TARGET.search(text, position):
-        binding = Binding(target["name"] or target["macro"] or target["element"])
+        binding, position = Binding(target["name"] or target["macro"] or target["element"]), target.end()
         if target["operator"] == "+=" and (before := constants.get(binding.name)):
             binding.append(binding.use(before), before.quoted)
         if target["element"]:
             binding.append(target["content"], True)
             binding.spans.append(target.span("content"))
-        else:
-            _read_value(text, target.end(), binding, constants)
-        is_opaque = binding.spans and not binding.quoted and len(binding.value) >= _OPAQUE_CHARACTERS
-        position = binding.spans[0][1] if is_opaque else target.end()
+        elif term := _TERM.match(text, position):
+            _read_value(term, binding, constants, tails)
+            position = max(position, term.end("bare") - _OPAQUE_CHARACTERS)
         constants.pop(binding.name, None)
         if binding.spans or binding.uses:
             constants[binding.name] = binding

@@ -1,5 +1,7 @@
 """Secret scanning, on cases worked out by hand. Every credential here is made up for the test."""
 
+import time
+
 import pytest
 
 from reelhouse.llm.secrets import findings, redact_secrets, with_secrets
@@ -36,6 +38,8 @@ def test_shapes(text, expected):
     ('a = "k9!x"\nb = a + "Lq#2"\nunused = "zzz111"\nself.password = b', ["k9!x", "Lq#2"]),
     ('PART=w7Hq2\nexport DB_PASS="${PART}!x9"', ["w7Hq2", "${PART}!x9"]),
     ('pwd = "k9!"\npwd += "xLq#2"', ["k9!", "xLq#2"]),
+    ('a=pwd="k9!" + "xLq#2"', ["k9!", "xLq#2"]),
+    (r'{"cell": "user = \"ann-marie\"; pwd = \"k9!x Lq#2\"; port = 5432"}', ["k9!x Lq#2"]),
     ('a = "k9!xLq#2"\na = read()\npwd = a', []),
     ('pwd = os.environ["DB_PASS_1"]\npwd = ask("type it 1x")\npwd = user_input', []),
     ('password_file = "/etc/k9!x"\ntokenizer = "k9!xLq#2"\nsort_key = "k9!xLq#2"', []),
@@ -51,6 +55,15 @@ def test_long_chains_of_constants_stay_cheap():
     assert spelled("a=" * 500_000 + " pwd=k9!xLq#2", literal=True) == ["k9!xLq#2"]
 
 
+@pytest.mark.parametrize("unit, ending", [
+    ('b=\\"', ""), ('b=x\\" ', ""), ('a="b="+', ""), ("a=", "("), ("a:", "["), ("a=", '"b"'),
+])
+def test_a_long_line_of_overlapping_assignments_is_lexed_in_linear_time(unit, ending):
+    began = time.process_time()
+    assert spelled(unit * 100_000 + ending + "; pwd=k9!xLq#2", literal=True) == ["k9!xLq#2"]
+    assert time.process_time() - began < 20
+
+
 def test_scanning_and_redacting_odd_rows(spark):
     leaky = "filler " * 200_000 + f"pwd = 'k9!xLq#2'; token={'a7c' * 8}."
     docs = documents(spark, [*[(None, leaky, 1)] * 2, *[(7, text, 2) for text in ODD_TEXTS]], "secrets int")
