@@ -11,15 +11,12 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from reelhouse.llm.texts import SPACE, distinct_pieces, flat_bytes
+from reelhouse.llm.texts import bounds_of, decoded
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHE_BYTES = 64 << 20
-_CACHE_ENTRY_BYTES = 150
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -34,7 +31,8 @@ class Vocabulary:
 
     def encoding(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_file.splitlines())}
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        special = {"<|endoftext|>": max(ranks.values()) + 1}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def end_of_text(self) -> int:
         """The first id that the file leaves free."""
@@ -46,40 +44,16 @@ class Vocabulary:
 
 
 class Tokeniser:
-    """Encodes batches of texts, merging each distinct word only once.
-
-    A space next to a visible ASCII character always begins a match of ``SPLIT_PATTERN``. Texts are cut there, and
-    the ids of the pieces, which a bounded cache remembers, are exactly those of the whole.
-    """
+    """Encodes batches of texts. The spelling of the end-of-text token is ordinary text."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._encoding, self._dtype = vocabulary.encoding(), vocabulary.dtype()
-        self._end_of_text = np.array([vocabulary.end_of_text()], self._dtype).tobytes()
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-
-    def _merge(self, piece: bytes) -> bytes:
-        ids = np.array(self._encoding.encode_ordinary(piece.decode(errors="replace")), self._dtype).tobytes()
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache.clear()
-            self._cached_bytes = 0
-        self._cache[piece] = ids
-        self._cached_bytes += len(piece) + len(ids) + _CACHE_ENTRY_BYTES
-        return ids
+        self._end_of_text = np.array([self._encoding.eot_token], np.uint32)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.concatenate([self._encoding.encode_to_numpy(text, disallowed_special=()), self._end_of_text])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end-of-text id, and the bounds of each text among them."""
-        data, text_bounds = flat_bytes(texts, b"\0")
-        visible = (data > SPACE) & (data < 0x7F)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-2] = (data[1:-1] == SPACE) & (visible[:-2] | visible[2:])
-        cut[text_bounds] = cut[text_bounds[1:] - 1] = True
-        piece_bounds = np.flatnonzero(cut)
-        numbers, pieces = distinct_pieces(data, piece_bounds)
-        known = self._cache.get
-        encoded = [known(piece) or self._merge(piece) for piece in pieces.to_numpy(zero_copy_only=False)]
-
-        first_pieces, numbers = np.searchsorted(piece_bounds, text_bounds), numbers.copy()
-        numbers[first_pieces[1:] - 1] = len(encoded)
-        ids, bounds = flat_bytes(pa.array([*encoded, self._end_of_text], pa.large_binary()).take(numbers))
-        return ids.view(self._dtype), bounds[first_pieces] // self._dtype.itemsize
+        encoded = [self._ids(text) for text in decoded(texts)]
+        return np.concatenate(encoded, dtype=self._dtype), bounds_of([len(ids) for ids in encoded])

@@ -38,7 +38,7 @@ def test_keys_give_unrelated_and_well_mixed_orders():
     assert np.array_equal(huge.backward(huge.forward(numbers)), numbers)
 
 
-def test_cached_pieces_give_the_ids_of_the_whole_text(vocabulary):
+def test_a_batch_gives_the_ids_of_each_whole_text(vocabulary):
     tokeniser, plain, end = Tokeniser(vocabulary), vocabulary.encoding(), vocabulary.end_of_text()
 
     @settings(max_examples=300)
