@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,12 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The encoder's pattern matcher runs out of stack on a match of about a million characters.
+LONGEST_RUN = 100_000
+# Blank and other characters as the encoder sees them. Python alone counts U+001C to U+001F as blank.
+_RUN_KINDS = (r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]")
+_LONG_RUN = re.compile("|".join(f"(?<!{kind}){kind}{{{LONGEST_RUN},}}" for kind in _RUN_KINDS))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -43,15 +51,25 @@ class Vocabulary:
         return np.dtype("<u2" if self.end_of_text() < 1 << 16 else "<u4")
 
 
+def _parts(text: str) -> list[str]:
+    runs = _LONG_RUN.finditer(text) if len(text) > LONGEST_RUN else ()
+    cuts = [cut for run in runs for cut in range(run.start() + LONGEST_RUN, run.end(), LONGEST_RUN)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+
+
 class Tokeniser:
-    """Encodes batches of texts. The spelling of the end-of-text token is ordinary text."""
+    """Encodes batches of texts. The spelling of the end-of-text token is ordinary text.
+
+    A word or a blank of over ``LONGEST_RUN`` characters is encoded in parts, whose ids decode to the same text.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._encoding, self._dtype = vocabulary.encoding(), vocabulary.dtype()
         self._end_of_text = np.array([self._encoding.eot_token], np.uint32)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.concatenate([self._encoding.encode_to_numpy(text, disallowed_special=()), self._end_of_text])
+        parts = (self._encoding.encode_to_numpy(part, disallowed_special=()) for part in _parts(text))
+        return np.concatenate([*parts, self._end_of_text])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end-of-text id, and the bounds of each text among them."""

@@ -51,6 +51,13 @@ def test_a_batch_gives_the_ids_of_each_whole_text(vocabulary):
     agrees()
 
 
+@pytest.mark.parametrize("unit", [" ", "\n\u2003", "x", "7", "!\x1c"])
+def test_runs_of_over_a_million_characters_come_back_whole(vocabulary, unit):
+    text = f"before {unit * 1_100_000} after"
+    ids, _ = Tokeniser(vocabulary).encode(pa.array([text]))
+    assert vocabulary.encoding().decode(ids[:-1].tolist()) == text
+
+
 def test_every_text_comes_back_from_the_shards(spark, vocabulary, tmp_path):
     texts = [
         *(prose(seed, seed * 3, "cc") for seed in range(40)), *ODD_TEXTS, "<|endoftext|>", prose("long", 2000) * 120
