@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import quoted
 from reelhouse.llm.best_fit import Items, Run, best_fit_decreasing, even_capacity
-from reelhouse.llm.columns import helper_name
 from reelhouse.operators.joins import lookup
 from reelhouse.operators.ranking import running_totals
 from reelhouse.storage import stage
@@ -59,12 +58,27 @@ def _first_slots(members: DataFrame, capacity: int | None, shards: int | None) -
     )
 
 
+def _slotted(keyed: DataFrame, placed: DataFrame) -> DataFrame:
+    """Give the rows of each ``member`` its slots in the order of ``tie``, within the task that joins them."""
+    copy = F.row_number().over(Window.partitionBy("member").orderBy("tie")) - 1
+    return keyed.join(placed, "member").select("doc", "shard", (F.col("slot") + copy).alias("slot"))
+
+
+def _slotted_in_ranges(keyed: DataFrame, placed: DataFrame) -> DataFrame:
+    """Like :func:`_slotted`, over many tasks. Nothing tells equal rows apart, so each is first stored with a number."""
+    stored = stage(keyed.withColumn("row", F.monotonically_increasing_id()), "repeats")
+    numbered = running_totals(stored.selectExpr("member", "tie", "row", "1 AS n"), ["member"], ["tie", "row"], ["n"])
+    slots = lookup(numbered, placed, ["member"]).selectExpr("row", "shard", "slot + n_through - 1 AS slot")
+    return stored.join(slots, "row").select("doc", "shard", "slot")
+
+
 def with_shards(
     docs: DataFrame,
     capacity: int | None = None,
     shards: int | None = None,
     group: Column | None = None,
     size: Column | None = None,
+    repeats_per_task: int = 4096,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both gapless from 0.
 
@@ -73,20 +87,27 @@ def with_shards(
     equal in ``group``, by default their text, lie together in one shard. Null is a group too, and a group beyond the
     capacity gets a shard to itself. ``size`` is :func:`stored_size` by default; a null or negative one counts as 0.
     Every row gets a slot of its own, also if it is repeated or has no id, and reruns agree.
+
+    A group's rows are spread over the tasks by id. Where more than ``repeats_per_task`` of them share an id, or lack
+    one, they are spread as well; that does not change the result.
     """
     if (capacity is None) == (shards is None) or (shards if capacity is None else capacity) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards")
     group = F.col("text") if group is None else group.cast("string")
     size = stored_size("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    name, tie = helper_name("member"), helper_name("tie")
-    member = F.struct(F.unhex(F.sha2(group, 256)).alias("group"), "doc_id")
-    members = docs.groupBy(member.alias("member")).agg(F.count("*").alias("n"), F.sum(size).alias("bytes"))
-    placed = _first_slots(stage(members, "members"), capacity, shards).withColumnRenamed("member", name)
+    member = F.struct(F.unhex(F.sha2(group, 256)).alias("group"), "doc_id").alias("member")
+    members = stage(docs.groupBy(member).agg(F.count("*").alias("n"), F.sum(size).alias("bytes")), "members")
+    placed = _first_slots(members, capacity, shards)
 
     others = F.to_json(F.struct(*[quoted(column) for column in docs.columns if column != "text"]))
-    keyed = docs.withColumns({name: member, tie: F.xxhash64("text", others)}).drop("shard", "slot")
-    copy = F.row_number().over(Window.partitionBy(name).orderBy(tie)) - 1
-    return keyed.join(placed, name).withColumn("slot", F.col("slot") + copy).drop(name, tie)
+    kept = F.struct(*map(quoted, docs.drop("shard", "slot").columns))
+    keyed = docs.select(member, F.xxhash64("text", others).alias("tie"), kept.alias("doc"))
+    crowded = members.where(F.col("n") > repeats_per_task).select("member")
+    if crowded.isEmpty():
+        return _slotted(keyed, placed).select("doc.*", "shard", "slot")
+    crowded, placed = stage(crowded, "crowded"), stage(placed, "placed")
+    ordinary, repeats = (lookup(keyed, crowded, ["member"], how) for how in ("left_anti", "left_semi"))
+    return _slotted(ordinary, placed).union(_slotted_in_ranges(repeats, placed)).select("doc.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """Best-fit-decreasing shards, against packing one item at a time."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -95,6 +96,22 @@ def test_a_huge_group_leaves_the_other_shards_even(spark, tmp_path):
     assert max(map(sum, others)) - min(map(sum, others)) < 40
 
 
+@pytest.mark.parametrize("doc_id, text", [(7, "again"), (None, "again"), (None, None)])
+def test_a_row_repeated_over_and_over_is_spread_over_the_tasks(spark, like_a_cluster, doc_id, text):
+    others = [(number % 190, prose(number % 190, 3), -1) for number in range(200)]
+    docs = documents(spark, [*others, *((doc_id, text, number % 2) for number in range(100))], "row int")
+    spread = with_shards(docs, shards=3, repeats_per_task=10)
+    per_task = spread.withColumn("task", F.spark_partition_id()).where("row >= 0").groupBy("task").count()
+    assert max(count for _, count in per_task.collect()) < 50
+    assert rows(spread) == rows(with_shards(docs, shards=3))
+
+
+def test_a_report_of_the_slots_shuffles_no_text(spark, like_a_cluster, capsys):
+    with_shards(documents(spark, enumerate("abc")), shards=2).select("doc_id", "shard", "slot").explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(doc|text)#", columns) for columns in shuffled)
+
+
 @pytest.mark.parametrize("limits", [{}, {"capacity": 5, "shards": 2}, {"shards": 0}])
 def test_exactly_one_positive_limit_is_needed(spark, limits):
     with pytest.raises(ValueError):
