@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +33,13 @@ def _with_small_state(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
+        try:
+            if inherited.get(key) != value:
+                session.conf.set(key, value)
+        except AnalysisException as error:
+            # A session that is joined again lists the start-up settings it was offered, though they took no effect.
+            if error.getCondition() not in ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG"):
+                raise
     return session
 
 

@@ -71,6 +71,13 @@ def test_a_late_row_from_an_earlier_run_takes_over_its_silver_row(spark, stream)
     ]
 
 
+def test_the_monitor_starts_in_a_session_that_was_joined_with_other_start_up_settings(spark, stream):
+    assert spark.builder.config("spark.ui.showConsoleProgress", "true").getOrCreate() is spark
+    stream.land("raw_movies", {"run_ts": at(DAY_1), "id": "1"})
+    stream.run(start_validation_monitor)
+    assert {row.ingest_date for row in monitored_results(spark, stream.output).collect()} == {DAY_1}
+
+
 def test_the_monitor_counts_no_row_twice_after_a_crash(spark, stream, monkeypatch):
     stream.land("raw_movies", {"run_ts": at(DAY_1), "id": "1"}, {"run_ts": at(DAY_3), "id": "2"})
     stream.run(start_validation_monitor)
