@@ -1,10 +1,10 @@
 """Finding benchmark text in a corpus, despite small edits, with the q-gram lemma.
 
-Texts are compared as lower-cased letters and digits, with one space for whatever lies between. Each benchmark item
-is cut into half-overlapping *passages*. If a passage of ``n`` characters occurs with at most ``k`` edits, then at
-least ``n + 1 - q * (k + 1)`` of its q-grams occur unchanged, on at most ``k + 1`` neighbouring diagonals. So shared
-q-grams are counted in overlapping bands of diagonals, and only a band that reaches this bound is aligned. The filter
-loses no match.
+Texts are compared as lower-cased letters and digits, with one space for whatever lies between. A *passage* starts at
+every offset of a benchmark item. If a passage of ``n`` characters occurs with at most ``k`` edits, then at least
+``n + 1 - q * (k + 1)`` of its q-grams occur unchanged, on at most ``k + 1`` neighbouring diagonals. So each item's
+q-grams are indexed once, the shared ones are counted in a window that slides along overlapping bands of diagonals,
+and only a passage that reaches this bound is aligned. The filter loses no match.
 
 Every task scans its own documents against an index of a bounded block of items.
 """
@@ -30,13 +30,13 @@ LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, passages: big
 _LONGEST_Q = 8
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 2048
-# An alignment's cost lies above this bit, and the diagonal on which it began below.
-_EDIT = 1 << 32
+# A place in a band is one integer: the band's first diagonal above these bits, and a position in the items within.
+_POSITION = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What counts as a leak: ``passage_length`` characters of an item with at most ``error_rate`` edits each.
+    """What counts as a leak: any ``passage_length`` characters of an item with at most ``error_rate`` edits each.
 
     A shorter item must occur whole. One below ``min_length`` occurs in clean text too, and is no evidence.
     """
@@ -85,24 +85,27 @@ class _Normalised:
 
 
 class _QGramIndex:
-    """The places of the q-grams of some passages. Hash collisions can only add hits, never hide one."""
+    """The places of the q-grams of some items. Hash collisions can only add hits, never hide one.
 
-    def __init__(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, q: int, rule: LeakRule):
-        self.q, self.lengths, self.budgets = q, lengths, rule.budget(lengths)
-        self.needed = lengths + 1 - q * (self.budgets + 1)
-        self.longest, self.slack = int(lengths.max()), int(self.budgets.max())
+    A passage is known by the position in ``codes`` at which it starts.
+    """
+
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, q: int, rule: LeakRule):
+        self.codes, self.starts, self.ends, self.q = codes, starts, ends, q
+        self.lengths = np.minimum(ends - starts, rule.passage_length)
+        self.budgets = rule.budget(self.lengths)
+        self.needed = self.lengths + 1 - q * (self.budgets + 1)
+        self.longest, self.slack = int(self.lengths.max()), int(self.budgets.max())
         # A band is two neighbouring strips, and a strip is wider than any alignment can drift.
-        self.strip_bits = self.slack.bit_length()
-        self.passages = codes.take(starts[:, None] + np.arange(self.longest), mode="clip")
+        self.strip = 1 << self.slack.bit_length()
 
-        grams = lengths - q + 1
-        self.slot_bits = min(int(grams.sum()).bit_length() + 2, 22)
-        passage, position = np.repeat(np.arange(len(starts)), grams), ranges(starts, grams)
-        slots = self._slots(codes)[position]
+        positions = ranges(starts, ends - starts - q + 1)
+        self.slot_bits = min(len(positions).bit_length() + 2, 22)
+        slots = self._slots(codes)[positions]
         self.counts = np.bincount(slots, minlength=1 << self.slot_bits).astype(np.int32)
         self.firsts = bounds_of(self.counts).astype(np.int32)
-        # Adding a text position gives the passage in the high half, and the diagonal plus ``longest`` in the low.
-        self.postings = ((passage << 32) + self.longest - (position - starts[passage]))[np.argsort(slots)]
+        # Adding a text position to the high half gives the diagonal, raised by ``len(codes)`` to stay positive.
+        self.postings = (((len(codes) - positions) << 32) + positions)[np.argsort(slots)]
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         low_bytes = np.concatenate([codes.astype(np.uint8), np.zeros(_LONGEST_Q, np.uint8)])
@@ -111,8 +114,11 @@ class _QGramIndex:
         grams >>= np.uint64(64 - self.slot_bits)
         return grams.view(np.int64)
 
-    def _full_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands with enough hits for the lemma, as the passage and first diagonal in the form of a posting."""
+    def _items(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places & _POSITION, "right") - 1
+
+    def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The shared q-grams as sorted places in bands. Each is given in both of the bands that it lies in."""
         slots = self._slots(codes)
         positions = np.flatnonzero(self.counts.take(slots) > 0)
         slots = slots.take(positions)
@@ -123,71 +129,105 @@ class _QGramIndex:
             stop = min(np.searchsorted(hits_before, hits_before[start] + _HITS_AT_ONCE), len(positions))
             # Read on for a passage's length, so that no match is split between two steps.
             step = slice(start, np.searchsorted(positions, positions[stop - 1] + self.longest + self.slack))
-            hits = self.postings.take(ranges(firsts[step], counts[step])) + np.repeat(positions[step], counts[step])
-            strips = np.sort(hits >> self.strip_bits)
-            fewest = self.needed.min()
-            ahead = strips[fewest - 1:]
-            bands = np.unique(strips[:len(ahead)][ahead - strips[:len(ahead)] <= 1])
-            shared = np.searchsorted(strips, bands + 2) - np.searchsorted(strips, bands)
-            bands <<= self.strip_bits
-            yield bands[shared >= self.needed[bands >> 32]]
+            hits = self.postings.take(ranges(firsts[step], counts[step]))
+            hits += np.repeat(positions[step] << 32, counts[step])
+            within_band = (2 * self.strip - 1) << 32
+            for shift in (0, self.strip << 32):
+                yield np.sort(((hits + shift) & ~within_band) - shift)
             start = stop
 
-    def _align(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """The best alignment in each band, if within budget, as rows of (passage, edits, start, end)."""
-        passage, diagonal = bands >> 32, (bands & 0xFFFFFFFF) - self.longest - self.slack
-        width, lengths, wanted = self.slack + (2 << self.strip_bits), self.lengths[passage], self.passages[passage]
-        region = codes.take(diagonal[:, None] + np.arange(self.longest + width), mode="clip")
-        costs, drift = np.tile(np.arange(width), (len(bands), 1)), np.arange(width) * _EDIT
-        final = np.empty_like(costs)
-        for row in range(lengths.max()):
-            below = costs + (region[:, row:row + width] != wanted[:, row, None]) * _EDIT
-            np.minimum(below[:, :-1], costs[:, 1:] + _EDIT, out=below[:, :-1])
-            costs = np.minimum.accumulate(below - drift, axis=1) + drift
-            final[lengths == row + 1] = costs[lengths == row + 1]
-        edits, began = np.divmod(final.min(axis=1), _EDIT)
-        found = np.column_stack([passage, edits, diagonal + began, diagonal + final.argmin(axis=1) + lengths])
-        return found[edits <= self.budgets[passage]]
+    def _candidates(self, hits: np.ndarray) -> np.ndarray:
+        """The places at which a passage starts that has enough ``hits`` in its band for the lemma, in order."""
+        ahead = hits[self.needed.min() - 1:]
+        first = np.flatnonzero(ahead - hits[:len(ahead)] <= self.longest - self.q)
+        item = self._items(hits[first])
+        last = first + self.needed[item] - 1
+        first, last, item = (column[last < len(hits)] for column in (first, last, item))
+        # The passages that hold all hits from the first to the last start from ``low`` to ``high``.
+        band = hits[first] & ~_POSITION
+        low = np.maximum(hits[last] + self.q - self.lengths[item], band + self.starts[item])
+        high = np.minimum(hits[first], band + self.ends[item] - self.lengths[item])
+        low, high = low[low <= high], high[low <= high]
+        low[1:] = np.maximum(low[1:], high[:-1] + 1)
+        return ranges(low, high - low + 1)
+
+    def _align(self, codes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The best alignment in its band of ``lengths`` characters from each place, as rows of (edits, start, end)."""
+        width, found = self.slack + 2 * self.strip, np.empty((len(places), 3), np.int64)
+        # A cost is ``width`` for each edit, plus the diagonal on which the alignment began.
+        edit = np.min_scalar_type((self.longest + width) * width).type(width)
+        for first in range(0, len(places), _BANDS_AT_ONCE):
+            some = slice(first, first + _BANDS_AT_ONCE)
+            position, length = places[some] & _POSITION, lengths[some]
+            earliest = position + (places[some] >> 32) - len(self.codes) - self.slack
+            wanted = self.codes.take(position + np.arange(length.max())[:, None], mode="clip")
+            region = codes.take(earliest + np.arange(len(wanted) + width)[:, None], mode="clip")
+            costs = np.tile(np.arange(width, dtype=edit.dtype)[:, None], len(length))
+            final = np.empty_like(costs)
+            for row, characters_wanted in enumerate(wanted):
+                above, costs = costs, costs + (region[row:row + width] != characters_wanted) * edit
+                np.minimum(costs[:-1], above[1:] + edit, out=costs[:-1])
+                for inserted in (1 << bit for bit in range(self.slack.bit_length())):
+                    np.minimum(costs[inserted:], costs[:-inserted] + inserted * edit, out=costs[inserted:])
+                ended = np.flatnonzero(length == row + 1)
+                final[:, ended] = costs[:, ended]
+            edits, began = np.divmod(final.min(axis=0).astype(np.int64), width)
+            found[some] = np.column_stack([edits, earliest + began, earliest + final.argmin(axis=0) + length])
+        return found
 
     def matches(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """Verified occurrences of the passages, as in :meth:`_align`."""
-        for bands in self._full_bands(codes):
-            for start in range(0, len(bands), _BANDS_AT_ONCE):
-                yield self._align(codes, bands[start:start + _BANDS_AT_ONCE])
+        """Verified occurrences of the passages, as rows of (passage, edits, start, end)."""
+        for hits in self._hits(codes):
+            places = self._candidates(hits)
+            item = self._items(places)
+            lengths, budgets = self.lengths[item], self.budgets[item]
+            # No passage needs fewer edits than a part of it, so what neighbours have in common can rule them all out.
+            first = np.flatnonzero(run_starts(item, places >> 32, (places & _POSITION) // (self.longest // 4 + 1)))
+            sizes = np.diff(first, append=len(places))
+            latest = places[first + sizes - 1]
+            common = self._align(codes, latest, lengths[first] - (latest - places[first]))
+            possible = np.repeat(common[:, 0], sizes) <= budgets
+            found = self._align(codes, places[possible], lengths[possible])
+            yield np.column_stack([places[possible] & _POSITION, found])[found[:, 0] <= budgets[possible]]
+
+
+def _closest(found: list[np.ndarray]) -> np.ndarray:
+    """Of rows of (doc, passage, edits, start, end), the lowest for each document and passage, in order."""
+    rows = np.concatenate(found)
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[run_starts(rows[:, 0], rows[:, 1])]
 
 
 class _Block:
-    """Some benchmark items, indexed with the longest q-grams that the lemma allows each passage."""
+    """Some benchmark items, each indexed with the longest q-grams that the lemma allows its passages."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
         self.item_ids = [item_id for item_id, _ in items]
         self.gap = int(rule.budget(rule.passage_length)) + 1
         texts = _Normalised.of(pa.array([text for _, text in items], pa.large_string()), self.gap)
-        sizes, stride = texts.ends - texts.starts, (rule.passage_length + 1) // 2
-        spare = np.maximum(sizes - rule.passage_length, 0)
-        counts = np.where(sizes >= rule.min_length, -(-spare // stride) + 1, 0)
-        self.item_of = np.repeat(np.arange(len(items)), counts)
-        offsets = np.minimum(ranges(np.zeros_like(counts), counts) * stride, spare[self.item_of])
-        starts, lengths = texts.starts[self.item_of] + offsets, (sizes - spare)[self.item_of]
+        self.starts, lengths = texts.starts, np.minimum(texts.ends - texts.starts, rule.passage_length)
+        starts, ends, lengths = (column[lengths >= rule.min_length] for column in (texts.starts, texts.ends, lengths))
         qs = np.minimum(lengths // (rule.budget(lengths) + 1), _LONGEST_Q)
         self.indexes = [
-            (np.flatnonzero(qs == q), _QGramIndex(texts.codes, starts[qs == q], lengths[qs == q], q, rule))
-            for q in np.unique(qs).tolist()
+            _QGramIndex(texts.codes, starts[qs == q], ends[qs == q], q, rule) for q in np.unique(qs).tolist()
         ]
 
     def leaks(self, texts: pa.Array) -> list:
         """One column that lists, for each text, the items found in it."""
         docs = _Normalised.of(texts, self.gap)
-        found = [np.empty((0, 4), np.int64)]
-        for passages, index in self.indexes:
-            found += [np.column_stack([passages[rows[:, 0]], rows[:, 1:]]) for rows in index.matches(docs.codes)]
-        passage, edits, start, end = np.concatenate(found).T
-        doc = np.searchsorted(docs.starts, (start + end) // 2, "right") - 1
-        order = np.lexsort((end, start, edits, passage, doc))
-        best = order[run_starts(doc[order], passage[order])]
-        doc, item, edits = doc[best], self.item_of[passage[best]], edits[best]
-        start = docs.origin[np.maximum(start[best], docs.starts[doc])]
-        end = docs.origin[np.minimum(end[best], docs.ends[doc]) - 1] + 1
+        found, added = [np.empty((0, 5), np.int64)], 0
+        for index in self.indexes:
+            for rows in index.matches(docs.codes):
+                doc = np.searchsorted(docs.starts, (rows[:, 2] + rows[:, 3]) // 2, "right") - 1
+                found.append(np.column_stack([doc, rows]))
+                added += len(rows)
+                # A repetitive text holds the same passages over and over.
+                if added > max(len(found[0]), _HITS_AT_ONCE):
+                    found, added = [_closest(found)], 0
+        doc, passage, edits, start, end = _closest(found).T
+        item = np.searchsorted(self.starts, passage, "right") - 1
+        start = docs.origin[np.maximum(start, docs.starts[doc])]
+        end = docs.origin[np.minimum(end, docs.ends[doc]) - 1] + 1
 
         leaks = [[] for _ in range(len(texts))]
         opening = np.flatnonzero(run_starts(doc, item)).tolist()

@@ -32,7 +32,7 @@ def plain_leaks(text, items, rule):
     for item_id, item in items:
         item, length = normalised(item), rule.passage_length
         last = max(len(item) - length, 0)
-        passages = [item[start:start + length] for start in {*range(0, last, (length + 1) // 2), last}]
+        passages = [item[start:start + length] for start in range(last + 1)]
         edits = [least_edits(passage, normalised(text)) for passage in passages]
         within = [count for count in edits if count <= int(len(passages[0]) * rule.error_rate + 1e-9)]
         if within and len(item) >= rule.min_length:
@@ -69,6 +69,23 @@ def test_the_filter_loses_no_match(monkeypatch, rule, hits_at_once):
     assert [[(item, passages, edits) for item, _, _, passages, edits in leaks] for leaks in found] == expected
 
 
+@pytest.mark.parametrize("edits", [0, 6])
+def test_a_quote_is_found_at_every_offset_of_an_item(edits):
+    draw = random.Random(2)
+    item = normalised(prose("item", 50)).replace(" ", "")
+    quotes = [corrupted(item[start:start + 64], edits, draw) for start in range(len(item) - 63)]
+    texts = [f"0123456789 {quote} 9876543210" for quote in quotes]
+    (found,) = decontamination._Block([(1, item)], LeakRule()).leaks(pa.array(texts))
+    assert [len(leaks) for leaks in found] == [1] * len(quotes)
+    assert max(fewest for ((*_, fewest),) in found) <= edits
+
+
+def test_a_passage_never_spans_two_items():
+    items = [(number, normalised(prose(("item", number), 30))) for number in range(2)]
+    (found,) = decontamination._Block(items, LeakRule()).leaks(pa.array([items[0][1][-40:], items[1][1][:40]]))
+    assert found == [[], []]
+
+
 def test_a_match_never_spans_two_documents():
     item = prose("item", 12)
     (found,) = decontamination._Block([(1, item)], LeakRule()).leaks(pa.array([item[:30], item[30:]]))
