@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 _TARGET = re.compile(
     r"""
@@ -23,16 +24,17 @@ _TARGET = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-_TERM = re.compile(
+_STRING_OR_VARIABLE = re.compile(
     r"""
       [bfruBFRU]{0,2} (?: (?P<fence> "{3} | '{3} ) (?P<block> [\s\S]*? ) (?P=fence)
                         | (?P<quote> ["'`] ) (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )* ) (?P=quote)
                         | (?P<escaped> \\["'] ) (?P<inner> .*? ) (?P=escaped) )
     | \$\{? (?P<variable> [A-Za-z_]\w* ) \}?
-    | (?P<bare> [^\s"'`,;&<>()\[\]{}]+ ) (?P<call> [(\[] )?
     """,
     re.VERBOSE | re.ASCII,
 )
+_RUN = re.compile(r"""(?P<bare>[^\s"'`,;&<>()\[\]{}]+)(?P<call>[(\[])?""", re.ASCII)
+_NAME = re.compile(r"[\w.-]+", re.ASCII)
 # What joins two terms: an operator, or nothing but blanks before another string or variable.
 _JOINER = re.compile(r"""[ \t]*(?:\+|\.\.?(?=[ \t]*["'$]))\s*|[ \t]*(?:\\\n\s*)?(?<!\\)(?=["'])|(?=\$)""")
 _INTERPOLATION = re.compile(r"(?:\$?\{|\$)([A-Za-z_]\w*)\}?", re.ASCII)
@@ -40,9 +42,6 @@ _MARKS = ("=", ":", "</", "#define")
 
 # Constants can double a value with every line. Beyond this length more of it does not change how secret it looks.
 _VALUE_CHARACTERS = 1024
-# An unquoted run is one opaque value, but for this much of its end. Searching all of it for further assignments
-# would take quadratic time.
-_OPAQUE_CHARACTERS = 256
 
 
 @dataclass(eq=False)
@@ -66,34 +65,65 @@ class Binding:
         return constant.value
 
 
-def _read_term(term: re.Match, binding: Binding, constants: dict[str, Binding], first: bool) -> None:
+class _Term(NamedTuple):
+    """The kind of a term, the span of its content, and what joins it to a further term."""
+
+    kind: str
+    span: tuple[int, int]
+    joiner: re.Match | None
+
+
+class _Terms:
+    """The terms of one text. Assignments nested in an unquoted run share its end, which is looked for once."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self._run: re.Match | None = None
+        self._after_run: re.Match | None = None
+
+    def at(self, position: int) -> _Term | None:
+        """The term that starts here. A call or a subscript is none, since its value is unknown."""
+        if term := _STRING_OR_VARIABLE.match(self.text, position):
+            return _Term(term.lastgroup, term.span(term.lastgroup), _JOINER.match(self.text, term.end()))
+        if not (self._run and self._run.start() <= position < self._run.end("bare")):
+            if not (run := _RUN.match(self.text, position)):
+                return None
+            self._run, self._after_run = run, _JOINER.match(self.text, run.end())
+        return None if self._run["call"] else _Term("bare", (position, self._run.end()), self._after_run)
+
+
+def _read_term(text: str, term: _Term, binding: Binding, constants: dict[str, Binding], first: bool) -> None:
     """Add one literal or constant to ``binding``. An unknown bare word is a literal only as the ``first`` term."""
 
     def interpolate(slot: re.Match) -> str:
         return binding.use(constants[slot[1]]) if slot[1] in constants else slot[0]
 
-    if term.lastgroup in ("block", "string", "inner"):
-        binding.append(_INTERPOLATION.sub(interpolate, term[term.lastgroup]), True)
-        if _INTERPOLATION.sub("", term[term.lastgroup]):
-            binding.spans.append(term.span(term.lastgroup))
-    elif constant := constants.get(term["variable"] or term["bare"]):
+    start, end = term.span
+    if term.kind in ("block", "string", "inner"):
+        binding.append(_INTERPOLATION.sub(interpolate, text[start:end]), True)
+        if _INTERPOLATION.sub("", text[start:end]):
+            binding.spans.append(term.span)
+    # Copying a whole run for each assignment in it would take quadratic time.
+    elif _NAME.fullmatch(text, start, end) and (constant := constants.get(text[start:end])):
         binding.append(binding.use(constant), constant.quoted)
-    elif term["bare"] and first:
-        binding.append(term["bare"], False)
-        binding.spans.append(term.span())
+    elif term.kind == "bare" and first:
+        binding.append(text[start:min(end, start + _VALUE_CHARACTERS)], False)
+        binding.spans.append(term.span)
 
 
-def _read_value(term: re.Match, binding: Binding, constants: dict[str, Binding], tails: dict[int, Binding]) -> None:
-    """Lex the concatenation that starts with ``term`` into ``binding``.
+def _read_value(
+    terms: _Terms, position: int, binding: Binding, constants: dict[str, Binding], tails: dict[int, Binding]
+) -> None:
+    """Lex the concatenation that starts at ``position`` into ``binding``.
 
     What follows each joiner is kept in ``tails`` by its position, so that assignments which share it lex it once.
     """
-    text, chain = term.string, [binding]
-    while term and not term["call"]:
-        _read_term(term, chain[-1], constants, first=len(chain) == 1)
-        if not (joiner := _JOINER.match(text, term.end())):
+    term, chain = terms.at(position), [binding]
+    while term:
+        _read_term(terms.text, term, chain[-1], constants, first=len(chain) == 1)
+        if not (joiner := term.joiner):
             break
-        term = None if joiner.end() in tails else _TERM.match(text, joiner.end())
+        term = None if joiner.end() in tails else terms.at(joiner.end())
         chain.append(tails.setdefault(joiner.end(), Binding(binding.name)))
     for tail, head in pairwise(reversed(chain)):
         if tail.spans or tail.uses:
@@ -106,7 +136,7 @@ def bindings(text: str) -> Iterator[Binding]:
         return
     constants: dict[str, Binding] = {}
     tails: dict[int, Binding] = {}
-    position = 0
+    terms, position = _Terms(text), 0
     while target := _TARGET.search(text, position):
         binding, position = Binding(target["name"] or target["macro"] or target["element"]), target.end()
         if target["operator"] == "+=" and (before := constants.get(binding.name)):
@@ -114,9 +144,8 @@ def bindings(text: str) -> Iterator[Binding]:
         if target["element"]:
             binding.append(target["content"], True)
             binding.spans.append(target.span("content"))
-        elif term := _TERM.match(text, position):
-            _read_value(term, binding, constants, tails)
-            position = max(position, term.end("bare") - _OPAQUE_CHARACTERS)
+        else:
+            _read_value(terms, position, binding, constants, tails)
         constants.pop(binding.name, None)
         if binding.spans or binding.uses:
             constants[binding.name] = binding

@@ -64,6 +64,26 @@ def test_a_long_line_of_overlapping_assignments_is_lexed_in_linear_time(unit, en
     assert time.process_time() - began < 20
 
 
+@pytest.mark.parametrize("opening", ["Environment=SECRET_KEY=", "Cookie: auth=", "env:private_key:"])
+@pytest.mark.parametrize("length", [200, 300, 5000])
+def test_a_nested_secret_is_found_whatever_its_length(opening, length):
+    secret = "k9/xLq+2Zw" * (length // 10)  # Made up for the test.
+    assert spelled(opening + secret, literal=True) == [secret]
+
+
+@pytest.mark.parametrize("fields_before", [1, 1000])
+def test_a_secret_is_found_anywhere_in_a_long_run(fields_before):
+    rest = "k9!xLq#2" + "|step=done" * 1000  # A log line made up for the test.
+    assert spelled("level=info|" * fields_before + "db_pwd=" + rest, literal=True) == [rest]
+
+
+@pytest.mark.parametrize("unit, blanks", [("a=", 100_000), ("b=$x+", 0)])
+def test_nested_assignments_share_the_end_of_their_run(unit, blanks):
+    began = time.process_time()
+    assert spelled(unit * 100_000 + " " * blanks + "; pwd=k9!xLq#2", literal=True) == ["k9!xLq#2"]
+    assert time.process_time() - began < 20
+
+
 def test_scanning_and_redacting_odd_rows(spark):
     leaky = "filler " * 200_000 + f"pwd = 'k9!xLq#2'; token={'a7c' * 8}."
     docs = documents(spark, [*[(None, leaky, 1)] * 2, *[(7, text, 2) for text in ODD_TEXTS]], "secrets int")
