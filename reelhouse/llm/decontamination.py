@@ -18,10 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelhouse.llm.columns import helper_name, with_computed
-from reelhouse.llm.texts import SPACE, bounds_of, characters, ranges, run_starts
-from reelhouse.operators.joins import lookup, union_all
+from reelhouse.llm.texts import SPACE, bounds_of, characters, chunks, decoded, ranges, run_starts
+from reelhouse.operators.joins import lookup
 from reelhouse.storage import stage
 
 LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, passages: bigint, edits: bigint>>"
@@ -30,6 +32,7 @@ LEAKS = "array<struct<item_id: bigint, start: bigint, end: bigint, passages: big
 _LONGEST_Q = 8
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 2048
+_SHARD_BYTES = 4 << 20
 # A place in a band is one integer: the band's first diagonal above these bits, and a position in the items within.
 _POSITION = (1 << 32) - 1
 
@@ -237,16 +240,37 @@ class _Block:
         return [leaks]
 
 
-def _blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[_Block]:
-    items, held = {}, 0
-    for item_id, text in benchmark.select("item_id", "text").where("text <> ''").toLocalIterator():
-        if items and held + len(text) > block_chars:
-            yield _Block(list(items), rule)
-            items, held = {}, 0
-        items[item_id, text] = None
-        held += len(text)
-    if items:
-        yield _Block(list(items), rule)
+def _finds_in_blocks(docs: DataFrame, items: DataFrame, rule: LeakRule, blocks: int) -> DataFrame:
+    """The ``digest`` and ``leaks`` of each distinct text that has any. Tasks index the blocks themselves."""
+    shard_bytes = _SHARD_BYTES
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in chunks(batch["text"], shard_bytes):
+                rows = batch.take(np.arange(shard.start, shard.stop)).to_struct_array()
+                yield pa.record_batch([pa.ListArray.from_arrays([0, len(rows)], rows)], ["docs"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, number, members in zip(batch["docs"], batch["block"].to_pylist(), batch["items"]):
+                ids, wanted = members.values.flatten()
+                block = _Block(list(zip(ids.to_pylist(), decoded(wanted))), rule)
+                digests, texts = shard.values.flatten()
+                for chunk in chunks(texts):
+                    scanned = zip(digests[chunk].to_pylist(), *block.leaks(texts[chunk]))
+                    found = [{"digest": digest, "block": number, "leaks": leaks} for digest, leaks in scanned if leaks]
+                    yield pa.RecordBatch.from_pylist(found, arrow_schema)
+
+    schema = StructType.fromDDL(f"digest string, block bigint, leaks {LEAKS}")
+    arrow_schema = to_arrow_schema(schema)
+    dealt = items.groupBy(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
+    packed = stage(dealt.agg(F.collect_set(F.struct("item_id", "text")).alias("items")), "items", huge_rows=True)
+    digested = docs.where("text <> ''").select(F.sha2("text", 256).alias("digest"), "text")
+    shards = digested.mapInArrow(pack, "docs array<struct<digest: string, text: string>>")
+    # Both sides are read from storage, so neither is broadcast, nor shuffled once for every row of the other.
+    pairs = stage(shards, "shards", huge_rows=True).crossJoin(packed.hint("shuffle_replicate_nl"))
+    finds = pairs.mapInArrow(search, schema).distinct()
+    return stage(finds.groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("leaks")), "leaks")
 
 
 def with_leaks(
@@ -258,21 +282,20 @@ def with_leaks(
     the code points from ``start`` up to ``end`` that hold the closest occurrence of each. Every row is judged on
     its own text alone, and a null text has no leaks. Null and repeated items add nothing.
 
-    Tasks hold the index of ``block_chars`` of benchmark text, or of one longer item. One block needs no shuffle. Each
-    further one reads the corpus again and stores only its finds, which are joined back by a digest of the text.
+    A benchmark of up to ``block_chars`` characters is sent to every task as one index, and the corpus is not shuffled.
+    A larger one stays on the cluster. It is dealt into blocks of about that size, never cutting an item, all pairs of
+    a block and a shard of texts are searched side by side, and the finds are joined back by a digest of the text.
     """
-    blocks, found, digest = _blocks(benchmark, rule, block_chars), helper_name("found"), helper_name("digest")
-    first = next(blocks, None) or _Block([], rule)
-    marked = with_computed(docs, f"leaks {LEAKS}", first.leaks, "text")
-
-    def finds_of(block: _Block) -> DataFrame:
-        scanned = with_computed(docs.select("text"), f"leaks {LEAKS}", block.leaks, "text")
-        return stage(scanned.select(F.sha2("text", 256).alias(digest), F.explode("leaks").alias(found)), "leaks")
-
-    if further := [finds_of(block) for block in blocks]:
-        finds = stage(union_all(further).groupBy(digest).agg(F.collect_set(found).alias(found)), "leaks")
-        joined = lookup(marked.withColumn(digest, F.sha2("text", 256)), finds, [digest], "left")
-        marked = joined.withColumn("leaks", F.coalesce(F.array_union("leaks", found), "leaks")).drop(digest, found)
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text <> ''")
+    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    if size <= block_chars:
+        block = _Block(list(dict.fromkeys(map(tuple, items.collect()))), rule)
+        marked = with_computed(docs, f"leaks {LEAKS}", block.leaks, "text")
+    else:
+        found, digest = helper_name("found"), helper_name("digest")
+        finds = _finds_in_blocks(docs, items, rule, -(-size // block_chars)).toDF(digest, found)
+        joined = lookup(docs.drop("leaks").withColumn(digest, F.sha2("text", 256)), finds, [digest], "left")
+        marked = joined.withColumn("leaks", F.coalesce(found, F.array().cast(LEAKS))).drop(digest, found)
     return marked.withColumn("leaks", F.sort_array("leaks"))
 
 

@@ -110,6 +110,25 @@ def test_spans_point_into_the_original_text_in_any_number_of_blocks(spark):
     assert by_id(with_leaks(docs, table, block_chars=500), "leaks") == found
 
 
+def test_a_benchmark_of_many_blocks_is_never_collected(spark, monkeypatch, like_a_cluster):
+    items = [(number, prose(("item", number), 30)) for number in range(12)]
+    texts = [f"{items[0][1]} {items[7][1]}", *[items[11][1]] * 3, prose("clean", 100), None, ""]
+    docs = documents(spark, enumerate(texts))
+    table = benchmark(spark, [*items, items[7], (None, items[0][1]), (None, items[0][1].upper())])
+    expected = by_id(with_leaks(docs, table), "leaks")
+    item_ids = [[leak.item_id for leak in expected[doc]] for doc in range(len(texts))]
+    assert item_ids == [[None, None, 0, 7], [11], [11], [11], [], [], []]
+    collect = type(table).collect
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(table), action, lambda *_: pytest.fail("Rows left the cluster"))
+        patch.setattr(type(table), "first", lambda frame: collect(frame.limit(1))[0])
+        patch.setattr(decontamination, "_SHARD_BYTES", 300)
+        marked, empty = (with_leaks(corpus, table, block_chars=400) for corpus in (docs, docs.limit(0)))
+    assert by_id(marked, "leaks") == expected
+    assert empty.count() == 0
+
+
 def test_clean_rows_stay_as_they_are(spark):
     item, clean = prose("item", 30), prose("clean", 300)
     kept = [(None, clean, "a"), (1, clean, "b"), (1, clean, "b"), (2, None, None)]
