@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.joins import lookup, union_all
+from reelhouse.operators.joins import lookup, sized_by_rows, union_all
 from reelhouse.operators.profiling import as_array
 
 TableReader = Callable[[str], DataFrame]
@@ -66,11 +66,16 @@ def key_verdicts(table: TableReader, keys: Sequence[UniqueKey], violations: Data
     return verdicts.withColumn("success", F.expr("null_rows = 0 AND repeated_keys = 0"))
 
 
-def orphans(table: TableReader, keys: Sequence[ForeignKey]) -> DataFrame:
-    """Every row, as JSON, whose non-null foreign key has no parent, with the key it breaks."""
+def orphans(table: TableReader, keys: Sequence[ForeignKey], row_counts: Mapping[str, int] | None = None) -> DataFrame:
+    """Every row, as JSON, whose non-null foreign key has no parent, with the key it breaks.
+
+    ``row_counts`` may give the most rows that each parent table has, which then decide whether it is broadcast.
+    """
 
     def orphans_of(key: ForeignKey) -> DataFrame:
         parents = table(key.parent_table).select(F.col(key.parent_column).alias(key.column))
+        if row_counts:
+            parents = sized_by_rows(parents, row_counts[key.parent_table])
         return lookup(table(key.table).where(F.isnotnull(key.column)), parents, [key.column], "left_anti").select(
             F.lit(key.table).alias("table_name"),
             F.lit(key.column).alias("column_name"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.model import BRIDGES, DIMENSIONS, FACT, FACT_DIMENSIONS, Bridge, Dimension
 from reelhouse.operators import constraints
-from reelhouse.operators.joins import lookup, union_all
+from reelhouse.operators.joins import lookup, sized_by_rows, union_all
 from reelhouse.operators.merge import row_differences
 from reelhouse.parallel import concurrently
 from reelhouse.quality.audits import FOREIGN_KEYS, UNIQUE_KEYS
 from reelhouse.sources.table_set import State
-from reelhouse.sources.warehouse import Warehouse, branch_warehouse, links, members
+from reelhouse.sources.warehouse import Warehouse, branch_warehouse, links, members, table_sizes
 from reelhouse.storage import checkpoint, replace_partitions, stage, temporary_staging
 
 QUARANTINE = "quarantine"
@@ -23,37 +24,59 @@ QUARANTINE = "quarantine"
 _FIRST_DAY = "IF(count(loaded_on) = count(*), min(loaded_on), NULL) AS loaded_on"
 
 
+def _all_members(state: State) -> DataFrame:
+    return union_all(members(state, each).withColumn("table_name", F.lit(each.table)) for each in DIMENSIONS)
+
+
 class _Repair:
-    """What each table of ``state`` should be. The ``kept_id`` of every member is worked out once."""
+    """What each table of ``state`` should be. Every member and every stored link is judged once.
+
+    The dimensions share one join, and so do the bridges with the fact, because each query and shuffle also
+    takes memory in the application's own process.
+    """
 
-    def __init__(self, state: State):
-        self._state = state
-        kept_ids = concurrently(state.spark, [partial(self._kept_ids, dimension) for dimension in DIMENSIONS])
-        self._kept = dict(zip(DIMENSIONS, kept_ids))
+    def __init__(self, state: State, row_counts: Mapping[str, int]):
+        self._state, self._row_counts = state, row_counts
+        self._members = stage(self._kept_ids(), "kept-ids")
+        self._links = stage(self.judged(self._stored_links), "judged-links")
 
-    def _kept_ids(self, dimension: Dimension) -> DataFrame:
-        lowest = self.dimension(dimension).selectExpr(f"{dimension.key} AS kept_id", f"{dimension.name} AS member_name")
-        return stage(lookup(members(self._state, dimension), lowest, ["member_name"]).drop("member_name"), "kept-ids")
+    def _kept_ids(self) -> DataFrame:
+        everyone, name = _all_members(self._state), ["table_name", "member_name"]
+        lowest = everyone.groupBy(*name).agg(F.min("member_id").alias("kept_id"))
+        # Names may be of any length, so even a few are not broadcast.
+        return lookup(everyone, lowest.hint("merge"), name).drop("member_name")
+
+    def _kept(self, dimension: Dimension) -> DataFrame:
+        kept = self._members.where(F.col("table_name") == dimension.table).drop("table_name")
+        return sized_by_rows(kept, self._row_counts[dimension.table])
+
+    def _stored_links(self, bridge: Bridge) -> DataFrame:
+        return self._state.table(bridge.table, lineage=True).withColumnRenamed(bridge.member_key, "member_id")
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         named = self._state.table(dimension.table, lineage=True).groupBy(dimension.name)
         return named.agg(F.min(dimension.key).alias(dimension.key), F.expr(_FIRST_DAY))
 
-    def judged(self, bridge: Bridge, pairs: DataFrame) -> DataFrame:
-        """Add to pairs of ``movie_id`` and ``member_id`` their ``kept_id``, and whether they are an ``orphan``."""
+    def judged(self, pairs_of: Callable[[Bridge], DataFrame]) -> DataFrame:
+        """Stack each bridge's ``movie_id`` and ``member_id`` pairs, with ``table_name``, ``kept_id`` and ``orphan``."""
+
+        def keyed(bridge: Bridge) -> DataFrame:
+            pairs = lookup(pairs_of(bridge), self._kept(bridge.dimension), ["member_id"], "left")
+            return pairs.withColumn("table_name", F.lit(bridge.table))
+
         movies = self._state.table(FACT).selectExpr("movie_id", "true AS has_movie")
-        found = lookup(lookup(pairs, self._kept[bridge.dimension], ["member_id"], "left"), movies, ["movie_id"], "left")
+        movies = sized_by_rows(movies, self._row_counts[FACT])
+        found = lookup(union_all(map(keyed, BRIDGES)), movies, ["movie_id"], "left")
         return found.withColumn("orphan", F.expr("kept_id IS NULL OR has_movie IS NULL"))
 
     def bridge(self, bridge: Bridge) -> DataFrame:
-        stored = self._state.table(bridge.table, lineage=True).withColumnRenamed(bridge.member_key, "member_id")
-        sound = self.judged(bridge, stored).where("NOT orphan")
+        sound = self._links.where(F.col("table_name") == bridge.table).where("NOT orphan")
         return sound.groupBy("movie_id", F.col("kept_id").alias(bridge.member_key)).agg(F.expr(_FIRST_DAY))
 
     def fact(self) -> DataFrame:
         movies = self._state.table(FACT, lineage=True)
         for dimension in FACT_DIMENSIONS:
-            kept = self._kept[dimension].withColumnRenamed("member_id", dimension.used_as)
+            kept = self._kept(dimension).withColumnRenamed("member_id", dimension.used_as)
             keyed = lookup(movies, kept, [dimension.used_as], "left")
             movies = keyed.drop(dimension.used_as).withColumnRenamed("kept_id", dimension.used_as)
         return movies
@@ -61,42 +84,32 @@ class _Repair:
     def set_aside(self) -> DataFrame:
         """Every orphan link, and every fact key that has no member."""
 
-        def described(pairs: DataFrame, table: str, column: str) -> DataFrame:
-            return pairs.selectExpr(f"'{table}' AS table_name", f"'{column}' AS column_name", "movie_id", "member_id")
-
         def unmatched(dimension: Dimension) -> DataFrame:
             keys = self._state.table(FACT).selectExpr("movie_id", f"{dimension.used_as} AS member_id").dropna()
-            return lookup(keys, self._kept[dimension], ["member_id"], "left_anti")
+            lost = lookup(keys, self._kept(dimension), ["member_id"], "left_anti")
+            return lost.withColumns({"table_name": F.lit(FACT), "column_name": F.lit(dimension.used_as)})
 
-        orphans = {each: self.judged(each, links(self._state, each)).where("orphan") for each in BRIDGES}
-        return union_all([
-            *(described(pairs, bridge.table, bridge.member_key) for bridge, pairs in orphans.items()),
-            *(described(unmatched(dimension), FACT, dimension.used_as) for dimension in FACT_DIMENSIONS),
-        ])
+        member_keys = F.create_map(*(F.lit(name) for bridge in BRIDGES for name in (bridge.table, bridge.member_key)))
+        orphans = self._links.where("orphan").withColumn("column_name", member_keys[F.col("table_name")])
+        found = union_all([orphans, *map(unmatched, FACT_DIMENSIONS)])
+        return found.select("table_name", "column_name", "movie_id", "member_id")
 
     def changes_in(self, published: State) -> DataFrame:
         """The members and pairs that have more or fewer rows in ``published``, each with the ``reason``."""
-
-        def of_dimension(dimension: Dimension) -> DataFrame:
-            changed = row_differences(members(self._state, dimension), members(published, dimension))
-            return changed.selectExpr("*", f"'{dimension.table}' AS table_name", "'merged' AS reason")
-
-        def of_bridge(bridge: Bridge) -> DataFrame:
-            changed = self.judged(bridge, row_differences(links(self._state, bridge), links(published, bridge)))
-            return changed.selectExpr(
-                "*",
-                f"'{bridge.table}' AS table_name",
-                """CASE WHEN orphan THEN 'orphan' WHEN kept_id <> member_id THEN 'merged'
-                        WHEN rows_before = 0 THEN 'moved_here' ELSE 'repeated' END AS reason""",
-            )
-
-        changes = union_all([*map(of_bridge, BRIDGES), *map(of_dimension, DIMENSIONS)])
+        merged = row_differences(_all_members(self._state), _all_members(published))
+        pairs = self.judged(lambda bridge: row_differences(links(self._state, bridge), links(published, bridge)))
+        reason = """CASE WHEN orphan THEN 'orphan' WHEN kept_id <> member_id THEN 'merged'
+                         WHEN rows_before = 0 THEN 'moved_here' ELSE 'repeated' END AS reason"""
+        changes = union_all([pairs.selectExpr("*", reason), merged.selectExpr("*", "'merged' AS reason")])
         return changes.select("table_name", "movie_id", "member_id", "reason", "rows_before", "rows_after")
 
 
-def _assert_constraints(state: State) -> None:
+def _assert_constraints(state: State, row_counts: Mapping[str, int]) -> None:
     table = cache(state.table)
-    checks = [constraints.key_violations(table, UNIQUE_KEYS).first, constraints.orphans(table, FOREIGN_KEYS).first]
+    checks = [
+        constraints.key_violations(table, UNIQUE_KEYS).first,
+        constraints.orphans(table, FOREIGN_KEYS, row_counts).first,
+    ]
     if broken := [row for row in concurrently(state.spark, checks) if row]:
         raise ValueError(f"The repaired tables still break a constraint, so nothing was published: {broken[0]}")
 
@@ -109,8 +122,10 @@ def repair(warehouse: Warehouse) -> DataFrame:
     Returns what changed in the dimensions and bridges.
     """
     spark, draft = warehouse.spark, warehouse.draft()
+    # A repair adds no movie and no member, so these counts also bound the repaired tables.
+    row_counts = dict(table_sizes(draft.base).collect())
     with temporary_staging(spark):
-        plan = _Repair(draft.base)
+        plan = _Repair(draft.base, row_counts)
         repaired = {
             FACT: plan.fact(),
             **{dimension.table: plan.dimension(dimension) for dimension in DIMENSIONS},
@@ -121,7 +136,7 @@ def repair(warehouse: Warehouse) -> DataFrame:
             *(partial(draft.replace, name, rows) for name, rows in repaired.items()),
             partial(replace_partitions, set_aside, warehouse.folder, QUARANTINE, "version"),
         ])
-        _assert_constraints(draft.state())
+        _assert_constraints(draft.state(), row_counts)
         return checkpoint(plan.changes_in(draft.publish()))
 
 

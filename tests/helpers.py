@@ -87,19 +87,32 @@ def plan_of(frame: DataFrame) -> str:
     return re.split(r"\+- == Initial Plan ==", frame._jdf.queryExecution().executedPlan().toString())[0]
 
 
-def scans_of(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
-    """How often the queries of ``action`` plan to scan the files of ``table``, before any reuse."""
+def _queries_of(spark: SparkSession, action: Callable[[], object]) -> tuple:
+    """The session's record of queries, and the numbers of those that ``action`` runs."""
     listeners, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
     spark.range(1).collect()
     listeners.waitUntilEmpty()
     first = store.executionsList().last().executionId() + 1
     action()
     listeners.waitUntilEmpty()
-    last = store.executionsList().last().executionId()
-    plans = [store.execution(number).get().physicalPlanDescription() for number in range(first, last + 1)]
+    return store, range(first, store.executionsList().last().executionId() + 1)
+
+
+def scans_of(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
+    """How often the queries of ``action`` plan to scan the files of ``table``, before any reuse."""
+    store, numbers = _queries_of(spark, action)
+    plans = [store.execution(number).get().physicalPlanDescription() for number in numbers]
     return sum(len(re.findall(rf"^Location: .*{table}", plan, re.MULTILINE)) for plan in plans)
 
 
+def broadcasts_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The number of rows in each table that the queries of ``action`` broadcast."""
+    store, numbers = _queries_of(spark, action)
+    graphs = "\n".join(store.planGraph(number).makeDotFile(store.executionMetrics(number)) for number in numbers)
+    counts = re.findall(r"<b>BroadcastExchange</b>.*?number of output rows: ([^<\"]+)", graphs)
+    return [int(re.sub(r"\D", "", count)) for count in counts]
+
+
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over a folder of extracts."""
     with duckdb.connect() as database:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from reelhouse.plans.repair import repair
 from reelhouse.sources.warehouse import branch_warehouse
-from tests.helpers import extracts, rows
+from tests.helpers import broadcasts_of, extracts, rows
 
 
 def test_members_merge_links_follow_and_orphans_are_set_aside(spark, tmp_path):
@@ -27,3 +27,20 @@ def test_members_merge_links_follow_and_orphans_are_set_aside(spark, tmp_path):
     assert rows(spark.read.parquet(f"{warehouse.folder}/quarantine"), "table_name", "movie_id", "member_id") == [
         (bridge, 3, 8), (bridge, 3, 8), (bridge, 7, 5), ("fact_movies", 2, 9),
     ]
+
+
+def test_tables_with_many_rows_in_small_files_are_not_broadcast(spark, tmp_path):
+    many = 120_000
+    warehouse = branch_warehouse(spark, extracts(
+        tmp_path,
+        fact_movies=[{"movie_id": movie, "dim_language_id": 1} for movie in range(many)],
+        dim_language=[(1, "en"), (2, "fr")],
+        dim_production_company=[(key, f"Studio {key % many}") for key in range(many + 1)],
+        bridge_movie_production_company=[*((key, key) for key in range(many)), (1, many), (many, 1)],
+    ))
+    bridge, changes = "bridge_movie_production_company", []
+    assert max(broadcasts_of(spark, lambda: changes.extend(rows(repair(warehouse))))) == 2
+    assert changes == [
+        (bridge, 1, 0, "moved_here", 0, 1), (bridge, 1, many, "merged", 1, 0), (bridge, many, 1, "orphan", 1, 0),
+        ("dim_production_company", None, many, "merged", 1, 0),
+    ]
